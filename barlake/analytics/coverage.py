@@ -11,6 +11,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from barlake import schemas
+from barlake.functions.bits import bit, highest_bit
 from barlake.functions.dates import month_pieces, today
 from barlake.functions.times import MINUTES_PER_DAY, day_of, instant, minutes, slot_start, whole_units
 from barlake.operators.registry import active_assets
@@ -21,17 +22,9 @@ from barlake.schemas import ASSET, BAR_KEY, conform
 KEY_SUMMARY_KEY = [*ASSET, "hour", "micros_past_minute"]
 
 
-def _bit(position: Column) -> Column:
-    return F.call_function("shiftleft", F.lit(1).cast("long"), position)
-
-
-def _highest_bit(bits: Column) -> Column:
-    return F.when(bits > 0, F.length(F.bin(bits)) - 1)
-
-
 def _by_hour(rows: DataFrame) -> DataFrame:
     """Timed rows with their ``hour``, and their minute as one bit of ``minute_bits``."""
-    return rows.withColumns({"hour": slot_start("ts", 60), "minute_bits": _bit(F.minute("ts"))})
+    return rows.withColumns({"hour": slot_start("ts", 60), "minute_bits": bit(F.minute("ts"))})
 
 
 def _present_minutes(bars: DataFrame) -> DataFrame:
@@ -46,7 +39,7 @@ def month_completeness(bars: DataFrame, now: datetime) -> DataFrame:
     present = {
         1: F.sum(F.bit_count("minute_bits")),
         60: F.count("*"),
-        MINUTES_PER_DAY: F.bit_count(F.bit_or(_bit(F.dayofmonth(day_of("hour"))))).cast("long"),
+        MINUTES_PER_DAY: F.bit_count(F.bit_or(bit(F.dayofmonth(day_of("hour"))))).cast("long"),
     }
     slots = F.map_from_arrays(F.lit(list(present)), F.array(*present.values()))
     counted = months.agg(slots.alias("slots")).select(
@@ -71,14 +64,14 @@ def bar_gaps(bars: DataFrame) -> DataFrame:
     bits, hour, minute = F.col("minute_bits"), F.col("hour"), F.col("minute")
     by_hour = Window.partitionBy(*ASSET).orderBy(hour)
     hours = _present_minutes(bars).withColumn(
-        "last_before_hour", F.lag(hour + minutes(_highest_bit(bits))).over(by_hour)
+        "last_before_hour", F.lag(hour + minutes(highest_bit(bits))).over(by_hour)
     )
     # A gap can only end where a minute is present and the one before it in the hour is not.
     resumes = bits.bitwiseAND(F.bitwise_not(F.shiftleft(bits, 1)))
     resumptions = hours.withColumn(
-        "minute", F.explode(F.sequence(F.lit(0), _highest_bit(resumes)))
+        "minute", F.explode(F.sequence(F.lit(0), highest_bit(resumes)))
     ).where(F.getbit(resumes, minute) == 1)
-    last_in_hour = hour + minutes(_highest_bit(bits.bitwiseAND(_bit(minute) - 1)))
+    last_in_hour = hour + minutes(highest_bit(bits.bitwiseAND(bit(minute) - 1)))
     gaps = resumptions.select(
         *ASSET,
         (F.coalesce(last_in_hour, "last_before_hour") + minutes(1)).alias("gap_start"),

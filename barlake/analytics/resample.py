@@ -1,16 +1,11 @@
 """Making coarser bars: from trades, from finer bars, and across exchanges."""
 
-from collections.abc import Sequence
-from functools import reduce
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from barlake.functions.times import MINUTES_PER_DAY, day_of, slot_start
 from barlake.schemas import AMOUNTS, ASSET
 
-ROLLUP_WIDTHS = (5, 60, MINUTES_PER_DAY)
-
 
 def valid_trades(trades: DataFrame) -> DataFrame:
     """The trades with a positive price and quantity, each once. Also works on a stream."""
@@ -56,19 +51,6 @@ def rollup(bars: DataFrame, width_minutes: int) -> DataFrame:
     return wider.withColumnRenamed("slot", "ts")
 
 
-def rollup_widths(bars: DataFrame, widths: Sequence[int] = ROLLUP_WIDTHS) -> DataFrame:
-    """:func:`rollup` for several ``width_minutes``, each from the widest one that divides it."""
-    done: dict[int, DataFrame] = {}
-    for width in sorted(set(widths)):
-        finer = max((each for each in done if width % each == 0), default=None)
-        done[width] = rollup(done.get(finer, bars), width)
-    labelled = [
-        rows.select(*ASSET, F.lit(width).alias("width_minutes"), *rows.drop(*ASSET).columns)
-        for width, rows in done.items()
-    ]
-    return reduce(lambda narrow, wide: narrow.unionByName(wide), labelled)
-
-
 def daily_bars(bars: DataFrame) -> DataFrame:
     """One bar per asset and UTC day, labelled by its ``bar_date``."""
     return rollup(bars, MINUTES_PER_DAY).select(

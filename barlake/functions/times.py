@@ -16,19 +16,13 @@ MINUTES_PER_DAY = 1440
 MICROS_PER_MINUTE = 60_000_000
 
 
-def non_empty(text: Column | str) -> Column:
-    """The text, or null if it is empty."""
-    text = F.col(text) if isinstance(text, str) else text
-    return F.when(text != "", text)
-
-
 def parse_time(text: Column) -> Column:
     """The UTC instant that ISO-8601 text names, or null. Text without a zone is UTC."""
-    offset = F.substring(text, -6, 6)
-    local_time = F.left(text, F.length(text) - 6).try_cast("timestamp_ntz")
+    sign = F.substring(text, -6, 1)
+    hours, and_minutes = (F.substring(text, start, 2).try_cast("int") for start in (-5, -2))
+    offset = minutes(F.when(sign == "+", 1).otherwise(-1) * (hours * 60 + and_minutes))
     utc_time = F.when(
-        offset.startswith("+") | offset.startswith("-"),
-        local_time - offset.try_cast("interval hour to minute"),
+        sign.isin("+", "-"), F.left(text, F.length(text) - 6).try_cast("timestamp_ntz") - offset
     ).otherwise(F.substring_index(text, "Z", 1).try_cast("timestamp_ntz"))
     return F.when(text.rlike(TIME_PATTERN), utc_time)
 

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from barlake.analytics.windows import Columns, looking_back
 from barlake.functions.times import MICROS_PER_MINUTE
 from barlake.models.trained import Trained, with_report
-from barlake.operators.skew import salted_join
+from barlake.operators.skew import lookup_join
 from barlake.schemas import AMOUNTS, ASSET, BAR_KEY, PRICES
 from barlake.session import materialize
 from barlake.sources.tables import write_table
@@ -99,7 +99,7 @@ def score_signals(signals: DataFrame, baselines: DataFrame, threshold: float = 1
     score = F.col("score")
     cause = F.coalesce(*(F.when(size == score, name) for name, size in sizes.items()))
     return (
-        salted_join(signals, baselines, ASSET, ["ts"], "left")
+        lookup_join(signals, baselines, ASSET, ["ts"], "left")
         .withColumns({f"{name}_deviation": value for name, value in deviations.items()})
         .withColumn("score", F.greatest(F.lit(0.0), *sizes.values()))
         .select(

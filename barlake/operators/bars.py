@@ -5,13 +5,23 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from barlake.functions.bits import bit, word
+from barlake.functions.columns import non_empty, with_computed_once
 from barlake.functions.dates import month_label
-from barlake.functions.times import day_of, month_of, non_empty, parse_time
-from barlake.operators.skew import latest_per_key
+from barlake.functions.times import month_of, parse_time
+from barlake.operators.skew import HOT_GROUP_ROWS, latest_per_key
 from barlake.schemas import ASSET, ASSET_MONTH, BAR_KEY, DELIVERY_ORDER, MEASURES
 
-# What a record says about its own delivery. The archive stores all its other columns.
-_DELIVERY_COLUMNS = ["received_at", "date_text", "timestamp_text", "time_field", "error"]
+# What a record says of its own delivery and checking. The archive stores its other columns.
+DELIVERY_COLUMNS = [
+    "received_at",
+    "date_text",
+    "timestamp_text",
+    "time_field",
+    "error",
+    "detail",
+    "is_empty",
+]
 
 
 def tag_asset(entries: DataFrame, requests: DataFrame) -> DataFrame:
@@ -26,8 +36,7 @@ def normalize_timestamp(records: DataFrame) -> DataFrame:
     """
     date_text, timestamp_text = non_empty("date_text"), non_empty("timestamp_text")
     text = F.coalesce(date_text, timestamp_text)
-    # Behind a generator the text is parsed once, not again in every filter on the result.
-    timed = records.withColumn("ts", F.explode(F.array(parse_time(text))))
+    timed = with_computed_once(records, ts=parse_time(text))
     return timed.withColumns(
         {
             "time_field": F.when(date_text.isNotNull(), "date").when(text.isNotNull(), "timestamp"),
@@ -43,7 +52,20 @@ def readable_records(records: DataFrame) -> DataFrame:
 
 def dedup_keep_last(records: DataFrame, order: Sequence[str] = DELIVERY_ORDER) -> DataFrame:
     """Reduce timed records to one bar per asset and time: the whole of the last to arrive."""
-    return latest_per_key(records.drop(*_DELIVERY_COLUMNS), BAR_KEY, order)
+    return latest_per_key(records.drop(*DELIVERY_COLUMNS), BAR_KEY, order)
+
+
+def thin_hot_months(
+    records: DataFrame, months: DataFrame, order: Sequence[str], hot_rows: int = HOT_GROUP_ROWS
+) -> DataFrame:
+    """Prepare timed records for a shuffle by month, given their :func:`group_by_month`.
+
+    A month only outgrows a task by being delivered over and over. If one has, the records are
+    reduced by :func:`dedup_keep_last` first; otherwise they are spared that extra shuffle.
+    """
+    if months.where(F.col("raw_rows") > hot_rows).isEmpty():
+        return records.drop(*DELIVERY_COLUMNS)
+    return dedup_keep_last(records, order)
 
 
 def newest_bars(records: DataFrame) -> DataFrame:
@@ -52,14 +74,18 @@ def newest_bars(records: DataFrame) -> DataFrame:
 
 
 def stored_bars(file_rows: DataFrame) -> DataFrame:
-    """The bars that rows of month files amount to: per asset and time, the last one written.
+    """The bars that rows of month files amount to: per asset and time, the last one written."""
+    timed = file_rows.where(F.col("ts").isNotNull()).drop("file_path")
+    return latest_per_key(timed, BAR_KEY, ["row_id"]).drop("row_id")
 
-    ``row_id`` is unique, so every column comes from the same row. Taking them one by one lets
-    Spark prune those that a caller does not use, and hash the rest instead of sorting.
+
+def stored_measures(file_rows: DataFrame) -> DataFrame:
+    """:func:`stored_bars` with just the measures, which Spark can hash instead of sorting.
+
+    ``row_id`` is unique, so all measures of a bar come from the same row.
     """
-    values = [name for name in file_rows.columns if name not in (*BAR_KEY, "row_id", "file_path")]
-    timed = file_rows.where(F.col("ts").isNotNull())
-    return timed.groupBy(*BAR_KEY).agg(*(F.max_by(name, "row_id").alias(name) for name in values))
+    bars = file_rows.where(F.col("ts").isNotNull()).groupBy(*BAR_KEY)
+    return bars.agg(*(F.max_by(name, "row_id").alias(name) for name in MEASURES))
 
 
 def union_batches(stored: DataFrame, new: DataFrame) -> DataFrame:
@@ -69,42 +95,54 @@ def union_batches(stored: DataFrame, new: DataFrame) -> DataFrame:
     )
 
 
-def overlay(stored: DataFrame, new: DataFrame) -> DataFrame:
-    """Stored bars with new ones added, each replacing the whole stored bar of its time."""
-    return latest_per_key(union_batches(stored, new), BAR_KEY, ["is_new"]).drop("is_new")
+def overlay(stored: DataFrame, records: DataFrame) -> DataFrame:
+    """Stored bars as they are once timed records have replaced or joined them."""
+    order = ["is_new", *DELIVERY_ORDER]
+    return dedup_keep_last(union_batches(stored, records), order).drop(*order)
 
 
 def dedup_exact(records: DataFrame) -> DataFrame:
     """Collapse records without a time to their distinct contents, counting the ``copies``."""
     timeless = records.where(F.coalesce(*map(non_empty, ["date_text", "timestamp_text"])).isNull())
-    content = records.drop(*DELIVERY_ORDER, *_DELIVERY_COLUMNS).columns
+    content = records.drop(*DELIVERY_ORDER, *DELIVERY_COLUMNS).columns
     return timeless.groupBy(*content).agg(F.count_distinct(*DELIVERY_ORDER).alias("copies"))
 
 
+def _record_counts(records: DataFrame, order: Sequence[str]) -> DataFrame:
+    """Count ``rows`` and distinct ``records`` per asset-month, delivery and 64 positions.
+
+    Positions are counted as bits, so copies vanish and the shuffle is up to 64 times smaller.
+    """
+    delivery, position = map(F.col, order)
+    words = records.withColumns(month_of("ts")).groupBy(*ASSET_MONTH, delivery, word(position))
+    return words.agg(
+        F.count("*").alias("rows"), F.bit_count(F.bit_or(bit(position))).alias("records")
+    )
+
+
 def group_by_month(records: DataFrame, order: Sequence[str] = DELIVERY_ORDER) -> DataFrame:
-    """Count timed records per asset-month as ``records_count``; copies count once."""
-    months = records.withColumns(month_of("ts")).groupBy(*ASSET_MONTH)
-    return months.agg(F.count_distinct(*order).alias("records_count"))
+    """Count timed records per asset-month: ``records_count`` without copies, ``raw_rows`` with."""
+    months = _record_counts(records, order).groupBy(*ASSET_MONTH)
+    return months.agg(F.sum("records").alias("records_count"), F.sum("rows").alias("raw_rows"))
+
+
+def _delivery_sizes(records: DataFrame) -> DataFrame:
+    deliveries = _record_counts(records, DELIVERY_ORDER).groupBy(*ASSET_MONTH, "batch_seq")
+    return deliveries.agg(F.sum("records").alias("size"))
 
 
 def last_delivery_by_month(records: DataFrame) -> DataFrame:
-    """Like :func:`group_by_month`, counting only the newest delivery that touches each month."""
-    deliveries = records.withColumns(month_of("ts")).groupBy(*ASSET_MONTH, "batch_seq")
-    sizes = deliveries.agg(F.count_distinct("pos").alias("size"))
-    return sizes.groupBy(*ASSET_MONTH).agg(F.max_by("size", "batch_seq").alias("records_count"))
+    """Each asset-month's ``records_count`` in just the newest delivery that touches it."""
+    months = _delivery_sizes(records).groupBy(*ASSET_MONTH)
+    return months.agg(F.max_by("size", "batch_seq").alias("records_count"))
 
 
 def ingest_summary(records: DataFrame) -> DataFrame:
     """Per delivery and asset, how many records an ingest saves in which months, and rejects."""
-    delivery = ["batch_seq", *ASSET]
-    month, size = F.col("month"), F.col("size")
-    months = (
-        normalize_timestamp(records)
-        .groupBy(*delivery, F.trunc(day_of("ts"), "month").alias("month"))
-        .agg(F.count_distinct("pos").alias("size"))
-    )
+    month, size = F.make_date("year", "month", F.lit(1)), F.col("size")
+    months = _delivery_sizes(normalize_timestamp(records))
     labels = F.sort_array(F.collect_list(F.concat(month_label(month), F.lit(":"), size)))
-    return months.groupBy(*delivery).agg(
+    return months.groupBy("batch_seq", *ASSET).agg(
         F.sum(F.when(month.isNotNull(), size).otherwise(0)).alias("total_records"),
         F.sum(F.when(month.isNull(), size).otherwise(0)).alias("rejected_records"),
         F.count(month).cast("int").alias("months_saved"),

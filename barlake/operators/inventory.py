@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from barlake import schemas
+from barlake.functions.columns import with_computed_once
 from barlake.functions.dates import month_age, today
 from barlake.functions.paths import DATA_FOLDER, FILE_SUFFIX, object_key, path_month
 from barlake.functions.times import instant, month_of
@@ -17,8 +18,8 @@ LOCAL, REPLICA = "local", "replica"
 
 def parse_file_paths(listing: DataFrame) -> DataFrame:
     """The listed month files, with the asset-month that their folders spell."""
-    parsed = listing.select("*", F.inline(F.array(path_month(F.col("path")))))
-    return parsed.where(F.col("ticker").isNotNull())
+    parsed = with_computed_once(listing, place=path_month(F.col("path")))
+    return parsed.where(F.isnotnull("place")).select(*listing.columns, "place.*")
 
 
 def aged_files(listing: DataFrame, now: datetime, months_old: int = 0) -> DataFrame:

@@ -6,9 +6,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from barlake import schemas
+from barlake.functions.columns import non_empty
 from barlake.functions.dates import month_age, today
 from barlake.functions.paths import local_path, object_key
-from barlake.functions.times import day_of, instant, non_empty
+from barlake.functions.times import day_of, instant
 from barlake.operators.registry import active_assets, is_active
 from barlake.operators.skew import drop_copies, salted_join
 from barlake.schemas import ASSET, ASSET_MONTH, conform

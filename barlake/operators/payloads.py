@@ -11,7 +11,8 @@ A field of the wrong type thus costs that field, not the entries around it.
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from barlake.functions.times import day_of, non_empty
+from barlake.functions.columns import non_empty, with_computed_once
+from barlake.functions.times import day_of
 from barlake.operators.bars import normalize_timestamp
 from barlake.operators.skew import drop_copies, latest_per_key
 from barlake.schemas import ASSET, MEASURES, RESPONSE_ORDER
@@ -70,7 +71,8 @@ def _text(value: Column) -> Column:
 
 
 def _number(value: Column) -> Column:
-    return F.when(_kind(value).isin(_NUMBER_KINDS), value.try_cast("double"))
+    """As JSON text a string keeps its quotes, so nothing but a number can be cast to one."""
+    return F.to_json(value).try_cast("double")
 
 
 def _whole_number(value: Column) -> Column:
@@ -181,10 +183,9 @@ def field_census(responses: DataFrame) -> DataFrame:
 
 def asset_currencies(responses: DataFrame) -> DataFrame:
     """Each asset's ``base`` and ``quote`` currency, from its newest response that names both."""
-    pair = F.struct(
-        _text(_body("[0].baseCurrency", "variant")).alias("base"),
-        _text(_body("[0].quoteCurrency", "variant")).alias("quote"),
-    )
-    # Behind a generator the body is parsed once, not again in the filter.
-    named = _parsed(responses).select("request_id", *ASSET, F.inline(F.array(pair)))
+    named = with_computed_once(
+        _parsed(responses),
+        base=_text(_body("[0].baseCurrency", "variant")),
+        quote=_text(_body("[0].quoteCurrency", "variant")),
+    ).select("request_id", *ASSET, "base", "quote")
     return latest_per_key(named.dropna(), ASSET, ["request_id"]).drop("request_id")

@@ -5,8 +5,8 @@ from datetime import date, datetime
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from barlake.functions.columns import non_empty, with_computed_once
 from barlake.functions.dates import is_valid_date, month_pieces, parse_date, today
-from barlake.functions.times import non_empty
 from barlake.operators.intervals import merge_day_ranges
 from barlake.schemas import ASSET
 
@@ -38,12 +38,8 @@ def resolve_window(requests: DataFrame) -> DataFrame:
 
     A bound is null if it is open, or unreadable; :func:`validate_requests` tells which.
     """
-    return requests.withColumns(
-        {
-            "window_start": parse_date(_bound("start_date")),
-            "window_end": parse_date(_bound("end_date")),
-        }
-    )
+    start, end = parse_date(_bound("start_date")), parse_date(_bound("end_date"))
+    return with_computed_once(requests, window_start=start, window_end=end)
 
 
 def validate_requests(requests: DataFrame) -> DataFrame:

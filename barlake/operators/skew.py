@@ -13,6 +13,9 @@ from barlake.session import materialize, task_count
 # A group with more rows than this is cut into pieces before a window runs over it.
 HOT_GROUP_ROWS = 500_000
 
+# A table whose rows take up more than this as JSON is not broadcast.
+BROADCAST_BYTES = 64 << 20
+
 ID_BUCKETS = 1024
 
 
@@ -50,6 +53,24 @@ def salted_join(
     return salted.join(lookup, [*keys, "_salt"], how).drop("_salt")
 
 
+def lookup_join(
+    many: DataFrame,
+    one: DataFrame,
+    keys: Sequence[str],
+    salt_by: Sequence[str],
+    how: str = "inner",
+    broadcast_bytes: int = BROADCAST_BYTES,
+) -> DataFrame:
+    """:func:`salted_join`, unless ``one`` proves small enough to spare ``many`` the shuffle.
+
+    ``one`` is measured at once, so it should be cheap to compute.
+    """
+    size = one.agg(F.sum(F.octet_length(F.to_json(F.struct("*"))))).first()[0] or 0
+    if size <= broadcast_bytes:
+        return many.join(F.broadcast(one), list(keys), how)
+    return salted_join(many, one, keys, salt_by, how)
+
+
 class Running(NamedTuple):
     """A running aggregate that can be computed piece by piece. See :class:`OrderedGroups`."""
 

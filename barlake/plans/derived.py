@@ -1,13 +1,17 @@
 """Tables that are derived from the archive and kept beside it."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from barlake.analytics.resample import daily_bars
-from barlake.functions.times import day_of
+from barlake.analytics.resample import daily_bars, rollup
+from barlake.functions.times import MINUTES_PER_DAY, day_of
 from barlake.operators.bars import overlay
 from barlake.schemas import ASSET, ASSET_FIELDS
-from barlake.sources.tables import KeyedTable
+from barlake.sources.tables import KeyedTable, write_table
+
+ROLLUP_WIDTHS = (5, 60, MINUTES_PER_DAY)
 
 ASSET_DATE = [*ASSET, "bar_date"]
 
@@ -16,6 +20,20 @@ DAILY_BARS = f"""
     open double, high double, low double, close double, volume double, bars bigint"""
 
 
+def write_rollups(bars: DataFrame, folder: str, widths: Sequence[int] = ROLLUP_WIDTHS) -> DataFrame:
+    """Write wider bars as a new table partitioned by ``width_minutes``, and return it.
+
+    Each width is built from the widest one already written that divides it.
+    """
+    written: dict[int, DataFrame] = {}
+    for width in sorted(set(widths)):
+        finer = max((each for each in written if width % each == 0), default=None)
+        wider = rollup(written.get(finer, bars), width)
+        written[width] = write_table(wider, f"{folder}/width_minutes={width}")
+    table = bars.sparkSession.read.parquet(folder)
+    return table.select(*ASSET, "width_minutes", *table.drop(*ASSET, "width_minutes").columns)
+
+
 def daily_table(spark: SparkSession, root: str) -> KeyedTable:
     """The table of daily bars in a folder."""
     return KeyedTable(spark, root, DAILY_BARS, ASSET_DATE)
@@ -26,14 +44,14 @@ def build_daily_bars(table: KeyedTable, stored: DataFrame) -> DataFrame:
     return table.replace(daily_bars(stored))
 
 
-def refresh_daily_bars(table: KeyedTable, stored: DataFrame, new: DataFrame) -> DataFrame:
-    """Recompute just the asset-days on which new bars fall, and mark them ``recomputed``.
+def refresh_daily_bars(table: KeyedTable, stored: DataFrame, records: DataFrame) -> DataFrame:
+    """Recompute just the asset-days on which timed records fall, and mark them ``recomputed``.
 
     A touched day is built again from its minute bars, so a corrected high or volume leaves no
-    trace. It makes no difference whether the new bars are already among the stored ones.
+    trace. It makes no difference whether the records are already merged into the stored bars.
     """
-    touched = new.select(*ASSET, day_of("ts").alias("bar_date")).distinct()
+    touched = records.select(*ASSET, day_of("ts").alias("bar_date")).distinct()
     affected = stored.withColumn("bar_date", day_of("ts")).join(touched, ASSET_DATE, "left_semi")
-    changed = table.upsert(daily_bars(overlay(affected.drop("bar_date"), new)))
+    changed = table.upsert(daily_bars(overlay(affected.drop("bar_date"), records)))
     marks = changed.select(*ASSET_DATE, F.lit(True).alias("recomputed"))
     return table.read().join(marks, ASSET_DATE, "left").fillna({"recomputed": False})

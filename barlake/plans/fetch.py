@@ -61,8 +61,8 @@ def collect_range(
     run_key = run_key or new_run_key()
     no_exchange = F.when(F.col("exchange").isNull(), EXCHANGE_REQUIRED)
     checked = validate_requests(requests).withColumn("error", F.coalesce("error", no_exchange))
-    accepted = quarantine(lake, checked, f"{run_key}.requests")
-    responses = fetch_responses(accepted, service, lake.responses)
+    quarantine(lake, checked, f"{run_key}.requests")
+    responses = fetch_responses(checked.where(F.isnull("error")), service, lake.responses)
     entries = materialize(payloads.flatten_responses(responses))
     ingest_entries(lake, entries, now, retry, run_key)
     outcomes = requests.select("request_id").join(_outcomes(entries), "request_id", "left")
@@ -111,5 +111,5 @@ class ServiceRecords:
             F.concat_ws(": ", "error", "detail")
         )
         failures = failed.groupBy(*ASSET).agg(F.min(cause).alias("error_message"))
-        records = quarantine(self.lake, entries, run_key).drop("detail", "is_empty")
-        return Fetched(records, RESPONSE_ORDER, failures)
+        quarantine(self.lake, entries.where(~F.col("is_empty")), run_key)
+        return Fetched(entries.where(F.isnull("error")), RESPONSE_ORDER, failures)

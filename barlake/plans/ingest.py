@@ -16,8 +16,10 @@ from barlake.lake import Lake, new_run_key
 from barlake.operators import bars, ledger, payloads
 from barlake.plans.replicate import Retry, replicate_written
 from barlake.schemas import ASSET, ASSET_MONTH, DELIVERY_ORDER, RESPONSE_ORDER
+from barlake.session import cached, run_together
 
 NO_DATA = "No data to save"
+NO_ASSET = "no asset"
 
 
 @dataclass(frozen=True)
@@ -56,11 +58,8 @@ def ingest_responses(
     run_key: str | None = None,
 ) -> Ingestion:
     """Ingest the entries of the usable responses, and quarantine the rest."""
-    entries = payloads.flatten_responses(responses).persist()
-    try:
+    with cached(payloads.flatten_responses(responses)) as entries:
         return ingest_entries(lake, entries, now, retry, run_key or new_run_key())
-    finally:
-        entries.unpersist()
 
 
 def ingest_entries(
@@ -71,8 +70,7 @@ def ingest_entries(
     Bars keep their ``request_id`` and ``pos`` in the archive, so an older response that is
     ingested late does not replace a newer one.
     """
-    accepted = quarantine(lake, entries, run_key).drop("detail", "is_empty")
-    saved = save_bars(lake, accepted, RESPONSE_ORDER, run_key, keep_order=True)
+    saved = save_checked(lake, entries, RESPONSE_ORDER, run_key, keep_order=True)
     return publish(lake, saved, now, retry, run_key)
 
 
@@ -80,21 +78,34 @@ def save_records(lake: Lake, records: DataFrame, run_key: str | None = None) ->
     """The first half of :func:`ingest_bars`: quarantine and merge, without ledger or replica."""
     if records.isEmpty():
         raise ValueError(NO_DATA)
-    run_key = run_key or new_run_key()
-    accepted = quarantine(lake, bars.normalize_timestamp(records), run_key)
-    return save_bars(lake, accepted, DELIVERY_ORDER, run_key)
+    checked = bars.normalize_timestamp(records)
+    return save_checked(lake, checked, DELIVERY_ORDER, run_key or new_run_key())
+
+
+def save_checked(
+    lake: Lake, rows: DataFrame, order: Sequence[str], run_key: str, keep_order: bool = False
+) -> DataFrame:
+    """:func:`quarantine` the rows that have an ``error``, and :func:`save_bars` the others."""
+    no_asset = F.when(F.isnull("ticker") | F.isnull("exchange"), NO_ASSET)
+    rows = rows.withColumn("error", F.coalesce("error", no_asset))
+    accepted = rows.where(F.isnull("error"))
+    saved, _ = run_together(
+        rows.sparkSession,
+        lambda: save_bars(lake, accepted, order, run_key, keep_order),
+        lambda: quarantine(lake, rows, run_key),
+    )
+    return saved
 
 
-def quarantine(lake: Lake, rows: DataFrame, run_key: str) -> DataFrame:
-    """Set aside the rows that have an ``error``, whole and as JSON, and return the others."""
-    rejected = rows.where(F.col("error").isNotNull()).select(
+def quarantine(lake: Lake, rows: DataFrame, run_key: str) -> None:
+    """Set aside the rows that have an ``error``, whole and as JSON."""
+    rejected = rows.where(F.isnotnull("error")).select(
         F.lit(run_key).alias("run_key"),
         *ASSET,
         F.col("error").alias("reason"),
         F.to_json(F.struct(*rows.drop("error").columns)).alias("record"),
     )
     lake.quarantine.append(run_key, rejected.distinct())
-    return rows.where(F.col("error").isNull()).drop("error")
 
 
 def save_bars(
@@ -111,11 +122,8 @@ def save_bars(
         return lake.archive.with_stored_count(months, "stored_before")
 
     def merge() -> DataFrame:
-        newest = bars.dedup_keep_last(records, order)
-        if keep_order:
-            written = lake.archive.plan_merge(newest, planned, version=order)
-        else:
-            written = lake.archive.plan_merge(newest.drop(*order), planned)
+        thinned = bars.thin_hot_months(records, planned, order)
+        written = lake.archive.plan_merge(thinned, planned, order, keep_order)
         counts = planned.select(*ASSET_MONTH, "run_key", "records_count", "stored_before")
         return written.join(counts, ASSET_MONTH, "left")
 

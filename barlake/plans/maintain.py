@@ -13,9 +13,9 @@ from barlake.functions.times import month_of
 from barlake.lake import Lake, new_run_key
 from barlake.operators import bars, faults, inventory
 from barlake.operators import ledger as ledger_rows
-from barlake.plans.ingest import quarantine, record_months, save_bars
+from barlake.plans.ingest import quarantine, record_months, save_checked
 from barlake.schemas import ASSET_MONTH
-from barlake.session import fan_out, materialize
+from barlake.session import fan_out, materialize, run_together
 from barlake.sources import parquet_files
 from barlake.sources.file_tree import FileTree
 from barlake.sources.tables import KeyedTable
@@ -46,13 +46,10 @@ def import_archive(
     """
     run_key, tree = run_key or new_run_key(), FileTree(source_root)
     listed = parquet_files.list_files(lake.archive.spark, tree, pattern)
-    place = path_month(F.col("path"), named_folders=False)
-    is_month_file = F.col("place").isNotNull()
-    files = materialize(
-        fan_out(listed, "path")
-        .withColumn("place", place)
-        .withColumn("rows", parquet_files.row_count(tree, F.when(is_month_file, F.col("path"))))
-    )
+    placed = listed.withColumn("place", path_month(F.col("path"), named_folders=False))
+    is_month_file = F.isnotnull("place")
+    month_file = F.when(is_month_file, F.col("path"))
+    files = materialize(parquet_files.with_row_count(placed, tree, month_file, "rows"))
     reason = F.when(is_month_file, "not readable as Parquet").otherwise("not a month file")
     skipped = files.where(F.col("rows").isNull()).select("path", reason.alias("reason"))
 
@@ -60,7 +57,7 @@ def import_archive(
     schema = StructType.fromDDL(", ".join(filter(None, fields)))
     usable = files.dropna(subset="rows").select("path", F.col("path").alias("file_path"), "place.*")
     rows = materialize(parquet_files.read_files(usable, tree, schema, FORMER_NAMES))
-    saved = save_bars(lake, _timed(lake, rows, run_key), ["file_path", "file_pos"], run_key)
+    saved = save_checked(lake, _checked(rows), ["file_path", "file_pos"], run_key)
     record_months(lake, saved, now, run_key)
     return Import(rows, skipped)
 
@@ -83,9 +80,13 @@ def repair_archive(
     again. Returns the faults of every file.
     """
     run_key = run_key or new_run_key()
-    report = materialize(faults.file_faults(file_rows))
+    report, _ = run_together(
+        file_rows.sparkSession,
+        lambda: materialize(faults.file_faults(file_rows)),
+        lambda: quarantine(lake, _checked(file_rows), run_key),
+    )
     faulty = report.where("rewritten")
-    stored = bars.stored_bars(_timed(lake, file_rows, run_key)).withColumns(month_of("ts"))
+    stored = bars.stored_bars(file_rows).withColumns(month_of("ts"))
     saved = lake.archive.replace_months(stored.join(faulty, ASSET_MONTH, "left_semi"))
     emptied = faulty.where(F.col("rows_after") == 0).select(F.col("file_path").alias("path"))
     parquet_files.write_empty_files(emptied, lake.archive.tree, lake.archive.schema())
@@ -94,9 +95,8 @@ def repair_archive(
     return report.drop(*ASSET_MONTH)
 
 
-def _timed(lake: Lake, rows: DataFrame, run_key: str) -> DataFrame:
-    error = F.when(F.col("ts").isNull(), "missing")
-    return quarantine(lake, rows.withColumn("error", error), run_key)
+def _checked(rows: DataFrame) -> DataFrame:
+    return rows.withColumn("error", F.when(F.isnull("ts"), "missing"))
 
 
 def upsert_progress(ledger: KeyedTable, months: DataFrame, now: datetime) -> DataFrame:

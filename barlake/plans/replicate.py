@@ -1,10 +1,10 @@
 """Copying month files to the replica, and keeping the ledger and the upload log in step."""
 
-import time
 from collections.abc import Sequence
 from dataclasses import dataclass
 from datetime import datetime
 from functools import partial
+from time import sleep
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -14,9 +14,9 @@ from barlake.lake import Lake, new_run_key
 from barlake.operators import ledger
 from barlake.operators.skew import with_new_ids
 from barlake.schemas import ASSET_MONTH
-from barlake.session import fan_out, materialize
+from barlake.session import materialize
 from barlake.sources.archive import MONTH_NOT_FOUND
-from barlake.sources.parquet_files import file_exists
+from barlake.sources.parquet_files import with_file_size
 
 MISSING_FILE = "missing file"
 MISSING_KEY = "missing key"
@@ -42,7 +42,7 @@ class Retry:
     def pause_before(self, try_number: int) -> None:
         """Wait until the given try is due."""
         if try_number > 1 and self.pause_seconds:
-            time.sleep(self.pause_seconds[min(try_number - 1, len(self.pause_seconds)) - 1])
+            sleep(self.pause_seconds[min(try_number - 1, len(self.pause_seconds)) - 1])
 
 
 @dataclass(frozen=True)
@@ -110,10 +110,9 @@ def _not_found() -> Column:
 
 def _checked(lake: Lake, months: DataFrame, if_missing: Column) -> DataFrame:
     """Look once for the ``obstacle``, if any, that keeps each file from being offered at all."""
-    obstacle = F.when(~file_exists(lake.archive.tree, "local_path"), if_missing).when(
-        F.col("object_key").isNull(), MISSING_KEY
-    )
-    return materialize(fan_out(months, *ASSET_MONTH).select(*_FILE, obstacle.alias("obstacle")))
+    files = with_file_size(months.select(*_FILE), lake.archive.tree, F.col("local_path"), "size")
+    obstacle = F.when(F.isnull("size"), if_missing).when(F.isnull("object_key"), MISSING_KEY)
+    return materialize(files.select(*_FILE, obstacle.alias("obstacle")))
 
 
 def _offered(files: DataFrame) -> DataFrame:

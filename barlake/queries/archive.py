@@ -25,8 +25,9 @@ def write_months(spark: SparkSession, folder: str) -> DataFrame:
 def upsert_months(spark: SparkSession, folder: str) -> DataFrame:
     """Merge new, late and corrected records into the archive; return all of it as read back."""
     export = Export(spark, folder)
-    lake = export.trial_lake("bars")
-    ingest.save_records(lake, export["incoming_bars"])
+    lake, records = export.trial_lake("bars"), export["incoming_bars"]
+    if not records.isEmpty():
+        ingest.save_records(lake, records)
     return lake.archive.read().select(*ASSET_MONTH, "ts", *MEASURES, "note", "open_interest")
 
 
@@ -83,7 +84,8 @@ def dedup_exact(spark: SparkSession, folder: str) -> DataFrame:
 def union_batches(spark: SparkSession, folder: str) -> DataFrame:
     """Line stored and new bars up by column name, as a merge sees them before choosing."""
     export = Export(spark, folder)
-    both = bars.union_batches(export.stored_bars(), bars.newest_bars(export["incoming_bars"]))
+    stored = bars.stored_bars(export["archive_bars"])
+    both = bars.union_batches(stored, bars.newest_bars(export["incoming_bars"]))
     return both.select(*BAR_KEY, "is_new", *MEASURES, "note", "open_interest")
 
 

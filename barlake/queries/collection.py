@@ -10,10 +10,10 @@ from barlake.operators.runs import DEFAULT_MONTHS_BACK
 from barlake.plans import collect, fetch, ingest
 from barlake.queries.exports import EXPORTED_AT, Export
 from barlake.schemas import ASSET, ASSET_MONTH, BAR_KEY, MEASURES
-from barlake.session import fan_out, scratch_folder
+from barlake.session import scratch_folder
 from barlake.sources.archive import Archive
 from barlake.sources.object_store import FolderStore
-from barlake.sources.parquet_files import row_count
+from barlake.sources.parquet_files import with_row_count
 from barlake.sources.prices import DeliveredRecords, RecordedPriceService
 
 _RUN = [*ASSET, "start_date", "end_date", "status", "records_fetched"]
@@ -74,13 +74,14 @@ def resume_ingest(
     if not second.isEmpty():
         ingest.save_records(lake, second, run_key="2")
         ingest.ingest_bars(lake, second, now, run_key="2")
-    return fan_out(_with_contents(lake.ledger.read(), lake.archive), *ASSET_MONTH).select(
+    months = _with_contents(lake.ledger.read(), lake.archive)
+    return with_row_count(months, replica.tree, F.col("object_key"), "replica_records").select(
         *ASSET_MONTH,
         F.col("run_key").cast("int").alias("last_run"),
         "records_count",
         "stored_records",
         "last_close",
-        row_count(replica.tree, "object_key").alias("replica_records"),
+        "replica_records",
         "uploaded",
         "upload_attempts",
     )

@@ -41,8 +41,8 @@ class Export:
         return self.spark.read.schema(TABLES[name]).parquet(f"{self.folder}/{name}.parquet")
 
     def stored_bars(self) -> DataFrame:
-        """The archive's bars, one per asset and time."""
-        return bars.stored_bars(self["archive_bars"])
+        """The measures of the archive's bars, one row per asset and time."""
+        return bars.stored_measures(self["archive_bars"])
 
     def timed_records(self) -> DataFrame:
         """The delivered records that have a readable time."""
@@ -56,7 +56,7 @@ class Export:
         """
         lake = Lake.at(self.spark, scratch_folder(self.spark, "lake"), replica)
         loaders = {
-            "bars": lambda: lake.archive.merge(self.stored_bars()),
+            "bars": lambda: lake.archive.merge(bars.stored_bars(self["archive_bars"])),
             "files": lambda: restore_files(self["archive_bars"], lake.archive.tree),
             "registry": lambda: lake.registry.replace(self["monitored_assets"]),
             "ledger": lambda: lake.ledger.replace(self["collection_progress"]),

@@ -3,12 +3,10 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from barlake.analytics import correlations, currencies, resample, series
-from barlake.operators.bars import newest_bars
 from barlake.operators.payloads import asset_currencies
 from barlake.plans import derived
 from barlake.queries.exports import Export
 from barlake.session import scratch_folder
-from barlake.sources.tables import write_table
 
 
 def resample_ohlcv(spark: SparkSession, folder: str, width_minutes: int = 1) -> DataFrame:
@@ -18,8 +16,8 @@ def resample_ohlcv(spark: SparkSession, folder: str, width_minutes: int = 1) ->
 
 def rollup_bars(spark: SparkSession, folder: str) -> DataFrame:
     """Roll the minute archive up into five-minute, hourly and daily bars, written by width."""
-    wider = resample.rollup_widths(Export(spark, folder).stored_bars())
-    return write_table(wider, scratch_folder(spark, "rollups"), "width_minutes")
+    stored = Export(spark, folder).stored_bars()
+    return derived.write_rollups(stored, scratch_folder(spark, "rollups"))
 
 
 def refresh_daily_bars(spark: SparkSession, folder: str) -> DataFrame:
@@ -27,7 +25,7 @@ def refresh_daily_bars(spark: SparkSession, folder: str) -> DataFrame:
     export = Export(spark, folder)
     table, stored = derived.daily_table(spark, scratch_folder(spark, "daily")), export.stored_bars()
     derived.build_daily_bars(table, stored)
-    return derived.refresh_daily_bars(table, stored, newest_bars(export["incoming_bars"]))
+    return derived.refresh_daily_bars(table, stored, export.timed_records())
 
 
 def consolidate_exchanges(spark: SparkSession, folder: str) -> DataFrame:

@@ -10,9 +10,9 @@ from barlake.operators import bars, inventory, ledger
 from barlake.plans import maintain, replicate
 from barlake.queries.exports import EXPORTED_AT, Export
 from barlake.schemas import ASSET_MONTH
-from barlake.session import fan_out, scratch_folder
+from barlake.session import scratch_folder
 from barlake.sources.object_store import FolderStore, ReplayedStore
-from barlake.sources.parquet_files import read_files, row_count
+from barlake.sources.parquet_files import read_files, with_row_count
 
 _UPLOAD_STATE = ["uploaded", "upload_attempts", "upload_error"]
 
@@ -108,8 +108,8 @@ def replicate_months(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def _with_rows_copied(months: DataFrame, replica: FolderStore) -> DataFrame:
-    copied = row_count(replica.tree, F.when(F.col("uploaded"), F.col("object_key")))
-    return fan_out(months, *ASSET_MONTH).withColumn("rows_copied", F.zeroifnull(copied))
+    key = F.when(F.col("uploaded"), F.col("object_key"))
+    return with_row_count(months, replica.tree, key, "rows_copied").fillna({"rows_copied": 0})
 
 
 def replicate_backlog(

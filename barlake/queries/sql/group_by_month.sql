@@ -1 +1,5 @@
-SELECT ticker, exchange, year, month, count(*) AS records_count FROM accepted GROUP BY ALL
+SELECT ticker, exchange, year(ts)::INT AS year, month(ts)::INT AS month,
+       count(DISTINCT (batch_seq, pos)) AS records_count, count(*) AS raw_rows
+FROM records
+WHERE ts IS NOT NULL
+GROUP BY ALL

@@ -69,17 +69,16 @@ FILE_LISTING = "path string, store string, size_bytes bigint, modified_at timest
 QUARANTINE = f"run_key string, {ASSET_FIELDS}, reason string, record string"
 
 JOURNAL = f"""
-    run_key string, {ASSET_MONTH_FIELDS}, records_count bigint, stored_before bigint,
-    stored_records bigint, last_bar_at timestamp_ntz, file_size_bytes bigint"""
+    run_key string, {ASSET_MONTH_FIELDS}, raw_rows bigint, records_count bigint,
+    stored_before bigint, stored_records bigint, last_bar_at timestamp_ntz, file_size_bytes bigint"""
 
 
-def conform(rows: DataFrame, schema: str) -> DataFrame:
+def conform(rows: DataFrame, schema: str | StructType, keep_others: bool = False) -> DataFrame:
     """Select and cast the columns of a schema; those that ``rows`` lacks become null."""
-    present = {name: f"`{name}`" for name in rows.columns}
-    return rows.selectExpr(
-        *(
-            f"CAST({present.get(field.name, 'NULL')} AS {field.dataType.simpleString()})"
-            f" AS `{field.name}`"
-            for field in StructType.fromDDL(schema)
-        )
-    )
+    fields = StructType.fromDDL(schema) if isinstance(schema, str) else schema
+    unused = {name: f"`{name}`" for name in rows.columns}
+    casts = [
+        f"CAST({unused.pop(field.name, 'NULL')} AS {field.dataType.simpleString()}) `{field.name}`"
+        for field in fields
+    ]
+    return rows.selectExpr(*casts, *(unused.values() if keep_others else []))

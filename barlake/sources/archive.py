@@ -78,42 +78,39 @@ class Archive:
         """Add the number of bars that each asset-month holds, from its file's footer."""
         if self.is_empty():
             return months.withColumn(name, F.lit(0).cast("long"))
-        count = parquet_files.row_count(self.tree, local_path())
-        return fan_out(months, *ASSET_MONTH).withColumn(name, F.zeroifnull(count))
+        return parquet_files.with_row_count(months, self.tree, local_path(), name).fillna({name: 0})
 
-    def merge(self, bars: DataFrame, version: Sequence[str] = ()) -> DataFrame:
-        """Merge bars, one per asset and time, into their months; see :meth:`plan_merge`."""
-        return materialize(self.plan_merge(bars, version=version))
+    def merge(self, bars: DataFrame) -> DataFrame:
+        """Merge bars, one per asset and time, into their months now; see :meth:`plan_merge`."""
+        months = bars.withColumns(month_of("ts")).select(*ASSET_MONTH).distinct()
+        return materialize(self.plan_merge(bars, months))
+
+    def replace_months(self, bars: DataFrame) -> DataFrame:
+        """Like :meth:`merge`, but the bars become the whole content of their months."""
+        return materialize(self._plan_write(self._admit(bars, ()), ()))
 
     def plan_merge(
-        self, bars: DataFrame, months: DataFrame | None = None, version: Sequence[str] = ()
+        self,
+        bars: DataFrame,
+        months: DataFrame,
+        order: Sequence[str] = (),
+        keep_order: bool = False,
     ) -> DataFrame:
-        """Plan a merge, which takes place when the result is stored.
+        """Plan a merge of bars into their distinct ``months``; it runs when the result is stored.
 
-        A new bar replaces the whole stored bar of its time, unless the stored one is higher in
-        the ``version`` columns. Only months that receive a bar are rewritten, and absent ones are
-        created; a caller who has these ``months`` at hand saves a pass over the bars.
+        Of the new bars of one time, the highest in ``order`` wins, and replaces the whole stored
+        bar. With ``keep_order`` those columns are stored too, and a stored bar that is higher in
+        them stays. Absent months are created, and other months are not opened.
 
         Each file is replaced in one step and merging twice changes nothing, so a task or the
-        whole job may be run again. The result has one row per rewritten month, with its
+        whole job may be run again. The result has one row per month, with its
         ``stored_records``, ``last_bar_at`` and ``file_size_bytes``.
         """
-        bars = self._admit(bars)
+        bars = self._admit(bars, () if keep_order else order)
         if self.is_empty():
-            return self._plan_write(self._in_file_order(bars))
-        if months is None:
-            months = bars.select(*ASSET_MONTH).distinct()
+            return self._plan_write(bars, order)
         both = union_batches(self.read_months(months).drop("file_pos"), bars)
-
-        # One shuffle and one sort serve both the choice of winners and the order of the files.
-        in_file = Window.partitionBy(*ASSET_MONTH).orderBy("ts", *map(F.desc, [*version, "is_new"]))
-        ordered = fan_out(both, *ASSET_MONTH).withColumn("_previous", F.lag("ts").over(in_file))
-        winners = ordered.where(~F.col("ts").eqNullSafe(F.col("_previous")))
-        return self._plan_write(winners.drop("is_new", "_previous"))
-
-    def replace_months(self, bars: DataFrame) -> DataFrame:
-        """Like :meth:`merge`, but the bars become the whole content of their months."""
-        return materialize(self._plan_write(self._in_file_order(self._admit(bars))))
+        return self._plan_write(both, [*order, "is_new"] if keep_order else ["is_new", *order])
 
     def stored_counts(self, assets: DataFrame) -> DataFrame:
         """The ``stored_records`` of each given asset that has a month file, from the footers."""
@@ -123,7 +120,7 @@ class Archive:
         months = files.withColumns({"year": (stamp / 100).cast("int"), "month": stamp % 100})
         # The folder of one asset also holds those of tickers that continue its name with "/".
         own = months.where(F.col("path") == local_path())
-        counted = own.withColumn("bars", parquet_files.row_count(self.tree, "path"))
+        counted = parquet_files.with_row_count(own, self.tree, F.col("path"), "bars")
         return counted.groupBy(*ASSET).agg(F.sum("bars").alias("stored_records"))
 
     def _read_files(self, files: DataFrame, columns: Sequence[str] | None) -> DataFrame:
@@ -133,32 +130,33 @@ class Archive:
         rows = parquet_files.read_files(files, self.tree, schema, skip_missing=True)
         return rows.drop("path").withColumns(month_of("ts"))
 
-    def _admit(self, bars: DataFrame) -> DataFrame:
+    def _admit(self, bars: DataFrame, unstored: Sequence[str]) -> DataFrame:
         """Give bars the archive's columns and their month, widening the archive if they have more.
 
         New columns are recorded before any file holds them, so that no later merge drops them.
         """
         stored = self.schema()
-        incoming = bars.drop("year", "month", "file_pos").schema
+        incoming = bars.drop("year", "month", "file_pos", *unstored).schema
         for name in set(stored.names) & set(incoming.names) - set(schemas.MEASURES):
-            was, becomes = stored[name].dataType, incoming[name].dataType
-            if was.simpleString() != becomes.simpleString():
+            was, becomes = (each[name].dataType.simpleString() for each in (stored, incoming))
+            if was != becomes:
                 raise ValueError(f"Column {name} is stored as {was}, not as {becomes}")
         added = [StructField(f.name, f.dataType) for f in incoming if f.name not in stored.names]
-        widened = StructType([*stored, *added])
         if added:
             with self.tree.replace(SCHEMA_FILE) as sink:
-                sink.write(widened.json().encode())
-        return schemas.conform(bars, widened.toDDL()).withColumns(month_of("ts"))
-
-    @staticmethod
-    def _in_file_order(bars: DataFrame) -> DataFrame:
-        return fan_out(bars, *ASSET_MONTH).sortWithinPartitions(*ASSET_MONTH, "ts")
-
-    def _plan_write(self, bars: DataFrame) -> DataFrame:
+                sink.write(StructType([*stored, *added]).json().encode())
+        passing = [bars.schema[name] for name in unstored if name not in stored.names]
+        columns = StructType([*stored, *added, *passing])
+        return schemas.conform(bars, columns).withColumns(month_of("ts"))
+
+    def _plan_write(self, bars: DataFrame, precedence: Sequence[str]) -> DataFrame:
+        """One shuffle and one sort serve both the choice of winners and the order of the files."""
+        in_file = Window.partitionBy(*ASSET_MONTH).orderBy("ts", *map(F.desc, precedence))
+        ordered = fan_out(bars, *ASSET_MONTH).withColumn("_previous", F.lag("ts").over(in_file))
         columns = self.schema().names
-        files = parquet_files.write_files(bars, self.tree, ASSET_MONTH, month_path, columns)
-        return files.select(
+        winners = ordered.where(~F.col("ts").eqNullSafe(F.col("_previous")))
+        rows = winners.drop("_previous", *(name for name in precedence if name not in columns))
+        return parquet_files.write_files(rows, self.tree, ASSET_MONTH, month_path, columns).select(
             *ASSET_MONTH,
             F.col("file_rows").alias("stored_records"),
             F.col("ts").alias("last_bar_at"),

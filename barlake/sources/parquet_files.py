@@ -78,18 +78,13 @@ def _open_folders(entries: DataFrame, tree: FileTree, pattern: str, to_the_end:
     return entries.mapInArrow(expand, entries.schema)
 
 
-def file_exists(tree: FileTree, path: Column | str) -> Column:
-    """Whether a file is at the path."""
+def with_file_size(rows: DataFrame, tree: FileTree, path: Column, name: str) -> DataFrame:
+    """Add the size of the file at each row's path; null if there is none."""
+    return _measure(rows, path, name, tree.size)
 
-    @F.pandas_udf("boolean")
-    def exists(paths: pd.Series) -> pd.Series:
-        return paths.map(lambda each: each is not None and tree.size(each) is not None)
 
-    return exists.asNondeterministic()(path)
-
-
-def row_count(tree: FileTree, path: Column | str) -> Column:
-    """The number of rows in a file's footer; null if the file is missing or is not Parquet."""
+def with_row_count(rows: DataFrame, tree: FileTree, path: Column, name: str) -> DataFrame:
+    """Add the row count from each file's footer; null if it is missing or is not Parquet."""
 
     def from_footer(each: str) -> int | None:
         try:
@@ -98,11 +93,19 @@ def row_count(tree: FileTree, path: Column | str) -> Column:
         except (FileNotFoundError, pa.ArrowInvalid):
             return None
 
-    @F.pandas_udf("long")
-    def count_rows(paths: pd.Series) -> pd.Series:
-        return paths.map(from_footer, na_action="ignore").astype("Int64")
+    return _measure(rows, path, name, from_footer)
+
+
+def _measure(
+    rows: DataFrame, path: Column, name: str, measure: Callable[[str], int | None]
+) -> DataFrame:
+    def measure_all(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            found = [None if each is None else measure(each) for each in batch["_path"].to_pylist()]
+            yield batch.drop_columns("_path").append_column(name, pa.array(found, pa.int64()))
 
-    return count_rows.asNondeterministic()(path)
+    result = StructType([*rows.schema, StructField(name, LongType())])
+    return fan_out(rows.withColumn("_path", path), "_path").mapInArrow(measure_all, result)
 
 
 def read_files(

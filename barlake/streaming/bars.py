@@ -12,13 +12,14 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from barlake.analytics.resample import resample_trades, rollup
-from barlake.functions.times import month_of, slot_start, utc_now
+from barlake.functions.times import slot_start, utc_now
 from barlake.lake import Lake
-from barlake.operators.bars import dedup_keep_last, readable_records
+from barlake.operators.bars import group_by_month, readable_records, thin_hot_months
 from barlake.operators.registry import active_assets
 from barlake.plans.ingest import ingest_responses
 from barlake.plans.replicate import Retry
-from barlake.schemas import ASSET, ASSET_FIELDS, ASSET_MONTH, DELIVERY_ORDER, MEASURES
+from barlake.schemas import ASSET, ASSET_FIELDS, DELIVERY_ORDER, MEASURES
+from barlake.session import cached
 from barlake.sources.archive import Archive
 from barlake.sources.tables import KeyedTable
 from barlake.streaming.batches import for_each_batch, keep_table_current
@@ -73,16 +74,14 @@ def start_hourly_bars(
     """
 
     def update(batch: DataFrame, _: str) -> None:
-        newest = dedup_keep_last(readable_records(batch)).persist()
-        try:
-            hours = newest.select(*ASSET, slot_start("ts", 60).alias("hour")).distinct()
-            months = newest.withColumns(month_of("ts")).select(*ASSET_MONTH).distinct()
-            minute_bars.plan_merge(newest, months, version=DELIVERY_ORDER).count()
+        timed = readable_records(batch)
+        with cached(group_by_month(timed)) as months:
+            thinned = thin_hot_months(timed, months, DELIVERY_ORDER)
+            minute_bars.plan_merge(thinned, months, DELIVERY_ORDER, keep_order=True).count()
+            hours = timed.select(*ASSET, slot_start("ts", 60).alias("hour")).distinct()
             stored = minute_bars.read_months(months, MEASURES)
             in_hours = stored.withColumn("hour", slot_start("ts", 60))
             table.upsert(rollup(in_hours.join(hours, [*ASSET, "hour"], "left_semi"), 60))
-        finally:
-            newest.unpersist()
 
     return for_each_batch(records, update, checkpoint, every)
 
