@@ -7,13 +7,20 @@ down to one row per hour of the calendar.
 
 from datetime import datetime, timedelta
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from barlake import schemas
 from barlake.functions.bits import bit, highest_bit
 from barlake.functions.dates import month_pieces, today
-from barlake.functions.times import MINUTES_PER_DAY, day_of, instant, minutes, slot_start, whole_units
+from barlake.functions.times import (
+    MINUTES_PER_DAY,
+    day_of,
+    instant,
+    minutes,
+    slot_start,
+    whole_units,
+)
 from barlake.operators.registry import active_assets
 from barlake.operators.requests import covered_days
 from barlake.operators.skew import OrderedGroups, highest, nearest, salted_join, total, with_new_ids
@@ -82,7 +89,7 @@ def bar_gaps(bars: DataFrame) -> DataFrame:
 
 
 def missing_days(bars: DataFrame, registry: DataFrame, now: datetime) -> DataFrame:
-    """The runs of days, within a month, that active assets lack from their first bar to yesterday."""
+    """The runs of days, cut at month borders, that active assets lack since their first bar."""
     day = F.col("day")
     present = bars.select(*ASSET, day_of("ts").alias("day")).where(day < today(now)).distinct()
     following = F.lead(day).over(Window.partitionBy(*ASSET).orderBy(day))

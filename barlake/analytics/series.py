@@ -3,7 +3,7 @@
 import math
 from collections.abc import Mapping
 
-from pyspark.sql import Column, DataFrame, Window, WindowSpec
+from pyspark.sql import DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from barlake.analytics.windows import (
@@ -173,7 +173,7 @@ def smoothed_prices(bars: DataFrame, spans: Mapping[str, float] = EMA_SPANS) ->
         F.min_by("close", step).alias("first_close"),
         *((F.sum(terms[name]) * F.pow(d, F.count("*"))).alias(name) for name, d in decays.items()),
     )
-    seeds = _block_seeds(blocks, decays, block_rows)
+    seeds = _block_seeds(blocks, decays)
     return sums.join(seeds, ASSET_DAY).select(
         *BAR_KEY,
         "close",
@@ -188,30 +188,29 @@ def _rows_until_forgotten(decay: float) -> int:
     return math.ceil(math.log(_VANISHING_WEIGHT) / math.log(decay))
 
 
-def _block_seeds(blocks: DataFrame, decays: Mapping[str, float], block_rows: int) -> DataFrame:
-    """Per asset-day, the ``seeds``: a map from each block to the averages just before it."""
-    history = Window.partitionBy(*ASSET).orderBy("day", "block")
-    placed = blocks.withColumns(
-        {
-            "start": F.sum("rows").over(history) - F.col("rows"),
-            "opening_close": F.first("first_close").over(history),
-        }
-    )
-    start = F.col("start")
-    reach = _rows_until_forgotten(max(decays.values())) + block_rows
-    remembered = Window.partitionBy(*ASSET).orderBy(start).rangeBetween(-reach, -1)
-    summary = F.struct((start + F.col("rows")).alias("end"), *decays)
-    placed = placed.withColumn("earlier", F.collect_list(summary).over(remembered))
-
-    def seed(name: str, decay: float) -> Column:
-        return F.aggregate(
-            "earlier",
-            F.col("opening_close") * F.pow(decay, start),
-            lambda so_far, each: so_far + each[name] * F.pow(decay, start - each["end"]),
-        ).alias(name)
-
-    entry = F.struct("block", F.struct(*(seed(name, d) for name, d in decays.items())))
-    return placed.groupBy(*ASSET_DAY).agg(F.map_from_entries(F.collect_list(entry)).alias("seeds"))
+def _block_seeds(blocks: DataFrame, decays: Mapping[str, float]) -> DataFrame:
+    """Per asset-day, the ``seeds``: a map from each block to the averages just before it.
+
+    This is the same running sum one level up, over what each block adds to an average. Blocks
+    are grouped into eras so long that only the current and the previous one still count.
+    """
+    asset = Window.partitionBy(*ASSET)
+    history = asset.orderBy("day", "block")
+    rows, end, era, weighted = map(F.col, ["rows", "end", "era", "weighted"])
+    seeded = blocks.withColumn("end", F.sum(rows).over(history))
+    for name, decay in decays.items():
+        era_rows = _rows_until_forgotten(decay)
+        since_era_began = F.pow(decay, end % era_rows)
+        opening = F.when(end == rows, F.col("first_close") * F.pow(decay, rows)).otherwise(0.0)
+        this_era = F.sum(weighted).over(Window.partitionBy(*ASSET, era).orderBy(end))
+        last_era = F.sum(weighted).over(asset.orderBy(era).rangeBetween(-1, -1))
+        at_end = since_era_began * (this_era + F.zeroifnull(last_era) * decay**era_rows)
+        seeded = seeded.withColumns(
+            {"era": F.floor(end / era_rows), "weighted": (F.col(name) + opening) / since_era_began}
+        ).withColumn(name, at_end)
+    before = [F.coalesce(F.lag(name).over(history), "first_close").alias(name) for name in decays]
+    days = seeded.withColumn("entry", F.struct("block", F.struct(*before))).groupBy(*ASSET_DAY)
+    return days.agg(F.map_from_entries(F.collect_list("entry")).alias("seeds"))
 
 
 def trades_asof_bars(trades: DataFrame, bars: DataFrame) -> DataFrame:

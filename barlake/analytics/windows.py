@@ -60,7 +60,8 @@ def among_neighbours(
     """
     in_day = Window.partitionBy(*ASSET_DAY).orderBy("ts")
     place = F.row_number().over(in_day)
-    size = F.count("*").over(in_day.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing))
+    whole_day = in_day.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    size = F.count("*").over(whole_day)
     placed = with_day(rows).withColumn("_depth", F.least(place, size - place + 1))
     depth = F.col("_depth")
     inner = placed.withColumns(compute(in_day)).where(depth > reach)

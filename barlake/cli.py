@@ -16,7 +16,7 @@ from barlake.operators.ledger import MAX_UPLOAD_TRIES
 from barlake.operators.runs import DEFAULT_MONTHS_BACK
 from barlake.plans import assets, collect, fetch, ingest, maintain, replicate
 from barlake.queries.catalog import all_queries
-from barlake.session import build_session
+from barlake.session import build_session, qualified
 from barlake.sources.object_store import FolderStore
 from barlake.sources.prices import BarSource, DeliveredRecords, HttpPriceService
 from barlake.streaming.bars import start_ingest
@@ -38,7 +38,7 @@ class _Invocation:
 
     @cached_property
     def lake(self) -> Lake:
-        replica = FolderStore(self.args.replica) if self.args.replica else None
+        replica = self.args.replica and FolderStore(qualified(self.spark, self.args.replica))
         return Lake.at(self.spark, self.args.lake, replica)
 
     @cached_property

@@ -6,6 +6,7 @@ from dataclasses import dataclass
 from pyspark.sql import SparkSession
 
 from barlake import schemas
+from barlake.session import qualified
 from barlake.sources.archive import Archive
 from barlake.sources.object_store import FolderStore, ObjectStore
 from barlake.sources.tables import AppendLog, KeyedTable
@@ -42,7 +43,7 @@ class Lake:
     @classmethod
     def at(cls, spark: SparkSession, root: str, replica: ObjectStore | None = None) -> "Lake":
         """The lake under a root folder. Without a store given, the replica is kept there too."""
-        root = str(root).rstrip("/")
+        root = qualified(spark, root)
         return cls(
             archive=Archive(spark, root),
             replica=replica or FolderStore(f"{root}/replica"),

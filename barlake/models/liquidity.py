@@ -1,6 +1,7 @@
 """Grouping assets into liquidity tiers, to set fetch frequencies by tier."""
 
 from collections.abc import Sequence
+from functools import partial
 
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.functions import array_to_vector
@@ -9,12 +10,14 @@ from pyspark.sql import functions as F
 
 from barlake.models.trained import Trained, with_report
 from barlake.schemas import ASSET
-from barlake.session import materialize
+from barlake.session import materialize, run_together
 
 FEATURES = ["activity", "turnover"]
 
 ASSETS_PER_TASK = 200_000
-SEED = 1
+
+# K-means can settle on a poor split, so it is started several times and the tightest result kept.
+SEEDS = (1, 2, 3)
 
 # Means differ in their last bits with the order of summing, which must not move a tier.
 _STABLE_DIGITS = 9
@@ -69,5 +72,7 @@ def _fit_centres(
     """Centres by falling activity. Seeding samples each partition, so the layout is fixed first."""
     laid_out = assets.repartition(1 + count // ASSETS_PER_TASK, *ASSET).sortWithinPartitions(*ASSET)
     points = laid_out.select(array_to_vector(F.array(*scaled)).alias("features"))
-    model = KMeans(k=tiers, seed=SEED, maxIter=100, tol=1e-3).fit(points)
-    return sorted((centre.tolist() for centre in model.clusterCenters()), reverse=True)
+    starts = [KMeans(k=tiers, seed=seed, maxIter=100, tol=1e-3) for seed in SEEDS]
+    models = run_together(assets.sparkSession, *(partial(start.fit, points) for start in starts))
+    best = min(models, key=lambda model: round(model.summary.trainingCost / count, _STABLE_DIGITS))
+    return sorted((centre.tolist() for centre in best.clusterCenters()), reverse=True)

@@ -25,11 +25,11 @@ def volume_examples(bars: DataFrame) -> DataFrame:
     """
 
     def from_the_past(by_time: WindowSpec) -> Columns:
-        means = {
-            f"mean_{span}": F.avg("actual").over(by_time.rangeBetween(-span * MICROS_PER_MINUTE, -1))
-            for span in MEAN_SPANS_MINUTES
-        }
-        return {"previous": one_minute_earlier("actual", by_time), **means}
+        features = {"previous": one_minute_earlier("actual", by_time)}
+        for span in MEAN_SPANS_MINUTES:
+            earlier = by_time.rangeBetween(-span * MICROS_PER_MINUTE, -1)
+            features[f"mean_{span}"] = F.avg("actual").over(earlier)
+        return features
 
     values = bars.where(F.col("volume") >= 0).select(*BAR_KEY, F.log1p("volume").alias("actual"))
     examples = looking_back(values, max(MEAN_SPANS_MINUTES), from_the_past)
@@ -49,7 +49,8 @@ def forecast_volume(bars: DataFrame, train_until: datetime, folder: str) -> Trai
     """
     examples = materialize(volume_examples(bars))
     is_training = F.col("ts") < instant(train_until)
-    training = examples.where(is_training).withColumn("features", array_to_vector(F.array(FEATURES)))
+    features = array_to_vector(F.array(FEATURES)).alias("features")
+    training = examples.where(is_training).select("actual", features)
     model = None
     if not training.isEmpty():
         model = LinearRegression(labelCol="actual", regParam=1e-4, solver="normal").fit(training)

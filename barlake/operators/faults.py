@@ -32,7 +32,8 @@ def file_faults(file_rows: DataFrame, hot_rows: int = skew.HOT_GROUP_ROWS) -> Da
             F.count_if(F.col("ts") < F.col("previous_ts")).alias("out_of_order"),
         )
     )
-    winners = stored_bars(file_rows.select(*BAR_KEY, "row_id", F.col("file_path").alias("found_in")))
+    located = file_rows.select(*BAR_KEY, "row_id", F.col("file_path").alias("found_in"))
+    winners = stored_bars(located)
     moves = winners.withColumns(month_of("ts")).groupBy("found_in", *ASSET_MONTH).count()
     leaving = moves.groupBy(F.col("found_in").alias("file_path")).agg(
         F.sum("count").alias("kept"),
@@ -46,6 +47,5 @@ def file_faults(file_rows: DataFrame, hot_rows: int = skew.HOT_GROUP_ROWS) -> Da
         .withColumn("superseded", F.col("rows_before") - F.col("null_times") - F.col("kept"))
     )
     rewritten = (F.greatest(*FAULTS) > 0) | (F.col("rows_after") != F.col("rows_before"))
-    return counts.select(
-        "file_path", *ASSET_MONTH, "rows_before", *FAULTS, "rows_after", rewritten.alias("rewritten")
-    )
+    columns = ["file_path", *ASSET_MONTH, "rows_before", *FAULTS, "rows_after"]
+    return counts.select(*columns, rewritten.alias("rewritten"))

@@ -16,7 +16,7 @@ from barlake.schemas import ASSET, conform
 
 DEFAULT_FREQUENCY_HOURS = 24
 
-INCOMPLETE_ENTRY = "Entry %d lacks a ticker or an exchange"
+INCOMPLETE_ENTRY = "Entry lacks a ticker or an exchange"
 REMOVAL_REFUSED = "Hard delete not implemented for %s (%s)"
 
 _ASCII_UPPER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ"
@@ -117,11 +117,13 @@ def sync_assets(
 
 def sync_errors(synced: DataFrame, config: DataFrame) -> DataFrame:
     """What a sync could not do: entries that it skipped, and removals that it refused."""
-    skipped = config.where(F.col("ticker").isNull() | F.col("exchange").isNull())
-    refused = synced.where(F.col("action") == "error")
-    return skipped.select(*ASSET, F.format_string(INCOMPLETE_ENTRY, "pos").alias("error")).union(
-        refused.select(*ASSET, F.format_string(REMOVAL_REFUSED, *ASSET))
+    skipped = config.where(F.isnull("ticker") | F.isnull("exchange")).select(
+        "pos", *ASSET, F.lit(INCOMPLETE_ENTRY).alias("error")
     )
+    refused = synced.where(F.col("action") == "error").select(
+        *ASSET, F.format_string(REMOVAL_REFUSED, *ASSET).alias("error")
+    )
+    return skipped.unionByName(refused, allowMissingColumns=True)
 
 
 def orphan_assets(registry: DataFrame, config: DataFrame) -> DataFrame:

@@ -227,7 +227,7 @@ def with_index(rows: DataFrame, order: Sequence[str], name: str) -> DataFrame:
 
 
 def with_new_ids(rows: DataFrame, keys: Sequence[str], name: str, existing: DataFrame) -> DataFrame:
-    """Give each row its own id above all in ``existing``. Ids have gaps, but need no global sort."""
+    """Give each row its own id above all in ``existing``: with gaps, but with no global sort."""
     highest_id = existing.agg(F.max(name)).first()[0] or 0
     bucket = F.pmod(F.xxhash64(*keys), F.lit(ID_BUCKETS))
     turn = F.row_number().over(Window.partitionBy(bucket).orderBy(*keys)).cast("long") - 1

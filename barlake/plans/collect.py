@@ -14,7 +14,7 @@ from barlake.lake import Lake, new_run_key
 from barlake.operators import runs
 from barlake.operators.registry import active_assets
 from barlake.plans.assets import register_assets, sync_assets
-from barlake.plans.ingest import publish, save_bars
+from barlake.plans.ingest import publish, quarantine, save_bars
 from barlake.plans.replicate import Retry
 from barlake.schemas import ASSET
 from barlake.session import materialize
@@ -68,9 +68,11 @@ def scheduled_collection(
 ) -> DataFrame:
     """Sync the registry, backfill the assets never collected, and refresh those that are due.
 
-    Every configured asset is returned with its ``mode``; a skipped one has no status.
+    Every configured asset is returned with its ``mode``; a skipped one has no status. Incomplete
+    entries of the list are quarantined.
     """
-    sync_assets(lake.registry, config, now)
+    run_key = run_key or new_run_key()
+    quarantine(lake, sync_assets(lake.registry, config, now).errors, f"{run_key}.config")
     assets = runs.collectable_assets(config)
     schedule = materialize(
         runs.collection_schedule(assets, lake.registry.read(), lake.runs.read(), now)

@@ -8,14 +8,14 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from barlake import schemas
-from barlake.functions.paths import path_month
+from barlake.functions.paths import DATA_FOLDER, FILE_SUFFIX, local_path, path_month
 from barlake.functions.times import month_of
 from barlake.lake import Lake, new_run_key
 from barlake.operators import bars, faults, inventory
 from barlake.operators import ledger as ledger_rows
 from barlake.plans.ingest import quarantine, record_months, save_checked
 from barlake.schemas import ASSET_MONTH
-from barlake.session import fan_out, materialize, run_together
+from barlake.session import fan_out, materialize, qualified, run_together
 from barlake.sources import parquet_files
 from barlake.sources.file_tree import FileTree
 from barlake.sources.tables import KeyedTable
@@ -44,8 +44,9 @@ def import_archive(
     The folders name a row's asset; its own time decides the month it is stored in. The months
     enter the ledger as not yet uploaded. ``extra_columns`` declares further columns to keep.
     """
-    run_key, tree = run_key or new_run_key(), FileTree(source_root)
-    listed = parquet_files.list_files(lake.archive.spark, tree, pattern)
+    spark, run_key = lake.archive.spark, run_key or new_run_key()
+    tree = FileTree(qualified(spark, source_root))
+    listed = parquet_files.list_files(spark, tree, pattern)
     placed = listed.withColumn("place", path_month(F.col("path"), named_folders=False))
     is_month_file = F.isnotnull("place")
     month_file = F.when(is_month_file, F.col("path"))
@@ -87,14 +88,25 @@ def repair_archive(
     )
     faulty = report.where("rewritten")
     stored = bars.stored_bars(file_rows).withColumns(month_of("ts"))
-    saved = lake.archive.replace_months(stored.join(faulty, ASSET_MONTH, "left_semi"))
-    emptied = faulty.where(F.col("rows_after") == 0).select(F.col("file_path").alias("path"))
-    parquet_files.write_empty_files(emptied, lake.archive.tree, lake.archive.schema())
-    counted = {"records_count": F.col("stored_records"), "run_key": F.lit(run_key)}
-    record_months(lake, saved.withColumns(counted), now, run_key)
+    refilled = lake.archive.replace_months(stored.join(faulty, ASSET_MONTH, "left_semi"))
+    emptied = _empty_months(lake, faulty.where(F.col("rows_after") == 0))
+    saved = refilled.unionByName(emptied, allowMissingColumns=True).withColumns(
+        {"records_count": F.col("stored_records"), "run_key": F.lit(run_key)}
+    )
+    record_months(lake, saved, now, run_key)
     return report.drop(*ASSET_MONTH)
 
 
+def _empty_months(lake: Lake, files: DataFrame) -> DataFrame:
+    """Leave month files without rows, and return the ledger's months among them."""
+    archive, path = lake.archive, F.col("file_path")
+    files = files.select(path).where(path.startswith(DATA_FOLDER) & path.endswith(FILE_SUFFIX))
+    emptying = parquet_files.write_empty_files(files, archive.tree, path, archive.schema())
+    sized = materialize(emptying)
+    months = lake.ledger.read().select(*ASSET_MONTH, local_path().alias("file_path"))
+    return months.join(sized, "file_path").withColumn("stored_records", F.lit(0))
+
+
 def _checked(rows: DataFrame) -> DataFrame:
     return rows.withColumn("error", F.when(F.isnull("ts"), "missing"))
 
@@ -107,7 +119,7 @@ def upsert_progress(ledger: KeyedTable, months: DataFrame, now: datetime) -> Dat
 
 
 def apply_upload_log(ledger: KeyedTable, upload_log: DataFrame) -> DataFrame:
-    """Fold in the logged attempts that the ledger has not seen; return all rows with ``applied``."""
+    """Fold in the logged attempts that are new to the ledger; return its rows with ``applied``."""
     before = ledger.read()
     attempts = ledger_rows.unapplied_attempts(before, upload_log)
     rows = materialize(ledger_rows.apply_attempts(before, attempts))

@@ -40,7 +40,8 @@ def read_month(
     month: int = 1,
 ) -> DataFrame:
     """Read the bars of one asset-month from the archive, opening no other file."""
-    return Export(spark, folder).trial_lake("bars").archive.read_month(ticker, exchange, year, month)
+    lake = Export(spark, folder).trial_lake("bars")
+    return lake.archive.read_month(ticker, exchange, year, month)
 
 
 def sort_bars(spark: SparkSession, folder: str) -> DataFrame:

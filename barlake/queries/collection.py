@@ -68,7 +68,8 @@ def resume_ingest(
     replica = FolderStore(scratch_folder(spark, "replica"))
     lake = export.trial_lake(replica=replica)
     is_early = F.col("received_at") < instant(first_run_at)
-    first, second = export["incoming_bars"].where(is_early), export["incoming_bars"].where(~is_early)
+    records = export["incoming_bars"]
+    first, second = records.where(is_early), records.where(~is_early)
     if not first.isEmpty():
         ingest.ingest_bars(lake, first, first_run_at, run_key="1")
     if not second.isEmpty():

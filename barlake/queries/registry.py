@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from barlake.operators import bars, ledger, registry, runs
-from barlake.plans import assets, collect
+from barlake.plans import assets, collect, ingest
 from barlake.queries.exports import EXPORTED_AT, Export
 from barlake.schemas import ASSET
 from barlake.sources.prices import DeliveredRecords
@@ -89,8 +89,9 @@ def sync_assets(
 ) -> DataFrame:
     """Bring the registry in line with the configured list, and report what befell each asset."""
     export = Export(spark, folder)
-    table = export.trial_lake("registry").registry
-    sync = assets.sync_assets(table, export["asset_config"], now, remove_orphans)
+    lake = export.trial_lake("registry")
+    sync = assets.sync_assets(lake.registry, export["asset_config"], now, remove_orphans)
+    ingest.quarantine(lake, sync.errors, "sync")
     return sync.assets.select(*_REGISTRY_ROW, "action")
 
 

@@ -62,7 +62,8 @@ def rebuild_ledger(spark: SparkSession, folder: str, now: datetime = EXPORTED_AT
 def replication_backlog(spark: SparkSession, folder: str, now: datetime = EXPORTED_AT) -> DataFrame:
     """List the ledger months that still wait for an upload."""
     export = Export(spark, folder)
-    rows = ledger.replication_backlog(export["collection_progress"], export["monitored_assets"], now)
+    registry = export["monitored_assets"]
+    rows = ledger.replication_backlog(export["collection_progress"], registry, now)
     return rows.select(
         *ASSET_MONTH, "local_path", "object_key", "upload_attempts", "upload_error", "age_months"
     )
@@ -133,7 +134,8 @@ def replicate_with_retry(
 ) -> DataFrame:
     """Copy the months not yet uploaded with retries, against a store that answers as it did."""
     export, replica = Export(spark, folder), FolderStore(scratch_folder(spark, "replica"))
-    lake = export.trial_lake("files", "ledger", replica=ReplayedStore(replica, export["upload_log"]))
+    store = ReplayedStore(replica, export["upload_log"])
+    lake = export.trial_lake("files", "ledger", replica=store)
     done = replicate.replicate_with_retry(lake, now, replicate.Retry(max_tries))
     tries = done.attempts.groupBy(*ASSET_MONTH).agg(F.count("*").cast("int").alias("tries"))
     months = ledger.with_locations(done.months).join(tries, ASSET_MONTH)

@@ -81,7 +81,8 @@ def explode_bars(spark: SparkSession, folder: str) -> DataFrame:
 def tag_asset(spark: SparkSession, folder: str) -> DataFrame:
     """Label each fetched entry with the asset that its request asked for."""
     export = Export(spark, folder)
-    tagged = bars.tag_asset(payloads.explode_bars(export["api_responses"]), export["fetch_requests"])
+    entries = payloads.explode_bars(export["api_responses"])
+    tagged = bars.tag_asset(entries, export["fetch_requests"])
     return tagged.select(*RESPONSE_ORDER, *BAR_KEY, "close")
 
 

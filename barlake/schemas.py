@@ -70,7 +70,8 @@ QUARANTINE = f"run_key string, {ASSET_FIELDS}, reason string, record string"
 
 JOURNAL = f"""
     run_key string, {ASSET_MONTH_FIELDS}, raw_rows bigint, records_count bigint,
-    stored_before bigint, stored_records bigint, last_bar_at timestamp_ntz, file_size_bytes bigint"""
+    stored_before bigint, stored_records bigint,
+    last_bar_at timestamp_ntz, file_size_bytes bigint"""
 
 
 def conform(rows: DataFrame, schema: str | StructType, keep_others: bool = False) -> DataFrame:

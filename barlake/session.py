@@ -1,5 +1,6 @@
 """Session set-up, and the shared scratch space in which jobs cut their lineage."""
 
+import os
 import re
 import tempfile
 import uuid
@@ -12,6 +13,11 @@ from pyspark.sql import DataFrame, SparkSession
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
+_STARTUP_SETTINGS = {
+    "spark.ui.enabled": "false",
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
+}
+
 RECOMMENDED_SETTINGS = {
     # Split a hot join key even where that costs one more shuffle.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
@@ -29,14 +35,27 @@ def build_session(
     app_name: str = "barlake", settings: Mapping[str, str] | None = None
 ) -> SparkSession:
     """Start or reuse a session, with the recommended settings wherever none was given."""
-    builder = SparkSession.builder.appName(app_name).config("spark.ui.enabled", "false")
-    spark = builder.config(map=dict(settings or {})).getOrCreate()
+    builder = SparkSession.builder.appName(app_name)
+    spark = builder.config(map={**_STARTUP_SETTINGS, **(settings or {})}).getOrCreate()
     for name, value in RECOMMENDED_SETTINGS.items():
         if spark.conf.get(name, None) is None:
             spark.conf.set(name, value)
     return spark
 
 
+def qualified(spark: SparkSession, path: str) -> str:
+    """Spell out the file system that Spark would assume for a path, so that tasks agree on it."""
+    path = str(path).rstrip("/")
+    if re.match(r"[a-z][a-z0-9]*:/", path):
+        return path
+    default = spark.sql("SET fs.defaultFS").first()["value"]
+    if "://" not in default or default.startswith("file:"):
+        return f"file:{os.path.abspath(path)}"
+    if not path.startswith("/"):
+        raise ValueError(f"Give {path} as an absolute path or a URI")
+    return default.rstrip("/") + path
+
+
 def scratch_folder(spark: SparkSession, purpose: str) -> str:
     """Name a new folder under ``spark.checkpoint.dir``, which every executor can reach.
 
@@ -49,7 +68,7 @@ def scratch_folder(spark: SparkSession, purpose: str) -> str:
             raise ValueError(f"Set {CHECKPOINT_SETTING} to a folder that all executors share")
         context.setCheckpointDir(tempfile.mkdtemp(prefix="barlake-"))
         shared = context.getCheckpointDir()
-    return f"{shared.rstrip('/')}/{purpose}-{uuid.uuid4().hex}"
+    return f"{qualified(spark, shared)}/{purpose}-{uuid.uuid4().hex}"
 
 
 def materialize(rows: DataFrame) -> DataFrame:
@@ -73,8 +92,11 @@ def cached(rows: DataFrame) -> Iterator[DataFrame]:
 
 
 def task_count(spark: SparkSession) -> int:
-    """The number of tasks that the session wants for a full-width stage."""
-    return int(spark.conf.get("spark.sql.shuffle.partitions"))
+    """How many tasks keep the cluster busy: its shuffle width, or two per core if that is less."""
+    width = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    if spark.conf.get("spark.dynamicAllocation.enabled", "false").lower() == "true":
+        return width
+    return min(width, 2 * spark.sparkContext.defaultParallelism)
 
 
 def fan_out(work: DataFrame, *keys: str) -> DataFrame:

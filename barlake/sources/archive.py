@@ -4,7 +4,7 @@ import json
 import re
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window, WindowSpec
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructField, StructType
 
@@ -13,7 +13,7 @@ from barlake.functions.paths import DATA_FOLDER, local_path, month_path
 from barlake.functions.times import month_of
 from barlake.operators.bars import union_batches
 from barlake.schemas import ASSET, ASSET_MONTH
-from barlake.session import fan_out, materialize
+from barlake.session import materialize, qualified
 from barlake.sources import parquet_files
 from barlake.sources.file_tree import FileTree
 
@@ -36,7 +36,7 @@ class Archive:
 
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
-        self.tree = FileTree(root)
+        self.tree = FileTree(qualified(spark, root))
 
     def schema(self) -> StructType:
         """The columns of a bar: the declared ones, and any that a merge has added."""
@@ -56,7 +56,8 @@ class Archive:
     def read(self, columns: Sequence[str] | None = None) -> DataFrame:
         """Every bar, with its ``year``, ``month`` and ``file_pos``.
 
-        ``columns`` limits what is read besides the asset and the time.
+        ``columns`` limits what is read besides the asset and the time. Joins with the result are
+        sort-merge unless the other side is marked for broadcast.
         """
         return self._read_files(self.files().select("path"), columns)
 
@@ -109,8 +110,15 @@ class Archive:
         bars = self._admit(bars, () if keep_order else order)
         if self.is_empty():
             return self._plan_write(bars, order)
-        both = union_batches(self.read_months(months).drop("file_pos"), bars)
-        return self._plan_write(both, [*order, "is_new"] if keep_order else ["is_new", *order])
+        # Each month that was read starts with a row without a time. Writing any other month would
+        # replace its stored bars instead of adding to them.
+        months = months.select(*ASSET_MONTH)
+        stored = self._read_for_merge(months).unionByName(months, allowMissingColumns=True)
+        precedence = [*order, "is_new"] if keep_order else ["is_new", *order]
+        unread = (F.row_number().over(_in_file(precedence)) == 1) & F.col("is_new")
+        both = union_batches(stored, bars).withColumn("_unread", unread)
+        checked = both.where(_fail_if(F.col("_unread"), "is not among the months to merge"))
+        return self._plan_write(checked.drop("_unread"), precedence)
 
     def stored_counts(self, assets: DataFrame) -> DataFrame:
         """The ``stored_records`` of each given asset that has a month file, from the footers."""
@@ -128,7 +136,17 @@ class Archive:
         if columns is not None:
             schema = StructType([schema[name] for name in (*schemas.BAR_KEY, *columns)])
         rows = parquet_files.read_files(files, self.tree, schema, skip_missing=True)
-        return rows.drop("path").withColumns(month_of("ts"))
+        # The planner takes the bars to be as small as the list of files, and would broadcast them.
+        return rows.withColumns(month_of("ts")).hint("merge")
+
+    def _read_for_merge(self, months: DataFrame) -> DataFrame:
+        """Stored bars, failing before anything is written if a rewrite would lose part of them."""
+        schema = StructType([field for field in self.schema() if field.name not in ASSET])
+        files = months.withColumn("path", local_path())
+        rows = parquet_files.read_files(files, self.tree, schema, skip_missing=True, whole=True)
+        belongs = F.struct(*month_of("ts").values()) == F.struct("year", "month")
+        problem = "holds rows that are not of its month, and needs a repair first"
+        return rows.where(_fail_if(~belongs, problem)).drop("file_pos")
 
     def _admit(self, bars: DataFrame, unstored: Sequence[str]) -> DataFrame:
         """Give bars the archive's columns and their month, widening the archive if they have more.
@@ -151,8 +169,7 @@ class Archive:
 
     def _plan_write(self, bars: DataFrame, precedence: Sequence[str]) -> DataFrame:
         """One shuffle and one sort serve both the choice of winners and the order of the files."""
-        in_file = Window.partitionBy(*ASSET_MONTH).orderBy("ts", *map(F.desc, precedence))
-        ordered = fan_out(bars, *ASSET_MONTH).withColumn("_previous", F.lag("ts").over(in_file))
+        ordered = bars.withColumn("_previous", F.lag("ts").over(_in_file(precedence)))
         columns = self.schema().names
         winners = ordered.where(~F.col("ts").eqNullSafe(F.col("_previous")))
         rows = winners.drop("_previous", *(name for name in precedence if name not in columns))
@@ -162,3 +179,14 @@ class Archive:
             F.col("ts").alias("last_bar_at"),
             "file_size_bytes",
         )
+
+
+def _in_file(precedence: Sequence[str]) -> WindowSpec:
+    """A month's rows by time, with the winner of each time first."""
+    return Window.partitionBy(*ASSET_MONTH).orderBy("ts", *map(F.desc, precedence))
+
+
+def _fail_if(condition: Column, problem: str) -> Column:
+    """A filter that passes every row, or stops the job at the first that meets the condition."""
+    message = F.concat_ws(" ", local_path(), F.lit(problem))
+    return F.when(condition, F.raise_error(message).cast("boolean")).otherwise(True)

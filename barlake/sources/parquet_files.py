@@ -19,7 +19,7 @@ import pyarrow.parquet as pq
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
-from pyspark.sql.types import LongType, StringType, StructField, StructType
+from pyspark.sql.types import LongType, StructField, StructType
 
 from barlake.session import fan_out
 from barlake.sources.file_tree import FileTree
@@ -80,7 +80,7 @@ def _open_folders(entries: DataFrame, tree: FileTree, pattern: str, to_the_end:
 
 def with_file_size(rows: DataFrame, tree: FileTree, path: Column, name: str) -> DataFrame:
     """Add the size of the file at each row's path; null if there is none."""
-    return _measure(rows, path, name, tree.size)
+    return _for_each_path(rows, path, name, tree.size)
 
 
 def with_row_count(rows: DataFrame, tree: FileTree, path: Column, name: str) -> DataFrame:
@@ -93,19 +93,19 @@ def with_row_count(rows: DataFrame, tree: FileTree, path: Column, name: str) ->
         except (FileNotFoundError, pa.ArrowInvalid):
             return None
 
-    return _measure(rows, path, name, from_footer)
+    return _for_each_path(rows, path, name, from_footer)
 
 
-def _measure(
-    rows: DataFrame, path: Column, name: str, measure: Callable[[str], int | None]
+def _for_each_path(
+    rows: DataFrame, path: Column, name: str, action: Callable[[str], int | None]
 ) -> DataFrame:
-    def measure_all(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def apply_all(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            found = [None if each is None else measure(each) for each in batch["_path"].to_pylist()]
+            found = [None if each is None else action(each) for each in batch["_path"].to_pylist()]
             yield batch.drop_columns("_path").append_column(name, pa.array(found, pa.int64()))
 
     result = StructType([*rows.schema, StructField(name, LongType())])
-    return fan_out(rows.withColumn("_path", path), "_path").mapInArrow(measure_all, result)
+    return fan_out(rows.withColumn("_path", path), "_path").mapInArrow(apply_all, result)
 
 
 def read_files(
@@ -114,11 +114,13 @@ def read_files(
     schema: StructType,
     former_names: Mapping[str, str] | None = None,
     skip_missing: bool = False,
+    whole: bool = False,
 ) -> DataFrame:
     """Read the files in a ``path`` column: the schema's columns, and ``file_pos`` from 0.
 
     Other columns of ``files`` are repeated on each row. A column that a file lacks, under its
     own name and its former one, is null. Other time units and number types are converted.
+    With ``whole``, a file that has a column which the result lacks is an error.
     """
     files = fan_out(files, "path")
     result = StructType([*files.drop("path").schema, StructField("file_pos", LongType()), *schema])
@@ -129,6 +131,8 @@ def read_files(
             file = pq.ParquetFile(source)
             held = set(file.schema_arrow.names)
             sources = [name if name in held else former_names.get(name) for name in wanted.names]
+            if whole and (undeclared := held.difference(sources, names)):
+                raise ValueError(f"{path} has undeclared columns: {sorted(undeclared)}")
             start = 0
             for batch in file.iter_batches(columns=list(held & set(sources)), use_threads=False):
                 size = batch.num_rows
@@ -202,16 +206,18 @@ def write_files(
     return rows.mapInArrow(write_all, result)
 
 
-def write_empty_files(files: DataFrame, tree: FileTree, schema: StructType) -> None:
-    """Replace each file in a ``path`` column by one without rows."""
+def write_empty_files(
+    rows: DataFrame, tree: FileTree, path: Column, schema: StructType
+) -> DataFrame:
+    """Like :func:`write_files` for files without rows. Adds their ``file_size_bytes``."""
     arrow_schema = to_arrow_schema(schema)
 
-    def write_all(rows: Iterator) -> None:
-        for row in rows:
-            with tree.replace(row.path) as sink:
-                _parquet_writer(sink, arrow_schema).close()
+    def write_one(each: str) -> int:
+        with tree.replace(each) as sink:
+            _parquet_writer(sink, arrow_schema).close()
+            return sink.tell()
 
-    files.select("path").foreachPartition(write_all)
+    return _for_each_path(rows, path, "file_size_bytes", write_one)
 
 
 def _parquet_writer(sink: pa.NativeFile, schema: pa.Schema) -> pq.ParquetWriter:

@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from barlake.operators.skew import latest_per_key
 from barlake.schemas import conform
+from barlake.session import qualified
 from barlake.sources.file_tree import FileTree
 
 Rows = DataFrame | Callable[[], DataFrame]
@@ -27,7 +28,7 @@ class _NumberedFolders:
     def __init__(self, spark: SparkSession, root: str, schema: str):
         self.spark = spark
         self.schema = schema
-        self.tree = FileTree(root)
+        self.tree = FileTree(qualified(spark, root))
 
     def _folders(self) -> list[tuple[str, str]]:
         """The name and label of every folder, complete or not, oldest first."""

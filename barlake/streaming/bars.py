@@ -18,7 +18,7 @@ from barlake.operators.bars import group_by_month, readable_records, thin_hot_mo
 from barlake.operators.registry import active_assets
 from barlake.plans.ingest import ingest_responses
 from barlake.plans.replicate import Retry
-from barlake.schemas import ASSET, ASSET_FIELDS, DELIVERY_ORDER, MEASURES
+from barlake.schemas import ASSET, ASSET_FIELDS, BAR_KEY, DELIVERY_ORDER, MEASURES
 from barlake.session import cached
 from barlake.sources.archive import Archive
 from barlake.sources.tables import KeyedTable
@@ -78,10 +78,9 @@ def start_hourly_bars(
         with cached(group_by_month(timed)) as months:
             thinned = thin_hot_months(timed, months, DELIVERY_ORDER)
             minute_bars.plan_merge(thinned, months, DELIVERY_ORDER, keep_order=True).count()
-            hours = timed.select(*ASSET, slot_start("ts", 60).alias("hour")).distinct()
-            stored = minute_bars.read_months(months, MEASURES)
-            in_hours = stored.withColumn("hour", slot_start("ts", 60))
-            table.upsert(rollup(in_hours.join(hours, [*ASSET, "hour"], "left_semi"), 60))
+            touched = timed.select(*ASSET, slot_start("ts", 60).alias("ts")).distinct()
+            hours = rollup(minute_bars.read_months(months, MEASURES), 60)
+            table.upsert(hours.join(touched, BAR_KEY, "left_semi"))
 
     return for_each_batch(records, update, checkpoint, every)
 

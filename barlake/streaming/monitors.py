@@ -117,7 +117,8 @@ def update_breaks(breaks: DataFrame, deliveries: DataFrame) -> DataFrame:
         with_day(events), silent_from=highest(F.col("ts")), steady=nearest(F.col("resumes"))
     )
     previous, ts = F.col("silent_from"), F.col("ts")
-    is_break = previous.isNull() | (~F.col("steady").eqNullSafe(True) & _exceeds_limit(previous, ts))
+    steady = F.col("steady").eqNullSafe(True)
+    is_break = previous.isNull() | (~steady & _exceeds_limit(previous, ts))
     closed = steps.where(is_break).select(*ASSET, previous, ts.alias("silent_until"), "limit_hours")
     still_open = events.groupBy(*ASSET).agg(
         F.max(ts).alias("silent_from"), F.max_by("limit_hours", ts).alias("limit_hours")

@@ -64,7 +64,8 @@ BAD_TIMES = [
     "２０２４-01-01T00:00:00Z",
 ]
 DATES = [None, None, "", "2024-1-31", "2024-02-01", "2023-12-31", "2024-02-29", "2024-3-9"]
-ODD_DATES = ["2011-06-01", "2030-01-01", "0001-1-1", "0000-01-01", "2023-02-29", "2024-01-01\n", "%s"]
+ODD_DATES = ["2011-06-01", "2030-01-01", "0001-1-1"]
+ODD_DATES += ["0000-01-01", "2023-02-29", "2024-01-01\n", "%s"]
 BAD_BODIES = [
     None,
     "",
@@ -109,6 +110,7 @@ STRAY_PATHS = [
     "data/exchange=swapped/ticker=50%/year=2023/month=7/part-0.parquet",
     "data/ticker=50%/exchange=/year=2023/month=7/part-0.parquet",
 ]
+COMMANDS = ["register", "deactivate", "reactivate"] * 4 + ["Register", None]
 ERRORS = [None, "", "timeout", "Timeout", "denied; twice\nover", "Überlast"]
 CURRENCIES = ["QUVO", "quvo", "A", "B", "C", "D", "E", "F", "Ž", None, 7]
 
@@ -145,7 +147,8 @@ class Maker(random.Random):
     def _time_text(self):
         if self.random() < 0.1:
             return self.choice(BAD_TIMES)
-        shift, zone = self.choice([(0, "Z"), (0, ""), (330, "+05:30"), (-300, "-05:00"), (-30, "-00:30")])
+        zones = [(0, "Z"), (0, ""), (330, "+05:30"), (-300, "-05:00"), (-30, "-00:30")]
+        shift, zone = self.choice(zones)
         return (self._time() + timedelta(minutes=shift)).isoformat(self.choice("T ")) + zone
 
     def _measures(self, asset=None):
@@ -166,7 +169,8 @@ class Maker(random.Random):
     def incoming_bars(self):
         usual, rows = [self._measures() for _ in range(3)], []
         for batch_seq in range(150):
-            delivery = {"batch_seq": batch_seq * 7, **self._asset(), "received_at": self._recently()}
+            delivery = {"batch_seq": batch_seq * 7, **self._asset()}
+            delivery["received_at"] = self._recently()
             for pos in range(self.randrange(1, 30)):
                 first = self.choice([self._time_text()] * 6 + [None, ""])
                 texts = {"date_text": first, "timestamp_text": self._maybe(self._time_text(), 0.4)}
@@ -220,6 +224,7 @@ class Maker(random.Random):
                 "priceData": [self._entry() for _ in range(self.randrange(1, 12))],
             }
             good = json.dumps([envelope] + self.choice([[], [3, {}]]), indent=self._maybe(1, 0.8))
+            bad = BAD_BODIES[request_id // 3 % len(BAD_BODIES)]
             wait = timedelta(seconds=self.choice([-1, 0, 1.9, 300, 300.000001, 3_000_000]))
             rows.append(
                 {
@@ -227,7 +232,7 @@ class Maker(random.Random):
                     **self._asset(),
                     "fetched_at": NOW + wait,
                     "status_code": self.choice([200] * 12 + [399, 400, None]),
-                    "body": good if request_id % 3 else BAD_BODIES[request_id // 3 % len(BAD_BODIES)],
+                    "body": good if request_id % 3 else bad,
                 }
             )
         return self._landed(rows)
@@ -274,7 +279,7 @@ class Maker(random.Random):
             {
                 "command_seq": command_seq,
                 **self._asset(ASSETS + IDLE_ASSETS + unknown, nullable=True),
-                "command": self.choice(["register", "deactivate", "reactivate"] * 4 + ["Register", None]),
+                "command": self.choice(COMMANDS),
                 "issued_at": self._recently(),
             }
             for command_seq in range(-5, 300)

@@ -3,7 +3,7 @@
 import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
-from hypothesis import given, settings
+from hypothesis import Phase, given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
@@ -23,6 +23,7 @@ from tests.support import (
     records,
     rows_of,
     run_sql,
+    series,
     values_of,
 )
 
@@ -58,7 +59,7 @@ def test_an_extra_column_survives_a_merge_that_lacks_it(spark, lake):
 DELIVERY = st.lists(st.sampled_from(["01-01", "01-31", "02-01"]), min_size=1, max_size=5)
 
 
-@settings(max_examples=3, deadline=None, database=None)
+@settings(max_examples=3, deadline=None, database=None, phases=[Phase.generate])
 @given(DELIVERY, DELIVERY)
 def test_merges_in_turn_and_replays_keep_the_last_write(spark, tmp_path_factory, first, second):
     lake, expected = Lake.at(spark, tmp_path_factory.mktemp("lake")), {}
@@ -78,8 +79,47 @@ def test_oddly_named_assets_stay_apart_and_can_each_be_read(spark, lake):
         assert rows_of(month, "ticker", "close") == [(ticker, close)]
 
 
+@pytest.mark.parametrize(
+    ("columns", "complaint"),
+    [
+        ({"ts": [at("2024-01-01"), at("2024-02-01")]}, "needs a repair first"),
+        ({"ts": [at("2024-01-01"), None]}, "needs a repair first"),
+        ({"ts": [at("2024-01-01")], "remark": ["by hand"]}, "undeclared columns"),
+    ],
+)
+def test_a_merge_stops_rather_than_lose_part_of_a_stored_file(spark, lake, columns, complaint):
+    ingest.save_records(lake, records(spark, bar("01-01", 1), bar("02-02", 2)))
+    data = folder_of(lake.archive.tree) / "data"
+    pq.write_table(pa.table(columns), data.parent / JANUARY)
+    before = file_versions(data)
+    with pytest.raises(Exception, match=complaint):
+        ingest.save_records(lake, records(spark, bar("01-03", 3)))
+    assert file_versions(data) == before
+
+
+def test_a_merge_stops_rather_than_replace_a_month_that_it_did_not_read(spark, lake):
+    lake.archive.merge(series(spark, [1], "2024-02-01"))
+    january = frame(spark, schemas.ASSET_MONTH_FIELDS, [{"year": 2024, "month": 1}])
+    with pytest.raises(Exception, match="not among the months to merge"):
+        lake.archive.plan_merge(series(spark, [2], "2024-02-02"), january).collect()
+    lake.archive.merge(series(spark, [3], "2024-02-03"))
+    assert values_of(lake.archive.read(), "close") == [1.0, 3.0]
+
+
+def test_the_archive_is_never_broadcast(spark, lake, capsys):
+    lake.archive.read().join(spark.range(10**9), F.col("id") == F.col("trades_done")).explain()
+    assert "Broadcast" not in capsys.readouterr().out
+
+
+def test_a_merge_shuffles_and_sorts_its_bars_once(spark, lake, capsys):
+    months = lake.archive.merge(series(spark, [1]))
+    lake.archive.plan_merge(series(spark, [2]), months).explain()
+    plan = capsys.readouterr().out
+    assert plan.count("Exchange hashpartitioning(ticker") == plan.count("Sort [") == 1
+
+
 def test_a_month_that_is_not_stored_is_an_error(lake):
-    with pytest.raises(FileNotFoundError, match="Monthly file not found: data/abcusd/North/2024/01"):
+    with pytest.raises(FileNotFoundError, match=f"Monthly file not found: {JANUARY}"):
         lake.archive.read_month(*ASSET.values(), 2024, 1)
 
 
@@ -98,7 +138,8 @@ def test_an_old_tree_is_imported_whatever_its_names_units_and_types(spark, lake,
         return target
 
     nanoseconds = pa.array([at("2024-01-01"), at("2024-01-01")], pa.timestamp("ns", "UTC"))
-    old_file("data/x/E/2024/01/a.parquet", timestamp=nanoseconds, close=[1, 2], tradesDone=[7.0, 8.0])
+    old_names = {"timestamp": nanoseconds, "close": [1, 2], "tradesDone": [7.0, 8.0]}
+    old_file("data/x/E/2024/01/a.parquet", **old_names)
     old_file("x/E/2024/2/b.parquet", ts=[at("2024-03-01"), None], close=[3.5, 4.5])
     old_file("x/E/2024/04/c.parquet", timestamp=["2024-04-01T02:00:00+02:00"], close=[5.5])
     old_file("x/E/2024/latest/d.parquet", close=[0])
@@ -130,6 +171,8 @@ def test_a_repair_rewrites_just_the_faulty_files_and_leaves_nothing_to_repair(sp
         + [(FEBRUARY, at("2024-02-01")), (MARCH, at("2024-04-01"))]
     )
     maintain.restore_files(faulty, lake.archive.tree)
+    uploaded = [{"year": 2024, "month": month, "uploaded": True} for month in (1, 2, 3)]
+    lake.ledger.replace(frame(spark, schemas.LEDGER, uploaded))
     root = folder_of(lake.archive.tree)
     before = file_versions(root)
 
@@ -145,3 +188,5 @@ def test_a_repair_rewrites_just_the_faulty_files_and_leaves_nothing_to_repair(sp
     assert [ts.day for _, ts in repaired] == [2, 9, 1, 1]
     assert values_of(file_faults(exported(repaired)), "rewritten") == [False] * 3
     assert values_of(lake.quarantine.read(), "reason") == ["missing"]
+    queued = lake.ledger.read().where("NOT uploaded")
+    assert rows_of(queued, "month", "stored_records") == [(1, 2), (3, 0), (4, 1)]

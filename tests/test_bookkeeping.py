@@ -30,7 +30,8 @@ def three_months(spark, lake):
 
 def refusing_january(spark, lake, times):
     refusal = {"year": 2024, "month": 1, "success": False, "error_message": "denied"}
-    log = frame(spark, schemas.UPLOAD_ATTEMPTS, [{"attempt_seq": n, **refusal} for n in range(times)])
+    refusals = [{"attempt_seq": n, **refusal} for n in range(times)]
+    log = frame(spark, schemas.UPLOAD_ATTEMPTS, refusals)
     return replace(lake, replica=ReplayedStore(lake.replica, log))
 
 
@@ -38,7 +39,8 @@ def test_syncing_or_registering_again_changes_nothing(export):
     registry, config = export.trial_lake("registry").registry, export["asset_config"]
     first = assets.sync_assets(registry, config, NOW).assets.drop("action")
     later = NOW + timedelta(days=1)
-    assert set(values_of(assets.sync_assets(registry, config, later).assets, "action")) == {"unchanged"}
+    second = assets.sync_assets(registry, config, later).assets
+    assert set(values_of(second, "action")) == {"unchanged"}
     assert not any(values_of(assets.register_assets(registry, config, later), "inserted"))
     assert rows_of(registry.read()) == rows_of(first)
 
@@ -47,9 +49,9 @@ def test_a_sync_reports_skipped_entries_and_refuses_to_remove_assets(spark, lake
     assets.register_assets(lake.registry, frame(spark, schemas.ASSET_FIELDS, [{}]), NOW)
     config = frame(spark, schemas.ASSET_CONFIG, [{"pos": 7, "exchange": None}])
     sync = assets.sync_assets(lake.registry, config, NOW, remove_orphans=True)
-    assert values_of(sync.errors, "error") == [
-        "Entry 7 lacks a ticker or an exchange",
-        "Hard delete not implemented for abcusd (North)",
+    assert rows_of(sync.errors, "pos", "error") == [
+        (None, "Hard delete not implemented for abcusd (North)"),
+        (7, "Entry lacks a ticker or an exchange"),
     ]
     assert values_of(lake.registry.read(), "is_active") == [True]
 

@@ -15,7 +15,8 @@ def test_a_scheduled_run_from_hand_written_files(lake, tmp_path, capsys):
     (tmp_path / "records.json").write_text(json.dumps(record))
     options = ["--lake", str(folder_of(lake.archive.tree)), "--replica", str(tmp_path / "copy")]
 
-    status = main(["schedule", f"{tmp_path}/assets.csv", "--records", f"{tmp_path}/records.json", *options])
+    inputs = [f"{tmp_path}/assets.csv", "--records", f"{tmp_path}/records.json"]
+    status = main(["schedule", *inputs, *options])
 
     assert status == 1 and "No price data found" in capsys.readouterr().out
     assert rows_of(lake.archive.read(), "ticker", "close", "halted") == [("007", 5.0, False)]

@@ -154,7 +154,8 @@ def test_tiers_are_tight_ordered_and_independent_of_row_order(spark, data_dir, t
 
 def test_liquidity_is_measured_on_the_bars_that_traded(spark, awkward_dir):
     sql = """
-        SELECT ticker, exchange, avg(ln(trades_done)) AS activity, avg(ln(volume_notional)) AS turnover
+        SELECT ticker, exchange,
+               avg(ln(trades_done)) AS activity, avg(ln(volume_notional)) AS turnover
         FROM stored_bars WHERE trades_done > 0 AND volume_notional > 0 GROUP BY ALL"""
     tiers = models.cluster_assets(spark, awkward_dir)
     assert assert_matches_sql(tiers.drop("tier"), awkward_dir, with_shared_steps(sql))
@@ -185,11 +186,12 @@ def test_planted_anomalies_are_found_with_their_cause(spark, tmp_path):
     for minute in range(250, 300):
         rows["C", minute] |= dict.fromkeys(schemas.PRICES, 108.0)
 
-    scored = anomalies.score_anomalies(frame(spark, schemas.BARS, rows.values()), str(tmp_path)).scored
+    bars = frame(spark, schemas.BARS, rows.values())
+    scored = anomalies.score_anomalies(bars, str(tmp_path)).scored
 
     assert scored.count() == len(rows)
     found = rows_of(scored.where("is_anomaly"), "exchange", "ts", "main_cause")
-    planted = [("C", minute) for minute in range(250, 300)] + [("D", n) for n in (50, 100, 150, 200)]
+    planted = [("C", n) for n in range(250, 300)] + [("D", n) for n in (50, 100, 150, 200)]
     assert [row[:2] for row in found] == [(key[0], rows[key]["ts"]) for key in planted]
     causes = [cause for _, _, cause in found[-5:]]
     assert causes == ["other_exchanges", "return", "range", "volume", "impossible_values"]

@@ -140,7 +140,8 @@ def test_an_asset_is_backfilled_then_skipped_then_refreshed(spark, lake):
     old, new = {"date_text": "2015-06-01T00:00:00Z"}, {"date_text": "2024-03-01T00:00:00Z"}
 
     def run(hours_later, *delivered):
-        source, now = DeliveredRecords(records(spark, *delivered)), NOW + timedelta(hours=hours_later)
+        source = DeliveredRecords(records(spark, *delivered))
+        now = NOW + timedelta(hours=hours_later)
         runs = collect.scheduled_collection(lake, asset_list(spark, "abcusd"), source, now)
         return rows_of(runs, "mode", "records_fetched", "new_bars", "stored_records")
 

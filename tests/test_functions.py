@@ -44,10 +44,11 @@ def test_anything_but_a_whole_real_time_is_unreadable(spark):
 
 
 ZONES = st.integers(-1439, 1439).map(lambda minutes: timezone(timedelta(minutes=minutes)))
+MOMENTS = st.datetimes(datetime(2, 1, 1), datetime(9998, 1, 1), timezones=ZONES)
 
 
 @settings(max_examples=5, deadline=None, database=None)
-@given(st.lists(st.datetimes(datetime(2, 1, 1), datetime(9998, 1, 1), timezones=ZONES), min_size=30))
+@given(st.lists(MOMENTS, min_size=30))
 def test_any_written_instant_is_read_back(spark, moments):
     expected = {moment.isoformat(): times.to_utc(moment) for moment in moments}
     assert evaluate(spark, times.parse_time, expected) == expected

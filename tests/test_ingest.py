@@ -8,7 +8,16 @@ from barlake.plans import ingest
 from barlake.plans.replicate import Retry
 from barlake.sources.tables import AppendLog, KeyedTable
 from tests.doubles import Stop, stop
-from tests.support import NOW, body, file_versions, folder_of, records, responses, rows_of, values_of
+from tests.support import (
+    NOW,
+    body,
+    file_versions,
+    folder_of,
+    records,
+    responses,
+    rows_of,
+    values_of,
+)
 
 TWO_MONTHS = [
     {"date_text": "2024-01-15T00:00:00Z", "close": 1.0},
@@ -31,7 +40,8 @@ def assert_two_months_ingested_once(lake):
         ("no asset", 6.0),
         ("unreadable", 4.0),
     ]
-    for path, key, size in rows_of(lake.ledger.read(), "local_path", "object_key", "file_size_bytes"):
+    files = rows_of(lake.ledger.read(), "local_path", "object_key", "file_size_bytes")
+    for path, key, size in files:
         content = (folder_of(lake.archive.tree) / path).read_bytes()
         assert content == (folder_of(lake.replica.tree) / key).read_bytes() and len(content) == size
 
@@ -60,7 +70,8 @@ def test_a_restart_ends_like_an_unbroken_run(spark, lake, monkeypatch, table, me
     write = getattr(table, method)
 
     def stop_at_label(self, *args):
-        return stop() if label in [each for each in args if isinstance(each, str)] else write(self, *args)
+        labels = [each for each in args if isinstance(each, str)]
+        return stop() if label in labels else write(self, *args)
 
     with monkeypatch.context() as patch, pytest.raises(Stop):
         patch.setattr(table, method, stop_at_label)

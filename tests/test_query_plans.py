@@ -58,7 +58,11 @@ def test_repeated_records_are_reduced_before_the_one_shuffle(plan):
 
 @pytest.mark.parametrize(
     ("name", "costly_call"),
-    [("dedup_keep_last", "RLIKE"), ("explode_bars", "parseJson"), ("classify_responses", "parseJson")],
+    [
+        ("dedup_keep_last", "RLIKE"),
+        ("explode_bars", "parseJson"),
+        ("classify_responses", "parseJson"),
+    ],
 )
 def test_text_is_parsed_once(plan, name, costly_call):
     assert plan(name).count(costly_call) == 1

@@ -28,9 +28,10 @@ def random_walk(length):
 @pytest.mark.parametrize("step", STEPS, ids=str)
 def test_moving_averages_follow_their_recurrence(spark, step):
     closes, spans = list(random_walk(3000)), {"quick": 2, "usual": 26, "slow": 500}
+    weights = [2 / (span + 1) for span in spans.values()]
     expected, averages = [], [closes[0]] * len(spans)
     for n, close in enumerate(closes):
-        averages = [old + 2 / (span + 1) * (close - old) for old, span in zip(averages, spans.values())]
+        averages = [old + weight * (close - old) for old, weight in zip(averages, weights)]
         expected.append((START + n * step, *averages))
     smoothed = indicators.smoothed_prices(series(spark, closes, str(START), step), spans)
     assert_same_rows(rows_of(smoothed, "ts", *spans), expected)
@@ -41,7 +42,8 @@ def test_moving_averages_stay_exact_after_their_oldest_bars_are_forgotten(spark)
     expected = [closes[0]]
     for close in closes[1:]:
         expected.append(2 / 27 * close + 25 / 27 * expected[-1])
-    smoothed = rows_of(indicators.smoothed_prices(series(spark, closes, step=step)), "ts", "ema_slow")
+    bars = series(spark, closes, step=step)
+    smoothed = rows_of(indicators.smoothed_prices(bars), "ts", "ema_slow")
     assert [value for _, value in smoothed] == pytest.approx(expected, rel=1e-12)
 
 
@@ -98,7 +100,7 @@ def test_a_month_is_complete_once_it_has_ended_without_a_missing_slot(spark):
 def test_widths_need_not_divide_each_other(spark, tmp_path):
     wider = write_rollups(series(spark, range(12)), str(tmp_path / "wider"), (4, 6, 12))
     assert rows_of(wider, "width_minutes", "close", "bars") == [
-        (width, float(close), width) for width in (4, 6, 12) for close in range(width - 1, 12, width)
+        (width, close, width) for width in (4, 6, 12) for close in range(width - 1, 12, width)
     ]
 
 
@@ -123,7 +125,11 @@ def test_a_constant_return_has_no_correlation(spark):
     pairs = correlations.exchange_correlations(frame(spark, schemas.BARS, rows), tile_size=1)
     assert_same_rows(
         rows_of(pairs.drop("ticker")),
-        [("doubling", "same", 19, None), ("doubling", "twice", 19, None), ("same", "twice", 19, 1.0)],
+        [
+            ("doubling", "same", 19, None),
+            ("doubling", "twice", 19, None),
+            ("same", "twice", 19, 1.0),
+        ],
     )
 
 
@@ -133,11 +139,13 @@ def test_rates_follow_the_shortest_chain_around_a_ring(spark):
     rows += [{"via": b, "currency": a, "worth": 0.5} for a, b in ring]
     links = frame(spark, "currency string, via string, worth double", rows)
     rates = rows_of(currencies.conversion_rates(links, "C00"), "currency", "hops", "rate")
-    assert rates == [(f"C{n:02d}", min(n, 12 - n), 2.0 ** (n if n <= 6 else n - 12)) for n in range(12)]
+    steps = [n if n <= 6 else n - 12 for n in range(12)]
+    assert rates == [(f"C{n:02d}", abs(step), 2.0**step) for n, step in enumerate(steps)]
 
 
 def test_the_key_summary_is_a_small_fraction_of_the_archive(spark, data_dir, tmp_path):
     folder = data_dir / "sf0.1"
-    coverage.key_summary(Export(spark, folder)["archive_bars"]).write.parquet(str(tmp_path / "keys"))
+    summary = coverage.key_summary(Export(spark, folder)["archive_bars"])
+    summary.write.parquet(str(tmp_path / "keys"))
     size = sum(each.stat().st_size for each in tmp_path.rglob("*.parquet"))
     assert size < (folder / "archive_bars.parquet").stat().st_size / 10

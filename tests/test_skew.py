@@ -14,7 +14,9 @@ CUT_INTO_PIECES = {
     "apply_asset_commands": lambda export: registry.command_outcomes(
         export["monitored_assets"], export["asset_commands"], hot_rows=4
     ).select("command_seq", "outcome", "is_active"),
-    "run_failure_streaks": lambda export: runs.failure_streaks(export["collection_runs"], hot_rows=8),
+    "run_failure_streaks": lambda export: runs.failure_streaks(
+        export["collection_runs"], hot_rows=8
+    ),
     "bar_revision_history": lambda export: quality.revision_history(
         export.timed_records(), hot_rows=2
     ),

@@ -1,5 +1,7 @@
 """Every query that has a SQL statement returns exactly what the statement does."""
 
+from concurrent.futures import ThreadPoolExecutor
+
 import pytest
 
 from barlake.queries.catalog import all_queries
@@ -7,16 +9,29 @@ from barlake.queries.statements import statement, statement_names
 from tests.support import assert_matches_sql, assert_same_rows
 
 
-@pytest.mark.parametrize("name", statement_names())
-def test_query_matches_its_statement_on_awkward_rows(spark, awkward_dir, name):
-    result = all_queries()[name](spark, str(awkward_dir))
-    assert assert_matches_sql(result, awkward_dir, statement(name)) > 0
+@pytest.fixture(scope="module")
+def comparisons(request, spark, awkward_dir, data_dir):
+    """The selected comparisons, run a few at a time, since one alone leaves most cores idle."""
+    folders = {"awkward": awkward_dir, "sample": data_dir / "sf0.01"}
+
+    def compare(name, tables):
+        result = all_queries()[name](spark, str(folders[tables]))
+        return assert_matches_sql(result, folders[tables], statement(name))
+
+    pool = ThreadPoolExecutor(4)
+    yield {
+        test.nodeid: pool.submit(compare, **test.callspec.params)
+        for test in request.session.items
+        if "comparisons" in test.fixturenames
+    }
+    pool.shutdown(cancel_futures=True)
 
 
+@pytest.mark.parametrize("tables", ["awkward", "sample"])
 @pytest.mark.parametrize("name", statement_names())
-def test_query_matches_its_statement_on_the_sample_export(spark, data_dir, name):
-    folder = data_dir / "sf0.01"
-    assert_matches_sql(all_queries()[name](spark, str(folder)), folder, statement(name))
+def test_query_matches_its_statement(request, comparisons, name, tables):
+    rows_compared = comparisons[request.node.nodeid].result()
+    assert rows_compared > 0
 
 
 @pytest.mark.parametrize(

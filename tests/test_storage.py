@@ -1,6 +1,5 @@
 """Files, folders and the bookkeeping tables."""
 
-from pathlib import Path
 from types import SimpleNamespace
 
 import pytest
@@ -9,7 +8,7 @@ from hypothesis import strategies as st
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from barlake.session import materialize, scratch_folder
+from barlake.session import materialize, qualified, scratch_folder
 from barlake.sources import parquet_files
 from barlake.sources.file_tree import FileTree
 from barlake.sources.tables import AppendLog, KeyedTable
@@ -112,10 +111,18 @@ def test_a_label_is_appended_once_however_often_it_is_tried(spark, tmp_path):
 
 def test_scratch_space_is_the_folder_that_the_session_names(spark):
     shared = spark.conf.get("spark.checkpoint.dir")
-    assert Path(scratch_folder(spark, "test")).parent == Path(shared)
+    assert scratch_folder(spark, "test").startswith(f"file:{shared}/test-")
 
 
 def test_a_cluster_must_name_its_scratch_space():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     with pytest.raises(ValueError, match="spark.checkpoint.dir"):
         scratch_folder(SimpleNamespace(conf={}, sparkContext=context), "test")
+
+
+def test_a_bare_path_lies_on_the_default_file_system(spark):
+    cluster = spark.newSession()
+    cluster.conf.set("fs.defaultFS", "hdfs://names:8020")
+    assert qualified(cluster, "/lake/") == "hdfs://names:8020/lake"
+    assert qualified(cluster, "s3a://bucket/lake") == "s3a://bucket/lake"
+    assert qualified(spark, "/lake") == "file:/lake"

@@ -48,12 +48,14 @@ def test_an_ingest_batch_that_fails_midway_is_finished_once(lake, land, checkpoi
     bars.start_ingest(stream, lake, checkpoint).awaitTermination()
 
     assert rows_of(lake.ledger.read(), "uploaded", "upload_attempts") == [(True, 1)]
-    assert [each.read().count() for each in (lake.archive, lake.uploads, lake.quarantine)] == [1] * 3
+    for written_once in lake.archive, lake.uploads, lake.quarantine:
+        assert written_once.read().count() == 1
 
 
 def test_a_new_checkpoint_does_not_mistake_its_batches_for_old_ones(lake, land, tmp_path):
     for day in (1, 2):
-        row = {"request_id": day, "status_code": 200, "body": body({"date": f"2024-01-0{day} 00:00:00"})}
+        entries = body({"date": f"2024-01-0{day} 00:00:00"})
+        row = {"request_id": day, "status_code": 200, "body": entries}
         stream = land(schemas.RESPONSES, row, folder=f"landing{day}")
         bars.start_ingest(stream, lake, str(tmp_path / f"checkpoint{day}")).awaitTermination()
     assert values_of(lake.ledger.read(), "stored_records") == [2]
@@ -101,7 +103,8 @@ def test_a_late_success_splits_a_series_of_failures(spark, lake, land, checkpoin
     def log(success, *numbers):
         rows = [{**month, "attempt_seq": n, "success": success} for n in numbers]
         stream = land(schemas.UPLOAD_ATTEMPTS, *rows)
-        monitors.start_upload_states(stream, ledger, lake.uploads, table, checkpoint).awaitTermination()
+        query = monitors.start_upload_states(stream, ledger, lake.uploads, table, checkpoint)
+        query.awaitTermination()
         return rows_of(table.read(), "attempts", "uploaded", "open_failures", "alert")
 
     assert log(False, 1, 3, 4) == [(3, False, 3, True)]
