@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from barlake.analytics.series import minute_returns
 from barlake.schemas import ASSET
-from barlake.session import fan_out
+from barlake.session import materialize
 
 EXCHANGES_PER_TILE = 32
 
@@ -26,14 +26,11 @@ def exchange_correlations(
     Pairs are never spelled out per minute. A task takes one month of two tiles of exchanges as
     a matrix and gives one row of moments per pair, which Spark then merges over the months.
     """
-    returns = (
-        minute_returns(bars)
-        .dropna(subset="minute_return")
-        .select(*ASSET, F.trunc("day", "month").alias("month"), "ts", "minute_return")
-    )
+    monthly = minute_returns(bars).withColumn("month", F.trunc("day", "month"))
+    returns = materialize(monthly.select(*ASSET, "month", "ts", "minute_return").dropna())
     group = ["ticker", "month", "tile_a", "tile_b"]
     tiled = returns.join(_tiles(returns, tile_size), [*ASSET, "month"])
-    moments = fan_out(tiled, *group).groupBy(*group).applyInPandas(_tile_moments, _MOMENTS)
+    moments = tiled.groupBy(*group).applyInPandas(_tile_moments, _MOMENTS)
     return _merge_months(moments).where(F.col("shared_returns") >= min_shared)
 
 

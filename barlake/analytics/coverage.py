@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from barlake import schemas
+from barlake.analytics.windows import with_day
 from barlake.functions.bits import bit, highest_bit
 from barlake.functions.dates import month_pieces, today
 from barlake.functions.times import (
@@ -121,7 +122,7 @@ def request_coverage(requests: DataFrame, bars: DataFrame, now: datetime) -> Dat
         F.datediff(past_end, start).alias("days_requested"),
         F.explode(F.create_map(F.lit(-1), start, F.lit(1), past_end)).alias("sign", "day"),
     )
-    times = bars.select(*ASSET, day_of("ts").alias("day"), "ts").dropna(subset="ts")
+    times = with_day(bars.select(*BAR_KEY))
     days = (
         times.unionByName(edges.select(*ASSET, "day"), allowMissingColumns=True)
         .groupBy(*ASSET, "day")

@@ -4,6 +4,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from barlake.analytics.windows import priced
+from barlake.functions.columns import without_nulls
 from barlake.schemas import ASSET
 from barlake.session import materialize, scratch_folder
 from barlake.sources.tables import AppendLog
@@ -13,7 +14,7 @@ RATES = "currency string, hops int, via string, rate double"
 
 def latest_prices(file_rows: DataFrame) -> DataFrame:
     """Each asset's ``price``: its latest positive close, the last written if the time repeats."""
-    closes = priced(file_rows).dropna(subset="ts").groupBy(*ASSET)
+    closes = without_nulls(priced(file_rows), "ts").groupBy(*ASSET)
     return closes.agg(F.max_by("close", F.struct("ts", "row_id")).alias("price"))
 
 

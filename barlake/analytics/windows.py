@@ -9,6 +9,7 @@ from collections.abc import Callable
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
+from barlake.functions.columns import without_nulls
 from barlake.functions.times import MICROS_PER_MINUTE, day_of, epoch_micros, minutes
 from barlake.operators.skew import OrderedGroups
 from barlake.schemas import ASSET
@@ -27,8 +28,8 @@ def priced(bars: DataFrame) -> DataFrame:
 
 
 def with_day(rows: DataFrame) -> DataFrame:
-    """Add the UTC ``day`` of ``ts``."""
-    return rows.withColumn("day", day_of("ts"))
+    """The rows that have an asset and a time, with the UTC ``day`` of that time."""
+    return without_nulls(rows.withColumn("day", day_of("ts")), *ASSET_DAY, "ts")
 
 
 def looking_back(

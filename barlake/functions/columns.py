@@ -1,5 +1,8 @@
 """Helpers for building columns."""
 
+from functools import reduce
+from operator import and_
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -17,3 +20,12 @@ def with_computed_once(rows: DataFrame, **columns: Column) -> DataFrame:
     """
     values = F.struct(*(column.alias(name) for name, column in columns.items()))
     return rows.drop(*columns).select("*", F.inline(F.array(values)))
+
+
+def without_nulls(rows: DataFrame, *columns: str) -> DataFrame:
+    """The rows with no null in the columns. Unlike ``dropna``, this reaches the file scan.
+
+    On join keys it also keeps two branches of the same rows alike, so that they share their
+    shuffles; Catalyst would otherwise add the filter to only one of them.
+    """
+    return rows.where(reduce(and_, map(F.isnotnull, columns)))

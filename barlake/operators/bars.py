@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from barlake.functions.bits import bit, word
-from barlake.functions.columns import non_empty, with_computed_once
+from barlake.functions.columns import non_empty, with_computed_once, without_nulls
 from barlake.functions.dates import month_label
 from barlake.functions.times import month_of, parse_time
 from barlake.operators.skew import HOT_GROUP_ROWS, latest_per_key
@@ -75,7 +75,7 @@ def newest_bars(records: DataFrame) -> DataFrame:
 
 def stored_bars(file_rows: DataFrame) -> DataFrame:
     """The bars that rows of month files amount to: per asset and time, the last one written."""
-    timed = file_rows.where(F.col("ts").isNotNull()).drop("file_path")
+    timed = without_nulls(file_rows, "ts").drop("file_path")
     return latest_per_key(timed, BAR_KEY, ["row_id"]).drop("row_id")
 
 
@@ -84,7 +84,7 @@ def stored_measures(file_rows: DataFrame) -> DataFrame:
 
     ``row_id`` is unique, so all measures of a bar come from the same row.
     """
-    bars = file_rows.where(F.col("ts").isNotNull()).groupBy(*BAR_KEY)
+    bars = without_nulls(file_rows, "ts").groupBy(*BAR_KEY)
     return bars.agg(*(F.max_by(name, "row_id").alias(name) for name in MEASURES))
 
 

@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from barlake import schemas
-from barlake.functions.columns import with_computed_once
+from barlake.functions.columns import with_computed_once, without_nulls
 from barlake.functions.dates import month_age, today
 from barlake.functions.paths import DATA_FOLDER, FILE_SUFFIX, object_key, path_month
 from barlake.functions.times import instant, month_of
@@ -71,7 +71,7 @@ def _copy_state() -> Column:
 
 def reconcile_replica(listing: DataFrame, ledger: DataFrame) -> DataFrame:
     """The state of every object's copy, and whether the ledger wrongly claims it is uploaded."""
-    claims = ledger.dropna(subset="object_key").groupBy("object_key")
+    claims = without_nulls(ledger, "object_key").groupBy("object_key")
     claims = claims.agg(F.bool_or("uploaded").alias("uploaded"))
     objects = _copies(listing).join(claims, "object_key", "full")
     return objects.select(
@@ -92,7 +92,7 @@ def rebuild_ledger(
     ``action`` is added, rebuilt, or dropped for a month without bars. Tries start again from
     zero, so every month whose copy is missing or outdated returns to the backlog.
     """
-    months = bars.dropna(subset="ts").withColumns(month_of("ts")).groupBy(*ASSET_MONTH)
+    months = without_nulls(bars, "ts").withColumns(month_of("ts")).groupBy(*ASSET_MONTH)
     found = months.agg(F.count_distinct("ts").alias("bars"), F.max("ts").alias("last_bar_at"))
     old_rows = ledger.select(*ASSET_MONTH, F.struct("*").alias("old"))
     rows = with_locations(found.join(old_rows, ASSET_MONTH, "full"))

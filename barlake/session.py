@@ -12,6 +12,7 @@ from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
+SHUFFLE_SETTING = "spark.sql.shuffle.partitions"
 
 _STARTUP_SETTINGS = {
     "spark.ui.enabled": "false",
@@ -85,15 +86,16 @@ def materialize(rows: DataFrame) -> DataFrame:
 @contextmanager
 def cached(rows: DataFrame) -> Iterator[DataFrame]:
     """Cache rows for a block that uses them more than once. A lost part is computed again."""
+    rows = rows.coalesce(task_count(rows.sparkSession)).persist()
     try:
-        yield rows.persist()
+        yield rows
     finally:
         rows.unpersist()
 
 
 def task_count(spark: SparkSession) -> int:
     """How many tasks keep the cluster busy: its shuffle width, or two per core if that is less."""
-    width = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    width = int(spark.conf.get(SHUFFLE_SETTING))
     if spark.conf.get("spark.dynamicAllocation.enabled", "false").lower() == "true":
         return width
     return min(width, 2 * spark.sparkContext.defaultParallelism)

@@ -1,13 +1,18 @@
 """What all streams share: reading landed files, and handling them one micro-batch at a time."""
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
 from concurrent.futures import Future
+from contextlib import contextmanager
+from threading import Lock
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
+from barlake.session import SHUFFLE_SETTING, task_count
 from barlake.sources.tables import KeyedTable
 
+_STARTING = Lock()
+
 
 def landed_files(
     spark: SparkSession, folder: str, schema: str, max_bytes_per_batch: int = 256 << 30
@@ -47,4 +52,21 @@ def keep_table_current(
 
     A replayed batch is written again, which does no harm and lets Spark rebuild its state.
     """
-    return for_each_batch(aggregate, lambda rows, _: table.upsert(rows), checkpoint, every)
+    with _state_partitions(aggregate.sparkSession):
+        return for_each_batch(aggregate, lambda rows, _: table.upsert(rows), checkpoint, every)
+
+
+@contextmanager
+def _state_partitions(spark: SparkSession) -> Iterator[None]:
+    """Start a query with no more state partitions than the cluster can use.
+
+    A query keeps the shuffle width that it first started with. Adaptive execution does not
+    narrow it, and every partition costs a commit in every batch.
+    """
+    with _STARTING:
+        width = spark.conf.get(SHUFFLE_SETTING)
+        spark.conf.set(SHUFFLE_SETTING, task_count(spark))
+        try:
+            yield
+        finally:
+            spark.conf.set(SHUFFLE_SETTING, width)
