@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from barlake.analytics.series import minute_returns
 from barlake.schemas import ASSET
-from barlake.session import materialize
+from barlake.session import fan_out, materialize
 
 EXCHANGES_PER_TILE = 32
 
@@ -30,7 +30,7 @@ def exchange_correlations(
     returns = materialize(monthly.select(*ASSET, "month", "ts", "minute_return").dropna())
     group = ["ticker", "month", "tile_a", "tile_b"]
     tiled = returns.join(_tiles(returns, tile_size), [*ASSET, "month"])
-    moments = tiled.groupBy(*group).applyInPandas(_tile_moments, _MOMENTS)
+    moments = fan_out(tiled, *group).groupBy(*group).applyInPandas(_tile_moments, _MOMENTS)
     return _merge_months(moments).where(F.col("shared_returns") >= min_shared)
 
 
@@ -63,9 +63,11 @@ def _tiles(returns: DataFrame, tile_size: int) -> DataFrame:
 
 def _tile_moments(key: tuple, rows: pd.DataFrame) -> pd.DataFrame:
     ticker, _, tile_a, tile_b = key
-    seats = rows.drop_duplicates("seat").sort_values("seat")
-    names, tiles = seats["exchange"].to_numpy(), seats["tile"].to_numpy()
-    matrix = rows.pivot(index="ts", columns="seat", values="minute_return").to_numpy()
+    _, firsts, columns = np.unique(rows["seat"], return_index=True, return_inverse=True)
+    names, tiles = rows["exchange"].to_numpy()[firsts], rows["tile"].to_numpy()[firsts]
+    lines, distinct_times = pd.factorize(rows["ts"])
+    matrix = np.full((len(distinct_times), len(names)), np.nan)
+    matrix[lines, columns] = rows["minute_return"]
     present = ~np.isnan(matrix)
     pairs = []
     for seat in np.flatnonzero(tiles == tile_a):

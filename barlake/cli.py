@@ -1,6 +1,7 @@
 """The command line: ``python -m barlake --help``, or the same through ``spark-submit``."""
 
 import argparse
+import inspect
 import os
 from collections.abc import Callable, Sequence
 from datetime import datetime
@@ -16,6 +17,7 @@ from barlake.operators.ledger import MAX_UPLOAD_TRIES
 from barlake.operators.runs import DEFAULT_MONTHS_BACK
 from barlake.plans import assets, collect, fetch, ingest, maintain, replicate
 from barlake.queries.catalog import all_queries
+from barlake.queries.exports import Export, export_lake
 from barlake.session import build_session, qualified
 from barlake.sources.object_store import FolderStore
 from barlake.sources.prices import BarSource, DeliveredRecords, HttpPriceService
@@ -149,14 +151,35 @@ def _replicate(run: _Invocation) -> bool:
 
 def _import(run: _Invocation) -> None:
     """Load an existing tree of month files."""
-    done = maintain.import_archive(run.lake, run.args.input, run.now, run_key=run.run_key)
+    options = {"extra_columns": run.args.extra_columns, "run_key": run.run_key}
+    done = maintain.import_archive(run.lake, run.args.input, run.now, **options)
     print(f"Imported {done.rows.count()} rows")
     done.skipped.show(truncate=False)
 
 
+def _export(run: _Invocation) -> None:
+    """Write the lake's bars, tables and file listings to a new folder, for queries and repairs."""
+    export_lake(run.lake, run.args.output)
+
+
+def _repair(run: _Invocation) -> None:
+    """Rewrite the faulty month files, given a current export of the lake."""
+    file_rows = run.table(schemas.BARS, f"{run.args.input}/archive_bars.parquet")
+    _tally(maintain.repair_archive(run.lake, file_rows, run.now, run.run_key), "rewritten")
+
+
+def _rebuild_ledger(run: _Invocation) -> None:
+    """Write the ledger anew from the bars and listings in a current export of the lake."""
+    export = Export(run.spark, run.args.input)
+    evidence = export["archive_bars"], export["file_listing"]
+    _tally(maintain.rebuild_ledger(run.lake.ledger, *evidence, run.now), "action", "uploaded")
+
+
 def _query(run: _Invocation) -> None:
     """Run a report, or rehearse a job, on a folder of exported tables."""
-    result = all_queries()[run.args.name](run.spark, run.args.input)
+    query = all_queries()[run.args.name]
+    options = {"now": run.now} if "now" in inspect.signature(query).parameters else {}
+    result = query(run.spark, run.args.input, **options)
     if run.args.output:
         result.write.parquet(run.args.output)
     else:
@@ -200,10 +223,14 @@ def _parser() -> argparse.ArgumentParser:
     stream.add_argument("--checkpoint", required=True)
     stream.add_argument("--every", help="such as '1 minute' (default: catch up and stop)")
     job("replicate", _replicate, None).add_argument("--months-old", type=int, default=1)
-    job("import", _import, "tree")
+    job("import", _import, "tree").add_argument("--extra-columns", help="such as 'note string'")
+    job("export", _export, None).add_argument("output", help="a new folder")
+    job("repair", _repair, "export")
+    job("rebuild-ledger", _rebuild_ledger, "export")
 
     query = commands.add_parser("query", help=_query.__doc__, description=_query.__doc__)
-    query.set_defaults(action=_query, now=None)
+    query.set_defaults(action=_query)
+    query.add_argument("--now", type=datetime.fromisoformat, help="default: the clock")
     query.add_argument("name", choices=sorted(all_queries()), metavar="name", help="%(choices)s")
     query.add_argument("input", help="folder of the exported tables")
     query.add_argument("--output", help="a new folder for the result (default: show its start)")

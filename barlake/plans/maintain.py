@@ -13,6 +13,7 @@ from barlake.functions.times import month_of
 from barlake.lake import Lake, new_run_key
 from barlake.operators import bars, faults, inventory
 from barlake.operators import ledger as ledger_rows
+from barlake.plans.assets import register_assets
 from barlake.plans.ingest import quarantine, record_months, save_checked
 from barlake.schemas import ASSET_MONTH
 from barlake.session import fan_out, materialize, qualified, run_together
@@ -41,8 +42,9 @@ def import_archive(
 ) -> Import:
     """Load a tree of ``ticker/exchange/year/month`` files, local or a replica, into the lake.
 
-    The folders name a row's asset; its own time decides the month it is stored in. The months
-    enter the ledger as not yet uploaded. ``extra_columns`` declares further columns to keep.
+    The folders name a row's asset; its own time decides the month it is stored in. Absent assets
+    are registered and the months join the upload backlog. ``extra_columns`` declares further
+    columns to keep.
     """
     spark, run_key = lake.archive.spark, run_key or new_run_key()
     tree = FileTree(qualified(spark, source_root))
@@ -59,6 +61,7 @@ def import_archive(
     usable = files.dropna(subset="rows").select("path", F.col("path").alias("file_path"), "place.*")
     rows = materialize(parquet_files.read_files(usable, tree, schema, FORMER_NAMES))
     saved = save_checked(lake, _checked(rows), ["file_path", "file_pos"], run_key)
+    register_assets(lake.registry, saved, now)
     record_months(lake, saved, now, run_key)
     return Import(rows, skipped)
 
@@ -76,10 +79,12 @@ def repair_archive(
 ) -> DataFrame:
     """Rewrite the month files that have null, repeated, misfiled or unsorted rows, and no others.
 
-    ``file_rows`` is an export of the files' rows, which stays whole while bars move between
-    files. A file that loses all its rows is left empty. Rewritten months are queued for upload
-    again. Returns the faults of every file.
+    ``file_rows`` is a current export of the files' rows, which stays whole while bars move
+    between files. A file that loses all its rows is left empty. Rewritten months are queued for
+    upload again. Returns the faults of every file.
     """
+    if lacking := set(lake.archive.schema().names) - set(file_rows.columns):
+        raise ValueError(f"The export lacks stored columns: {sorted(lacking)}")
     run_key = run_key or new_run_key()
     report, _ = run_together(
         file_rows.sparkSession,

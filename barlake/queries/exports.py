@@ -1,17 +1,19 @@
-"""Reading a folder of exported tables, and loading them into a trial lake."""
+"""Folders of exported tables: writing one from a lake, reading it, and loading a trial lake."""
 
 from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from barlake import schemas
 from barlake.lake import Lake
 from barlake.operators import bars
+from barlake.operators.inventory import LOCAL, REPLICA
 from barlake.plans.maintain import restore_files
 from barlake.session import run_together, scratch_folder
 from barlake.sources.object_store import ObjectStore
 
-# The moment at which the tables were exported, and so the default "now" of every query.
+# The moment that the sample exports describe, and so the default "now" of every query.
 EXPORTED_AT = datetime(2024, 3, 10)
 
 TABLES = {
@@ -30,6 +32,26 @@ TABLES = {
 }
 
 
+def export_lake(lake: Lake, folder: str) -> None:
+    """Write what a lake holds into a new folder, as those of ``TABLES`` that describe it.
+
+    The other tables are a lake's input, and can be put beside them.
+    """
+    local = lake.archive.files().withColumn("store", F.lit(LOCAL))
+    copies = lake.replica.files(lake.archive.spark).withColumn("store", F.lit(REPLICA))
+    tables = {
+        "archive_bars": lake.archive.file_rows(),
+        "api_responses": lake.responses.read(),
+        "monitored_assets": lake.registry.read(),
+        "collection_progress": lake.ledger.read(),
+        "upload_log": lake.uploads.read(),
+        "collection_runs": lake.runs.read(),
+        "file_listing": local.unionByName(copies),
+    }
+    for name, rows in tables.items():
+        rows.write.parquet(f"{folder}/{name}.parquet")
+
+
 class Export:
     """A folder that holds each of ``TABLES`` as ``<name>.parquet``."""
 

@@ -12,6 +12,7 @@ from barlake import schemas
 from barlake.functions.paths import DATA_FOLDER, local_path, month_path
 from barlake.functions.times import month_of
 from barlake.operators.bars import union_batches
+from barlake.operators.skew import with_index
 from barlake.schemas import ASSET, ASSET_MONTH
 from barlake.session import materialize, qualified
 from barlake.sources import parquet_files
@@ -75,6 +76,14 @@ class Archive:
         file = self.spark.range(1).select(F.lit(path).alias("path"))
         return self._read_files(file, None).select(*self.schema().names)
 
+    def file_rows(self) -> DataFrame:
+        """Every row as it lies in its ``file_path``, with a ``row_id`` in order of writing."""
+        files = with_index(self.files(), ["modified_at", "path"], "file_number")
+        named = files.select("path", F.col("path").alias("file_path"), "file_number")
+        rows = parquet_files.read_files(named, self.tree, self.schema(), whole=True)
+        row_id = F.shiftleft("file_number", 32) + F.col("file_pos")
+        return rows.select(row_id.alias("row_id"), "file_path", *self.schema().names)
+
     def with_stored_count(self, months: DataFrame, name: str) -> DataFrame:
         """Add the number of bars that each asset-month holds, from its file's footer."""
         if self.is_empty():

@@ -5,7 +5,7 @@ from collections.abc import Iterator
 from typing import Protocol
 
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
@@ -13,6 +13,7 @@ from barlake.operators.skew import drop_copies
 from barlake.schemas import ASSET_MONTH
 from barlake.session import fan_out
 from barlake.sources.file_tree import FileTree
+from barlake.sources.parquet_files import list_files
 
 COPY_BUFFER_BYTES = 8 << 20
 
@@ -27,6 +28,9 @@ class ObjectStore(Protocol):
         A failure must leave no object and stop no other copy; a repeated copy must be harmless.
         """
 
+    def files(self, spark: SparkSession) -> DataFrame:
+        """The ``path``, ``size_bytes`` and ``modified_at`` of each month file in the store."""
+
 
 class FolderStore:
     """A store under a local path or a URI such as ``s3://bucket/prefix``."""
@@ -56,6 +60,10 @@ class FolderStore:
         tried = fan_out(files, "object_key").mapInArrow(copy_all, schema)
         return tried.withColumn("success", F.col("error_message").isNull())
 
+    def files(self, spark: SparkSession) -> DataFrame:
+        """List the store, spread over the executors."""
+        return list_files(spark, self.tree)
+
 
 class ReplayedStore:
     """Answers as an upload log says a store once did, to rehearse a job against real outages.
@@ -80,3 +88,7 @@ class ReplayedStore:
         accepted = files.join(refusals, ASSET_MONTH, "left_anti")
         copied = self.store.put(source, accepted, try_number)
         return copied.unionByName(files.join(refusals, ASSET_MONTH))
+
+    def files(self, spark: SparkSession) -> DataFrame:
+        """List the store behind this one."""
+        return self.store.files(spark)

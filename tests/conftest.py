@@ -15,7 +15,8 @@ pytest.register_assert_rewrite("tests.support")
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
     settings = {
-        "spark.master": "local[*]",
+        # As on a cluster, a task that fails is run again.
+        "spark.master": "local[*,2]",
         "spark.driver.memory": "4g",
         "spark.sql.codegen.cache.maxEntries": "2000",
         "spark.sql.shuffle.partitions": "8",

@@ -2,10 +2,12 @@
 
 import sys
 import uuid
+from contextlib import contextmanager
 from urllib.parse import parse_qsl, urlsplit
 
-from pyspark import cloudpickle
+from pyspark import TaskContext, cloudpickle
 
+from barlake.sources.file_tree import FileTree
 from barlake.sources.prices import HttpPriceService
 
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
@@ -23,6 +25,20 @@ def stop(*_, **__):
     raise Stop("the job stops here")
 
 
+class FlakyTree(FileTree):
+    """Loses each task once, just after it has put its first file in place."""
+
+    @contextmanager
+    def replace(self, path):
+        with super().replace(path) as sink:
+            yield sink
+        task = TaskContext.get()
+        if task and task.attemptNumber() == 0:
+            with super().replace("lost-a-task"):
+                pass
+            stop()
+
+
 def scripted_service(folder, answer):
     """A service that answers with ``answer(query)``, and a function that lists its queries."""
     folder.mkdir()

@@ -11,6 +11,7 @@ from barlake import schemas
 from barlake.functions.paths import month_path
 from barlake.lake import Lake
 from barlake.operators.faults import file_faults
+from barlake.operators.ledger import replication_backlog
 from barlake.plans import ingest, maintain
 from barlake.queries.archive import list_files
 from tests.support import (
@@ -157,7 +158,8 @@ def test_an_old_tree_is_imported_whatever_its_names_units_and_types(spark, lake,
         ("x", at("2024-03-01"), 3.5, None),
         ("x", at("2024-04-01"), 5.5, None),
     ]
-    assert rows_of(lake.ledger.read(), "month", "uploaded") == [(1, False), (3, False), (4, False)]
+    backlog = replication_backlog(lake.ledger.read(), lake.registry.read(), NOW)
+    assert values_of(backlog, "month") == [1, 3, 4]
     assert values_of(lake.quarantine.read(), "reason") == ["missing"]
 
 

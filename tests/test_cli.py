@@ -2,10 +2,14 @@
 
 import json
 
+import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import functions as F
 
 from barlake.cli import TOKEN_VARIABLE, main
-from tests.support import folder_of, rows_of
+from barlake.functions.paths import month_path
+from barlake.plans.assets import register_assets
+from tests.support import NOW, at, folder_of, rows_of, series
 
 
 def test_a_scheduled_run_from_hand_written_files(lake, tmp_path, capsys):
@@ -24,6 +28,29 @@ def test_a_scheduled_run_from_hand_written_files(lake, tmp_path, capsys):
     assert main(["replicate", *options]) == 0 and "Copied 0 files" in capsys.readouterr().out
 
 
+def test_a_live_lake_is_exported_repaired_and_reconciled(spark, lake, tmp_path, capsys):
+    def export(name):
+        assert main(["export", str(tmp_path / name), *options]) == 0
+        return str(tmp_path / name)
+
+    options = ["--lake", str(folder_of(lake.archive.tree)), "--now", "2024-03-10"]
+    months = lake.archive.merge(series(spark, [1, 2]).withColumn("halted", F.lit(True)))
+    register_assets(lake.registry, months, NOW)
+    january = folder_of(lake.archive.tree) / month_path("abcusd", "North", 2024, 1)
+    misfiled = pq.read_table(january).set_column(2, "ts", [[at("2024-02-01"), at("2024-01-01")]])
+    pq.write_table(misfiled, january)
+
+    assert main(["repair", export("faulty"), *options]) == 0
+    assert main(["replicate", *options]) == 0
+    repaired = export("repaired")
+    assert main(["rebuild-ledger", repaired, *options]) == 0
+    assert main(["query", "reconcile_replica", repaired]) == 0
+
+    assert capsys.readouterr().out.count("in_sync") == 2
+    assert rows_of(lake.archive.read(), "month", "close", "halted") == [(1, 2, True), (2, 1, True)]
+    assert rows_of(lake.ledger.read(), "stored_records", "uploaded") == [(1, True), (1, True)]
+
+
 def test_the_service_is_not_called_without_a_token(spark, tmp_path, monkeypatch):
     monkeypatch.delenv(TOKEN_VARIABLE, raising=False)
     with pytest.raises(ValueError, match="access token"):

@@ -7,7 +7,7 @@ import pytest
 from barlake.plans import ingest
 from barlake.plans.replicate import Retry
 from barlake.sources.tables import AppendLog, KeyedTable
-from tests.doubles import Stop, stop
+from tests.doubles import FlakyTree, Stop, stop
 from tests.support import (
     NOW,
     body,
@@ -85,6 +85,15 @@ def test_a_restart_ends_like_an_unbroken_run(spark, lake, monkeypatch, table, me
     assert written.items() <= file_versions(data).items()
 
 
+def test_tasks_that_are_lost_after_writing_do_no_harm(spark, lake):
+    ingest.save_records(lake, records(spark, TWO_MONTHS[0]))
+    for store in lake.archive, lake.replica:
+        store.tree = FlakyTree(store.tree.root)
+    ingest.ingest_bars(lake, records(spark, *TWO_MONTHS), NOW)
+    assert lake.archive.tree.exists("lost-a-task") and lake.replica.tree.exists("lost-a-task")
+    assert_two_months_ingested_once(lake)
+
+
 def test_a_merge_that_is_run_again_still_knows_what_was_new(spark, lake, monkeypatch):
     ingest.save_records(lake, records(spark, TWO_MONTHS[0]))
     plan_merge = lake.archive.plan_merge
