@@ -211,40 +211,3 @@ def _block_seeds(blocks: DataFrame, decays: Mapping[str, float]) -> DataFrame:
     before = [F.coalesce(F.lag(name).over(history), "first_close").alias(name) for name in decays]
     days = seeded.withColumn("entry", F.struct("block", F.struct(*before))).groupBy(*ASSET_DAY)
     return days.agg(F.map_from_entries(F.collect_list("entry")).alias("seeds"))
-
-
-def trades_asof_bars(trades: DataFrame, bars: DataFrame) -> DataFrame:
-    """Mark each trade with the last bar of its asset that had ended when it happened.
-
-    The bar in force is worked out once per traded minute rather than per trade, so the trades
-    themselves only pass through an equi-join on the minute.
-    """
-    cutoffs = (
-        trades.select("trade_id", *ASSET, "price", (F.col("ts") - minutes(1)).alias("cutoff"))
-        .withColumn("minute", slot_start("cutoff", 1))
-    )
-    probes = cutoffs.select(*ASSET, F.col("minute").alias("ts"))
-    events = (
-        priced(bars)
-        .select(*BAR_KEY, "close")
-        .unionByName(probes, allowMissingColumns=True)
-        .groupBy(*BAR_KEY)
-        .agg(F.max("close").alias("close"))
-    )
-    own_ts = F.when(F.col("close").isNotNull(), F.col("ts"))
-    timeline = HISTORY.before(
-        with_day(events), bar_ts=nearest(own_ts), bar_close=nearest(F.col("close"))
-    )
-    # A bar that starts off the minute splits that minute into spells.
-    spells = timeline.select(
-        *BAR_KEY,
-        F.lead("ts").over(Window.partitionBy(*ASSET_DAY).orderBy("ts")).alias("until"),
-        F.coalesce(own_ts, "bar_ts").alias("bar_ts"),
-        F.coalesce("close", "bar_close").alias("bar_close"),
-    ).withColumn("minute", slot_start("ts", 1))
-    cutoff, until = F.col("cutoff"), F.col("until")
-    marked = cutoffs.join(spells, [*ASSET, "minute"]).where(
-        (cutoff >= F.col("ts")) & (until.isNull() | (cutoff < until))
-    )
-    ratio = (F.col("price") / F.col("bar_close")).alias("price_ratio")
-    return marked.select("trade_id", "bar_ts", "bar_close", ratio).distinct()

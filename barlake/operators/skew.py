@@ -35,6 +35,11 @@ def drop_copies(rows: DataFrame, identity: Sequence[str]) -> DataFrame:
     return latest_per_key(rows, identity, identity)
 
 
+def salt(rows: DataFrame, *by: Column | str) -> Column:
+    """A repeatable number, from enough different ones to spread a hot key over all tasks."""
+    return F.pmod(F.xxhash64(*by), F.lit(4 * task_count(rows.sparkSession)))
+
+
 def salted_join(
     many: DataFrame,
     one: DataFrame,
@@ -42,13 +47,12 @@ def salted_join(
     salt_by: Sequence[str],
     how: str = "inner",
 ) -> DataFrame:
-    """Join rows with hot keys to a table with one row per key, of any size.
+    """Join rows with hot keys to a table of any size that has one row per key.
 
     A key's rows are spread over all tasks by the ``salt_by`` columns. Its row in ``one`` is
     repeated only for the salts that occur, so rare keys cost nothing extra.
     """
-    salt = F.pmod(F.xxhash64(*salt_by), F.lit(4 * task_count(many.sparkSession)))
-    salted = many.withColumn("_salt", salt)
+    salted = many.withColumn("_salt", salt(many, *salt_by))
     lookup = salted.select(*keys, "_salt").distinct().join(one, list(keys))
     return salted.join(lookup, [*keys, "_salt"], how).drop("_salt")
 
@@ -175,9 +179,10 @@ def scan_groups(
 
     if hot.isEmpty():
         return scan_whole(rows)
-    pieces = _range_pieces(drop_copies(rows.join(hot, keys, "left_semi"), identity), identity)
+    in_hot, in_others = (lookup_join(rows, hot, keys, order, how) for how in ("semi", "anti"))
+    pieces = _range_pieces(drop_copies(in_hot, identity), identity)
     scanned = scan(pieces, OrderedGroups(keys, order, "_piece")).drop("_piece")
-    return scan_whole(rows.join(hot, keys, "left_anti")).unionByName(scanned)
+    return scan_whole(in_others).unionByName(scanned)
 
 
 def _sorted_once(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:

@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from barlake.analytics import correlations, currencies, resample, series
+from barlake.analytics import asof, correlations, currencies, resample, series
 from barlake.operators.payloads import asset_currencies
 from barlake.plans import derived
 from barlake.queries.exports import Export
@@ -66,7 +66,7 @@ def top_movers(spark: SparkSession, folder: str, places: int = 10) -> DataFrame:
 def trades_asof_bars(spark: SparkSession, folder: str) -> DataFrame:
     """Mark every trade with the last archived close that was final when it happened."""
     export = Export(spark, folder)
-    return series.trades_asof_bars(export["trade_ticks"], export.stored_bars())
+    return asof.trades_asof_bars(export["trade_ticks"], export.stored_bars())
 
 
 def exchange_correlations(spark: SparkSession, folder: str) -> DataFrame:

@@ -239,11 +239,12 @@ def _split_by_key(
 
 def _row_groups(parts: Iterator[pa.RecordBatch]) -> Iterator[pa.Table]:
     """Gather batches into row groups, so that a file of any length is written in fixed memory."""
-    pending = []
+    pending, rows = [], 0
     for part in parts:
         pending.append(part)
-        if sum(map(len, pending)) >= ROW_GROUP_ROWS:
+        rows += len(part)
+        if rows >= ROW_GROUP_ROWS:
             yield pa.Table.from_batches(pending)
-            pending = []
+            pending, rows = [], 0
     if pending:
         yield pa.Table.from_batches(pending)

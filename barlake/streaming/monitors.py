@@ -12,8 +12,9 @@ from barlake.functions.times import instant, minutes, utc_now, whole_units
 from barlake.operators.ledger import upload_states
 from barlake.operators.payloads import request_failed
 from barlake.operators.registry import frequency_hours
-from barlake.operators.skew import drop_copies, highest, nearest, salted_join
+from barlake.operators.skew import drop_copies, highest, lookup_join, nearest, salted_join
 from barlake.schemas import ASSET, ASSET_FIELDS, ASSET_MONTH, ASSET_MONTH_FIELDS
+from barlake.session import cached
 from barlake.sources.tables import AppendLog, KeyedTable
 from barlake.streaming.batches import for_each_batch, keep_table_current
 
@@ -48,10 +49,11 @@ def start_upload_states(
     """
 
     def update(batch: DataFrame, batch_key: str) -> None:
-        landed = log.append(batch_key, batch.join(ledger, ASSET_MONTH, "left_semi"))
-        touched = landed.select(*ASSET_MONTH).distinct()
-        history = log.read().join(touched, ASSET_MONTH, "left_semi")
-        table.upsert(upload_states(drop_copies(history, ["attempt_seq"])))
+        landed = log.append(batch_key, drop_copies(batch, ["attempt_seq"]))
+        touched = landed.select(*ASSET_MONTH).distinct().join(ledger, ASSET_MONTH, "left_semi")
+        history = lookup_join(log.read(), touched, ASSET_MONTH, ["attempt_seq"], "left_semi")
+        with cached(drop_copies(history, ["attempt_seq"])) as distinct_attempts:
+            table.upsert(upload_states(distinct_attempts))
 
     return for_each_batch(attempts, update, checkpoint, every)
 
