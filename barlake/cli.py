@@ -151,8 +151,14 @@ def _replicate(run: _Invocation) -> bool:
 
 def _import(run: _Invocation) -> None:
     """Load an existing tree of month files."""
-    options = {"extra_columns": run.args.extra_columns, "run_key": run.run_key}
-    done = maintain.import_archive(run.lake, run.args.input, run.now, **options)
+    done = maintain.import_archive(
+        run.lake,
+        run.args.input,
+        run.now,
+        extra_columns=run.args.extra_columns,
+        slashed_tickers=True,
+        run_key=run.run_key,
+    )
     print(f"Imported {done.rows.count()} rows")
     done.skipped.show(truncate=False)
 

@@ -42,12 +42,26 @@ def path_month(path: Column, named_folders: bool = True) -> Column:
     number = r"\A[0-9]{1,4}\z"
     return F.when(
         path.endswith(FILE_SUFFIX) & ticker.isNotNull() & year.rlike(number) & month.rlike(number),
-        F.struct(
-            ticker.alias("ticker"),
-            exchange.alias("exchange"),
-            year.try_cast("int").alias("year"),
-            month.try_cast("int").alias("month"),
-        ),
+        _asset_month(ticker, exchange, year, month),
+    )
+
+
+def key_month(path: Column) -> Column:
+    """:func:`path_month` for a path that is exactly an object key or a local path.
+
+    The file name repeats the folders, which tells where a ticker that holds ``/`` ends.
+    """
+    pattern = rf"\A(?:{DATA_FOLDER})?(.+)/([^/]+)/([0-9]{{4}})/([0-9]{{2}})/\1_\2_\3\4\.parquet\z"
+    parts = (F.regexp_extract(path, pattern, group) for group in (1, 2, 3, 4))
+    return F.when(path.rlike(pattern), _asset_month(*parts))
+
+
+def _asset_month(ticker: Column, exchange: Column, year: Column, month: Column) -> Column:
+    return F.struct(
+        ticker.alias("ticker"),
+        exchange.alias("exchange"),
+        year.try_cast("int").alias("year"),
+        month.try_cast("int").alias("month"),
     )
 
 

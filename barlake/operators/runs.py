@@ -111,7 +111,7 @@ def aborted_runs(windows: DataFrame, now: datetime, error: Exception) -> DataFra
 def run_outcomes(
     windows: DataFrame, months: DataFrame, now: datetime, failures: DataFrame | None = None
 ) -> DataFrame:
-    """Judge each asset's run by the ``records_count`` of the months that it saved.
+    """Tell how each asset's run went from the ``records_count`` of the months that it saved.
 
     A run fails if nothing came, or if it has a row, with an ``error_message``, in ``failures``.
     It still reports what it did store. Failed copies to the replica play no part.

@@ -3,12 +3,12 @@
 from datetime import datetime
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from barlake import schemas
-from barlake.functions.paths import DATA_FOLDER, FILE_SUFFIX, local_path, path_month
+from barlake.functions.paths import DATA_FOLDER, FILE_SUFFIX, key_month, local_path, path_month
 from barlake.functions.times import month_of
 from barlake.lake import Lake, new_run_key
 from barlake.operators import bars, faults, inventory
@@ -38,18 +38,25 @@ def import_archive(
     now: datetime,
     pattern: str = "*",
     extra_columns: str | None = None,
+    slashed_tickers: bool = False,
     run_key: str | None = None,
 ) -> Import:
     """Load a tree of ``ticker/exchange/year/month`` files, local or a replica, into the lake.
 
-    The folders name a row's asset; its own time decides the month it is stored in. Absent assets
-    are registered and the months join the upload backlog. ``extra_columns`` declares further
-    columns to keep.
+    The four folders above a file name its asset; with ``slashed_tickers``, a whole object key
+    does so first. A row's own time decides the month it is stored in. Absent assets are
+    registered, and the months join the upload backlog.
+
+    A column beyond the time and the measures must be declared in ``extra_columns``, such as
+    ``"note string"``, so that none is left behind unnoticed.
     """
     spark, run_key = lake.archive.spark, run_key or new_run_key()
     tree = FileTree(qualified(spark, source_root))
     listed = parquet_files.list_files(spark, tree, pattern)
-    placed = listed.withColumn("place", path_month(F.col("path"), named_folders=False))
+    place = path_month(F.col("path"), named_folders=False)
+    if slashed_tickers:
+        place = F.coalesce(key_month(F.col("path")), place)
+    placed = listed.withColumn("place", place)
     is_month_file = F.isnotnull("place")
     month_file = F.when(is_month_file, F.col("path"))
     files = materialize(parquet_files.with_row_count(placed, tree, month_file, "rows"))
@@ -59,7 +66,7 @@ def import_archive(
     fields = ["ts timestamp_ntz", schemas.MEASURE_FIELDS, extra_columns]
     schema = StructType.fromDDL(", ".join(filter(None, fields)))
     usable = files.dropna(subset="rows").select("path", F.col("path").alias("file_path"), "place.*")
-    rows = materialize(parquet_files.read_files(usable, tree, schema, FORMER_NAMES))
+    rows = materialize(parquet_files.read_files(usable, tree, schema, FORMER_NAMES, whole=True))
     saved = save_checked(lake, _checked(rows), ["file_path", "file_pos"], run_key)
     register_assets(lake.registry, saved, now)
     record_months(lake, saved, now, run_key)
@@ -68,7 +75,8 @@ def import_archive(
 
 def restore_files(file_rows: DataFrame, tree: FileTree) -> DataFrame:
     """Write exported rows back to their ``file_path`` in ``row_id`` order, faults and all."""
-    ordered = fan_out(file_rows, "file_path").sortWithinPartitions("file_path", "row_id")
+    following = F.lead("row_id").over(Window.partitionBy("file_path").orderBy("row_id"))
+    ordered = fan_out(file_rows, "file_path").withColumn("ends_file", following.isNull())
     columns = file_rows.drop("row_id", "file_path").columns
     written = parquet_files.write_files(ordered.drop("row_id"), tree, ["file_path"], str, columns)
     return materialize(written.select("file_path", "file_rows", "file_size_bytes"))

@@ -119,15 +119,13 @@ class Archive:
         bars = self._admit(bars, () if keep_order else order)
         if self.is_empty():
             return self._plan_write(bars, order)
-        # Each month that was read starts with a row without a time. Writing any other month would
+        precedence = [*order, "is_new"] if keep_order else ["is_new", *order]
+        # A month that was read starts with a row without a time. Writing any other month would
         # replace its stored bars instead of adding to them.
         months = months.select(*ASSET_MONTH)
         stored = self._read_for_merge(months).unionByName(months, allowMissingColumns=True)
-        precedence = [*order, "is_new"] if keep_order else ["is_new", *order]
-        unread = (F.row_number().over(_in_file(precedence)) == 1) & F.col("is_new")
-        both = union_batches(stored, bars).withColumn("_unread", unread)
-        checked = both.where(_fail_if(F.col("_unread"), "is not among the months to merge"))
-        return self._plan_write(checked.drop("_unread"), precedence)
+        unread = F.col("is_new") & F.lag("is_new").over(_in_file(precedence)).isNull()
+        return self._plan_write(union_batches(stored, bars), precedence, unread)
 
     def stored_counts(self, assets: DataFrame) -> DataFrame:
         """The ``stored_records`` of each given asset that has a month file, from the footers."""
@@ -155,7 +153,7 @@ class Archive:
         rows = parquet_files.read_files(files, self.tree, schema, skip_missing=True, whole=True)
         belongs = F.struct(*month_of("ts").values()) == F.struct("year", "month")
         problem = "holds rows that are not of its month, and needs a repair first"
-        return rows.where(_fail_if(~belongs, problem)).drop("file_pos")
+        return rows.where(_fail_if(~belongs, problem).otherwise(True)).drop("file_pos")
 
     def _admit(self, bars: DataFrame, unstored: Sequence[str]) -> DataFrame:
         """Give bars the archive's columns and their month, widening the archive if they have more.
@@ -176,12 +174,20 @@ class Archive:
         columns = StructType([*stored, *added, *passing])
         return schemas.conform(bars, columns).withColumns(month_of("ts"))
 
-    def _plan_write(self, bars: DataFrame, precedence: Sequence[str]) -> DataFrame:
+    def _plan_write(
+        self, bars: DataFrame, precedence: Sequence[str], unread: Column | bool = False
+    ) -> DataFrame:
         """One shuffle and one sort serve both the choice of winners and the order of the files."""
-        ordered = bars.withColumn("_previous", F.lag("ts").over(_in_file(precedence)))
+        following = F.lead("ts").over(_in_file(precedence))
+        ordered = bars.withColumns({"_next": following, "_unread": F.lit(unread)})
+        wins = F.isnotnull("ts") & ~F.col("ts").eqNullSafe(F.col("_next"))
+        keep = _fail_if(F.col("_unread"), "is not among the months to merge").otherwise(wins)
         columns = self.schema().names
-        winners = ordered.where(~F.col("ts").eqNullSafe(F.col("_previous")))
-        rows = winners.drop("_previous", *(name for name in precedence if name not in columns))
+        rows = (
+            ordered.where(keep)
+            .withColumn("ends_file", F.isnull("_next"))
+            .drop("_next", "_unread", *(name for name in precedence if name not in columns))
+        )
         return parquet_files.write_files(rows, self.tree, ASSET_MONTH, month_path, columns).select(
             *ASSET_MONTH,
             F.col("file_rows").alias("stored_records"),
@@ -191,11 +197,11 @@ class Archive:
 
 
 def _in_file(precedence: Sequence[str]) -> WindowSpec:
-    """A month's rows by time, with the winner of each time first."""
-    return Window.partitionBy(*ASSET_MONTH).orderBy("ts", *map(F.desc, precedence))
+    """A month's rows by time, with the winner of each time last."""
+    return Window.partitionBy(*ASSET_MONTH).orderBy("ts", *precedence)
 
 
 def _fail_if(condition: Column, problem: str) -> Column:
-    """A filter that passes every row, or stops the job at the first that meets the condition."""
+    """The start of a filter that stops the job at a row that meets the condition."""
     message = F.concat_ws(" ", local_path(), F.lit(problem))
-    return F.when(condition, F.raise_error(message).cast("boolean")).otherwise(True)
+    return F.when(condition, F.raise_error(message).cast("boolean"))

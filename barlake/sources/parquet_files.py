@@ -7,8 +7,7 @@ while Spark partitions, shuffles and sorts the rows.
 
 from collections.abc import Callable, Iterator, Mapping, Sequence
 from fnmatch import fnmatchcase
-from functools import reduce
-from itertools import chain, groupby, islice, pairwise
+from itertools import chain, groupby, islice
 from operator import itemgetter
 
 import numpy as np
@@ -175,7 +174,10 @@ def write_files(
 ) -> DataFrame:
     """Write the given columns as one Snappy file per key, at ``path_of(*key)``, replacing any.
 
-    The rows of a key must be adjacent in one partition, in the order they are to be stored.
+    The rows of a key must be adjacent in one partition, in the order they are to be stored,
+    and the last must be marked by ``ends_file``. To a task, the loss of its executor can look
+    like the end of its input; without the mark it could put half a file in place of a whole one.
+
     The result has the last row of each file, with ``file_rows`` and ``file_size_bytes``.
     Files are written as it is computed, so store it once rather than running it twice.
     """
@@ -188,20 +190,24 @@ def write_files(
         ]
     )
 
-    def write_one(path: str, parts: Iterator[pa.RecordBatch]) -> pa.RecordBatch:
+    def write_one(parts: Iterator[pa.RecordBatch]) -> pa.RecordBatch:
         first, count = next(parts), 0
-        with tree.replace(path) as sink:
+        key = [first[name][0].as_py() for name in keys]
+        if None in key:
+            raise ValueError(f"Cannot name the file of {key}")
+        with tree.replace(path_of(*key)) as sink:
             with _parquet_writer(sink, first.select(columns).schema) as writer:
                 for group in _row_groups(chain([first], parts)):
                     writer.write_table(group.select(columns))
                     count += group.num_rows
-            size = sink.tell()
-        last = group.to_batches()[-1][-1:]
+            last, size = group.to_batches()[-1][-1:], sink.tell()
+            if not last["ends_file"][0].as_py():
+                raise EOFError(f"The rows of {key} broke off")
         return last.append_column("file_rows", [count]).append_column("file_size_bytes", [size])
 
     def write_all(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for key, parts in groupby(_split_by_key(batches, keys), itemgetter(0)):
-            yield write_one(path_of(*key), map(itemgetter(1), parts))
+        for _, parts in groupby(_split_by_file(batches), itemgetter(0)):
+            yield write_one(map(itemgetter(1), parts))
 
     return rows.mapInArrow(write_all, result)
 
@@ -225,16 +231,16 @@ def _parquet_writer(sink: pa.NativeFile, schema: pa.Schema) -> pq.ParquetWriter:
     return pq.ParquetWriter(sink, schema, compression="snappy", use_dictionary=text_columns)
 
 
-def _split_by_key(
-    batches: Iterator[pa.RecordBatch], keys: Sequence[str]
-) -> Iterator[tuple[tuple, pa.RecordBatch]]:
-    for batch in filter(len, batches):
-        if any(batch[name].null_count for name in keys):
-            raise ValueError(f"Cannot name the file of a row with a null in {', '.join(keys)}")
-        changes = reduce(pc.or_, (pc.not_equal(batch[name][1:], batch[name][:-1]) for name in keys))
-        starts = [0, *(index + 1 for index in pc.indices_nonzero(changes).to_pylist())]
-        for start, end in pairwise([*starts, len(batch)]):
-            yield tuple(batch[name][start].as_py() for name in keys), batch[start:end]
+def _split_by_file(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[int, pa.RecordBatch]]:
+    """Cut batches where files end, numbering each part by its file."""
+    number = 0
+    for batch in batches:
+        start = 0
+        for last in pc.indices_nonzero(batch["ends_file"]).to_pylist():
+            yield number, batch[start : last + 1]
+            number, start = number + 1, last + 1
+        if start < len(batch):
+            yield number, batch[start:]
 
 
 def _row_groups(parts: Iterator[pa.RecordBatch]) -> Iterator[pa.Table]:

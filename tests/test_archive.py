@@ -163,6 +163,17 @@ def test_an_old_tree_is_imported_whatever_its_names_units_and_types(spark, lake,
     assert values_of(lake.quarantine.read(), "reason") == ["missing"]
 
 
+def test_a_lake_is_restored_from_its_replica(spark, lake, tmp_path):
+    delivery = [bar("01-01", 1, ticker=name, open_interest=2.0) for name in ("ab", "a/b", "data")]
+    ingest.ingest_bars(lake, records(spark, *delivery), NOW)
+    restored, replica = Lake.at(spark, tmp_path / "restored"), lake.replica.tree.root
+    with pytest.raises(Exception, match="undeclared columns: .'open_interest'."):
+        maintain.import_archive(restored, replica, NOW)
+    options = {"extra_columns": "open_interest double", "slashed_tickers": True}
+    maintain.import_archive(restored, replica, NOW, **options)
+    assert rows_of(restored.archive.read()) == rows_of(lake.archive.read())
+
+
 def test_a_repair_rewrites_just_the_faulty_files_and_leaves_nothing_to_repair(spark, lake):
     def exported(placed):
         rows = [{"row_id": n, "file_path": path, "ts": ts} for n, (path, ts) in enumerate(placed)]

@@ -62,7 +62,8 @@ def test_files_are_listed_at_any_depth_by_name(spark, tmp_path):
 def test_files_longer_than_a_row_group_survive_a_round_trip(spark, tmp_path):
     tree, size = FileTree(tmp_path), parquet_files.ROW_GROUP_ROWS + 15_000
     name = F.when(F.col("id") < size, "long").otherwise("short")
-    rows = spark.range(size + 3, numPartitions=1).withColumn("path", name)
+    ends_file = F.col("id").isin(size - 1, size + 2)
+    rows = spark.range(size + 3).coalesce(1).withColumns({"path": name, "ends_file": ends_file})
     written = materialize(parquet_files.write_files(rows, tree, ["path"], str, ["id"]))
     assert rows_of(written, "path", "file_rows", "id", "file_size_bytes") == [
         ("long", size, size - 1, tree.size("long")),
@@ -72,6 +73,15 @@ def test_files_longer_than_a_row_group_survive_a_round_trip(spark, tmp_path):
     assert rows_of(back.groupBy(F.col("id") - F.col("file_pos")).count()) == [(0, size), (size, 3)]
 
 
+def test_rows_that_break_off_do_not_replace_a_whole_file(spark, tmp_path):
+    tree = FileTree(tmp_path)
+    put(tree, "month", b"whole")
+    rows = frame(spark, "path string, ends_file boolean", [{"path": "month", "ends_file": False}])
+    with pytest.raises(Exception, match="broke off"):
+        parquet_files.write_files(rows, tree, ["path"], str, ["path"]).collect()
+    assert [each.read_bytes() for each in tmp_path.iterdir()] == [b"whole"]
+
+
 def test_a_keyed_table_is_its_snapshot_overlaid_with_later_changes(spark, tmp_path):
     table = KeyedTable(spark, tmp_path, PAIRS, ["key"], compact_after=3)
     assert rows_of(table.read()) == []
