@@ -40,8 +40,9 @@ def path_month(path: Column, named_folders: bool = True) -> Column:
         values.append(_folder_value(folder, name) if named_folders else folder)
     ticker, exchange, year, month = values
     number = r"\A[0-9]{1,4}\z"
+    deep_enough = F.size(parts) > len(ASSET_MONTH)
     return F.when(
-        path.endswith(FILE_SUFFIX) & ticker.isNotNull() & year.rlike(number) & month.rlike(number),
+        path.endswith(FILE_SUFFIX) & deep_enough & year.rlike(number) & month.rlike(number),
         _asset_month(ticker, exchange, year, month),
     )
 

@@ -101,7 +101,8 @@ def replicate_written(
     lake: Lake, rows: DataFrame, now: datetime, retry: Retry, run_key: str
 ) -> Replication:
     """Copy the months of ledger rows whose files the same run has just written."""
-    return _copy_and_record(lake, rows, rows.select(*_FILE), now, retry, run_key)
+    files = rows.select(*_FILE, F.lit(None).cast("string").alias("obstacle"))
+    return _copy_and_record(lake, rows, files, now, retry, run_key)
 
 
 def _not_found() -> Column:
@@ -116,16 +117,12 @@ def _checked(lake: Lake, months: DataFrame, if_missing: Column) -> DataFrame:
 
 
 def _offered(files: DataFrame) -> DataFrame:
-    if "obstacle" in files.columns:
-        return files.where(F.col("obstacle").isNull()).drop("obstacle")
-    return files
+    return files.where(F.isnull("obstacle")).drop("obstacle")
 
 
 def _try_once(lake: Lake, files: DataFrame, try_number: int) -> DataFrame:
     outcomes = lake.replica.put(lake.archive.tree, _offered(files), try_number)
-    if "obstacle" not in files.columns:
-        return outcomes
-    blocked = files.dropna(subset="obstacle").withColumnRenamed("obstacle", "error_message")
+    blocked = files.where(F.isnotnull("obstacle")).withColumnRenamed("obstacle", "error_message")
     return outcomes.unionByName(blocked.withColumn("success", F.lit(False)))
 
 

@@ -85,9 +85,10 @@ def materialize(rows: DataFrame) -> DataFrame:
 
 @contextmanager
 def cached(rows: DataFrame) -> Iterator[DataFrame]:
-    """Cache rows for a block that uses them more than once. A lost part is computed again."""
+    """Compute and cache rows for a block that uses them often. A lost part is computed again."""
     rows = rows.coalesce(task_count(rows.sparkSession)).persist()
     try:
+        rows.count()
         yield rows
     finally:
         rows.unpersist()

@@ -151,7 +151,8 @@ def start_feed_silences(
 ) -> StreamingQuery:
     """Keep a table of ``SILENCES``: spells in which an active asset got nothing for too long.
 
-    A late delivery splits or removes a silence. ``breaks`` is the stream's own state.
+    A late delivery splits or removes a silence. Ongoing ones are brought up to date with every
+    batch, whichever assets it holds. ``breaks`` is the stream's own state.
     """
     limits = registry.where("is_active").select(*ASSET, frequency_hours().alias("limit_hours"))
 
