@@ -4,14 +4,14 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from barlake.functions.times import MINUTES_PER_DAY, day_of, slot_start
+from barlake.operators.skew import drop_streamed_copies
 from barlake.schemas import AMOUNTS, ASSET
 
 
 def valid_trades(trades: DataFrame) -> DataFrame:
     """The trades with a positive price and quantity, each once. Also works on a stream."""
     real = trades.where((F.col("price") > 0) & (F.col("quantity") > 0))
-    # A stream should remember only ids; in a batch, hashing whole rows is cheaper than sorting.
-    return real.dropDuplicates(["trade_id"]) if trades.isStreaming else real.distinct()
+    return drop_streamed_copies(real, ["trade_id"]) if trades.isStreaming else real.distinct()
 
 
 def resample_trades(trades: DataFrame, width_minutes: int = 1) -> DataFrame:
