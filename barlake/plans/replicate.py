@@ -116,12 +116,9 @@ def _checked(lake: Lake, months: DataFrame, if_missing: Column) -> DataFrame:
     return materialize(files.select(*_FILE, obstacle.alias("obstacle")))
 
 
-def _offered(files: DataFrame) -> DataFrame:
-    return files.where(F.isnull("obstacle")).drop("obstacle")
-
-
 def _try_once(lake: Lake, files: DataFrame, try_number: int) -> DataFrame:
-    outcomes = lake.replica.put(lake.archive.tree, _offered(files), try_number)
+    offered = files.where(F.isnull("obstacle")).drop("obstacle")
+    outcomes = lake.replica.put(lake.archive.tree, offered, try_number)
     blocked = files.where(F.isnotnull("obstacle")).withColumnRenamed("obstacle", "error_message")
     return outcomes.unionByName(blocked.withColumn("success", F.lit(False)))
 
@@ -141,7 +138,8 @@ def _copy_and_record(
 
     attempts = latest = logged_try(files, 1)
     for number in range(2, retry.max_tries + 1):
-        failing = _offered(files).join(latest.where(~F.col("success")), ASSET_MONTH, "left_semi")
+        failed = latest.where(~F.col("success"))
+        failing = files.where(F.isnull("obstacle")).join(failed, ASSET_MONTH, "left_semi")
         if failing.isEmpty():
             break
         latest = logged_try(failing, number)
