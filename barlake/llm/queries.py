@@ -4,24 +4,51 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from barlake.llm import packing
+from barlake.llm.embedding_dedup import near_duplicate_vectors
 from barlake.llm.exact_dedup import DuplicateLedger
 from barlake.llm.html_extraction import extract_main_text
+from barlake.llm.jaccard_join import jaccard_components
 from barlake.llm.mixing import Corpus
+from barlake.llm.quality import QualityModel, train_quality_model
 from barlake.llm.secret_scan import SHAPE_RULES, scan_secrets
 from barlake.llm.token_shards import write_token_shards
 from barlake.llm.tokenizing import tokenizer_file
+from barlake.llm.toxicity import train_toxicity_model
 from barlake.session import scratch_folder
 
+COSINE_THRESHOLD = 0.98
+JACCARD_THRESHOLD, SHINGLE_WORDS = 0.75, 5
+DECISION_SCORE = 0.7
 SHARD_TOKENIZER, SHARD_END_ID = "byte_bpe_50k.json", 2
 PACKING_TOKENIZER, PACKING_END_ID, SEQUENCE_TOKENS = "word_bpe_49k.json", 1, 4096
 SOURCE_WEIGHTS, MIX_SHARE, MAX_COPIES = (3, 1, 2), 1.5, 2
 
+# For each label, the number of folds and the one whose labels are never learnt from.
+HELD_OUT_FOLD = {"toxic": (3, 1), "quality": (4, 2)}
+
 
 def table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     """One of the folder's tables."""
     return spark.read.parquet(f"{folder}/{name}.parquet")
 
 
+def embedding_duplicates(spark: SparkSession, folder: str) -> DataFrame:
+    """Each vector's near-duplicates within its label, and whether it is the one to keep."""
+    return near_duplicate_vectors(table(spark, folder, "embeddings"), COSINE_THRESHOLD)
+
+
+def near_duplicates(spark: SparkSession, folder: str) -> DataFrame:
+    """The group of near copies that each document belongs to."""
+    return jaccard_components(table(spark, folder, "documents"), JACCARD_THRESHOLD, SHINGLE_WORDS)
+
+
+def toxicity_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """Score every document with a toxicity model that has not seen the held-out labels."""
+    docs = table(spark, folder, "documents")
+    model = train_toxicity_model(docs, _training_labels(spark, folder, "toxic"))
+    return _predictions(docs, model.score("text"), "toxic")
+
+
 def token_shards(spark: SparkSession, folder: str) -> DataFrame:
     """Store the documents as token shards, and describe each document as it is read back."""
     docs, target = table(spark, folder, "documents"), scratch_folder(spark, "tokens")
@@ -66,12 +93,24 @@ def main_text(spark: SparkSession, folder: str) -> DataFrame:
     return pages.select("page_id", "url", "text", F.length("text").cast("long").alias("n_chars"))
 
 
+def quality_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """Score every document with a quality model that has not seen the held-out labels."""
+    score = quality_model(spark, folder).score("text")
+    return _predictions(table(spark, folder, "documents"), score, "quality")
+
+
 def source_mix(spark: SparkSession, folder: str) -> DataFrame:
     """How many words the mix takes of each document."""
     mix = mix_corpus(Corpus(table(spark, folder, "documents")))
     return mix.select("doc_id", "size", "source_size", "target", "taken", "source", "copies")
 
 
+def quality_model(spark: SparkSession, folder: str) -> QualityModel:
+    """The quality model of the folder's documents and training labels."""
+    labels = _training_labels(spark, folder, "quality")
+    return train_quality_model(table(spark, folder, "documents"), labels)
+
+
 def mix_corpus(corpus: Corpus) -> DataFrame:
     """The mix with the production weights and limits."""
     return corpus.mix(corpus.weights_in_turn(SOURCE_WEIGHTS), MIX_SHARE, MAX_COPIES)
@@ -84,5 +123,20 @@ def pack_documents(docs: DataFrame) -> DataFrame:
     return packing.pack_pieces(_with_checksum_for_ids(pieces), SEQUENCE_TOKENS)
 
 
+def _held_out(label: str) -> Column:
+    folds, held_out = HELD_OUT_FOLD[label]
+    return F.crc32(F.col("doc_id").cast("string")) % folds == held_out
+
+
+def _training_labels(spark: SparkSession, folder: str, label: str) -> DataFrame:
+    labels = table(spark, folder, "labels").where(~_held_out(label))
+    return labels.select("doc_id", F.col(label).alias("label"))
+
+
+def _predictions(docs: DataFrame, score: Column, label: str) -> DataFrame:
+    scored = docs.select("doc_id", _held_out(label).alias("held_out"), score.alias("score"))
+    return scored.withColumn("predicted", (F.col("score") >= DECISION_SCORE).cast("int"))
+
+
 def _with_checksum_for_ids(rows: DataFrame) -> DataFrame:
     return rows.withColumn("ids_crc32", F.crc32("token_ids")).drop("token_ids")
