@@ -48,7 +48,7 @@ def best_fit(counts: np.ndarray) -> list[Bins]:
     rooms, bins_with_room = [], defaultdict(list)
 
     def shelve(room: int, filling: Filling, repeats: int) -> None:
-        if repeats:
+        if filling and repeats:
             insort(rooms, room)
             bins_with_room[room].append(Bins(filling, repeats))
 
