@@ -21,6 +21,9 @@ from barlake.session import materialize
 _TOLERANCE = 1e-6
 _NEWTON_STEPS = 100
 
+# How many documents on either side of the end of a draw may be rounded the other way.
+_MARGIN = 256
+
 
 class Corpus:
     """Documents with the sizes that mixing needs, for which their texts are read once.
@@ -51,7 +54,8 @@ class Corpus:
 
         ``weights`` has ``source`` and ``weight``; a source without a positive weight gets nothing.
         No target exceeds ``max_copies`` times its source's size, and the excess is shared again by
-        weight. The words taken miss a target by at most half a document with its repeated rows.
+        weight. The words taken miss a target by at most half its longest document, repeated rows
+        included, and usually by less than its shortest.
 
         Gives one row per row, with ``doc_id``, ``source``, ``size``, ``source_size``, ``target``,
         ``rate``, ``copies`` (the rate rounded up or down), ``taken`` (in words) and ``row_key``.
@@ -156,8 +160,8 @@ def _round_rates(rated: DataFrame, seed: int) -> DataFrame:
     """Add ``copies``, by Pareto sampling (Rosén, 1997) until a source has its words.
 
     Every rate is rounded down. Documents then queue for one more copy in a random order that
-    favours large fractions, and get it while they fit. Of those left, the one that best fills the
-    remaining gap gets it too, if that brings the source nearer to its target.
+    favours large fractions, and are drawn while they fit. Those near the end of the draw, whose
+    luck could have gone either way, then settle what is left of the gap.
     """
     whole = F.floor("rate")
     fraction = F.col("rate") - whole
@@ -166,22 +170,46 @@ def _round_rates(rated: DataFrame, seed: int) -> DataFrame:
     queued = rated.withColumns({"turn": turn, "extra": F.when(fraction > 0, _words())})
 
     # A source's queue is summed in even ranges, so that a large source is no large task.
-    order = ["turn", "row_key"]
-    in_ranges = queued.repartitionByRange("source_key", *order)
+    queues = OrderedGroups(["source_key"], ["turn", "row_key"], "range")
+    in_ranges = queued.repartitionByRange(*queues.keys, *queues.order)
     queued = materialize(in_ranges.withColumn("range", F.spark_partition_id()))
     lacking = F.max("target") - F.sum(whole * _words())
     gaps = materialize(queued.groupBy("source_key").agg(lacking.alias("gap")))
-    queued = OrderedGroups(["source_key"], order, "range").before(queued, ahead=total(F.col("extra")))
-    queued = materialize(lookup_join(queued, gaps, ["source_key"], ["row_key"]))
-
+    queued = queues.before(queued, ahead=total(F.col("extra")), place=total(F.lit(1)))
     fits = F.col("ahead") + F.col("extra") <= F.col("gap")
-    waiting = queued.where(~fits)
-    rest = F.max(F.col("gap") - F.col("ahead")).alias("rest")
-    rests = materialize(waiting.groupBy("source_key").agg(rest))
-    miss = F.abs(F.col("extra") - F.col("rest"))
-    nearer = lookup_join(waiting, rests, ["source_key"], ["row_key"]).where(miss < F.col("rest"))
-    nearest = F.min_by("row_key", F.struct(miss, *order)).alias("last_taken")
-    fillers = materialize(nearer.groupBy("source_key").agg(nearest))
-    rounded_up = fits | (F.col("row_key") == F.col("last_taken"))
-    decided = lookup_join(queued, fillers, ["source_key"], ["row_key"], "left")
-    return decided.withColumn("copies", F.when(rounded_up, whole + 1).otherwise(whole))
+    queued = lookup_join(queued, gaps, ["source_key"], ["row_key"]).withColumn("drawn", fits)
+    queued = materialize(queued)
+
+    settled = join_narrow(queued, _reversals(queued), ["source_key", "place"], "left")
+    rounded_up = F.col("drawn") != F.isnotnull("reversed")
+    return settled.withColumn("copies", F.when(rounded_up, whole + 1).otherwise(whole))
+
+
+def _reversals(queued: DataFrame) -> DataFrame:
+    """The places near the end of each draw whose outcome is ``reversed`` to close the gap.
+
+    Longest first, a document keeps its outcome unless the shorter ones could not make up for it.
+    """
+    in_queue = queued.where(F.isnotnull("extra"))
+    ends = in_queue.where(~F.col("drawn")).groupBy("source_key").agg(F.min("place").alias("end"))
+    near = lookup_join(in_queue, materialize(ends), ["source_key"], ["row_key"])
+    margins = near.where(F.abs(F.col("place") - F.col("end")) <= _MARGIN).groupBy("source_key")
+    longest_first = F.sort_array(F.collect_list(F.struct("extra", "place", "drawn")), asc=False)
+
+    def state(gap: Column, undecided: Column, places: Column) -> Column:
+        return F.struct(gap.alias("gap"), undecided.alias("undecided"), places.alias("places"))
+
+    def decide(before: Column, doc: Column) -> Column:
+        shorter = before.undecided - doc.extra
+        kept_gap = before.gap - F.when(doc.drawn, doc.extra).otherwise(0)
+        other_gap = before.gap - F.when(doc.drawn, 0).otherwise(doc.extra)
+        kept_miss, other_miss = (F.greatest(-gap, gap - shorter) for gap in (kept_gap, other_gap))
+        reverse = kept_miss > F.greatest(other_miss, F.lit(0))
+        reversal = state(other_gap, shorter, F.array_append(before.places, doc.place))
+        return F.when(reverse, reversal).otherwise(state(kept_gap, shorter, before.places))
+
+    open_gap = F.max(F.col("gap") - F.col("ahead"))
+    start = state(open_gap, F.sum("extra"), F.array().cast("array<long>"))
+    decided = margins.agg(F.aggregate(longest_first, start, decide).places.alias("places"))
+    reversals = decided.select("source_key", F.explode("places").alias("place"))
+    return reversals.withColumn("reversed", F.lit(True))
