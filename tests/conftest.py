@@ -37,6 +37,9 @@ def lake(spark, tmp_path):
 
 @pytest.fixture(scope="session")
 def data_dir():
+    if not os.environ.get("TEST_DATA_DIR"):
+        message = "Set TEST_DATA_DIR to the folder that holds sf0.001, sf0.01 and sf0.1"
+        pytest.fail(message, pytrace=False)
     return Path(os.environ["TEST_DATA_DIR"])
 
 

@@ -11,7 +11,6 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from barlake import schemas
-from barlake.queries.exports import TABLES
 
 NOW = datetime(2024, 3, 10)
 ASSET = {"ticker": "abcusd", "exchange": "North"}
@@ -87,8 +86,9 @@ def _same(one, other):
 def run_sql(folder, sql):
     """The column names and rows that DuckDB gives for SQL over a folder of tables."""
     with duckdb.connect() as connection:
-        for name in TABLES:
-            connection.execute(f"CREATE VIEW {name} AS FROM '{folder}/{name}.parquet'")
+        for table in Path(folder).glob("*.parquet"):
+            if table.stem in sql:
+                connection.execute(f"CREATE VIEW {table.stem} AS FROM '{table}'")
         result = connection.sql(sql)
         return list(result.columns), result.fetchall()
 
