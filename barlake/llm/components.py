@@ -21,7 +21,9 @@ def connected_components(links: DataFrame) -> DataFrame:
     unsettled = F.isnotnull("lowest") & (F.col("degree") > 1)
     while True:
         ends = edges.selectExpr("stack(2, child, parent, parent, NULL) AS (node, target)")
-        nodes = ends.groupBy("node").agg(F.min("target").alias("lowest"), F.count("*").alias("degree"))
+        nodes = ends.groupBy("node").agg(
+            F.min("target").alias("lowest"), F.count("*").alias("degree")
+        )
         nodes, remaining = materialize_measured(nodes, F.count_if(unsettled))
         if not remaining:
             return nodes.select("node", F.coalesce("lowest", "node").alias("component"))

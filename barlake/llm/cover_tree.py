@@ -87,7 +87,9 @@ class CoverTree:
         return nodes.take(ranges(first, after - first))
 
 
-def similar_nodes(left: CoverTree, right: CoverTree, threshold: float) -> Iterator[tuple[Nodes, Nodes]]:
+def similar_nodes(
+    left: CoverTree, right: CoverTree, threshold: float
+) -> Iterator[tuple[Nodes, Nodes]]:
     """Pairs of nodes that hold, once each, exactly the pairs of points with at least that cosine.
 
     Both trees are descended together. Two nodes are dropped if their centres are farther apart

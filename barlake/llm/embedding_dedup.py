@@ -51,7 +51,7 @@ def near_duplicate_vectors(
     components = connected_components(found.select("vec_id", "linked_to")).toDF("vec_id", "lowest")
     verdicts = points.join(reached, "vec_id").join(components, "vec_id", "left")
     verdicts = verdicts.select("key", "n_links", F.coalesce("lowest", "vec_id").alias("lowest"))
-    judged = salted_join(rows.select("vec_id", "key"), materialize(verdicts), ["key"], ["vec_id"], "left")
+    judged = salted_join(rows, materialize(verdicts), ["key"], ["vec_id"], "left")
     component = F.coalesce("lowest", "vec_id")
     return judged.select(
         "vec_id",
@@ -64,7 +64,7 @@ def near_duplicate_vectors(
 def similar_pairs(
     embeddings: DataFrame, threshold: float = 0.98, block_vectors: int = BLOCK_VECTORS
 ) -> DataFrame:
-    """The links themselves, as ``low_id`` and ``high_id``. Equal vectors go by their smallest id."""
+    """The links as ``low_id`` and ``high_id``. Equal vectors go by their smallest id."""
     points = _distinct_points(_keyed(embeddings))
     return _traverse(points, threshold, block_vectors, _list_links, "low_id long, high_id long")
 
@@ -116,7 +116,7 @@ def _traverse(
     report: Callable[[_Tile], pa.Table],
     schema: str,
 ) -> DataFrame:
-    """Build the trees, and report on every pair of them that the balls above them do not rule out."""
+    """Build the trees, and report on every pair of them that their balls do not rule out."""
     if not -1 < threshold < 1:
         raise ValueError("The threshold must lie strictly between -1 and 1")
 
@@ -139,7 +139,8 @@ def _traverse(
             (one, other._replace(starts=other.starts + second))
             for one, other in similar_nodes(left, right, threshold)
         )
-        return report(_Tile(rows["vec_id"].to_numpy(), rows["copies"].to_numpy(), not second, links))
+        vec_ids, copies = rows["vec_id"].to_numpy(), rows["copies"].to_numpy()
+        return report(_Tile(vec_ids, copies, not second, links))
 
     ordered = with_index(points, ["space", "locality", "key"], "number")
     blocks = ordered.withColumn("block", F.expr(f"(number - 1) DIV {block_vectors}"))
@@ -173,7 +174,7 @@ def _pairs_in_reach(balls: DataFrame, last_node: int, reach: float) -> DataFrame
 
 
 def _summarize_links(tile: _Tile) -> pa.Table:
-    """How many rows each point reaches, and links that span its component, without listing pairs."""
+    """How many rows each point reaches, and links that span its component, but no pairs."""
     size, copies_before = len(tile.vec_ids), offsets_of(tile.copies)
     labels, steps = np.arange(size), np.zeros(size + 1, np.int64)
     for one, other in tile.links:

@@ -59,7 +59,7 @@ class DuplicateLedger:
         self._source, self._folder = qualified(spark, source), qualified(spark, folder)
 
     def catch_up(self, max_bytes_per_batch: int = 256 << 30) -> "DuplicateLedger":
-        """Process the files that have landed since the last call. A stopped call can be repeated."""
+        """Process the files that landed since the last call. A stopped call can be repeated."""
         streams = _session_with(self._spark, _STATE_SETTINGS)
 
         def landed(schema: str, path: str) -> DataFrame:

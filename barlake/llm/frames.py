@@ -17,7 +17,7 @@ def or_empty(text: Column | str) -> Column:
 
 
 def id_and_text(docs: DataFrame) -> DataFrame:
-    """Just ``doc_id`` and a ``text`` that is never null, so that no other column gets in the way."""
+    """Just ``doc_id`` and a ``text`` that is never null, so that no other column is in the way."""
     return docs.select(F.col("doc_id").cast("long"), or_empty("text").alias("text"))
 
 

@@ -102,7 +102,9 @@ class _Tiling:
         neighbours = materialize(self._sets.neighbourhoods(distinct, self._threshold))
         members = neighbours.withColumn("band", F.explode(F.array(own, own - 1)))
         members = members.withColumn("guest", F.col("band") != own)
-        cells = members.groupBy(*_CELL).agg(F.count("*").alias("sets"), F.every("guest").alias("idle"))
+        cells = members.groupBy(*_CELL).agg(
+            F.count("*").alias("sets"), F.every("guest").alias("idle")
+        )
         busy = cells.where((F.col("sets") > 1) & ~F.col("idle"))
         sized = busy.select(*_CELL, self._blocks(F.col("sets")).alias("blocks"))
         return members.join(materialize(sized), _CELL)
@@ -140,11 +142,12 @@ class _Tiling:
 
 
 def _own_blocks(members: DataFrame) -> DataFrame:
-    """Seat each set in one block of its cell, or in one of each of two cuts if there are several."""
+    """Seat each set in its cell's only block, or else in one block of each of two cuts."""
     blocks = F.col("blocks")
     cuts = members.withColumn("cut", F.explode(F.sequence(F.lit(0), (blocks > 1).cast("int"))))
     block = F.col("cut") * blocks + F.pmod(F.xxhash64("digest", "cut"), blocks)
-    return cuts.withColumns({"block": block, "low": block, "high": block, "component": F.col("doc_id")})
+    tile = dict.fromkeys(["block", "low", "high"], block)
+    return cuts.withColumns({**tile, "component": F.col("doc_id")})
 
 
 def _link_tile(tile: pa.Table, threshold: Fraction) -> pa.Table:

@@ -6,14 +6,17 @@ from pyspark.sql import functions as F
 from barlake.llm.frames import id_and_text, join_narrow
 
 
-def labelled_texts(docs: DataFrame, labels: DataFrame, max_examples: int | None = None) -> DataFrame:
+def labelled_texts(
+    docs: DataFrame, labels: DataFrame, max_examples: int | None = None
+) -> DataFrame:
     """The ``doc_id``, ``text`` and ``label`` of the documents that ``labels`` marks with 0 or 1.
 
     Other labels, null among them, are ignored, and of a document's several labels the highest
     counts. With ``max_examples``, at most so many ids are drawn, the same ones in every run.
     """
     marked = labels.select(F.col("doc_id").cast("long"), F.col("label").cast("int"))
-    known = marked.where(F.col("label").isin(0, 1)).groupBy("doc_id").agg(F.max("label").alias("label"))
+    valid = marked.where(F.col("label").isin(0, 1))
+    known = valid.groupBy("doc_id").agg(F.max("label").alias("label"))
     if max_examples is not None:
         draw = F.pmod(F.xxhash64("doc_id"), F.lit(max(marked.count(), 1)))
         known = known.where(draw < max_examples).orderBy(draw, "doc_id").limit(max_examples)

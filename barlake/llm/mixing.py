@@ -134,6 +134,7 @@ def _solve_tilts(histogram: DataFrame, sources: DataFrame, max_copies: int) -> D
         }
     )
     rate, excess = _rate(max_copies), F.col("taken") - target
+    slope = F.col("words") * rate * F.col("size")
     solved = F.abs(excess) <= F.greatest(_TOLERANCE * target, F.lit(0.5))
     low = F.when(excess < 0, tilt).otherwise(F.col("low"))
     high = F.when(excess > 0, tilt).otherwise(F.col("high"))
@@ -143,7 +144,7 @@ def _solve_tilts(histogram: DataFrame, sources: DataFrame, max_copies: int) -> D
         by_source = histogram.join(state, "source_key").groupBy(*state.columns)
         derivatives = by_source.agg(
             F.sum(F.col("words") * rate).alias("taken"),
-            F.sum(F.when(rate < max_copies, F.col("words") * rate * F.col("size"))).alias("curvature"),
+            F.sum(F.when(rate < max_copies, slope)).alias("curvature"),
         )
         stepped = derivatives.withColumns(
             {"tilt": step.otherwise((low + high) / 2), "low": low, "high": high}

@@ -67,7 +67,9 @@ def pack_pieces(pieces: DataFrame, capacity: int, search_steps: int = SEARCH_STE
     histogram = dict(rows.groupBy(F.when(fits, F.col("length"))).count().collect())
     if None in histogram:
         raise ValueError(f"{histogram[None]} pieces do not have between 1 and {capacity} tokens")
-    slots = pieces.sparkSession.createDataFrame(_slots(plan_bins(histogram, capacity, search_steps)))
+    # A plan has at most a few fillings for each length, whatever the number of pieces.
+    plan = plan_bins(histogram, capacity, search_steps)
+    slots = pieces.sparkSession.createDataFrame(_slots(plan))
 
     # One length may be that of most pieces, so each length is ranked in lots.
     draw = F.shiftrightunsigned(F.xxhash64("row"), 1)

@@ -100,7 +100,7 @@ def train_quality_model(
 
 
 def learn_word_vectors(docs: DataFrame) -> np.ndarray:
-    """A unit vector for each row of the word table, from the neighbours of its words in all texts."""
+    """A unit vector for each row of the word table, from its words' neighbours in all texts."""
     names = [f"context_{dimension}" for dimension in range(_DIMENSIONS)] + ["occurrences"]
 
     def sum_contexts(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -165,7 +165,7 @@ def fit_network(pools: np.ndarray, labels: np.ndarray, seed: int = 0) -> Network
 
 
 def _best_temperature(logits: np.ndarray, labels: np.ndarray) -> float:
-    """Minimise the log loss against Platt's softened labels, which a perfect split cannot drive to 0."""
+    """Minimise the log loss against Platt's softened labels, so that a clean split gives no 0."""
     if not len(labels):
         return 1.0
     alike = np.bincount(labels, minlength=2)[labels]

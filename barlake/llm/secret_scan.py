@@ -83,7 +83,9 @@ CHECKSUM_RULES = (
 )
 
 
-def scan_secrets(docs: DataFrame, rules: Sequence[Rule] = SHAPE_RULES + CHECKSUM_RULES) -> DataFrame:
+def scan_secrets(
+    docs: DataFrame, rules: Sequence[Rule] = SHAPE_RULES + CHECKSUM_RULES
+) -> DataFrame:
     """Add ``secrets``: the ``kind``, ``start`` and ``end`` of each secret in the whole ``text``.
 
     Places count code points, and ``end`` is exclusive. Spans are ordered by start and then by

@@ -94,16 +94,19 @@ class ShingledTexts:
                 columns = {"digest": _digests(*sets), "shingles": arrays.binary_rows(*sets)}
                 yield pa.record_batch(columns)
 
-        texts = join_narrow(self._texts, wanted.select("doc_id").distinct(), ["doc_id"], "left_semi")
-        return drop_copies(texts.mapInArrow(spell_out, "digest binary, shingles binary"), ["digest"])
+        doc_ids = wanted.select("doc_id").distinct()
+        texts = join_narrow(self._texts, doc_ids, ["doc_id"], "left_semi")
+        sets = texts.mapInArrow(spell_out, "digest binary, shingles binary")
+        return drop_copies(sets, ["digest"])
 
     def neighbourhoods(self, among: DataFrame, threshold: Fraction) -> DataFrame:
-        """Repeat some rows of the summary, with an ``anchor``, for each neighbourhood they are in."""
+        """Repeat some rows of the summary, with an ``anchor``, for each of their neighbourhoods."""
         groups = self._shared_shingles().groupBy("doc_id", "holders", "anchor").count()
         commonest_first = Window.partitionBy("doc_id").orderBy(F.desc("holders"), F.desc("anchor"))
         ranked = groups.withColumn("to_come", F.sum("count").over(commonest_first))
         needed = F.col("n_shingles") * threshold.numerator
-        early = ranked.join(among, "doc_id").where(F.col("to_come") * threshold.denominator >= needed)
+        is_early = F.col("to_come") * threshold.denominator >= needed
+        early = ranked.join(among, "doc_id").where(is_early)
         return early.select(*among.columns, "anchor").distinct()
 
     def _shared_shingles(self) -> DataFrame:
@@ -144,8 +147,9 @@ class ShingledTexts:
             else:
                 tally = _Tally.of(keys, owners)
                 shared = tally.holders > 1
-                owners, repeats = tally.owners[np.repeat(shared, tally.holders)], tally.holders[shared]
-                holders, anchors = np.repeat(repeats, repeats), np.repeat(tally.first[shared], repeats)
+                owners = tally.owners[np.repeat(shared, tally.holders)]
+                counts, firsts = tally.holders[shared], tally.first[shared]
+                holders, anchors = np.repeat(counts, counts), np.repeat(firsts, counts)
             return pa.table({"doc_id": owners, "holders": holders, "anchor": anchors})
 
         dealt = self._texts.mapInArrow(deal, "bucket long, keys array<int>, owners array<long>")

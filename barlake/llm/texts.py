@@ -16,7 +16,7 @@ SLICE_BYTES = 1 << 20
 def text_slices(
     batches: Iterable[pa.RecordBatch], max_bytes: int = SLICE_BYTES
 ) -> Iterator[pa.RecordBatch]:
-    """Cut batches between rows, so that each part has one ``text`` and at most ``max_bytes`` more."""
+    """Cut batches between rows, into parts of one ``text`` and at most ``max_bytes`` more."""
     for batch in batches:
         if batch.num_rows:
             ends = np.cumsum(pc.binary_length(batch["text"]).to_numpy(), dtype=np.int64)

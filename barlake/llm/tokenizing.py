@@ -1,4 +1,4 @@
-"""Encoding whole texts with a ``tokenizers`` file, without encoding the same word again and again."""
+"""Encoding whole texts with a ``tokenizers`` file, without encoding a word again and again."""
 
 import os
 import string
@@ -83,7 +83,8 @@ class TextEncoder:
         if self._memory.nbytes > self._remembered_bytes:
             self._memory = self._memory.schema.empty_table()
         places = pc.index_in(self._memory["word"], value_set=words)
-        known, known_ids = places.drop_null().to_numpy(), self._memory["ids"].filter(places.is_valid())
+        known = places.drop_null().to_numpy()
+        known_ids = self._memory["ids"].filter(places.is_valid())
         unknown = np.delete(np.arange(len(words)), known)
         new_words = words.take(unknown)
         new_ids = self._tokenize(new_words.cast(pa.string()).to_numpy(False).tolist())

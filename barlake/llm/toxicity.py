@@ -107,7 +107,7 @@ def _log_count_ratios(examples: DataFrame, max_features: int) -> ToxicityModel:
             for text, label in zip(map(_normalized, rows["text"]), rows["label"].to_numpy()):
                 holders[label][_count_ngrams(text)[0]] += 1
         seen = np.flatnonzero(holders.any(axis=0))
-        yield pa.record_batch({"bucket": seen, "clean": holders[0, seen], "toxic": holders[1, seen]})
+        yield pa.record_batch([seen, *holders[:, seen]], names=["bucket", "clean", "toxic"])
 
     sums = [F.zeroifnull(F.sum(name)).alias(name) for name in ("clean", "toxic")]
     by_task = examples.mapInArrow(count, "bucket long, clean int, toxic int")
@@ -135,7 +135,7 @@ def _normalized(text: pa.StringScalar) -> str:
 
 
 def _count_ngrams(text: str, among: np.ndarray | None = None) -> tuple[np.ndarray, np.ndarray]:
-    """The buckets of a text's n-grams, or of those marked in ``among``, in order and with counts."""
+    """The buckets of a text's n-grams, or those marked in ``among``, in order, with counts."""
     windows = (_ngram_buckets(text, start) for start in range(0, len(text), _WINDOW_CHARS))
     if among is not None:
         windows = (buckets.compress(among.take(buckets)) for buckets in windows)

@@ -92,5 +92,6 @@ def test_the_network_is_calibrated_on_noisy_labels():
 
 def test_the_training_sample_is_bounded_and_repeatable(spark):
     docs, known = documents(spark, [(n, "x") for n in range(200)]), [(n, 1) for n in range(200)]
-    first, again = (values_of(labelled_texts(docs, labels(spark, known), 50), "doc_id") for _ in "12")
+    samples = (labelled_texts(docs, labels(spark, known), 50) for _ in range(2))
+    first, again = (values_of(sample, "doc_id") for sample in samples)
     assert 30 < len(first) <= 50 and first == again

@@ -46,7 +46,8 @@ def test_hashed_sets_overlap_like_the_sets_themselves(texts, width):
     hashes, offsets = shingle_sets(pa.array(texts), width)
     hashed, plain = np.split(hashes, offsets[1:-1]), [shingles_of(text, width) for text in texts]
     assert [each.tolist() for each in hashed] == [sorted(set(each)) for each in hashed]
-    assert [len(set(each) & set(hashed[0])) for each in hashed] == [len(s & plain[0]) for s in plain]
+    overlaps = [len(set(each) & set(hashed[0])) for each in hashed]
+    assert overlaps == [len(each & plain[0]) for each in plain]
     assert list(map(len, hashed)) == list(map(len, plain))
 
 
@@ -57,7 +58,8 @@ def test_groups_match_all_pairs(spark, threshold, width, block_sets):
     draw, passage = random.Random(1), prose("passage", 60)
     texts = ODD_TEXTS * 2 + ["a b c", "A  b\nC", "a b c d", "É", "é", "go " * 50, "go " * 7]
     for family, size in enumerate([8, 20, 45, 90, 200, 400]):
-        texts += [edited(prose(family, size), draw, draw.randrange(size // 25 + 2)) for _ in range(25)]
+        original = prose(family, size)
+        texts += [edited(original, draw, draw.randrange(size // 25 + 2)) for _ in range(25)]
     texts += [f"{prose(100 + n, n)} {passage}" for n in range(30)] + [passage] * 10
     texts += [prose("long", 60_000), prose("long", 59_000)]
     rows = list(zip(draw.sample(range(-50, 10_000), len(texts)), texts))

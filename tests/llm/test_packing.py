@@ -97,7 +97,8 @@ def test_sequences_hold_every_piece_once_without_gaps(spark):
         sequences[sequence] += ids
     assert list(sequences) == list(range(len(sequences)))
     assert len(sequences) <= plain_best_fit([row[3] for row in expected], 64)
-    assert rows_of(assemble_sequences(packed), "sequence_id", "token_ids") == list(sequences.items())
+    assembled = rows_of(assemble_sequences(packed), "sequence_id", "token_ids")
+    assert assembled == list(sequences.items())
 
 
 def test_no_documents_give_no_rows_and_oversized_pieces_are_refused(spark):

@@ -11,7 +11,7 @@ from tests.llm.corpora import ODD_TEXTS, documents, in_order, prose
 from tests.support import rows_of
 
 PATTERNS = [
-    ("assign", r"""(?ai)(password|passwd|secret|token|api_?key)["']? *[:=] *["']?([\w+/.=-]+)""", 12),
+    ("assign", r"""(?ai)(passw(?:or)?d|secret|token|api_?key)["']? *[:=] *["']?([\w+/.=-]+)""", 12),
     ("access", r"(AKIA[A-Z0-9]+)", 18),
     ("hex", r"([0-9a-f]+)", 16),
 ]
@@ -60,7 +60,8 @@ def test_only_tokens_with_a_true_checksum_count(spark):
         "wallet_key": spelled(int.from_bytes(wallet, "big"), checksums.BASE58, 111),
         "card": "4" + "1" * 15,
     }
-    texts = [f"é😀 {token} {token[:-1]}{'2' if token[-1] != '2' else '3'}" for token in tokens.values()]
+    spoilt = {token: token[:-1] + ("3" if token[-1] == "2" else "2") for token in tokens.values()}
+    texts = [f"é😀 {token} {lookalike}" for token, lookalike in spoilt.items()]
     found = scan_secrets(documents(spark, list(enumerate(texts))), CHECKSUM_RULES)
     assert [spans for _, spans in rows_of(found, "doc_id", "secrets")] == [
         [{"kind": kind, "start": 3, "end": 3 + len(token)}] for kind, token in tokens.items()

@@ -91,7 +91,8 @@ def test_shards_give_back_count_and_find_what_was_written(spark, tmp_path):
 
 def test_an_empty_table_gives_an_empty_corpus(spark, tmp_path):
     path = tokenizer_file(queries.SHARD_TOKENIZER)
-    assert rows_of(write_token_shards(documents(spark, []), str(tmp_path), path, 2).documents()) == []
+    shards = write_token_shards(documents(spark, []), str(tmp_path), path, end_id=2)
+    assert rows_of(shards.documents()) == []
 
 
 def test_a_damaged_or_cut_file_is_refused():
