@@ -25,7 +25,7 @@ from barlake.functions.times import (
 from barlake.operators.registry import active_assets
 from barlake.operators.requests import covered_days
 from barlake.operators.skew import OrderedGroups, highest, nearest, salted_join, total, with_new_ids
-from barlake.schemas import ASSET, BAR_KEY, conform
+from barlake.schemas import ASSET, ASSET_MONTH, BAR_KEY, conform
 
 KEY_SUMMARY_KEY = [*ASSET, "hour", "micros_past_minute"]
 
@@ -67,6 +67,21 @@ def month_completeness(bars: DataFrame, now: datetime) -> DataFrame:
     )
 
 
+def with_completeness(ledger: DataFrame, bars: DataFrame, now: datetime) -> DataFrame:
+    """Set each ledger month's ``is_month_complete``; add its minutes and if that ``changed``."""
+    by_minute = month_completeness(bars, now).where(F.col("slot_minutes") == 1)
+    months = ledger.join(by_minute, ASSET_MONTH, "left")
+    days = F.dayofmonth(F.last_day(F.make_date("year", "month", F.lit(1))))
+    stored, complete = F.zeroifnull("present_slots"), F.col("is_complete").eqNullSafe(True)
+    added = {
+        "stored_minutes": stored,
+        "missing_minutes": days * MINUTES_PER_DAY - stored,
+        "changed": ~F.col("is_month_complete").eqNullSafe(complete),
+    }
+    marked = months.withColumns({**added, "is_month_complete": complete})
+    return marked.select(*ledger.columns, *added)
+
+
 def bar_gaps(bars: DataFrame) -> DataFrame:
     """Every run of absent minutes between two present ones, across day and month borders."""
     bits, hour, minute = F.col("minute_bits"), F.col("hour"), F.col("minute")
@@ -104,7 +119,8 @@ def missing_days(bars: DataFrame, registry: DataFrame, now: datetime) -> DataFra
 
 def as_requests(ranges: DataFrame, earlier_requests: DataFrame, now: datetime) -> DataFrame:
     """Make assets' ranges of days into fetch requests, numbered after the earlier ones."""
-    numbered = with_new_ids(ranges, [*ASSET, "start_date"], "request_id", earlier_requests)
+    highest_id = earlier_requests.agg(F.max("request_id")).first()[0] or 0
+    numbered = with_new_ids(ranges, [*ASSET, "start_date"], "request_id", highest_id)
     return conform(numbered.withColumn("requested_at", instant(now)), schemas.REQUESTS)
 
 

@@ -4,18 +4,16 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from barlake.functions.times import MINUTES_PER_DAY, day_of, slot_start
-from barlake.operators.skew import drop_streamed_copies
 from barlake.schemas import AMOUNTS, ASSET
 
 
 def valid_trades(trades: DataFrame) -> DataFrame:
-    """The trades with a positive price and quantity, each once. Also works on a stream."""
-    real = trades.where((F.col("price") > 0) & (F.col("quantity") > 0))
-    return drop_streamed_copies(real, ["trade_id"]) if trades.isStreaming else real.distinct()
+    """The trades with a positive price and quantity, each once."""
+    return trades.where((F.col("price") > 0) & (F.col("quantity") > 0)).distinct()
 
 
 def resample_trades(trades: DataFrame, width_minutes: int = 1) -> DataFrame:
-    """Build bars from single trades, labelled by their start. Also works on a stream."""
+    """Build bars from single trades, labelled by their start."""
     turn = F.struct("ts", "trade_id")
     slots = valid_trades(trades).withColumn("slot", slot_start("ts", width_minutes))
     bars = slots.groupBy(*ASSET, "slot").agg(

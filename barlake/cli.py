@@ -14,11 +14,12 @@ from barlake import schemas
 from barlake.functions.times import to_utc, utc_now
 from barlake.lake import Lake, new_run_key
 from barlake.operators.ledger import MAX_UPLOAD_TRIES
+from barlake.operators.registry import surviving_spellings
 from barlake.operators.runs import DEFAULT_MONTHS_BACK
-from barlake.plans import assets, collect, fetch, ingest, maintain, replicate
+from barlake.plans import assets, collect, fetch, ingest, maintain, reconcile, replicate
 from barlake.queries.catalog import all_queries
 from barlake.queries.exports import Export, export_lake
-from barlake.session import build_session, qualified
+from barlake.session import build_session, materialize, qualified
 from barlake.sources.object_store import FolderStore
 from barlake.sources.prices import BarSource, DeliveredRecords, HttpPriceService
 from barlake.streaming.bars import start_ingest
@@ -65,6 +66,9 @@ class _Invocation:
         rows = reader.options(header=True, mergeSchema=True).load(path)
         return schemas.conform(rows, schema, keep_others=True)
 
+    def file_rows(self) -> DataFrame:
+        return self.table(schemas.BARS, f"{self.args.input}/archive_bars.parquet")
+
     def service(self) -> HttpPriceService:
         token = os.environ.get(TOKEN_VARIABLE)
         return HttpPriceService(self.args.url, token, self.args.connections)
@@ -170,8 +174,49 @@ def _export(run: _Invocation) -> None:
 
 def _repair(run: _Invocation) -> None:
     """Rewrite the faulty month files, given a current export of the lake."""
-    file_rows = run.table(schemas.BARS, f"{run.args.input}/archive_bars.parquet")
-    _tally(maintain.repair_archive(run.lake, file_rows, run.now, run.run_key), "rewritten")
+    _tally(maintain.repair_archive(run.lake, run.file_rows(), run.now, run.run_key), "rewritten")
+
+
+def _merge_spellings(run: _Invocation) -> None:
+    """Merge each market's spellings under one name, given a current export of the lake."""
+    spellings = surviving_spellings(run.lake.registry.read())
+    options = {"now": run.now, "run_key": run.run_key}
+    done = maintain.merge_asset_spellings(run.lake, spellings, run.file_rows(), **options)
+    print(f"Rewrote {done.count()} months")
+
+
+def _mark_complete(run: _Invocation) -> None:
+    """Flag the ledger months that have ended and have a bar for every minute."""
+    months = maintain.mark_complete_months(run.lake.ledger, run.lake.archive.read(), run.now)
+    _tally(months, "is_month_complete", "changed")
+
+
+def _restore(run: _Invocation) -> bool:
+    """Copy back the months that only the replica holds."""
+    done = reconcile.restore_from_replica(run.lake, run.now)
+    print(f"Restored {done.months.count()} months")
+    done.failures.select("failure").show(truncate=False)
+    return not done.failures.isEmpty()
+
+
+def _verify(run: _Invocation) -> bool:
+    """Compare the archive with its replica bar by bar."""
+    compared = reconcile.verify_replica(run.lake.archive, run.lake.replica)
+    unequal = materialize(compared.where(~F.col("same_bars")))
+    unequal.show(truncate=False)
+    return not unequal.isEmpty()
+
+
+def _requeue(run: _Invocation) -> None:
+    """Return the months that the ledger wrongly calls uploaded to the backlog."""
+    evidence = run.lake.registry.read(), reconcile.file_listing(run.lake)
+    _tally(reconcile.requeue_false_claims(run.lake.ledger, *evidence, run.now), "reason")
+
+
+def _publish(run: _Invocation) -> None:
+    """Copy the archive to a store under the former column names."""
+    store = FolderStore(qualified(run.spark, run.args.output))
+    print(f"Published {replicate.export_archive(run.lake.archive, store, True).count()} files")
 
 
 def _rebuild_ledger(run: _Invocation) -> None:
@@ -233,6 +278,12 @@ def _parser() -> argparse.ArgumentParser:
     job("export", _export, None).add_argument("output", help="a new folder")
     job("repair", _repair, "export")
     job("rebuild-ledger", _rebuild_ledger, "export")
+    job("merge-spellings", _merge_spellings, "export")
+    job("mark-complete", _mark_complete, None)
+    job("restore", _restore, None)
+    job("verify", _verify, None)
+    job("requeue", _requeue, None)
+    job("publish", _publish, None).add_argument("output", help="root of the store")
 
     query = commands.add_parser("query", help=_query.__doc__, description=_query.__doc__)
     query.set_defaults(action=_query)

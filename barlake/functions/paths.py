@@ -11,6 +11,12 @@ FILE_SUFFIX = ".parquet"
 # ticker/exchange/YYYY/MM/ticker_exchange_YYYYMM.parquet, filled in with the asset-month twice.
 KEY_FORMAT = "%s/%s/%d/%02d/%s_%s_%d%02d" + FILE_SUFFIX
 
+# A file name has at most 255 bytes, of which a month's needs some for its own parts.
+MAX_NAME_BYTES = 235
+
+NO_ASSET = "no asset"
+UNSTORABLE_NAME = "name cannot be stored"
+
 
 def object_key() -> Column:
     """The key of a row's asset-month in the replica. Nothing is escaped."""
@@ -27,6 +33,16 @@ def month_path(ticker: str, exchange: str, year: int, month: int) -> str:
     return DATA_FOLDER + KEY_FORMAT % ((ticker, exchange, year, month) * 2)
 
 
+def name_error() -> Column:
+    """Why no month file can be named after a row's asset, or null if one can."""
+    name = F.concat("ticker", "exchange")
+    # Characters that the archive escapes take three bytes each. Short names need no closer look.
+    escapes = F.regexp_count(name, F.lit(r"[\p{Punct}\p{Cntrl}]"))
+    size = F.octet_length(name)
+    too_long = (3 * size > MAX_NAME_BYTES) & (size + 2 * escapes > MAX_NAME_BYTES)
+    return F.when(name.isNull(), NO_ASSET).when(too_long | name.contains("\0"), UNSTORABLE_NAME)
+
+
 def path_month(path: Column, named_folders: bool = True) -> Column:
     """The asset-month that the four folders above a Parquet file spell, as a struct, or null.
 
@@ -52,7 +68,7 @@ def key_month(path: Column) -> Column:
 
     The file name repeats the folders, which tells where a ticker that holds ``/`` ends.
     """
-    pattern = rf"\A(?:{DATA_FOLDER})?(.+)/([^/]+)/([0-9]{{4}})/([0-9]{{2}})/\1_\2_\3\4\.parquet\z"
+    pattern = rf"(?s)\A(?:{DATA_FOLDER})?(.*)/(.*)/([0-9]+)/([0-9]{{2}})/\1_\2_\3\4\.parquet\z"
     parts = (F.regexp_extract(path, pattern, group) for group in (1, 2, 3, 4))
     return F.when(path.rlike(pattern), _asset_month(*parts))
 
@@ -69,10 +85,10 @@ def _asset_month(ticker: Column, exchange: Column, year: Column, month: Column)
 def _folder_value(folder: Column, name: str) -> Column:
     prefix = f"{name}="
     value = F.substr(folder, F.lit(len(prefix) + 1))
-    return F.when(folder.startswith(prefix), _percent_decode(value)).otherwise(folder)
+    return F.when(folder.startswith(prefix), percent_decode(value)).otherwise(folder)
 
 
-def _percent_decode(text: Column) -> Column:
+def percent_decode(text: Column) -> Column:
     """Decode ``%XX`` only: ``url_decode`` alone would also read ``+`` and fail on a stray ``%``."""
     text = F.regexp_replace(text, "%(?![0-9A-Fa-f]{2})", "%25")
     return F.url_decode(F.replace(text, F.lit("+"), F.lit("%2B")))

@@ -75,5 +75,15 @@ def epoch_micros(ts: str) -> Column:
     return (_seconds(instant(EPOCH), F.col(ts)) * 1_000_000).cast("long")
 
 
+def from_epoch_micros(micros: Column) -> Column:
+    """The time that lies so many microseconds after the start of 1970."""
+    return instant(EPOCH) + micros * F.expr("INTERVAL '0.000001' SECOND")
+
+
+def period_of(ts: Column | str, days: int) -> Column:
+    """The number of the period that holds a time or a day, where each lasts so many days."""
+    return F.floor(F.unix_date(day_of(ts)) / days)
+
+
 def _seconds(start: Column, end: Column) -> Column:
     return (end - start).cast("decimal(18,6)")

@@ -24,9 +24,11 @@ class Lake:
         runs: One row per asset and collection run.
         uploads: One row per try to copy a month to the replica.
         responses: The price service's answers to callers' requests, unchanged.
-        run_responses: Its answers to the requests that collection runs made themselves.
+        run_requests: The calls that collection runs set out to make.
+        run_responses: The service's answers to those.
         quarantine: Input that could not be used, with the reason.
         journal: The months that each run set out to write and wrote, for restarts.
+        restoring: The months that are being copied back from the replica, for restarts.
     """
 
     archive: Archive
@@ -36,25 +38,36 @@ class Lake:
     runs: AppendLog
     uploads: AppendLog
     responses: AppendLog
+    run_requests: AppendLog
     run_responses: AppendLog
     quarantine: AppendLog
     journal: AppendLog
+    restoring: KeyedTable
 
     @classmethod
     def at(cls, spark: SparkSession, root: str, replica: ObjectStore | None = None) -> "Lake":
         """The lake under a root folder. Without a store given, the replica is kept there too."""
         root = qualified(spark, root)
+
+        def table(name: str, schema: str, key: list[str]) -> KeyedTable:
+            return KeyedTable(spark, f"{root}/{name}", schema, key)
+
+        def log(name: str, schema: str, id_column: str | None = None) -> AppendLog:
+            return AppendLog(spark, f"{root}/{name}", schema, id_column)
+
         return cls(
             archive=Archive(spark, root),
             replica=replica or FolderStore(f"{root}/replica"),
-            registry=KeyedTable(spark, f"{root}/registry", schemas.REGISTRY, schemas.ASSET),
-            ledger=KeyedTable(spark, f"{root}/ledger", schemas.LEDGER, schemas.ASSET_MONTH),
-            runs=AppendLog(spark, f"{root}/runs", schemas.RUNS),
-            uploads=AppendLog(spark, f"{root}/uploads", schemas.UPLOAD_ATTEMPTS),
-            responses=AppendLog(spark, f"{root}/responses", schemas.LANDED_RESPONSES),
-            run_responses=AppendLog(spark, f"{root}/run_responses", schemas.LANDED_RESPONSES),
-            quarantine=AppendLog(spark, f"{root}/quarantine", schemas.QUARANTINE),
-            journal=AppendLog(spark, f"{root}/journal", schemas.JOURNAL),
+            registry=table("registry", schemas.REGISTRY, schemas.ASSET),
+            ledger=table("ledger", schemas.LEDGER, schemas.ASSET_MONTH),
+            runs=log("runs", schemas.RUNS, "run_id"),
+            uploads=log("uploads", schemas.UPLOAD_ATTEMPTS, "attempt_seq"),
+            responses=log("responses", schemas.LANDED_RESPONSES, "request_id"),
+            run_requests=log("run_requests", schemas.CALLS, "request_id"),
+            run_responses=log("run_responses", schemas.LANDED_RESPONSES, "request_id"),
+            quarantine=log("quarantine", schemas.QUARANTINE),
+            journal=log("journal", schemas.JOURNAL),
+            restoring=table("restoring", schemas.ASSET_MONTH_FIELDS, schemas.ASSET_MONTH),
         )
 
 

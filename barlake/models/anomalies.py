@@ -17,10 +17,10 @@ SIGNALS = {"return": 0.002, "range": 0.002, "volume": 0.5, "other_exchanges": 0.
 
 RECENT_MINUTES = 15
 
-# An asset needs this many values of a signal before its spread is trusted; until then the floor
-# is widened by the given factor instead.
-MIN_OBSERVATIONS = 8
-UNTRUSTED_FLOOR_FACTOR = 5
+# With so many values of a signal, an asset's own quartiles count as much as the prior, which is
+# the floor widened by the given factor.
+PRIOR_OBSERVATIONS = 8
+PRIOR_FLOOR_FACTOR = 5
 
 # The score of a bar that cannot be a real one, whatever its asset's history.
 IMPOSSIBLE_SCORE = 1000.0
@@ -71,18 +71,23 @@ def bar_signals(bars: DataFrame) -> DataFrame:
     )
 
 
-def learn_baselines(signals: DataFrame) -> DataFrame:
-    """Per asset and signal, a ``centre`` and a ``spread`` from quartiles, which outliers spare."""
+def learn_baselines(
+    signals: DataFrame, prior_observations: float = PRIOR_OBSERVATIONS
+) -> DataFrame:
+    """Per asset and signal, a ``centre`` and a ``spread`` from quartiles, which outliers spare.
+
+    Both move smoothly from the prior to the asset's own figures as its values grow in number.
+    """
 
     def baseline(name: str, floor: float) -> Column:
         quartiles = F.percentile_approx(name, [0.25, 0.5, 0.75], 200)
         spread = F.greatest((quartiles[2] - quartiles[0]) / _QUARTILES_PER_DEVIATION, F.lit(floor))
-        trusted = F.count(name) >= MIN_OBSERVATIONS
-        # Until they are known, price signals are expected at zero. Volume has no such level.
-        centre = quartiles[1] if name == "volume" else F.when(trusted, quartiles[1]).otherwise(0.0)
+        trust = F.count(name) ** 2 / (F.count(name) ** 2 + prior_observations**2)
+        # The prior expects price signals at zero. Volume has no such level.
+        centre = quartiles[1] if name == "volume" else trust * quartiles[1]
         return F.struct(
             centre.alias("centre"),
-            F.when(trusted, spread).otherwise(floor * UNTRUSTED_FLOOR_FACTOR).alias("spread"),
+            (trust * spread + (1 - trust) * floor * PRIOR_FLOOR_FACTOR).alias("spread"),
         ).alias(f"usual_{name}")
 
     return signals.groupBy(*ASSET).agg(*(baseline(*signal) for signal in SIGNALS.items()))

@@ -11,6 +11,7 @@ from barlake.functions.dates import month_age, today
 from barlake.functions.paths import DATA_FOLDER, FILE_SUFFIX, object_key, path_month
 from barlake.functions.times import instant, month_of
 from barlake.operators.ledger import is_uploaded, with_locations
+from barlake.operators.skew import latest_per_key
 from barlake.schemas import ASSET_MONTH, conform
 
 LOCAL, REPLICA = "local", "replica"
@@ -43,11 +44,11 @@ def partition_sizes(listing: DataFrame) -> DataFrame:
     )
 
 
-def _copies(listing: DataFrame) -> DataFrame:
+def _copies(listing: DataFrame, suffix: str = FILE_SUFFIX) -> DataFrame:
     """One row per object key, with the size and time of its file in each store."""
     store, path = F.col("store"), F.col("path")
     key = F.when(store == LOCAL, F.regexp_replace(path, f"^{DATA_FOLDER}", "")).otherwise(path)
-    files = listing.where(store.isin(LOCAL, REPLICA) & path.endswith(FILE_SUFFIX))
+    files = listing.where(store.isin(LOCAL, REPLICA) & path.endswith(suffix))
     return files.groupBy(key.alias("object_key")).agg(
         *(
             F.max(F.when(store == name, F.col(column))).alias(f"{name}_{suffix}")
@@ -84,6 +85,58 @@ def reconcile_replica(listing: DataFrame, ledger: DataFrame) -> DataFrame:
     )
 
 
+def withdraw_false_claims(ledger: DataFrame, listing: DataFrame, now: datetime) -> DataFrame:
+    """The ledger with the upload state reset, and a ``reason``, where the listings contradict it.
+
+    A copy whose local file is lost is no false claim: it could not be made again.
+    """
+    in_place = listing.where((F.col("store") == REPLICA) | F.col("path").startswith(DATA_FOLDER))
+    copies = _copies(in_place, suffix="").withColumnRenamed("object_key", "key")
+    keyed = ledger.withColumn("key", F.coalesce("object_key", object_key()))
+    rows = keyed.join(copies, "key", "left")
+    is_false = is_uploaded() & ~_copy_state().isin("in_sync", "replica_only")
+    reset = {
+        "uploaded": False,
+        "upload_attempts": 0,
+        "last_upload_attempt": None,
+        "upload_error": None,
+        "updated_at": instant(now),
+        "object_key": F.col("key"),
+        "local_path": F.concat(F.lit(DATA_FOLDER), "key"),
+    }
+    columns = {name: F.when(is_false, new).otherwise(F.col(name)) for name, new in reset.items()}
+    withdrawn = rows.withColumns({**columns, "reason": F.when(is_false, _copy_state())})
+    return withdrawn.select(*ledger.columns, "reason")
+
+
+def compare_contents(local: DataFrame, replica: DataFrame) -> DataFrame:
+    """Per ``object_key``, count the rows of both sides and the times at which their bars differ.
+
+    Both have a key as ``file_path``. Of a file's rows with one time, the last is its bar.
+    """
+    values = local.drop(*ASSET_MONTH, "ts", "file_path", "file_pos").columns
+    sides = {LOCAL: local, REPLICA: replica}
+    local, replica = (rows.withColumn("store", F.lit(store)) for store, rows in sides.items())
+    rows = local.unionByName(replica).withColumnRenamed("file_path", "object_key")
+    bars = latest_per_key(without_nulls(rows, "ts"), ["object_key", "ts", "store"], ["file_pos"])
+    times = bars.groupBy("object_key", "ts").agg(
+        *(F.first(F.when(F.col("store") == s, F.struct(*values)), True).alias(s) for s in sides)
+    )
+    ours, theirs = F.col(LOCAL), F.col(REPLICA)
+    unequal = times.where(~ours.eqNullSafe(theirs)).groupBy("object_key")
+    differences = unequal.agg(
+        F.count_if(theirs.isNull()).alias("only_local"),
+        F.count_if(ours.isNull()).alias("only_replica"),
+        F.count_if(ours != theirs).alias("differing"),
+        F.min("ts").alias("first_difference"),
+    )
+    sizes = rows.groupBy("object_key").agg(
+        *(F.count_if(F.col("store") == store).alias(f"{store}_rows") for store in sides)
+    )
+    compared = sizes.join(differences, "object_key", "left").fillna(0)
+    return compared.withColumn("same_bars", F.isnull("first_difference"))
+
+
 def rebuild_ledger(
     bars: DataFrame, listing: DataFrame, ledger: DataFrame, now: datetime
 ) -> DataFrame:

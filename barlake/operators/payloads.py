@@ -4,16 +4,20 @@ A good body is an array of envelopes, of which only the first counts::
 
     [{"ticker": ..., "baseCurrency": ..., "quoteCurrency": ..., "priceData": [entry, ...]}]
 
-Each body is parsed once, into a variant, and then read with the declared ``ENTRIES`` schema.
-A field of the wrong type thus costs that field, not the entries around it.
+A body is first split into the JSON texts of its entries, and each entry is then read with the
+declared ``ENTRY`` schema. So a body may be of any size, and a field of the wrong type costs that
+field, not the entries around it. Of a key that an object repeats, the last value counts.
 """
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from barlake.functions.columns import non_empty, with_computed_once
 from barlake.functions.times import day_of
 from barlake.operators.bars import normalize_timestamp
+from barlake.operators.fields import EXTRA_FIELDS
 from barlake.operators.skew import drop_copies, latest_per_key
 from barlake.schemas import ASSET, MEASURES, RESPONSE_ORDER
 
@@ -27,16 +31,14 @@ NO_PRICE_DATA = "No price data found in API response"
 TIME_FIELDS = ["date", "timestamp"]
 MEASURE_FIELDS = ["open", "high", "low", "close", "volume", "volumeNotional", "tradesDone"]
 
-ENTRIES = "array<struct<{}>>".format(
-    ", ".join(
-        [f"{name}: string" for name in TIME_FIELDS]
-        + [f"{name}: variant" for name in MEASURE_FIELDS]
-    )
-)
+ENTRY = """
+    date string, timestamp string, open double, high double, low double, close double,
+    volume double, volumeNotional double, tradesDone variant"""
 
-_PRICE_DATA = "[0].priceData"
+# Spark's JSON reader accepts these departures from the standard unless told not to.
+_STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 _END_MARK = "end of the response body"
-_NUMBER_KINDS = ["BIGINT", "DECIMAL", "DOUBLE"]
+_STRING_BODY = r'"(?:[^"\\]++|\\.)*+'
 
 
 def request_failed() -> Column:
@@ -44,57 +46,67 @@ def request_failed() -> Column:
     return F.col("status_code").isNull() | (F.col("status_code") >= 400)
 
 
-def _parsed(responses: DataFrame) -> DataFrame:
-    # The parser stops after one value, so a mark behind the body shows if anything trailed it.
-    wrapped = F.concat(F.lit("["), "body", F.lit(f',"{_END_MARK}"]'))
-    return responses.withColumn("_json", F.try_parse_json(wrapped)).drop("body")
+def _body_as(data_type: str, end_mark: str) -> Column:
+    """A body as an array or map of JSON texts; null if it is of another shape or malformed.
+
+    The reader stops after one value, so a mark behind the body shows if anything trailed it.
+    """
+    wrapped = F.concat(F.lit("["), "body", F.lit(f",{end_mark}]"))
+    values = F.array(F.from_json(wrapped, f"array<{data_type}>", _STRICT))
 
+    def if_whole(pair: Column) -> Column:
+        is_whole = (F.array_size(pair) == 2) & F.get(pair, 1).cast("string").contains(_END_MARK)
+        return F.when(is_whole, F.get(pair, 0))
 
-def _body(path: str, data_type: str) -> Column:
-    """Part of a well-formed body as the given type; null if it is absent or of another shape."""
-    is_whole = F.try_variant_get("_json", "$[1]", "string") == _END_MARK
-    return F.when(is_whole, F.try_variant_get("_json", f"$[0]{path}", data_type))
+    return F.get(F.transform(values, if_whole), 0)
 
 
-def _length(path: str) -> Column:
-    """The length of an array in the body. Asking for booleans spares copying its elements."""
-    return F.array_size(_body(path, "array<boolean>"))
+def _with_envelope(responses: DataFrame) -> DataFrame:
+    """Add the number of ``envelopes``, and the first ``_envelope`` as text if it is an object."""
+    split = with_computed_once(responses, _texts=_body_as("array<string>", f'["{_END_MARK}"]'))
+    first = F.when(F.col("body").rlike(r"\A\s*\[\s*\{"), F.get("_texts", 0))
+    return split.withColumns({"envelopes": F.array_size("_texts"), "_envelope": first})
 
 
-def _kind(value: Column) -> Column:
-    """Spark's name for the type of a variant, without its precision or its members."""
-    return F.substring_index(F.substring_index(F.schema_of_variant(value), "<", 1), "(", 1)
+def _entry_texts() -> Column:
+    return F.from_json("_envelope", "priceData array<string>", _STRICT)["priceData"]
 
 
 def _text(value: Column) -> Column:
-    return F.when(_kind(value) == "STRING", value.try_cast("string"))
+    return F.when(F.schema_of_variant(value) == "STRING", value.try_cast("string"))
 
 
-def _number(value: Column) -> Column:
+def _whole_number(value: Column) -> Column:
     """As JSON text a string keeps its quotes, so nothing but a number can be cast to one."""
-    return F.to_json(value).try_cast("double")
+    return F.when(F.to_json(value).try_cast("double") % 1 == 0, value.try_cast("long"))
 
 
-def _whole_number(value: Column) -> Column:
-    return F.when(_number(value) % 1 == 0, value.try_cast("long"))
+def _fields(entry: Column, ignored: Sequence[str] = ()) -> Column:
+    """An entry's fields as a map: a string gives its own text, and other values compact JSON."""
+    fields = F.from_json(entry, "map<string, string>", _STRICT)
+    last_first = F.reverse(F.filter(F.map_entries(fields), lambda f: ~f.key.isin(*ignored)))
+
+    def without_repeats(pairs: Column) -> Column:
+        return F.filter(pairs, lambda pair, place: F.array_position(pairs.key, pair.key) > place)
+
+    return F.map_from_entries(F.get(F.transform(F.array(last_first), without_repeats), 0))
 
 
 def _judged(responses: DataFrame) -> DataFrame:
-    """Parse responses, count their ``envelopes`` and ``entries``, and find any ``error``."""
-    measured = _parsed(responses).withColumns(
-        {
-            "envelopes": _length(""),
-            "entries": _length(_PRICE_DATA),
-            "_reported": _body(".error", "variant"),
-        }
-    )
+    """Split responses, count their ``envelopes`` and ``entries``, and find any ``error``."""
+    members = _body_as("map<string, string>", f'{{"{_END_MARK}":""}}')
+    has_error = F.col("body").rlike(r"\A\s*\{") & F.map_contains_key(members, "error")
+    reported = F.when(has_error, F.from_json("body", "error variant", _STRICT))
+    parts = {"_entries": _entry_texts(), "_reported": reported}
+    split = with_computed_once(_with_envelope(responses), **parts)
     error = (
         F.when(request_failed(), REQUEST_FAILED)
         .when(F.col("_reported").isNotNull(), ERROR_IN_BODY)
         .when(F.zeroifnull("envelopes") == 0, INVALID_FORMAT)
         .when(F.zeroifnull("entries") == 0, NO_PRICE_DATA)
     )
-    return measured.withColumns({"error": error, "detail": _text(F.col("_reported"))})
+    measured = split.withColumn("entries", F.array_size("_entries"))
+    return measured.withColumns({"error": error, "detail": _text(F.col("_reported.error"))})
 
 
 def classify_responses(responses: DataFrame) -> DataFrame:
@@ -119,28 +131,30 @@ def flatten_responses(responses: DataFrame) -> DataFrame:
 
     A row has either a ``ts`` or an ``error``, with any ``detail``: the source's error text, or
     the time text that could not be read. The asset is the caller's, never the payload's.
-    ``is_empty`` marks the unusable responses that only say that there is no data.
+    ``is_empty`` marks the unusable responses that only say that there is no data, and
+    ``extra_fields`` maps an entry's unknown fields to their text. Copies of a response give copies.
     """
     causes = ["detail", "fetch_error"] if "fetch_error" in responses.columns else ["detail"]
     error = F.col("error")
     is_empty = (error == NO_PRICE_DATA) | ((error == INVALID_FORMAT) & (F.col("envelopes") == 0))
-    bodies = _judged(drop_copies(responses, ["request_id"])).select(
+    bodies = _judged(responses).select(
         "request_id",
         *ASSET,
         error.alias("_response_error"),
         F.coalesce(*causes).alias("detail"),
         is_empty.eqNullSafe(True).alias("is_empty"),
-        F.when(error.isNull(), _body(_PRICE_DATA, ENTRIES)).alias("_entries"),
+        F.when(error.isNull(), F.col("_entries")).alias("_entries"),
     )
     entry = F.col("_entry")
     *amounts, trades = (entry[field] for field in MEASURE_FIELDS)
-    entries = bodies.select("*", F.posexplode_outer("_entries").alias("pos", "_entry"))
+    texts = bodies.select("*", F.posexplode_outer("_entries").alias("pos", "_text"))
+    entries = with_computed_once(texts, _entry=F.from_json("_text", ENTRY, _STRICT))
     records = entries.withColumns(
         {
             "pos": F.col("pos").cast("long"),
             "date_text": entry["date"],
             "timestamp_text": entry["timestamp"],
-            **dict(zip(MEASURES, [*map(_number, amounts), _whole_number(trades)])),
+            **dict(zip(MEASURES, [*amounts, _whole_number(trades)])),
         }
     )
     time_text = F.coalesce(non_empty("date_text"), non_empty("timestamp_text"))
@@ -152,29 +166,32 @@ def flatten_responses(responses: DataFrame) -> DataFrame:
         F.coalesce("_response_error", "error").alias("error"),
         F.when(F.col("ts").isNull(), F.coalesce("detail", time_text)).alias("detail"),
         "is_empty",
+        _fields(F.col("_text"), [*TIME_FIELDS, *ASSET, *MEASURE_FIELDS]).alias(EXTRA_FIELDS),
     )
 
 
 def explode_bars(responses: DataFrame) -> DataFrame:
     """Give one typed row per entry of each usable response; ``ts`` is null if unreadable."""
-    entries = flatten_responses(responses).where(F.col("pos").isNotNull())
-    return entries.select(*RESPONSE_ORDER, *ASSET, "ts", *MEASURES)
+    entries = flatten_responses(drop_copies(responses, ["request_id"]))
+    return entries.where(F.isnotnull("pos")).select(*RESPONSE_ORDER, *ASSET, "ts", *MEASURES)
 
 
 def field_census(responses: DataFrame) -> DataFrame:
     """Count, per month of fetching, the fields that price entries have and their JSON types."""
-    entries = F.when(~request_failed(), _body(_PRICE_DATA, "array<map<string, variant>>"))
+    # Keys stay and string values are emptied, after which the start of a value tells its type.
+    blanked = F.regexp_replace("entry", rf'({_STRING_BODY}"\s*:)|{_STRING_BODY}(")', "$1$2$2")
     fields = (
-        _parsed(drop_copies(responses, ["request_id"]))
-        .select("request_id", "fetched_at", F.explode(entries).alias("entry"))
-        .select("request_id", "fetched_at", F.explode("entry").alias("field", "value"))
+        _with_envelope(drop_copies(responses, ["request_id"]).where(~request_failed()))
+        .select("request_id", "fetched_at", F.explode(_entry_texts()).alias("entry"))
+        .select("request_id", "fetched_at", F.explode(_fields(blanked)).alias("field", "value"))
     )
-    kind = F.col("kind")
-    json_type = F.when(kind.isin(_NUMBER_KINDS), "number").when(kind == "VOID", "null")
+    start, json_type = F.substring("value", 1, 1), F.when(F.isnull("value"), "null")
+    for kind, marks in {"string": [""], "boolean": "tf", "array": "[", "object": "{"}.items():
+        json_type = json_type.when(start.isin(*marks), kind)
     return (
-        fields.groupBy("request_id", "fetched_at", "field", _kind(F.col("value")).alias("kind"))
+        fields.withColumn("json_type", json_type.otherwise("number"))
+        .groupBy("request_id", "fetched_at", "field", "json_type")
         .count()
-        .withColumn("json_type", json_type.otherwise(F.lower(kind)))
         .groupBy(F.trunc(day_of("fetched_at"), "month").alias("fetch_month"), "field", "json_type")
         .agg(F.sum("count").alias("entries"), F.count_distinct("request_id").alias("responses"))
         .withColumn("known", F.col("field").isin(*TIME_FIELDS, *MEASURE_FIELDS))
@@ -183,9 +200,11 @@ def field_census(responses: DataFrame) -> DataFrame:
 
 def asset_currencies(responses: DataFrame) -> DataFrame:
     """Each asset's ``base`` and ``quote`` currency, from its newest response that names both."""
-    named = with_computed_once(
-        _parsed(responses),
-        base=_text(_body("[0].baseCurrency", "variant")),
-        quote=_text(_body("[0].quoteCurrency", "variant")),
-    ).select("request_id", *ASSET, "base", "quote")
+    pair = F.from_json("_envelope", "baseCurrency variant, quoteCurrency variant", _STRICT)
+    named = with_computed_once(_with_envelope(responses), _pair=pair).select(
+        "request_id",
+        *ASSET,
+        _text(F.col("_pair.baseCurrency")).alias("base"),
+        _text(F.col("_pair.quoteCurrency")).alias("quote"),
+    )
     return latest_per_key(named.dropna(), ASSET, ["request_id"]).drop("request_id")

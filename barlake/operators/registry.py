@@ -212,12 +212,31 @@ def apply_outcomes(registry: DataFrame, outcomes: DataFrame) -> DataFrame:
     return conform(rows, schemas.REGISTRY)
 
 
-def similar_asset_names(registry: DataFrame, ledger: DataFrame) -> DataFrame:
-    """Assets whose names differ only in ASCII case, spaces and slashes, and their shared months."""
-    folded = {
+def _folded_names() -> dict[str, Column]:
+    """An asset's names without ASCII case, spaces and slashes, which all its spellings share."""
+    return {
         f"folded_{name}": F.translate(name, _ASCII_UPPER + " /", _ASCII_UPPER.lower())
         for name in ASSET
     }
+
+
+def surviving_spellings(registry: DataFrame, seniority: str = "created_at") -> DataFrame:
+    """The assets that share a market with others, each with the ``survivor`` among them.
+
+    That is the active one that is lowest in ``seniority``, or the lowest of all if none is active.
+    """
+    folded = _folded_names()
+    assets, claim = registry.withColumns(folded), F.struct(~is_active(), seniority, *ASSET)
+    markets = assets.groupBy(*folded).agg(
+        F.count("*").alias("spellings"), F.min_by(F.struct(*ASSET), claim).alias("survivor")
+    )
+    shared = markets.where(F.col("spellings") > 1)
+    return skew.salted_join(assets, shared, list(folded), ASSET).select(*ASSET, "survivor")
+
+
+def similar_asset_names(registry: DataFrame, ledger: DataFrame) -> DataFrame:
+    """Assets whose names differ only in ASCII case, spaces and slashes, and their shared months."""
+    folded = _folded_names()
     market, market_month = list(folded), [*folded, "year", "month"]
     assets = registry.select(*ASSET).withColumns(folded)
     spellings = assets.groupBy(*market).agg(F.count("*").cast("int").alias("spellings"))

@@ -36,25 +36,28 @@ def flag_valid_dates(requests: DataFrame) -> DataFrame:
 def resolve_window(requests: DataFrame) -> DataFrame:
     """Add ``window_start`` and ``window_end``: the specific day if there is one, else the range.
 
-    A bound is null if it is open, or unreadable; :func:`validate_requests` tells which.
+    A bound is null if it is open, or if it is no real day. In that case the first such text is
+    given as ``unreadable_date``, and the window must not be used.
     """
     start, end = parse_date(_bound("start_date")), parse_date(_bound("end_date"))
-    return with_computed_once(requests, window_start=start, window_end=end)
+    unreadable = F.coalesce(
+        F.when(F.isnull("window_start"), _bound("start_date")),
+        F.when(F.isnull("window_end"), _bound("end_date")),
+    )
+    windows = with_computed_once(requests, window_start=start, window_end=end)
+    return windows.withColumn("unreadable_date", unreadable)
 
 
 def validate_requests(requests: DataFrame) -> DataFrame:
     """Add each request's first ``error``, or else its window."""
-    start, end = F.col("window_start"), F.col("window_end")
-    unreadable = F.coalesce(
-        F.when(start.isNull(), _bound("start_date")), F.when(end.isNull(), _bound("end_date"))
-    )
+    start, end, unreadable = map(F.col, ["window_start", "window_end", "unreadable_date"])
     error = (
         F.when(non_empty("ticker").isNull(), TICKER_REQUIRED)
         .when(unreadable.isNotNull(), F.format_string(INVALID_DATE, unreadable))
         .when(start > end, REVERSED_RANGE)
     )
     valid = F.col("error").isNull()
-    checked = resolve_window(requests).withColumn("error", error)
+    checked = resolve_window(requests).withColumn("error", error).drop("unreadable_date")
     return checked.withColumns(
         {"window_start": F.when(valid, start), "window_end": F.when(valid, end)}
     )

@@ -134,7 +134,7 @@ def run_outcomes(
     )
 
 
-def new_log_rows(runs: DataFrame, log: DataFrame, now: datetime) -> DataFrame:
+def new_log_rows(runs: DataFrame, highest_id: int, now: datetime) -> DataFrame:
     """Make runs into rows to append to the log: numbered, stamped and given their defaults.
 
     Computing the result fails if a run has a status other than ``STATUSES``.
@@ -148,7 +148,7 @@ def new_log_rows(runs: DataFrame, log: DataFrame, now: datetime) -> DataFrame:
             **dict.fromkeys(["started_at", "completed_at", "created_at"], instant(now)),
         }
     )
-    return skew.with_new_ids(rows, [*ASSET, "start_date", "end_date"], "run_id", log)
+    return skew.with_new_ids(rows, [*ASSET, "start_date", "end_date"], "run_id", highest_id)
 
 
 def run_statistics(runs: DataFrame) -> DataFrame:

@@ -1,11 +1,10 @@
 """Keyed and ordered operations that stay parallel when one key holds a large share of the rows."""
 
-from collections.abc import Callable, Iterator, Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 from itertools import accumulate
 from typing import NamedTuple
 
-import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
@@ -36,20 +35,6 @@ def drop_copies(rows: DataFrame, identity: Sequence[str]) -> DataFrame:
     return latest_per_key(rows, identity, identity)
 
 
-def drop_streamed_copies(stream: DataFrame, identity: Sequence[str]) -> DataFrame:
-    """:func:`drop_copies` for a stream, however far apart the copies land.
-
-    Spark's streaming deduplication shuffles every row, so each task first thins its own batches.
-    """
-    identity = list(identity)
-
-    def thin(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            yield batch.filter(~batch.select(identity).to_pandas().duplicated().to_numpy())
-
-    return stream.mapInArrow(thin, stream.schema).dropDuplicates(identity)
-
-
 def salt(rows: DataFrame, *by: Column | str) -> Column:
     """A repeatable number, from enough different ones to spread a hot key over all tasks."""
     return F.pmod(F.xxhash64(*by), F.lit(4 * task_count(rows.sparkSession)))
@@ -246,9 +231,8 @@ def with_index(rows: DataFrame, order: Sequence[str], name: str) -> DataFrame:
     return pieces.withColumn(name, offset + within).drop("_piece")
 
 
-def with_new_ids(rows: DataFrame, keys: Sequence[str], name: str, existing: DataFrame) -> DataFrame:
-    """Give each row its own id above all in ``existing``: with gaps, but with no global sort."""
-    highest_id = existing.agg(F.max(name)).first()[0] or 0
+def with_new_ids(rows: DataFrame, keys: Sequence[str], name: str, highest_id: int) -> DataFrame:
+    """Give each row its own id above the highest so far: with gaps, but with no global sort."""
     bucket = F.pmod(F.xxhash64(*keys), F.lit(ID_BUCKETS))
     turn = F.row_number().over(Window.partitionBy(bucket).orderBy(*keys)).cast("long") - 1
     return rows.withColumn(name, highest_id + 1 + turn * ID_BUCKETS + bucket)

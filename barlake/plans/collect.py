@@ -10,6 +10,7 @@ from functools import partial
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from barlake.functions.paths import name_error
 from barlake.lake import Lake, new_run_key
 from barlake.operators import runs
 from barlake.operators.registry import active_assets
@@ -17,7 +18,7 @@ from barlake.plans.assets import register_assets, sync_assets
 from barlake.plans.ingest import publish, quarantine, save_bars
 from barlake.plans.replicate import Retry
 from barlake.schemas import ASSET
-from barlake.session import materialize
+from barlake.session import cached, materialize, run_together
 from barlake.sources.prices import BarSource
 from barlake.sources.tables import AppendLog
 
@@ -86,7 +87,7 @@ def log_runs(
     log: AppendLog, outcomes: DataFrame, now: datetime, run_key: str | None = None
 ) -> DataFrame:
     """Append runs to the log once per key. One with an unknown status fails them all."""
-    rows = partial(runs.new_log_rows, outcomes, log.read(), now)
+    rows = partial(runs.new_log_rows, outcomes, log.highest_id(), now)
     return log.append(run_key or new_run_key(), rows)
 
 
@@ -99,18 +100,28 @@ def _collect(
     run_key: str | None,
 ) -> DataFrame:
     run_key = run_key or new_run_key()
+    named = windows.withColumn("error", name_error())
     try:
-        fetched = source.fetch(windows, now, run_key)
-        saved = save_bars(lake, fetched.records, fetched.order, run_key)
-        publish(lake, saved, now, retry, run_key)
+        fetched = source.fetch(windows.where(name_error().isNull()), now, run_key)
+        with cached(fetched.records) as records:
+            saved = save_bars(lake, records, fetched.order, run_key)
+        run_together(
+            windows.sparkSession,
+            lambda: publish(lake, saved, now, retry, run_key),
+            lambda: quarantine(lake, named, run_key),
+        )
     except Exception as error:
         log_runs(lake.runs, runs.aborted_runs(windows, now, error), now)
         raise
-    outcomes = runs.run_outcomes(windows, saved, now, fetched.failures)
+    failures = named.select(*ASSET, F.col("error").alias("error_message")).dropna()
+    if fetched.failures is not None:
+        failures = failures.unionByName(fetched.failures)
+    outcomes = runs.run_outcomes(windows, saved, now, failures)
     log_runs(lake.runs, outcomes, now, run_key)
     added = F.sum(F.col("stored_records") - F.col("stored_before")).alias("new_bars")
     return outcomes.join(saved.groupBy(*ASSET).agg(added), ASSET, "left")
 
 
 def _with_stored_records(lake: Lake, done: DataFrame, assets: DataFrame) -> DataFrame:
-    return done.join(lake.archive.stored_counts(assets), ASSET, "left").fillna(0)
+    counts = lake.archive.stored_counts(assets, lake.ledger.read())
+    return done.join(counts, ASSET, "left").fillna(0)

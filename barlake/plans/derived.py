@@ -6,10 +6,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from barlake.analytics.resample import daily_bars, rollup
-from barlake.functions.times import MINUTES_PER_DAY, day_of
+from barlake.functions.times import MINUTES_PER_DAY, day_of, month_of, period_of
 from barlake.operators.bars import overlay
-from barlake.schemas import ASSET, ASSET_FIELDS
-from barlake.sources.tables import KeyedTable, write_table
+from barlake.schemas import ASSET, ASSET_FIELDS, ASSET_MONTH, BAR_KEY, MEASURES
+from barlake.session import materialize
+from barlake.sources.archive import Archive
+from barlake.sources.tables import PartitionedTable, write_table
 
 ROLLUP_WIDTHS = (5, 60, MINUTES_PER_DAY)
 
@@ -34,24 +36,27 @@ def write_rollups(bars: DataFrame, folder: str, widths: Sequence[int] = ROLLUP_W
     return table.select(*ASSET, "width_minutes", *table.drop(*ASSET, "width_minutes").columns)
 
 
-def daily_table(spark: SparkSession, root: str) -> KeyedTable:
+def daily_table(spark: SparkSession, root: str, days_per_partition: int = 32) -> PartitionedTable:
     """The table of daily bars in a folder."""
-    return KeyedTable(spark, root, DAILY_BARS, ASSET_DATE)
+    return PartitionedTable(spark, root, DAILY_BARS, period_of("bar_date", days_per_partition))
 
 
-def build_daily_bars(table: KeyedTable, stored: DataFrame) -> DataFrame:
+def build_daily_bars(table: PartitionedTable, stored: DataFrame) -> None:
     """Fill the daily table from all stored bars."""
-    return table.replace(daily_bars(stored))
+    table.replace(daily_bars(stored))
 
 
-def refresh_daily_bars(table: KeyedTable, stored: DataFrame, records: DataFrame) -> DataFrame:
+def refresh_daily_bars(table: PartitionedTable, archive: Archive, records: DataFrame) -> DataFrame:
     """Recompute just the asset-days on which timed records fall, and mark them ``recomputed``.
 
     A touched day is built again from its minute bars, so a corrected high or volume leaves no
-    trace. It makes no difference whether the records are already merged into the stored bars.
+    trace. Only the files of touched months are read, and it makes no difference whether the
+    records are already merged into them.
     """
-    touched = records.select(*ASSET, day_of("ts").alias("bar_date")).distinct()
-    affected = stored.withColumn("bar_date", day_of("ts")).join(touched, ASSET_DATE, "left_semi")
-    changed = table.upsert(daily_bars(overlay(affected.drop("bar_date"), records)))
+    touched = materialize(records.select(*ASSET, day_of("ts").alias("bar_date")).distinct())
+    months = touched.withColumns(month_of("bar_date")).select(*ASSET_MONTH).distinct()
+    stored = archive.read_months(months).select(*BAR_KEY, *MEASURES, day_of("ts").alias("bar_date"))
+    affected = stored.join(touched, ASSET_DATE, "left_semi").drop("bar_date")
+    changed = table.upsert(daily_bars(overlay(affected, records)), ASSET_DATE)
     marks = changed.select(*ASSET_DATE, F.lit(True).alias("recomputed"))
     return table.read().join(marks, ASSET_DATE, "left").fillna({"recomputed": False})

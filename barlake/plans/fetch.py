@@ -1,5 +1,6 @@
 """Calling the price service and landing its answers."""
 
+from collections.abc import Iterator
 from dataclasses import dataclass
 from datetime import datetime
 
@@ -7,15 +8,16 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from barlake.functions.dates import month_pieces, today
+from barlake.functions.paths import name_error
 from barlake.functions.times import day_of
 from barlake.lake import Lake, new_run_key
 from barlake.operators import payloads
 from barlake.operators.requests import EXCHANGE_REQUIRED, split_requests, validate_requests
-from barlake.operators.skew import with_new_ids
+from barlake.operators.skew import drop_copies, with_index, with_new_ids
 from barlake.plans.ingest import ingest_entries, quarantine
 from barlake.plans.replicate import Retry
 from barlake.schemas import ASSET, RESPONSE_ORDER
-from barlake.session import materialize
+from barlake.session import materialize, run_together
 from barlake.sources.prices import ONE_MINUTE, Fetched, PriceService
 from barlake.sources.tables import AppendLog
 
@@ -23,23 +25,35 @@ from barlake.sources.tables import AppendLog
 def fetch_responses(requests: DataFrame, service: PriceService, landing: AppendLog) -> DataFrame:
     """Send each valid request that has no landed answer yet, and return the answers of all.
 
-    A failed call lands like any other, with a ``fetch_error``. The result is read from the
-    landing table, so using it calls nothing.
+    A failed call lands like any other, with a ``fetch_error``. Answers land chunk by chunk, so a
+    job that stops repeats at most one chunk. The result is read from the landing table, so using
+    it calls nothing.
     """
     valid, _ = split_requests(requests)
-    unanswered = valid.join(landing.read(), "request_id", "left_anti")
-    landing.append(new_run_key(), _call(service, unanswered, "window_start", "window_end"))
-    return landing.read().join(valid, "request_id", "left_semi")
-
-
-def _call(service: PriceService, requests: DataFrame, start: str, end: str) -> DataFrame:
-    calls = requests.select(
-        "request_id",
-        *ASSET,
-        F.lit(ONE_MINUTE).alias("resolution"),
-        F.col(start).alias("start_sent"),
-        F.col(end).alias("end_sent"),
-    )
+    bounds = F.col("window_start").alias("start_sent"), F.col("window_end").alias("end_sent")
+    calls = drop_copies(valid.select("request_id", *ASSET, *bounds), ["request_id"])
+    return _land_answers(materialize(calls), service, landing)
+
+
+def _land_answers(calls: DataFrame, service: PriceService, landing: AppendLog) -> DataFrame:
+    ids = calls.agg(*(F.zeroifnull(end("request_id")) for end in (F.min, F.max))).first()
+    unanswered = calls.join(landing.read_ids(*ids), "request_id", "left_anti")
+    for chunk in _chunks(unanswered, service.calls_per_chunk):
+        landing.append(new_run_key(), _call(service, chunk))
+    return landing.read_ids(*ids).join(calls, "request_id", "left_semi")
+
+
+def _chunks(calls: DataFrame, size: int | None) -> Iterator[DataFrame]:
+    if size is None:
+        yield calls
+        return
+    numbered = materialize(with_index(calls, ["request_id"], "number"))
+    for done in range(0, numbered.count(), size):
+        yield numbered.where(F.col("number").between(done + 1, done + size)).drop("number")
+
+
+def _call(service: PriceService, calls: DataFrame) -> DataFrame:
+    calls = calls.withColumn("resolution", F.lit(ONE_MINUTE))
     cause = F.coalesce("link_error", F.concat(F.lit("HTTP "), "status_code"), F.lit("no answer"))
     error = F.concat(F.lit(f"{payloads.REQUEST_FAILED}: "), cause)
     return service.call(calls).withColumn("fetch_error", F.when(payloads.request_failed(), error))
@@ -60,9 +74,13 @@ def collect_range(
     """
     run_key = run_key or new_run_key()
     no_exchange = F.when(F.col("exchange").isNull(), EXCHANGE_REQUIRED)
-    checked = validate_requests(requests).withColumn("error", F.coalesce("error", no_exchange))
-    quarantine(lake, checked, f"{run_key}.requests")
-    responses = fetch_responses(checked.where(F.isnull("error")), service, lake.responses)
+    error = F.coalesce("error", no_exchange, name_error())
+    checked = validate_requests(requests).withColumn("error", error)
+    responses, _ = run_together(
+        requests.sparkSession,
+        lambda: fetch_responses(checked.where(F.isnull("error")), service, lake.responses),
+        lambda: quarantine(lake, checked, f"{run_key}.requests"),
+    )
     entries = materialize(payloads.flatten_responses(responses))
     ingest_entries(lake, entries, now, retry, run_key)
     outcomes = requests.select("request_id").join(_outcomes(entries), "request_id", "left")
@@ -96,20 +114,21 @@ class ServiceRecords:
     lake: Lake
 
     def fetch(self, windows: DataFrame, now: datetime, run_key: str) -> Fetched:
-        """Land the answers under the run's key, so that a restart does not ask again."""
-        landing = self.lake.run_responses
+        """Note the calls under the run's key, so that a restart makes only the unanswered ones."""
+        log = self.lake.run_requests
 
-        def answers() -> DataFrame:
-            last_day = F.coalesce("window_end", today(now))
-            pieces = windows.select(*ASSET, F.inline(month_pieces(F.col("window_start"), last_day)))
-            requests = with_new_ids(pieces, [*ASSET, "piece_start"], "request_id", landing.read())
-            return _call(self.service, requests, "piece_start", "piece_end")
+        def calls() -> DataFrame:
+            months = month_pieces(F.col("window_start"), F.coalesce("window_end", today(now)))
+            pieces = windows.select(*ASSET, F.inline(months))
+            named = pieces.selectExpr(*ASSET, "piece_start AS start_sent", "piece_end AS end_sent")
+            return with_new_ids(named, [*ASSET, "start_sent"], "request_id", log.highest_id())
 
-        entries = materialize(payloads.flatten_responses(landing.append(run_key, answers)))
+        answers = _land_answers(log.append(run_key, calls), self.service, self.lake.run_responses)
+        entries = materialize(payloads.flatten_responses(answers))
         failed = entries.where(F.col("pos").isNull() & ~F.col("is_empty"))
         cause = F.when(F.col("detail").startswith(F.col("error")), F.col("detail")).otherwise(
             F.concat_ws(": ", "error", "detail")
         )
         failures = failed.groupBy(*ASSET).agg(F.min(cause).alias("error_message"))
-        quarantine(self.lake, entries.where(~F.col("is_empty")), run_key)
+        quarantine(self.lake, entries.where(~F.col("is_empty")), f"{run_key}.answers")
         return Fetched(entries.where(F.isnull("error")), RESPONSE_ORDER, failures)

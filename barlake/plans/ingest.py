@@ -12,14 +12,14 @@ from datetime import datetime
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from barlake.functions.paths import name_error
 from barlake.lake import Lake, new_run_key
-from barlake.operators import bars, ledger, payloads
+from barlake.operators import bars, fields, ledger, payloads
 from barlake.plans.replicate import Retry, replicate_written
 from barlake.schemas import ASSET, ASSET_MONTH, DELIVERY_ORDER, RESPONSE_ORDER
 from barlake.session import cached, run_together
 
 NO_DATA = "No data to save"
-NO_ASSET = "no asset"
 
 
 @dataclass(frozen=True)
@@ -68,7 +68,7 @@ def ingest_entries(
     """Ingest flattened responses.
 
     Bars keep their ``request_id`` and ``pos`` in the archive, so an older response that is
-    ingested late does not replace a newer one.
+    ingested late does not replace a newer one. Fields that the archive lacks become new columns.
     """
     saved = save_checked(lake, entries, RESPONSE_ORDER, run_key, keep_order=True)
     return publish(lake, saved, now, retry, run_key)
@@ -78,16 +78,18 @@ def save_records(lake: Lake, records: DataFrame, run_key: str | None = None) ->
     """The first half of :func:`ingest_bars`: quarantine and merge, without ledger or replica."""
     if records.isEmpty():
         raise ValueError(NO_DATA)
-    checked = bars.normalize_timestamp(records)
-    return save_checked(lake, checked, DELIVERY_ORDER, run_key or new_run_key())
+    with cached(bars.normalize_timestamp(records)) as checked:
+        return save_checked(lake, checked, DELIVERY_ORDER, run_key or new_run_key())
 
 
 def save_checked(
     lake: Lake, rows: DataFrame, order: Sequence[str], run_key: str, keep_order: bool = False
 ) -> DataFrame:
-    """:func:`quarantine` the rows that have an ``error``, and :func:`save_bars` the others."""
-    no_asset = F.when(F.isnull("ticker") | F.isnull("exchange"), NO_ASSET)
-    rows = rows.withColumn("error", F.coalesce("error", no_asset))
+    """:func:`quarantine` the rows that have an ``error``, and :func:`save_bars` the others.
+
+    An asset after which no file can be named is such an error.
+    """
+    rows = rows.withColumn("error", F.coalesce("error", name_error()))
     accepted = rows.where(F.isnull("error"))
     saved, _ = run_together(
         rows.sparkSession,
@@ -122,7 +124,8 @@ def save_bars(
         return lake.archive.with_stored_count(months, "stored_before")
 
     def merge() -> DataFrame:
-        thinned = bars.thin_hot_months(records, planned, order)
+        widened = fields.spread_fields(records, lake.archive.schema())
+        thinned = bars.thin_hot_months(widened, planned, order)
         written = lake.archive.plan_merge(thinned, planned, order, keep_order)
         counts = planned.select(*ASSET_MONTH, "run_key", "records_count", "stored_before")
         return written.join(counts, ASSET_MONTH, "left")

@@ -1,4 +1,4 @@
-"""Upkeep of the archive and the ledger: import, repair, rebuild."""
+"""Upkeep of the archive and the ledger: import, repair, merge spellings, rebuild."""
 
 from datetime import datetime
 from typing import NamedTuple
@@ -8,22 +8,23 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from barlake import schemas
+from barlake.analytics.coverage import with_completeness
 from barlake.functions.paths import DATA_FOLDER, FILE_SUFFIX, key_month, local_path, path_month
 from barlake.functions.times import month_of
 from barlake.lake import Lake, new_run_key
 from barlake.operators import bars, faults, inventory
 from barlake.operators import ledger as ledger_rows
-from barlake.plans.assets import register_assets
+from barlake.operators.skew import lookup_join
+from barlake.plans.assets import deactivate_assets, register_assets
 from barlake.plans.ingest import quarantine, record_months, save_checked
-from barlake.schemas import ASSET_MONTH
+from barlake.schemas import ASSET, ASSET_MONTH, FORMER_NAMES
 from barlake.session import fan_out, materialize, qualified, run_together
-from barlake.sources import parquet_files
+from barlake.sources import parquet_files, scans
+from barlake.sources.archive import Archive
 from barlake.sources.file_tree import FileTree
+from barlake.sources.object_store import FolderStore
 from barlake.sources.tables import KeyedTable
 
-# What older month files call these columns.
-FORMER_NAMES = {"ts": "timestamp", "volume_notional": "volumeNotional", "trades_done": "tradesDone"}
-
 
 class Import(NamedTuple):
     """The ``rows`` of the imported files as they were, and the ``skipped`` files with a reason."""
@@ -51,8 +52,8 @@ def import_archive(
     ``"note string"``, so that none is left behind unnoticed.
     """
     spark, run_key = lake.archive.spark, run_key or new_run_key()
-    tree = FileTree(qualified(spark, source_root))
-    listed = parquet_files.list_files(spark, tree, pattern)
+    source = FolderStore(qualified(spark, source_root))
+    tree, listed = source.tree, source.files(spark, pattern)
     place = path_month(F.col("path"), named_folders=False)
     if slashed_tickers:
         place = F.coalesce(key_month(F.col("path")), place)
@@ -63,10 +64,11 @@ def import_archive(
     reason = F.when(is_month_file, "not readable as Parquet").otherwise("not a month file")
     skipped = files.where(F.col("rows").isNull()).select("path", reason.alias("reason"))
 
-    fields = ["ts timestamp_ntz", schemas.MEASURE_FIELDS, extra_columns]
-    schema = StructType.fromDDL(", ".join(filter(None, fields)))
-    usable = files.dropna(subset="rows").select("path", F.col("path").alias("file_path"), "place.*")
-    rows = materialize(parquet_files.read_files(usable, tree, schema, FORMER_NAMES, whole=True))
+    schema = StructType.fromDDL(", ".join(filter(None, [schemas.BARS, extra_columns])))
+    usable = files.dropna(subset="rows")
+    found = scans.scan_files(usable, tree, schema, FORMER_NAMES, whole=True).drop(*ASSET_MONTH)
+    places = usable.select(F.col("path").alias("file_path"), "place.*")
+    rows = materialize(places.join(found, "file_path"))
     saved = save_checked(lake, _checked(rows), ["file_path", "file_pos"], run_key)
     register_assets(lake.registry, saved, now)
     record_months(lake, saved, now, run_key)
@@ -87,27 +89,87 @@ def repair_archive(
 ) -> DataFrame:
     """Rewrite the month files that have null, repeated, misfiled or unsorted rows, and no others.
 
-    ``file_rows`` is a current export of the files' rows, which stays whole while bars move
-    between files. A file that loses all its rows is left empty. Rewritten months are queued for
-    upload again. Returns the faults of every file.
+    ``file_rows`` is an export of the files' rows, which stays whole while bars move between
+    files; see :func:`rewrite_months`. Returns the faults of every file.
     """
-    if lacking := set(lake.archive.schema().names) - set(file_rows.columns):
-        raise ValueError(f"The export lacks stored columns: {sorted(lacking)}")
     run_key = run_key or new_run_key()
-    report, _ = run_together(
-        file_rows.sparkSession,
-        lambda: materialize(faults.file_faults(file_rows)),
-        lambda: quarantine(lake, _checked(file_rows), run_key),
-    )
+    report = materialize(faults.file_faults(file_rows))
     faulty = report.where("rewritten")
     stored = bars.stored_bars(file_rows).withColumns(month_of("ts"))
-    refilled = lake.archive.replace_months(stored.join(faulty, ASSET_MONTH, "left_semi"))
-    emptied = _empty_months(lake, faulty.where(F.col("rows_after") == 0))
+    replaced = file_rows.join(faulty, "file_path", "left_semi")
+    rewrite_months(lake, replaced, stored.join(faulty, ASSET_MONTH, "left_semi"), now, run_key)
+    return report.drop(*ASSET_MONTH)
+
+
+def merge_asset_spellings(
+    lake: Lake,
+    spellings: DataFrame,
+    file_rows: DataFrame,
+    now: datetime,
+    run_key: str | None = None,
+) -> DataFrame:
+    """Reunite the bars of a market's several spellings under one, and deactivate the others.
+
+    ``spellings`` is what ``surviving_spellings`` finds in the registry, and ``file_rows`` an export
+    as for :func:`repair_archive`. The row written last wins, whichever spelling holds it, and keeps
+    that one as ``from_ticker`` and ``from_exchange``. The others keep their files and ledger rows.
+    Returns the survivors' new ledger rows.
+    """
+    spellings = materialize(spellings)
+    survives = F.struct(*ASSET) == F.col("survivor")
+    rows = lookup_join(file_rows, spellings, ASSET, ["row_id"])
+    renamed = {name: F.col("survivor")[name] for name in ASSET}
+    for name in ASSET:
+        origin = f"from_{name}"
+        renamed[origin] = F.coalesce(origin, name) if origin in rows.columns else F.col(name)
+    merged = bars.stored_bars(rows.withColumns(renamed).drop("survivor"))
+    replaced = rows.where(survives).drop("survivor")
+    months = rewrite_months(lake, replaced, merged, now, run_key or new_run_key())
+    deactivate_assets(lake.registry, spellings.where(~survives), now)
+    return months
+
+
+def rewrite_months(
+    lake: Lake, file_rows: DataFrame, new_bars: DataFrame, now: datetime, run_key: str
+) -> DataFrame:
+    """Put bars, one per asset and time, in place of the exported rows of some files.
+
+    Nothing is written if a file has changed since the export, other than by an earlier try of the
+    same rewrite. Rows without a time are quarantined, a file that loses all its rows is left
+    empty, and the months are queued for upload again. Returns their new ledger rows.
+    """
+    archive = lake.archive
+    if lacking := set(archive.schema().names) - set(new_bars.columns):
+        raise ValueError(f"The export lacks stored columns: {sorted(lacking)}")
+    placed = materialize(new_bars.withColumns(month_of("ts")).withColumn("file_path", local_path()))
+    archive.widen(placed.schema)
+    files = materialize(
+        _contents(file_rows, archive, "before").join(
+            _contents(placed, archive, "after"), "file_path", "full"
+        )
+    )
+    live = archive.read_files(files.withColumnRenamed("file_path", "path"), whole=True)
+    expected = F.col("live").eqNullSafe(F.col("before")) | F.col("live").eqNullSafe(F.col("after"))
+    compared = _contents(live, archive, "live").join(files, "file_path")
+    if changed := compared.where(~expected).first():
+        raise ValueError(f"{changed['file_path']} has changed since the export; export again")
+    refilled, _ = run_together(
+        archive.spark,
+        lambda: archive.replace_months(placed),
+        lambda: quarantine(lake, _checked(file_rows), run_key),
+    )
+    emptied = _empty_months(lake, files.where(F.isnull("after")))
     saved = refilled.unionByName(emptied, allowMissingColumns=True).withColumns(
         {"records_count": F.col("stored_records"), "run_key": F.lit(run_key)}
     )
-    record_months(lake, saved, now, run_key)
-    return report.drop(*ASSET_MONTH)
+    return record_months(lake, saved, now, run_key)
+
+
+def _contents(file_rows: DataFrame, archive: Archive, name: str) -> DataFrame:
+    """A checksum of each file's rows, in any order."""
+    rows = schemas.conform(file_rows, archive.schema().add("file_path", "string"))
+    checksum = F.xxhash64(F.to_json(F.struct("*")), "ts").cast("decimal(38)")
+    return rows.groupBy("file_path").agg(F.sum(checksum).alias(name))
 
 
 def _empty_months(lake: Lake, files: DataFrame) -> DataFrame:
@@ -140,6 +202,13 @@ def apply_upload_log(ledger: KeyedTable, upload_log: DataFrame) -> DataFrame:
     return rows
 
 
+def mark_complete_months(ledger: KeyedTable, stored: DataFrame, now: datetime) -> DataFrame:
+    """Flag the months that have ended and lack no minute; return all rows with their minutes."""
+    rows = materialize(with_completeness(ledger.read(), stored, now))
+    ledger.replace(rows)
+    return rows
+
+
 def rebuild_ledger(
     ledger: KeyedTable, stored: DataFrame, listing: DataFrame, now: datetime
 ) -> DataFrame:

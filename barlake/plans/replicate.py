@@ -14,8 +14,10 @@ from barlake.lake import Lake, new_run_key
 from barlake.operators import ledger
 from barlake.operators.skew import with_new_ids
 from barlake.schemas import ASSET_MONTH
-from barlake.session import materialize
-from barlake.sources.archive import MONTH_NOT_FOUND
+from barlake.session import materialize, scratch_folder
+from barlake.sources.archive import MONTH_NOT_FOUND, Archive
+from barlake.sources.file_tree import FileTree, ScannableTree
+from barlake.sources.object_store import ObjectStore
 from barlake.sources.parquet_files import with_file_size
 
 MISSING_FILE = "missing file"
@@ -23,6 +25,18 @@ MISSING_KEY = "missing key"
 
 _FILE = [*ASSET_MONTH, "local_path", "object_key"]
 
+_FAILURES_IN_MESSAGE = 1000
+
+
+class CopyError(RuntimeError):
+    """Files did not reach a store. ``failures`` has all, and the message the first thousand."""
+
+    def __init__(self, failures: DataFrame):
+        first = failures.orderBy("failure").limit(_FAILURES_IN_MESSAGE).collect()
+        listed = "; ".join(row["failure"] for row in first)
+        super().__init__(f"Failed to copy {failures.count()} files: {listed}")
+        self.failures = failures
+
 
 @dataclass(frozen=True)
 class Retry:
@@ -58,29 +72,49 @@ class Replication:
 
     def failures(self) -> DataFrame:
         """The files that did not, each as a ``failure`` that reads ``path: error``."""
-        text = ledger.failure_text(F.col("local_path"), F.col("upload_error"))
-        return self.months.where(~F.col("uploaded")).select(*ASSET_MONTH, text.alias("failure"))
+        return _failures(self.months, "uploaded", "upload_error")
+
 
+def replicate_months(lake: Lake, months: DataFrame, strict: bool = False) -> DataFrame:
+    """Copy the file of each asset-month once, recording nothing in the ledger or the log."""
+    return copy_months(lake.archive.tree, lake.replica, months, strict)
 
-def replicate_months(lake: Lake, months: DataFrame) -> DataFrame:
-    """Copy the file of each asset-month once, recording nothing in the ledger or the log.
 
-    Returns each month's ``object_key``, ``success`` and ``error_message``.
+def export_archive(archive: Archive, store: ObjectStore, strict: bool = False) -> DataFrame:
+    """Publish every month under the former column names, for the programs that read those."""
+    staging = ScannableTree(scratch_folder(archive.spark, "export"))
+    return copy_months(staging, store, archive.write_former_files(staging), strict)
+
+
+def copy_months(
+    source: FileTree, store: ObjectStore, months: DataFrame, strict: bool = False
+) -> DataFrame:
+    """Copy month files once; return each one's ``object_key``, ``success`` and ``error_message``.
+
+    Like every job here, it tries all files first and only then, if ``strict``, raises a
+    :class:`CopyError` for those that were missing or failed.
     """
-    files = _checked(lake, ledger.with_locations(months), _not_found())
-    return materialize(_try_once(lake, files, 1))
+    files = _checked(source, ledger.with_locations(months), _not_found())
+    outcomes = materialize(_try_once(source, store, files, 1))
+    if strict:
+        _raise_any(_failures(outcomes, "success", "error_message"))
+    return outcomes
 
 
 def replicate_with_retry(
-    lake: Lake, now: datetime, retry: Retry = Retry(), run_key: str | None = None
+    lake: Lake,
+    now: datetime,
+    retry: Retry = Retry(),
+    run_key: str | None = None,
+    strict: bool = False,
 ) -> Replication:
     """Copy every month that is not uploaded, whatever its earlier tries.
 
     A month whose file is missing costs one try and is not retried.
     """
     rows = lake.ledger.read().where(~ledger.is_uploaded())
-    files = _checked(lake, ledger.with_locations(rows), _not_found())
-    return _copy_and_record(lake, rows, files, now, retry, run_key or new_run_key())
+    files = _checked(lake.archive.tree, ledger.with_locations(rows), _not_found())
+    return _copy_and_record(lake, rows, files, now, retry, run_key or new_run_key(), strict)
 
 
 def replicate_backlog(
@@ -89,12 +123,13 @@ def replicate_backlog(
     months_old: int = 1,
     max_tries: int = ledger.MAX_UPLOAD_TRIES,
     run_key: str | None = None,
+    strict: bool = False,
 ) -> Replication:
     """Give one try to each month in the backlog that is at least ``months_old``."""
     backlog = ledger.replication_backlog(lake.ledger.read(), lake.registry.read(), now, max_tries)
     rows = backlog.where(F.col("age_months") >= months_old)
-    files = _checked(lake, rows, F.lit(MISSING_FILE))
-    return _copy_and_record(lake, rows, files, now, Retry(1), run_key or new_run_key())
+    files = _checked(lake.archive.tree, rows, F.lit(MISSING_FILE))
+    return _copy_and_record(lake, rows, files, now, Retry(1), run_key or new_run_key(), strict)
 
 
 def replicate_written(
@@ -105,33 +140,50 @@ def replicate_written(
     return _copy_and_record(lake, rows, files, now, retry, run_key)
 
 
+def _failures(outcomes: DataFrame, succeeded: str, error: str) -> DataFrame:
+    text = ledger.failure_text(F.col("local_path"), F.col(error))
+    return outcomes.where(~F.col(succeeded)).select(*ASSET_MONTH, text.alias("failure"))
+
+
+def _raise_any(failures: DataFrame) -> None:
+    if not failures.isEmpty():
+        raise CopyError(failures)
+
+
 def _not_found() -> Column:
     return F.concat(F.lit(MONTH_NOT_FOUND), "local_path")
 
 
-def _checked(lake: Lake, months: DataFrame, if_missing: Column) -> DataFrame:
+def _checked(source: FileTree, months: DataFrame, if_missing: Column) -> DataFrame:
     """Look once for the ``obstacle``, if any, that keeps each file from being offered at all."""
-    files = with_file_size(months.select(*_FILE), lake.archive.tree, F.col("local_path"), "size")
+    files = with_file_size(months.select(*_FILE), source, F.col("local_path"), "size")
     obstacle = F.when(F.isnull("size"), if_missing).when(F.isnull("object_key"), MISSING_KEY)
     return materialize(files.select(*_FILE, obstacle.alias("obstacle")))
 
 
-def _try_once(lake: Lake, files: DataFrame, try_number: int) -> DataFrame:
+def _try_once(source: FileTree, store: ObjectStore, files: DataFrame, try_number: int) -> DataFrame:
     offered = files.where(F.isnull("obstacle")).drop("obstacle")
-    outcomes = lake.replica.put(lake.archive.tree, offered, try_number)
+    outcomes = store.put(source, offered, try_number)
     blocked = files.where(F.isnotnull("obstacle")).withColumnRenamed("obstacle", "error_message")
     return outcomes.unionByName(blocked.withColumn("success", F.lit(False)))
 
 
 def _copy_and_record(
-    lake: Lake, rows: DataFrame, files: DataFrame, now: datetime, retry: Retry, run_key: str
+    lake: Lake,
+    rows: DataFrame,
+    files: DataFrame,
+    now: datetime,
+    retry: Retry,
+    run_key: str,
+    strict: bool = False,
 ) -> Replication:
     """Each try is logged before the next, so a restart neither repeats nor loses one."""
 
     def log_rows(pending: DataFrame, try_number: int) -> DataFrame:
         retry.pause_before(try_number)
-        outcomes = _try_once(lake, pending, try_number).withColumn("attempted_at", instant(now))
-        return with_new_ids(outcomes, ASSET_MONTH, "attempt_seq", lake.uploads.read())
+        outcomes = _try_once(lake.archive.tree, lake.replica, pending, try_number)
+        outcomes = outcomes.withColumn("attempted_at", instant(now))
+        return with_new_ids(outcomes, ASSET_MONTH, "attempt_seq", lake.uploads.highest_id())
 
     def logged_try(pending: DataFrame, number: int) -> DataFrame:
         return lake.uploads.append(f"{run_key}.try{number}", partial(log_rows, pending, number))
@@ -145,4 +197,7 @@ def _copy_and_record(
         latest = logged_try(failing, number)
         attempts = attempts.unionByName(latest)
     updated = lake.ledger.upsert(ledger.apply_attempts(rows, attempts), f"{run_key}.copied")
-    return Replication(updated, attempts)
+    done = Replication(updated, attempts)
+    if strict:
+        _raise_any(done.failures())
+    return done

@@ -8,9 +8,10 @@ from barlake.functions.dates import month_age as age_in_months
 from barlake.functions.times import month_of
 from barlake.operators import bars, inventory
 from barlake.operators.ledger import with_locations
+from barlake.operators.registry import surviving_spellings
 from barlake.plans import ingest, maintain
 from barlake.queries.exports import EXPORTED_AT, Export
-from barlake.schemas import ASSET_MONTH, BAR_KEY, DELIVERY_ORDER, MEASURES
+from barlake.schemas import ASSET_MONTH, BAR_KEY, DELIVERY_ORDER, MEASURES, REGISTRY
 
 
 def write_months(spark: SparkSession, folder: str) -> DataFrame:
@@ -18,7 +19,7 @@ def write_months(spark: SparkSession, folder: str) -> DataFrame:
     export = Export(spark, folder)
     lake = export.trial_lake()
     saved = ingest.save_records(lake, export["incoming_bars"])
-    stored = lake.archive.read_months(saved, MEASURES)
+    stored = lake.archive.read_months(saved)
     return stored.select(*ASSET_MONTH, "ts", "file_pos", *MEASURES)
 
 
@@ -47,7 +48,7 @@ def read_month(
 def sort_bars(spark: SparkSession, folder: str) -> DataFrame:
     """File the stored bars in time order; return the place that each got in its month."""
     lake = Export(spark, folder).trial_lake("bars")
-    return lake.archive.read(columns=[]).select(*ASSET_MONTH, "ts", "file_pos")
+    return lake.archive.read().select(*ASSET_MONTH, "ts", "file_pos")
 
 
 def list_files(spark: SparkSession, folder: str, pattern: str = "*.parquet") -> DataFrame:
@@ -59,7 +60,21 @@ def list_files(spark: SparkSession, folder: str, pattern: str = "*.parquet") ->
 def repair_archive(spark: SparkSession, folder: str, now: datetime = EXPORTED_AT) -> DataFrame:
     """Count each file's null, repeated, misfiled and unsorted rows, and rewrite the faulty ones."""
     export = Export(spark, folder)
-    return maintain.repair_archive(export.trial_lake(), export["archive_bars"], now)
+    lake = export.trial_lake("files", "ledger")
+    return maintain.repair_archive(lake, export["archive_bars"], now)
+
+
+def merge_asset_spellings(
+    spark: SparkSession, folder: str, now: datetime = EXPORTED_AT
+) -> DataFrame:
+    """Merge the bars of each market's spellings under one name; return them as read back."""
+    export = Export(spark, folder)
+    lake = export.trial_lake("files", "registry", "ledger")
+    registry = export.read("monitored_assets", f"asset_id bigint, {REGISTRY}")
+    spellings = surviving_spellings(registry, seniority="asset_id")
+    months = maintain.merge_asset_spellings(lake, spellings, export["archive_bars"], now)
+    merged = lake.archive.read_months(months)
+    return merged.select(*BAR_KEY, "from_ticker", "from_exchange", *MEASURES, "note")
 
 
 def normalize_timestamp(spark: SparkSession, folder: str) -> DataFrame:

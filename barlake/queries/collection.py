@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from barlake.functions.times import instant
+from barlake.operators.fields import field_values
 from barlake.operators.runs import DEFAULT_MONTHS_BACK
 from barlake.plans import collect, fetch, ingest
 from barlake.queries.exports import EXPORTED_AT, Export
@@ -20,7 +21,7 @@ _RUN = [*ASSET, "start_date", "end_date", "status", "records_fetched"]
 
 
 def _with_contents(months: DataFrame, archive: Archive) -> DataFrame:
-    stored = archive.read_months(months, ["close", "volume"]).groupBy(*ASSET_MONTH)
+    stored = archive.read_months(months).groupBy(*ASSET_MONTH)
     contents = stored.agg(
         F.max_by("close", "ts").alias("last_close"), F.sum("volume").alias("volume_sum")
     )
@@ -51,7 +52,15 @@ def ingest_responses(spark: SparkSession, folder: str, now: datetime = EXPORTED_
     export = Export(spark, folder)
     lake = export.trial_lake("bars", "ledger")
     done = ingest.ingest_responses(lake, export["api_responses"], now)
-    return lake.archive.read_months(done.saved, MEASURES).select(*BAR_KEY, *MEASURES)
+    return lake.archive.read_months(done.saved).select(*BAR_KEY, *MEASURES)
+
+
+def archive_new_fields(spark: SparkSession, folder: str, now: datetime = EXPORTED_AT) -> DataFrame:
+    """Ingest the landed responses; return every field beyond the measures that a bar then has."""
+    export = Export(spark, folder)
+    lake = export.trial_lake("bars")
+    ingest.ingest_responses(lake, export["api_responses"], now)
+    return field_values(lake.archive.read())
 
 
 def resume_ingest(

@@ -3,15 +3,15 @@
 from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from barlake import schemas
+from barlake.functions.paths import object_key
 from barlake.lake import Lake
 from barlake.operators import bars
-from barlake.operators.inventory import LOCAL, REPLICA
 from barlake.plans.maintain import restore_files
+from barlake.plans.reconcile import file_listing
 from barlake.session import run_together, scratch_folder
-from barlake.sources.object_store import ObjectStore
+from barlake.sources.object_store import FolderStore, ObjectStore
 
 # The moment that the sample exports describe, and so the default "now" of every query.
 EXPORTED_AT = datetime(2024, 3, 10)
@@ -29,6 +29,8 @@ TABLES = {
     "upload_log": schemas.UPLOAD_ATTEMPTS,
     "collection_runs": schemas.RUNS,
     "file_listing": schemas.FILE_LISTING,
+    "replica_bars": schemas.REPLICA_ROWS,
+    "dense_bars": schemas.FILE_ROWS,
 }
 
 
@@ -37,8 +39,6 @@ def export_lake(lake: Lake, folder: str) -> None:
 
     The other tables are a lake's input, and can be put beside them.
     """
-    local = lake.archive.files().withColumn("store", F.lit(LOCAL))
-    copies = lake.replica.files(lake.archive.spark).withColumn("store", F.lit(REPLICA))
     tables = {
         "archive_bars": lake.archive.file_rows(),
         "api_responses": lake.responses.read(),
@@ -46,7 +46,7 @@ def export_lake(lake: Lake, folder: str) -> None:
         "collection_progress": lake.ledger.read(),
         "upload_log": lake.uploads.read(),
         "collection_runs": lake.runs.read(),
-        "file_listing": local.unionByName(copies),
+        "file_listing": file_listing(lake),
     }
     for name, rows in tables.items():
         rows.write.parquet(f"{folder}/{name}.parquet")
@@ -60,7 +60,11 @@ class Export:
         self.folder = str(folder).rstrip("/")
 
     def __getitem__(self, name: str) -> DataFrame:
-        return self.spark.read.schema(TABLES[name]).parquet(f"{self.folder}/{name}.parquet")
+        return self.read(name, TABLES[name])
+
+    def read(self, name: str, schema: str) -> DataFrame:
+        """Other columns of a table than the usual ones."""
+        return self.spark.read.schema(schema).parquet(f"{self.folder}/{name}.parquet")
 
     def stored_bars(self) -> DataFrame:
         """The measures of the archive's bars, one row per asset and time."""
@@ -70,6 +74,13 @@ class Export:
         """The delivered records that have a readable time."""
         return bars.readable_records(self["incoming_bars"])
 
+    def trial_replica(self) -> FolderStore:
+        """A new store that holds the exported objects of the replica."""
+        store = FolderStore(scratch_folder(self.spark, "replica"))
+        objects = self["replica_bars"].withColumn("file_path", object_key()).drop("year", "month")
+        restore_files(objects, store.tree)
+        return store
+
     def trial_lake(self, *parts: str, replica: ObjectStore | None = None) -> Lake:
         """A new lake that starts with the given parts of the export.
 
@@ -77,9 +88,14 @@ class Export:
         cleaned and filed by their time, or as ``files``, exactly as they were.
         """
         lake = Lake.at(self.spark, scratch_folder(self.spark, "lake"), replica)
+
+        def load_files() -> None:
+            lake.archive.widen(self["archive_bars"].drop("row_id").schema)
+            restore_files(self["archive_bars"], lake.archive.tree)
+
         loaders = {
             "bars": lambda: lake.archive.merge(bars.stored_bars(self["archive_bars"])),
-            "files": lambda: restore_files(self["archive_bars"], lake.archive.tree),
+            "files": load_files,
             "registry": lambda: lake.registry.replace(self["monitored_assets"]),
             "ledger": lambda: lake.ledger.replace(self["collection_progress"]),
             "runs": lambda: lake.runs.append("exported", self["collection_runs"]),

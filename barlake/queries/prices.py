@@ -23,9 +23,10 @@ def rollup_bars(spark: SparkSession, folder: str) -> DataFrame:
 def refresh_daily_bars(spark: SparkSession, folder: str) -> DataFrame:
     """Build the daily table, then recompute only the days that the delivered records touch."""
     export = Export(spark, folder)
-    table, stored = derived.daily_table(spark, scratch_folder(spark, "daily")), export.stored_bars()
-    derived.build_daily_bars(table, stored)
-    return derived.refresh_daily_bars(table, stored, export.timed_records())
+    table = derived.daily_table(spark, scratch_folder(spark, "daily"))
+    derived.build_daily_bars(table, export.stored_bars())
+    archive = export.trial_lake("bars").archive
+    return derived.refresh_daily_bars(table, archive, export.timed_records())
 
 
 def consolidate_exchanges(spark: SparkSession, folder: str) -> DataFrame:

@@ -7,12 +7,12 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from barlake.operators import bars, inventory, ledger
-from barlake.plans import maintain, replicate
+from barlake.plans import maintain, reconcile, replicate
 from barlake.queries.exports import EXPORTED_AT, Export
-from barlake.schemas import ASSET_MONTH
+from barlake.schemas import ASSET_MONTH, FORMER_NAMES, no_rows
 from barlake.session import scratch_folder
 from barlake.sources.object_store import FolderStore, ReplayedStore
-from barlake.sources.parquet_files import read_files, with_row_count
+from barlake.sources.parquet_files import with_row_count
 
 _UPLOAD_STATE = ["uploaded", "upload_attempts", "upload_error"]
 
@@ -92,12 +92,12 @@ def replicate_months(spark: SparkSession, folder: str) -> DataFrame:
     export, replica = Export(spark, folder), FolderStore(scratch_folder(spark, "replica"))
     lake = export.trial_lake("files", replica=replica)
     outcomes = replicate.replicate_months(lake, export["collection_progress"])
-    objects = outcomes.where("success").select(*ASSET_MONTH, F.col("object_key").alias("path"))
-    times = read_files(objects, replica.tree, StructType.fromDDL("ts timestamp_ntz"))
-    contents = times.groupBy(*ASSET_MONTH).agg(
+    objects = outcomes.where("success").select(F.col("object_key").alias("path"))
+    times = replica.read(objects, StructType.fromDDL("ts timestamp_ntz"))
+    contents = times.groupBy(F.col("file_path").alias("object_key")).agg(
         F.count("*").alias("rows"), F.min("ts").alias("first_ts"), F.max("ts").alias("last_ts")
     )
-    return outcomes.join(contents, ASSET_MONTH, "left").select(
+    return outcomes.join(contents, "object_key", "left").select(
         *ASSET_MONTH,
         "object_key",
         "success",
@@ -142,3 +142,81 @@ def replicate_with_retry(
     return _with_rows_copied(months, replica).select(
         *ASSET_MONTH, "tries", *_UPLOAD_STATE, "rows_copied"
     )
+
+
+def restore_from_replica(
+    spark: SparkSession, folder: str, now: datetime = EXPORTED_AT
+) -> DataFrame:
+    """Copy back the months whose only copy is in the replica; describe each restored file."""
+    export = Export(spark, folder)
+    lake = export.trial_lake("files", "ledger", replica=export.trial_replica())
+    months = reconcile.restore_from_replica(lake, now).months
+    files = lake.archive.read_files(months.select(F.col("local_path").alias("path")))
+    contents = files.groupBy(F.col("file_path").alias("local_path")).agg(
+        F.min("ts").alias("first_ts"), F.sum("volume").alias("volume_sum")
+    )
+    return months.join(contents, "local_path").select(
+        *ASSET_MONTH,
+        "local_path",
+        "action",
+        "records_count",
+        "first_ts",
+        F.col("last_bar_at").alias("last_ts"),
+        "volume_sum",
+        "last_date_collected",
+        *_UPLOAD_STATE,
+    )
+
+
+def verify_replica(spark: SparkSession, folder: str) -> DataFrame:
+    """Compare disk and replica bar by bar, to find copies that only look right."""
+    export = Export(spark, folder)
+    return reconcile.verify_replica(export.trial_lake("files").archive, export.trial_replica())
+
+
+def requeue_false_claims(
+    spark: SparkSession, folder: str, now: datetime = EXPORTED_AT
+) -> DataFrame:
+    """Return the months that the ledger wrongly calls uploaded to the backlog."""
+    export = Export(spark, folder)
+    evidence = export["monitored_assets"], export["file_listing"]
+    rows = reconcile.requeue_false_claims(export.trial_lake("ledger").ledger, *evidence, now)
+    return rows.select(
+        *ASSET_MONTH,
+        "reason",
+        "uploaded",
+        "upload_attempts",
+        "last_upload_attempt",
+        "upload_error",
+        "updated_at",
+        "object_key",
+        "local_path",
+        "in_backlog",
+    )
+
+
+def mark_complete_months(
+    spark: SparkSession, folder: str, now: datetime = EXPORTED_AT
+) -> DataFrame:
+    """Flag the ledger months that have ended and have a bar for every minute."""
+    export = Export(spark, folder)
+    stored = export["archive_bars"].union(export["dense_bars"])
+    return maintain.mark_complete_months(export.trial_lake("ledger").ledger, stored, now).select(
+        *ASSET_MONTH,
+        "stored_minutes",
+        "missing_minutes",
+        "is_month_complete",
+        "changed",
+        "records_count",
+        "uploaded",
+        "upload_attempts",
+    )
+
+
+def export_archive(spark: SparkSession, folder: str) -> DataFrame:
+    """Publish the archive under the former column names; return each bar as the store holds it."""
+    lake = Export(spark, folder).trial_lake("bars")
+    copies = replicate.export_archive(lake.archive, lake.replica, strict=True)
+    former = no_rows(spark, lake.archive.schema()).withColumnsRenamed(FORMER_NAMES).schema
+    published = lake.replica.read(copies.select(F.col("object_key").alias("path")), former)
+    return published.select(F.col("file_path").alias("object_key"), "file_pos", *former.names)

@@ -21,9 +21,9 @@ def flag_valid_dates(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def resolve_request_window(spark: SparkSession, folder: str) -> DataFrame:
-    """Give each request the days it asks for; a specific day overrides the range."""
+    """Give each request the days it asks for, or the date that cannot be read as one."""
     windows = requests.resolve_window(Export(spark, folder)["fetch_requests"])
-    return windows.select("request_id", "window_start", "window_end")
+    return windows.select("request_id", "window_start", "window_end", "unreadable_date")
 
 
 def validate_requests(spark: SparkSession, folder: str) -> DataFrame:

@@ -1 +1 @@
-SELECT request_id, window_start, window_end FROM checked_requests
+SELECT request_id, window_start, window_end, unreadable_date FROM checked_requests

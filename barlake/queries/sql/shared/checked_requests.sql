@@ -1,5 +1,7 @@
 -- Requests with their bounds and their first error.
 SELECT r.*, s.real_date AS window_start, e.real_date AS window_end,
+       coalesce(CASE WHEN s.real_date IS NULL THEN s.date_text END,
+                CASE WHEN e.real_date IS NULL THEN e.date_text END) AS unreadable_date,
        CASE WHEN coalesce(r.ticker, '') = '' THEN 'Ticker symbol is required'
             WHEN s.date_text IS NOT NULL AND s.real_date IS NULL
                  THEN 'Invalid date format: ' || s.date_text || '. Use YYYY-MM-DD format'

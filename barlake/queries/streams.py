@@ -1,7 +1,7 @@
 """The streaming jobs, run over exported tables that are replayed as landing files.
 
-The rows land in several waves, out of order. After each wave the stream is started from its
-checkpoint, catches up and stops, so every run is also a rehearsal of restarts.
+The rows land in several waves, out of order and apart from their copies. After each wave the stream
+is started from its checkpoint, catches up and stops, so every run is also a rehearsal of restarts.
 """
 
 from collections.abc import Callable
@@ -13,14 +13,17 @@ from pyspark.sql.streaming import StreamingQuery
 
 from barlake import schemas
 from barlake.queries.exports import EXPORTED_AT, TABLES, Export
-from barlake.schemas import ASSET, ASSET_MONTH, BAR_KEY
+from barlake.schemas import ASSET, ASSET_MONTH
 from barlake.session import scratch_folder
-from barlake.sources.tables import AppendLog, KeyedTable
+from barlake.sources.tables import KeyedTable
 from barlake.streaming import bars, monitors
 from barlake.streaming.batches import landed_files
 
 WAVES = 3
 
+# Each wave spans the whole history, so nothing would be gained from the usual daily partitions.
+DAYS_PER_PARTITION = 128
+
 
 class _Replay(Export):
     def __init__(self, spark: SparkSession, folder: str):
@@ -38,7 +41,8 @@ class _Replay(Export):
 
     def _land(self, name: str, wave: int) -> DataFrame:
         rows, landing = self[name], f"{self.root}/landing/{name}"
-        its_wave = F.pmod(F.xxhash64(rows.columns[0], F.lit(name)), F.lit(WAVES))
+        place = F.xxhash64("_metadata.file_name", "_metadata.row_index")
+        its_wave = F.pmod(place, F.lit(WAVES))
         rows.where(its_wave == wave).write.mode("append").parquet(landing)
         return landed_files(self.spark, landing, TABLES[name])
 
@@ -58,7 +62,7 @@ def stream_ingest(spark: SparkSession, folder: str, now: datetime = EXPORTED_AT)
 def stream_resample_trades(spark: SparkSession, folder: str) -> DataFrame:
     """Maintain one-minute bars from trades that come late and more than once."""
     replay = _Replay(spark, folder)
-    table = replay.table("bars", schemas.BARS, BAR_KEY)
+    table = bars.bar_table(spark, f"{replay.root}/bars", schemas.BARS, DAYS_PER_PARTITION)
     replay.run(
         ["trade_ticks"], lambda trades: bars.start_trade_bars(trades, table, replay.checkpoint)
     )
@@ -68,7 +72,8 @@ def stream_resample_trades(spark: SparkSession, folder: str) -> DataFrame:
 def stream_corrected_hourly_bars(spark: SparkSession, folder: str) -> DataFrame:
     """Maintain hourly bars from minute bars whose later deliveries correct earlier ones."""
     replay = _Replay(spark, folder)
-    archive, table = replay.trial_lake().archive, replay.table("hours", bars.HOURLY_BARS, BAR_KEY)
+    archive = replay.trial_lake().archive
+    table = bars.bar_table(spark, f"{replay.root}/hours", bars.HOURLY_BARS, DAYS_PER_PARTITION)
     replay.run(
         ["incoming_bars"],
         lambda records: bars.start_hourly_bars(records, archive, table, replay.checkpoint),
@@ -91,11 +96,10 @@ def stream_upload_ledger(spark: SparkSession, folder: str) -> DataFrame:
     """Track each month's upload state, with an alert after three failures in a row."""
     replay = _Replay(spark, folder)
     ledger = replay["collection_progress"]
-    log = AppendLog(spark, f"{replay.root}/attempts", schemas.UPLOAD_ATTEMPTS)
     table = replay.table("states", monitors.UPLOAD_STATES, ASSET_MONTH)
     replay.run(
         ["upload_log"],
-        lambda tries: monitors.start_upload_states(tries, ledger, log, table, replay.checkpoint),
+        lambda tries: monitors.start_upload_states(tries, ledger, table, replay.checkpoint),
     )
     return table.read()
 
@@ -105,7 +109,7 @@ def stream_request_outcomes(
 ) -> DataFrame:
     """Match requests to answers, to see failures, slow answers and requests left unanswered."""
     replay = _Replay(spark, folder)
-    table = replay.table("outcomes", monitors.REQUEST_OUTCOMES, ["request_id"])
+    table = monitors.outcome_table(spark, f"{replay.root}/outcomes")
     replay.run(
         ["fetch_requests", "api_responses"],
         lambda requests, responses: monitors.start_request_outcomes(
@@ -120,9 +124,7 @@ def stream_feed_silences(
 ) -> DataFrame:
     """Watch for spells in which an active asset got nothing for longer than its frequency."""
     replay = _Replay(spark, folder)
-    key = [*ASSET, "silent_from"]
-    breaks = replay.table("breaks", monitors.FEED_BREAKS, key)
-    table = replay.table("silences", monitors.SILENCES, key)
+    breaks, table = monitors.silence_tables(spark, replay.root, DAYS_PER_PARTITION)
     replay.run(
         ["incoming_bars"],
         lambda records: monitors.start_feed_silences(

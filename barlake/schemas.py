@@ -1,6 +1,8 @@
 """Keys and declared schemas. Every timestamp is a ``timestamp_ntz`` that means UTC."""
 
-from pyspark.sql import DataFrame
+from functools import cache
+
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 ASSET = ["ticker", "exchange"]
@@ -14,6 +16,10 @@ MEASURES = [*PRICES, *AMOUNTS]
 # Arrival order, oldest first. Rows that are equal in these columns are copies of one record.
 DELIVERY_ORDER = ["batch_seq", "pos"]
 RESPONSE_ORDER = ["request_id", "pos"]
+ORDER_COLUMNS = ["batch_seq", "request_id", "pos"]
+
+# What older month files, and the programs that read them, call these columns.
+FORMER_NAMES = {"ts": "timestamp", "volume_notional": "volumeNotional", "trades_done": "tradesDone"}
 
 ASSET_FIELDS = "ticker string, exchange string"
 ASSET_MONTH_FIELDS = f"{ASSET_FIELDS}, year int, month int"
@@ -29,6 +35,8 @@ RECORDS = f"""
 
 FILE_ROWS = f"row_id bigint, file_path string, {BARS}, note string"
 
+REPLICA_ROWS = f"row_id bigint, year int, month int, {BARS}, note string"
+
 TRADES = f"trade_id bigint, {ASSET_FIELDS}, ts timestamp_ntz, price double, quantity double"
 
 REQUESTS = f"""
@@ -38,6 +46,8 @@ REQUESTS = f"""
 RESPONSES = f"""
     request_id bigint, {ASSET_FIELDS}, fetched_at timestamp_ntz, status_code int, body string"""
 
+CALLS = f"request_id bigint, {ASSET_FIELDS}, start_sent date, end_sent date"
+
 LANDED_RESPONSES = f"{RESPONSES}, start_sent date, end_sent date, fetch_error string"
 
 ASSET_CONFIG = f"pos bigint, {ASSET_FIELDS}, start_date string"
@@ -76,10 +86,20 @@ JOURNAL = f"""
 
 def conform(rows: DataFrame, schema: str | StructType, keep_others: bool = False) -> DataFrame:
     """Select and cast the columns of a schema; those that ``rows`` lacks become null."""
-    fields = StructType.fromDDL(schema) if isinstance(schema, str) else schema
+    fields = _parsed(schema) if isinstance(schema, str) else schema
     unused = {name: f"`{name}`" for name in rows.columns}
     casts = [
         f"CAST({unused.pop(field.name, 'NULL')} AS {field.dataType.simpleString()}) `{field.name}`"
         for field in fields
     ]
     return rows.selectExpr(*casts, *(unused.values() if keep_others else []))
+
+
+def no_rows(spark: SparkSession, schema: str | StructType) -> DataFrame:
+    """An empty table that the planner knows to be empty."""
+    return conform(spark.range(1).limit(0), schema)
+
+
+@cache
+def _parsed(schema: str) -> StructType:
+    return StructType.fromDDL(schema)

@@ -14,6 +14,9 @@ from pyspark.sql import DataFrame, SparkSession
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 SHUFFLE_SETTING = "spark.sql.shuffle.partitions"
 
+# A scheme, followed by an absolute path or by a host.
+URI_START = r"([A-Za-z][A-Za-z0-9+.-]*):(?=/)"
+
 _STARTUP_SETTINGS = {
     "spark.ui.enabled": "false",
     "spark.python.sql.dataFrameDebugging.enabled": "false",
@@ -27,8 +30,6 @@ RECOMMENDED_SETTINGS = {
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
-    # A JSON object that repeats a key keeps the last value instead of being unreadable.
-    "spark.sql.variant.allowDuplicateKeys": "true",
 }
 
 
@@ -38,7 +39,9 @@ def build_session(
     """Start or reuse a session, with the recommended settings wherever none was given."""
     builder = SparkSession.builder.appName(app_name)
     spark = builder.config(map={**_STARTUP_SETTINGS, **(settings or {})}).getOrCreate()
-    for name, value in RECOMMENDED_SETTINGS.items():
+    # Spark would otherwise list many month files with a task for each, up to ten thousand.
+    listing = {"spark.sql.sources.parallelPartitionDiscovery.parallelism": task_count(spark)}
+    for name, value in (RECOMMENDED_SETTINGS | listing).items():
         if spark.conf.get(name, None) is None:
             spark.conf.set(name, value)
     return spark
@@ -47,7 +50,7 @@ def build_session(
 def qualified(spark: SparkSession, path: str) -> str:
     """Spell out the file system that Spark would assume for a path, so that tasks agree on it."""
     path = str(path).rstrip("/")
-    if re.match(r"[a-z][a-z0-9]*:/", path):
+    if re.match(URI_START, path):
         return path
     default = spark.sql("SET fs.defaultFS").first()["value"]
     if "://" not in default or default.startswith("file:"):
@@ -86,7 +89,7 @@ def materialize(rows: DataFrame) -> DataFrame:
 @contextmanager
 def cached(rows: DataFrame) -> Iterator[DataFrame]:
     """Compute and cache rows for a block that uses them often. A lost part is computed again."""
-    rows = rows.coalesce(task_count(rows.sparkSession)).persist()
+    rows = rows.persist()
     try:
         rows.count()
         yield rows
@@ -95,11 +98,8 @@ def cached(rows: DataFrame) -> Iterator[DataFrame]:
 
 
 def task_count(spark: SparkSession) -> int:
-    """How many tasks keep the cluster busy: its shuffle width, or two per core if that is less."""
-    width = int(spark.conf.get(SHUFFLE_SETTING))
-    if spark.conf.get("spark.dynamicAllocation.enabled", "false").lower() == "true":
-        return width
-    return min(width, 2 * spark.sparkContext.defaultParallelism)
+    """Over how many tasks to spread work: the shuffle width that the session was given."""
+    return int(spark.conf.get(SHUFFLE_SETTING))
 
 
 def fan_out(work: DataFrame, *keys: str) -> DataFrame:

@@ -1,22 +1,21 @@
 """The bar archive: one time-ordered Parquet file per asset and UTC month."""
 
 import json
-import re
-from collections.abc import Sequence
+from collections.abc import Iterable, Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window, WindowSpec
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructField, StructType
 
 from barlake import schemas
-from barlake.functions.paths import DATA_FOLDER, local_path, month_path
-from barlake.functions.times import month_of
+from barlake.functions.paths import DATA_FOLDER, key_month, local_path, month_path
+from barlake.functions.times import epoch_micros, month_of
 from barlake.operators.bars import union_batches
 from barlake.operators.skew import with_index
-from barlake.schemas import ASSET, ASSET_MONTH
+from barlake.schemas import ASSET, ASSET_MONTH, ORDER_COLUMNS
 from barlake.session import materialize, qualified
-from barlake.sources import parquet_files
-from barlake.sources.file_tree import FileTree
+from barlake.sources import parquet_files, scans
+from barlake.sources.file_tree import FileTree, ScannableTree
 
 MONTH_NOT_FOUND = "Monthly file not found: "
 
@@ -24,27 +23,42 @@ SCHEMA_FILE = "bar_schema.json"
 
 _TOP_FOLDER = DATA_FOLDER.rstrip("/")
 
-# Paths that Spark's file source takes literally: no hidden names, wildcards or colons.
-_PLAIN_PATH = re.compile(r"[A-Za-z0-9][\w .-]*(/[A-Za-z0-9][\w .-]*)*", re.ASCII)
-
 
 class Archive:
     """Month files at ``data/ticker/exchange/YYYY/MM/ticker_exchange_YYYYMM.parquet``.
 
     A month's path follows from its key, so reads and merges open the months they need and never
-    list the rest. One job at a time may write to an archive.
+    list the rest. Characters that Spark's readers would trip over are escaped on disk, but in no
+    path that is reported. One job at a time may write to an archive.
     """
 
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
-        self.tree = FileTree(qualified(spark, root))
+        self.tree = ScannableTree(qualified(spark, root))
 
     def schema(self) -> StructType:
         """The columns of a bar: the declared ones, and any that a merge has added."""
-        if self.tree.size(SCHEMA_FILE) is None:
+        widened = self.tree.text(SCHEMA_FILE)
+        if widened is None:
             return StructType.fromDDL(schemas.BARS)
-        with self.tree.open(SCHEMA_FILE) as source:
-            return StructType.fromJson(json.loads(source.read()))
+        return StructType.fromJson(json.loads(widened))
+
+    def widen(self, columns: StructType) -> StructType:
+        """Add those of the columns that the archive lacks, and return its schema.
+
+        Columns are recorded before any file holds them, so that no later merge drops them.
+        """
+        stored = self.schema()
+        for name in set(stored.names) & set(columns.names) - {"ts", *schemas.MEASURES}:
+            was, becomes = (each[name].dataType.simpleString() for each in (stored, columns))
+            if was != becomes:
+                raise ValueError(f"Column {name} is stored as {was}, not as {becomes}")
+        known = {*stored.names, *scans.PLACE}
+        added = [StructField(f.name, f.dataType) for f in columns if f.name not in known]
+        widened = StructType([*stored, *added])
+        if added:
+            self.tree.set_text(SCHEMA_FILE, widened.json())
+        return widened
 
     def is_empty(self) -> bool:
         """Whether no month was ever written."""
@@ -52,35 +66,54 @@ class Archive:
 
     def files(self, pattern: str = "*.parquet") -> DataFrame:
         """The ``path``, ``size_bytes`` and ``modified_at`` of each file whose name matches."""
-        return parquet_files.list_files(self.spark, self.tree, pattern, _TOP_FOLDER)
+        return scans.list_folder(self.spark, self.tree, _TOP_FOLDER, pattern)
 
-    def read(self, columns: Sequence[str] | None = None) -> DataFrame:
-        """Every bar, with its ``year``, ``month`` and ``file_pos``.
+    def read(
+        self,
+        assets: Iterable[tuple[str, str]] | None = None,
+        first_month: tuple[int, int] | None = None,
+        last_month: tuple[int, int] | None = None,
+    ) -> DataFrame:
+        """The bars, with the ``year`` and ``month`` of their file and their ``file_pos`` in it.
 
-        ``columns`` limits what is read besides the asset and the time. Joins with the result are
-        sort-merge unless the other side is marked for broadcast.
+        This is a plain Parquet scan, to which later filters and column choices are pushed. Only
+        the folders of the given ``(ticker, exchange)`` pairs are listed, and only files from the
+        first ``(year, month)`` to the last are opened.
         """
-        return self._read_files(self.files().select("path"), columns)
-
-    def read_months(self, months: DataFrame, columns: Sequence[str] | None = None) -> DataFrame:
+        folders, wanted = [_TOP_FOLDER], F.lit(True)
+        if assets is not None:
+            assets = sorted(set(assets))
+            folders = _outermost({DATA_FOLDER + "/".join(asset) for asset in assets})
+            wanted = F.array(*ASSET).isin([F.lit(list(asset)) for asset in assets])
+        stamp = F.col("year") * 100 + F.col("month")
+        if first_month:
+            wanted &= stamp >= first_month[0] * 100 + first_month[1]
+        if last_month:
+            wanted &= stamp <= last_month[0] * 100 + last_month[1]
+        stored = list(filter(self.tree.exists, folders))
+        bars = scans.scan(self.spark, self.tree, stored, self.schema())
+        return bars.where(wanted).drop("file_path")
+
+    def read_months(self, months: DataFrame) -> DataFrame:
         """:meth:`read` for distinct asset-months. One that is not stored gives no rows."""
-        return self._read_files(months.select(local_path().alias("path")), columns)
+        return self.read_files(months.select(local_path().alias("path"))).drop("file_path")
+
+    def read_files(self, files: DataFrame, whole: bool = False) -> DataFrame:
+        """The rows of the files in a ``path`` column, as ``scans.scan_files`` gives them."""
+        return scans.scan_files(files, self.tree, self.schema(), schemas.FORMER_NAMES, whole)
 
     def read_month(self, ticker: str, exchange: str, year: int, month: int) -> DataFrame:
         """The bars of one asset-month. Raises ``FileNotFoundError`` if it is not stored."""
         path = month_path(ticker, exchange, year, month)
         if self.tree.size(path) is None:
             raise FileNotFoundError(MONTH_NOT_FOUND + path)
-        if _PLAIN_PATH.fullmatch(path):
-            return self.spark.read.schema(self.schema()).parquet(self.tree.uri(path))
-        file = self.spark.range(1).select(F.lit(path).alias("path"))
-        return self._read_files(file, None).select(*self.schema().names)
+        return self.spark.read.schema(self.schema()).parquet(self.tree.uri(path))
 
     def file_rows(self) -> DataFrame:
         """Every row as it lies in its ``file_path``, with a ``row_id`` in order of writing."""
         files = with_index(self.files(), ["modified_at", "path"], "file_number")
-        named = files.select("path", F.col("path").alias("file_path"), "file_number")
-        rows = parquet_files.read_files(named, self.tree, self.schema(), whole=True)
+        numbers = files.select(F.col("path").alias("file_path"), "file_number")
+        rows = self.read_files(files, whole=True).join(numbers, "file_path")
         row_id = F.shiftleft("file_number", 32) + F.col("file_pos")
         return rows.select(row_id.alias("row_id"), "file_path", *self.schema().names)
 
@@ -97,7 +130,7 @@ class Archive:
 
     def replace_months(self, bars: DataFrame) -> DataFrame:
         """Like :meth:`merge`, but the bars become the whole content of their months."""
-        return materialize(self._plan_write(self._admit(bars, ()), ()))
+        return materialize(self._plan_write(self._admit(bars), ()))
 
     def plan_merge(
         self,
@@ -109,85 +142,83 @@ class Archive:
         """Plan a merge of bars into their distinct ``months``; it runs when the result is stored.
 
         Of the new bars of one time, the highest in ``order`` wins, and replaces the whole stored
-        bar. With ``keep_order`` those columns are stored too, and a stored bar that is higher in
-        them stays. Absent months are created, and other months are not opened.
+        bar: the last write wins. Absent months are created, and other months are not opened.
+
+        ``keep_order`` is for bars that are numbered before they land, and may land late. Their
+        order is stored too, and a stored bar that is as high in it stays. Any other write leaves
+        the stored order as it is, so numbers from different counters are never compared, and what
+        was out of date before that write still is.
 
         Each file is replaced in one step and merging twice changes nothing, so a task or the
         whole job may be run again. The result has one row per month, with its
         ``stored_records``, ``last_bar_at`` and ``file_size_bytes``.
         """
+        if not keep_order:
+            renamed = {name: f"_order_{place}" for place, name in enumerate(order)}
+            bars, order = bars.withColumnsRenamed(renamed), list(renamed.values())
         bars = self._admit(bars, () if keep_order else order)
         if self.is_empty():
             return self._plan_write(bars, order)
-        precedence = [*order, "is_new"] if keep_order else ["is_new", *order]
         # A month that was read starts with a row without a time. Writing any other month would
         # replace its stored bars instead of adding to them.
         months = months.select(*ASSET_MONTH)
         stored = self._read_for_merge(months).unionByName(months, allowMissingColumns=True)
-        unread = F.col("is_new") & F.lag("is_new").over(_in_file(precedence)).isNull()
-        return self._plan_write(union_batches(stored, bars), precedence, unread)
-
-    def stored_counts(self, assets: DataFrame) -> DataFrame:
-        """The ``stored_records`` of each given asset that has a month file, from the footers."""
-        folder = F.concat(F.lit(DATA_FOLDER), "ticker", F.lit("/"), "exchange")
-        files = parquet_files.files_under(assets.select(*ASSET, folder.alias("path")), self.tree)
-        stamp = F.regexp_extract("path", r"_([0-9]+)\.parquet\z", 1).try_cast("int")
-        months = files.withColumns({"year": (stamp / 100).cast("int"), "month": stamp % 100})
-        # The folder of one asset also holds those of tickers that continue its name with "/".
-        own = months.where(F.col("path") == local_path())
-        counted = parquet_files.with_row_count(own, self.tree, F.col("path"), "bars")
-        return counted.groupBy(*ASSET).agg(F.sum("bars").alias("stored_records"))
-
-    def _read_files(self, files: DataFrame, columns: Sequence[str] | None) -> DataFrame:
-        schema = self.schema()
-        if columns is not None:
-            schema = StructType([schema[name] for name in (*schemas.BAR_KEY, *columns)])
-        rows = parquet_files.read_files(files, self.tree, schema, skip_missing=True)
-        # The planner takes the bars to be as small as the list of files, and would broadcast them.
-        return rows.withColumns(month_of("ts")).hint("merge")
+        rows = union_batches(stored, bars).withColumn("_is_stored", ~F.col("is_new"))
+        precedence = [*order, "_is_stored"] if keep_order else ["is_new", *order]
+        if not keep_order:
+            rows = _with_stored_order(rows, precedence)
+        unread = F.isnotnull("ts") & F.lag("is_new").over(_in_file(precedence)).isNull()
+        return self._plan_write(rows, precedence, unread)
+
+    def write_former_files(self, tree: FileTree) -> DataFrame:
+        """Write every month to another tree as older programs expect it, and return the months.
+
+        Columns have their former names, the time is marked as UTC, and the asset comes last.
+        """
+        names = [name for name in self.schema().names if name not in (*ASSET, *ORDER_COLUMNS)]
+        bars = self.read().where(F.isnotnull("ts")).withColumns(month_of("ts"))
+        rows = _winners(bars, ["file_pos"]).withColumn("ts", F.timestamp_micros(epoch_micros("ts")))
+        columns = [schemas.FORMER_NAMES.get(name, name) for name in (*names, *ASSET)]
+        renamed = rows.withColumnsRenamed(schemas.FORMER_NAMES)
+        written = parquet_files.write_files(renamed, tree, ASSET_MONTH, month_path, columns)
+        return materialize(written.select(*ASSET_MONTH))
+
+    def stored_counts(self, assets: DataFrame, ledger: DataFrame) -> DataFrame:
+        """The ``stored_records`` of each given asset that has a month file.
+
+        The ledger's count holds for a file of the size that it records. Only the footers of the
+        other files are read.
+        """
+        files = self.files().select(key_month(F.col("path")).alias("place"), "size_bytes")
+        months = files.select("place.*", F.col("size_bytes").alias("file_size_bytes"))
+        recorded = ledger.select(*months.columns, "stored_records")
+        known = months.join(assets, ASSET, "left_semi").join(recorded, months.columns, "left")
+        unknown = F.when(F.isnull("stored_records"), local_path())
+        counted = parquet_files.with_row_count(known, self.tree, unknown, "counted")
+        bars = F.sum(F.coalesce("stored_records", "counted"))
+        return counted.groupBy(*ASSET).agg(bars.alias("stored_records"))
 
     def _read_for_merge(self, months: DataFrame) -> DataFrame:
         """Stored bars, failing before anything is written if a rewrite would lose part of them."""
-        schema = StructType([field for field in self.schema() if field.name not in ASSET])
-        files = months.withColumn("path", local_path())
-        rows = parquet_files.read_files(files, self.tree, schema, skip_missing=True, whole=True)
+        rows = self.read_files(months.select(local_path().alias("path")), whole=True)
         belongs = F.struct(*month_of("ts").values()) == F.struct("year", "month")
+        belongs &= F.isnotnull("ticker") & F.isnotnull("exchange")
         problem = "holds rows that are not of its month, and needs a repair first"
-        return rows.where(_fail_if(~belongs, problem).otherwise(True)).drop("file_pos")
-
-    def _admit(self, bars: DataFrame, unstored: Sequence[str]) -> DataFrame:
-        """Give bars the archive's columns and their month, widening the archive if they have more.
-
-        New columns are recorded before any file holds them, so that no later merge drops them.
-        """
-        stored = self.schema()
-        incoming = bars.drop("year", "month", "file_pos", *unstored).schema
-        for name in set(stored.names) & set(incoming.names) - set(schemas.MEASURES):
-            was, becomes = (each[name].dataType.simpleString() for each in (stored, incoming))
-            if was != becomes:
-                raise ValueError(f"Column {name} is stored as {was}, not as {becomes}")
-        added = [StructField(f.name, f.dataType) for f in incoming if f.name not in stored.names]
-        if added:
-            with self.tree.replace(SCHEMA_FILE) as sink:
-                sink.write(StructType([*stored, *added]).json().encode())
-        passing = [bars.schema[name] for name in unstored if name not in stored.names]
-        columns = StructType([*stored, *added, *passing])
+        return rows.where(_fail_if(~belongs, problem).otherwise(True)).drop("file_path", "file_pos")
+
+    def _admit(self, bars: DataFrame, unstored: Sequence[str] = ()) -> DataFrame:
+        """Give bars the archive's columns and their month, widening it if they have more."""
+        stored = self.widen(StructType([f for f in bars.schema if f.name not in unstored]))
+        if bars.schema["ts"].dataType != stored["ts"].dataType:
+            raise ValueError("Column ts is stored as timestamp_ntz, which means UTC")
+        columns = StructType([*stored, *(bars.schema[name] for name in unstored)])
         return schemas.conform(bars, columns).withColumns(month_of("ts"))
 
     def _plan_write(
         self, bars: DataFrame, precedence: Sequence[str], unread: Column | bool = False
     ) -> DataFrame:
-        """One shuffle and one sort serve both the choice of winners and the order of the files."""
-        following = F.lead("ts").over(_in_file(precedence))
-        ordered = bars.withColumns({"_next": following, "_unread": F.lit(unread)})
-        wins = F.isnotnull("ts") & ~F.col("ts").eqNullSafe(F.col("_next"))
-        keep = _fail_if(F.col("_unread"), "is not among the months to merge").otherwise(wins)
         columns = self.schema().names
-        rows = (
-            ordered.where(keep)
-            .withColumn("ends_file", F.isnull("_next"))
-            .drop("_next", "_unread", *(name for name in precedence if name not in columns))
-        )
+        rows = _winners(bars, precedence, unread).select(*columns, "year", "month", "ends_file")
         return parquet_files.write_files(rows, self.tree, ASSET_MONTH, month_path, columns).select(
             *ASSET_MONTH,
             F.col("file_rows").alias("stored_records"),
@@ -196,11 +227,40 @@ class Archive:
         )
 
 
+def _winners(
+    bars: DataFrame, precedence: Sequence[str], unread: Column | bool = False
+) -> DataFrame:
+    """One bar per time, in order and with the end of each file marked, by one shuffle and sort."""
+    following = F.lead("ts").over(_in_file(precedence))
+    ordered = bars.withColumns({"_next": following, "_unread": F.lit(unread)})
+    wins = F.isnotnull("ts") & ~F.col("ts").eqNullSafe(F.col("_next"))
+    keep = _fail_if(F.col("_unread"), "is not among the months to merge").otherwise(wins)
+    return ordered.where(keep).withColumn("ends_file", F.isnull("_next"))
+
+
 def _in_file(precedence: Sequence[str]) -> WindowSpec:
     """A month's rows by time, with the winner of each time last."""
     return Window.partitionBy(*ASSET_MONTH).orderBy("ts", *precedence)
 
 
+def _with_stored_order(rows: DataFrame, precedence: Sequence[str]) -> DataFrame:
+    """Hand the order columns of each stored bar on to the new bars of its time, which follow it."""
+    names = [name for name in ORDER_COLUMNS if name in rows.columns]
+    so_far = _in_file(precedence).rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    stored = F.last(F.when(~F.col("is_new"), F.struct("ts", *names)), True).over(so_far)
+    replaced = F.when(stored["ts"] == F.col("ts"), stored)
+    return rows.withColumns({name: F.coalesce(replaced[name], name) for name in names})
+
+
+def _outermost(folders: set[str]) -> list[str]:
+    """Leave out folders that lie in another. A name with ``/`` can put one asset's in another's."""
+
+    def is_inner(folder: str) -> bool:
+        return any(folder[:end] in folders for end, mark in enumerate(folder) if mark == "/")
+
+    return sorted(folder for folder in folders if not is_inner(folder))
+
+
 def _fail_if(condition: Column, problem: str) -> Column:
     """The start of a filter that stops the job at a row that meets the condition."""
     message = F.concat_ws(" ", local_path(), F.lit(problem))

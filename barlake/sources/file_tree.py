@@ -3,13 +3,23 @@
 import os
 import posixpath
 import re
+import shutil
 import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager, suppress
+from urllib.parse import unquote
 
 import pyarrow as pa
 from pyarrow import fs
 
+from barlake.session import URI_START
+
+COPY_BUFFER_BYTES = 8 << 20
+
+# What Spark's file sources skip as hidden, expand as a wildcard, or take for a scheme.
+_MISREAD = r"(?<![^/])[._]|(?<=\._COPYING)_|[*?:\[\]{}\\\x00-\x1f]"
+_EMPTY_PART = r"(?<![^/])(?![^/])"
+
 
 class FileTree:
     """A folder, named by a local path or a URI, whose files are addressed by relative paths.
@@ -20,16 +30,24 @@ class FileTree:
 
     def __init__(self, root: str):
         self.root = str(root).rstrip("/")
-        if re.match(r"(?!file:)[a-z0-9]+://", self.root):
-            self._fs, self._base = fs.FileSystem.from_uri(re.sub("^s3[an]:", "s3:", self.root))
+        scheme = re.match(URI_START, self.root)
+        if scheme and scheme[1].lower() != "file":
+            # A file system that PyArrow does not know raises here, and is never taken as local.
+            address = re.sub("^/(?!/)", "///", self.root[scheme.end() :])
+            uri = f"{re.sub('^s3[an]$', 's3', scheme[1].lower())}:{address}"
+            self._fs, self._base = fs.FileSystem.from_uri(uri)
         else:
             self._fs = fs.LocalFileSystem()
-            self._base = os.path.abspath(re.sub("^file:(//)?", "", self.root))
+            self._base = os.path.abspath(re.sub("(?i)^file:(//)?", "", self.root))
             self.root = f"file:{self._base}"
 
     def uri(self, path: str) -> str:
         """The address of a path for Spark's own readers and writers."""
-        return f"{self.root}/{_stored_name(path)}"
+        return f"{self.root}/{self._stored_name(path)}"
+
+    def is_scannable(self, path: str) -> bool:
+        """Whether Spark's readers can open that address, and tell the path from it."""
+        return self._stored_name(path) == path and not re.search(_MISREAD, path)
 
     def exists(self, path: str) -> bool:
         """Whether there is a file or a folder at the path."""
@@ -40,11 +58,31 @@ class FileTree:
         info = self._fs.get_file_info(self._locate(path))
         return info.size if info.is_file else None
 
-    def entries(self, folder: str | None = None) -> Iterator[tuple[str, fs.FileInfo]]:
-        """The path and details of what a folder, or else the root, holds directly."""
+    def entries(
+        self, folder: str | None = None, recursive: bool = False
+    ) -> Iterator[tuple[str, fs.FileInfo]]:
+        """The path and details of what a folder, or else the root, holds."""
         place = self._base if folder is None else self._locate(folder)
-        for info in self._fs.get_file_info(fs.FileSelector(place, allow_not_found=True)):
-            yield _given_name(info.path[len(self._base) + 1 :]), info
+        selector = fs.FileSelector(place, allow_not_found=True, recursive=recursive)
+        for info in self._fs.get_file_info(selector):
+            yield self._given_name(info.path[len(self._base) + 1 :]), info
+
+    def text(self, path: str) -> str | None:
+        """The content of a small text file, or ``None`` if there is no such file."""
+        if self.size(path) is None:
+            return None
+        with self.open(path) as source:
+            return source.read().decode()
+
+    def set_text(self, path: str, text: str) -> None:
+        """Replace a small text file in one step."""
+        with self.replace(path) as sink:
+            sink.write(text.encode())
+
+    def copy_from(self, source: "FileTree", original: str, path: str) -> None:
+        """Replace a file, in one step, by the bytes of one in another tree."""
+        with source.open(original) as content, self.replace(path) as sink:
+            shutil.copyfileobj(content, sink, min(content.size() + 1, COPY_BUFFER_BYTES))
 
     def open(self, path: str) -> pa.NativeFile:
         """Open a file for reading."""
@@ -70,12 +108,25 @@ class FileTree:
             raise
 
     def _locate(self, path: str) -> str:
-        return f"{self._base}/{_stored_name(path)}"
+        return f"{self._base}/{self._stored_name(path)}"
+
+    def _stored_name(self, path: str) -> str:
+        return re.sub(r"(?<![^/])(?=%*\.{0,2}(?![^/]))", "%", path)
+
+    def _given_name(self, path: str) -> str:
+        return re.sub(r"(?<![^/])%(?=%*\.{0,2}(?![^/]))", "", path)
+
 
+class ScannableTree(FileTree):
+    """A tree whose every file Spark can read: what it would misread is stored percent-encoded."""
 
-def _stored_name(path: str) -> str:
-    return re.sub(r"(?<![^/])(?=%*\.{0,2}(?![^/]))", "%", path)
+    def is_scannable(self, path: str) -> bool:
+        """Every path is."""
+        return True
 
+    def _stored_name(self, path: str) -> str:
+        escaped = re.sub(f"%|{_MISREAD}", lambda odd: f"%{ord(odd[0]):02X}", path)
+        return re.sub(_EMPTY_PART, "%", escaped)
 
-def _given_name(path: str) -> str:
-    return re.sub(r"(?<![^/])%(?=%*\.{0,2}(?![^/]))", "", path)
+    def _given_name(self, path: str) -> str:
+        return "/".join("" if part == "%" else unquote(part) for part in path.split("/"))

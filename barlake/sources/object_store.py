@@ -1,21 +1,20 @@
 """Stores that take the second copy of each month file."""
 
-import shutil
 from collections.abc import Iterator
+from fnmatch import fnmatchcase
 from typing import Protocol
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StringType, StructField, StructType
 
 from barlake.operators.skew import drop_copies
-from barlake.schemas import ASSET_MONTH
+from barlake.schemas import ASSET_MONTH, FORMER_NAMES
 from barlake.session import fan_out
 from barlake.sources.file_tree import FileTree
-from barlake.sources.parquet_files import list_files
-
-COPY_BUFFER_BYTES = 8 << 20
+from barlake.sources.scans import LISTING, scan_files
 
 
 class ObjectStore(Protocol):
@@ -31,6 +30,12 @@ class ObjectStore(Protocol):
     def files(self, spark: SparkSession) -> DataFrame:
         """The ``path``, ``size_bytes`` and ``modified_at`` of each month file in the store."""
 
+    def get(self, target: FileTree, files: DataFrame) -> DataFrame:
+        """The reverse of :meth:`put`: copy each row's ``object_key`` to its ``local_path``."""
+
+    def read(self, objects: DataFrame, schema: StructType) -> DataFrame:
+        """The rows of the objects in a ``path`` column, with ``file_path`` and ``file_pos``."""
+
 
 class FolderStore:
     """A store under a local path or a URI such as ``s3://bucket/prefix``."""
@@ -40,29 +45,61 @@ class FolderStore:
 
     def put(self, source: FileTree, files: DataFrame, try_number: int = 1) -> DataFrame:
         """Copy the files byte for byte, spread over the executors."""
-        target = self.tree
-
-        def copy_one(path: str, key: str) -> str | None:
-            try:
-                with source.open(path) as original, target.replace(key) as copy:
-                    shutil.copyfileobj(original, copy, COPY_BUFFER_BYTES)
-            except (OSError, pa.ArrowException) as error:
-                return f"Failed to upload: {error}"
-            return None
-
-        def copy_all(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            for batch in batches:
-                paths, keys = batch["local_path"].to_pylist(), batch["object_key"].to_pylist()
-                errors = pa.array(map(copy_one, paths, keys), pa.string())
-                yield batch.append_column("error_message", errors)
-
-        schema = StructType([*files.schema, StructField("error_message", StringType())])
-        tried = fan_out(files, "object_key").mapInArrow(copy_all, schema)
-        return tried.withColumn("success", F.col("error_message").isNull())
+        return _copy(files, (source, "local_path"), (self.tree, "object_key"), "upload")
 
-    def files(self, spark: SparkSession) -> DataFrame:
-        """List the store, spread over the executors."""
-        return list_files(spark, self.tree)
+    def get(self, target: FileTree, files: DataFrame) -> DataFrame:
+        """Copy the objects byte for byte, spread over the executors."""
+        return _copy(files, (self.tree, "object_key"), (target, "local_path"), "download")
+
+    def files(self, spark: SparkSession, pattern: str = "*.parquet") -> DataFrame:
+        """Ask the store for the keys under each ticker, spread over the executors.
+
+        Keys are not escaped, so Spark's own listing would hide those of tickers such as ``_a``.
+        """
+        tree, schema = self.tree, to_arrow_schema(StructType.fromDDL(LISTING))
+
+        def listed(entries: list) -> pa.RecordBatch:
+            files = [entry for entry in entries if entry[1].is_file]
+            wanted = [entry for entry in files if fnmatchcase(entry[1].base_name, pattern)]
+            rows = [dict(zip(schema.names, (path, file.size, file.mtime))) for path, file in wanted]
+            return pa.RecordBatch.from_pylist(rows, schema)
+
+        def list_prefixes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for prefix in (prefix for batch in batches for prefix in batch["prefix"].to_pylist()):
+                yield listed(list(tree.entries(prefix, recursive=True)))
+
+        top = list(tree.entries())
+        prefixes = pa.array([path for path, entry in top if not entry.is_file], pa.string())
+        work = fan_out(spark.createDataFrame(pa.table({"prefix": prefixes})), "prefix")
+        loose = spark.createDataFrame(pa.table(listed(top)), LISTING)
+        return work.mapInArrow(list_prefixes, LISTING).union(loose)
+
+    def read(self, objects: DataFrame, schema: StructType) -> DataFrame:
+        """Scan the objects with Spark."""
+        return scan_files(objects, self.tree, schema, FORMER_NAMES)
+
+
+def _copy(
+    files: DataFrame, source: tuple[FileTree, str], target: tuple[FileTree, str], verb: str
+) -> DataFrame:
+    """Copy between two trees, each given with the column of its paths, and add the outcomes."""
+
+    def copy_one(original: str, path: str) -> str | None:
+        try:
+            target[0].copy_from(source[0], original, path)
+        except (OSError, pa.ArrowException) as error:
+            return f"Failed to {verb}: {error}"
+        return None
+
+    def copy_all(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            originals, paths = batch[source[1]].to_pylist(), batch[target[1]].to_pylist()
+            errors = pa.array(map(copy_one, originals, paths), pa.string())
+            yield batch.append_column("error_message", errors)
+
+    schema = StructType([*files.schema, StructField("error_message", StringType())])
+    tried = fan_out(files, "object_key").mapInArrow(copy_all, schema)
+    return tried.withColumn("success", F.col("error_message").isNull())
 
 
 class ReplayedStore:
@@ -92,3 +129,11 @@ class ReplayedStore:
     def files(self, spark: SparkSession) -> DataFrame:
         """List the store behind this one."""
         return self.store.files(spark)
+
+    def get(self, target: FileTree, files: DataFrame) -> DataFrame:
+        """Copy from the store behind this one."""
+        return self.store.get(target, files)
+
+    def read(self, objects: DataFrame, schema: StructType) -> DataFrame:
+        """Read from the store behind this one."""
+        return self.store.read(objects, schema)

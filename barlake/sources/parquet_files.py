@@ -1,22 +1,18 @@
-"""List, read and write Parquet files whose paths are the rows of a DataFrame.
+"""Write Parquet files at fixed names, and look at single files from within tasks.
 
-Spark's own file source chooses its file names, and lists and commits every folder on one
-machine. An archive has millions of files at fixed names, so here the tasks open the files,
-while Spark partitions, shuffles and sorts the rows.
+Spark's own writer chooses its file names, and commits every folder on one machine. An archive has
+millions of files at fixed names, so here the tasks write the files, while Spark partitions,
+shuffles and sorts the rows. Reading is left to Spark; see :mod:`barlake.sources.scans`.
 """
 
-from collections.abc import Callable, Iterator, Mapping, Sequence
-from fnmatch import fnmatchcase
-from itertools import chain, groupby, islice
+from collections.abc import Callable, Iterator, Sequence
+from itertools import chain, groupby
 from operator import itemgetter
 
-import numpy as np
-import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
 import pyarrow.parquet as pq
-from pyspark.sql import Column, DataFrame, SparkSession
-from pyspark.sql import functions as F
+from pyspark.sql import Column, DataFrame
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import LongType, StructField, StructType
 
@@ -24,62 +20,11 @@ from barlake.session import fan_out
 from barlake.sources.file_tree import FileTree
 
 ROW_GROUP_ROWS = 250_000
-LISTING_BATCH_ROWS = 10_000
-
-
-def list_files(
-    spark: SparkSession, tree: FileTree, pattern: str = "*.parquet", folder: str | None = None
-) -> DataFrame:
-    """Find the files at any depth whose name matches: ``path, size_bytes, modified_at``.
-
-    The folders of the top two levels, tickers and exchanges, are spread over the tasks.
-    """
-    top = spark.range(1, numPartitions=1).select(F.lit(folder).cast("string").alias("path"))
-    entries = _as_folders(top)
-    for _ in range(2):
-        entries = fan_out(_open_folders(entries, tree, pattern, to_the_end=False), "path")
-    return _open_folders(entries, tree, pattern, to_the_end=True)
-
-
-def files_under(folders: DataFrame, tree: FileTree, pattern: str = "*.parquet") -> DataFrame:
-    """:func:`list_files` for the folders in a ``path`` column, keeping the other columns."""
-    return _open_folders(_as_folders(fan_out(folders, "path")), tree, pattern, to_the_end=True)
-
-
-def _as_folders(paths: DataFrame) -> DataFrame:
-    """In a listing under way, a folder is an entry without a size."""
-    unknown = F.lit(None)
-    return paths.withColumns(
-        {"size_bytes": unknown.cast("long"), "modified_at": unknown.cast("timestamp_ntz")}
-    )
-
-
-def _open_folders(entries: DataFrame, tree: FileTree, pattern: str, to_the_end: bool) -> DataFrame:
-    """Replace each folder by what it holds; files pass through."""
-
-    def contents(entry: dict) -> Iterator[dict]:
-        if entry["size_bytes"] is not None:
-            yield entry
-            return
-        for path, info in tree.entries(entry["path"]):
-            if not info.is_file:
-                inner = {**entry, "path": path}
-                yield from contents(inner) if to_the_end else [inner]
-            elif fnmatchcase(info.base_name, pattern):
-                yield {**entry, "path": path, "size_bytes": info.size, "modified_at": info.mtime}
-
-    def expand(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            found = chain.from_iterable(map(contents, batch.to_pylist()))
-            while some := list(islice(found, LISTING_BATCH_ROWS)):
-                yield pa.RecordBatch.from_pylist(some, batch.schema)
-
-    return entries.mapInArrow(expand, entries.schema)
 
 
 def with_file_size(rows: DataFrame, tree: FileTree, path: Column, name: str) -> DataFrame:
     """Add the size of the file at each row's path; null if there is none."""
-    return _for_each_path(rows, path, name, tree.size)
+    return for_each_path(rows, path, name, tree.size)
 
 
 def with_row_count(rows: DataFrame, tree: FileTree, path: Column, name: str) -> DataFrame:
@@ -92,77 +37,23 @@ def with_row_count(rows: DataFrame, tree: FileTree, path: Column, name: str) ->
         except (FileNotFoundError, pa.ArrowInvalid):
             return None
 
-    return _for_each_path(rows, path, name, from_footer)
+    return for_each_path(rows, path, name, from_footer)
 
 
-def _for_each_path(
-    rows: DataFrame, path: Column, name: str, action: Callable[[str], int | None]
+def for_each_path(
+    rows: DataFrame, path: Column, name: str, action: Callable[[str], object], kind: str = "long"
 ) -> DataFrame:
+    """Add what an action gives for each row's path, or null without one, spread over the tasks."""
+    added = StructType.fromDDL(f"{name} {kind}")
+    arrow_type = to_arrow_schema(added).types[0]
+
     def apply_all(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             found = [None if each is None else action(each) for each in batch["_path"].to_pylist()]
-            yield batch.drop_columns("_path").append_column(name, pa.array(found, pa.int64()))
-
-    result = StructType([*rows.schema, StructField(name, LongType())])
-    return fan_out(rows.withColumn("_path", path), "_path").mapInArrow(apply_all, result)
-
-
-def read_files(
-    files: DataFrame,
-    tree: FileTree,
-    schema: StructType,
-    former_names: Mapping[str, str] | None = None,
-    skip_missing: bool = False,
-    whole: bool = False,
-) -> DataFrame:
-    """Read the files in a ``path`` column: the schema's columns, and ``file_pos`` from 0.
-
-    Other columns of ``files`` are repeated on each row. A column that a file lacks, under its
-    own name and its former one, is null. Other time units and number types are converted.
-    With ``whole``, a file that has a column which the result lacks is an error.
-    """
-    files = fan_out(files, "path")
-    result = StructType([*files.drop("path").schema, StructField("file_pos", LongType()), *schema])
-    wanted, names, former_names = to_arrow_schema(schema), result.names, dict(former_names or {})
-
-    def read_one(path: str, repeated: list[pa.Scalar]) -> Iterator[pa.RecordBatch]:
-        with tree.open(path) as source:
-            file = pq.ParquetFile(source)
-            held = set(file.schema_arrow.names)
-            sources = [name if name in held else former_names.get(name) for name in wanted.names]
-            if whole and (undeclared := held.difference(sources, names)):
-                raise ValueError(f"{path} has undeclared columns: {sorted(undeclared)}")
-            start = 0
-            for batch in file.iter_batches(columns=list(held & set(sources)), use_threads=False):
-                size = batch.num_rows
-                arrays = [pa.repeat(value, size) for value in repeated]
-                arrays.append(pa.array(np.arange(start, start + size, dtype=np.int64)))
-                arrays += [
-                    _convert(batch[name], kind) if name in held else pa.nulls(size, kind)
-                    for name, kind in zip(sources, wanted.types)
-                ]
-                yield pa.record_batch(arrays, names=names)
-                start += size
-
-    def read_all(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            others = batch.drop_columns("path").columns
-            for path, *repeated in zip(batch["path"].to_pylist(), *others):
-                if not skip_missing or tree.size(path) is not None:
-                    yield from read_one(path, repeated)
-
-    return files.mapInArrow(read_all, result)
-
+            yield batch.drop_columns("_path").append_column(name, pa.array(found, arrow_type))
 
-def _convert(values: pa.Array, wanted: pa.DataType) -> pa.Array:
-    if values.type == wanted:
-        return values
-    if not pa.types.is_timestamp(wanted):
-        return values.cast(wanted)
-    if values.type in (pa.string(), pa.large_string()):
-        times = pd.to_datetime(values.to_pandas(), utc=True, format="ISO8601", errors="coerce")
-        values = pa.array(times)
-    return values.cast(options=pc.CastOptions(wanted, allow_time_truncate=True))
+    result = StructType([*rows.schema, *added])
+    return fan_out(rows.withColumn("_path", path)).mapInArrow(apply_all, result)
 
 
 def write_files(
@@ -198,7 +89,7 @@ def write_files(
         with tree.replace(path_of(*key)) as sink:
             with _parquet_writer(sink, first.select(columns).schema) as writer:
                 for group in _row_groups(chain([first], parts)):
-                    writer.write_table(group.select(columns))
+                    writer.write_table(group.select(columns).cast(writer.schema))
                     count += group.num_rows
             last, size = group.to_batches()[-1][-1:], sink.tell()
             if not last["ends_file"][0].as_py():
@@ -223,11 +114,15 @@ def write_empty_files(
             _parquet_writer(sink, arrow_schema).close()
             return sink.tell()
 
-    return _for_each_path(rows, path, "file_size_bytes", write_one)
+    return for_each_path(rows, path, "file_size_bytes", write_one)
 
 
 def _parquet_writer(sink: pa.NativeFile, schema: pa.Schema) -> pq.ParquetWriter:
     text_columns = [field.name for field in schema if pa.types.is_string(field.type)]
+    # Arrow labels instants with the session's zone, on which no file may depend.
+    for place, field in enumerate(schema):
+        if pa.types.is_timestamp(field.type) and field.type.tz:
+            schema = schema.set(place, field.with_type(pa.timestamp("us", "UTC")))
     return pq.ParquetWriter(sink, schema, compression="snappy", use_dictionary=text_columns)
 
 

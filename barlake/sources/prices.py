@@ -36,7 +36,14 @@ Transport = Callable[[str, Mapping[str, str], float], tuple[int, str]]
 
 
 class PriceService(Protocol):
-    """Answers calls with JSON bodies."""
+    """Answers calls with JSON bodies.
+
+    Attributes:
+        calls_per_chunk: After so many calls, their answers are landed, and are safe from a failure
+            of the job. ``None`` if calls cost nothing to repeat.
+    """
+
+    calls_per_chunk: int | None
 
     def call(self, calls: DataFrame) -> DataFrame:
         """Make one call per row of ``request_id, ticker, resolution, start_sent, end_sent``.
@@ -69,6 +76,7 @@ class HttpPriceService:
     connections: int = 16
     timeout_seconds: float = 120.0
     transport: Transport = http_get
+    calls_per_chunk: int = 2000
 
     def __post_init__(self) -> None:
         if not self.token:
@@ -104,6 +112,7 @@ class RecordedPriceService:
     """Answers each call with the recorded response that has its ``request_id``."""
 
     responses: DataFrame
+    calls_per_chunk: int | None = None
 
     def call(self, calls: DataFrame) -> DataFrame:
         """A call that was not recorded fails as a broken link would."""

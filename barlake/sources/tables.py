@@ -1,86 +1,147 @@
-"""Bookkeeping tables as plain Parquet folders that are never overwritten.
+"""Bookkeeping tables: plain Parquet folders that are written once, and a list of those that count.
 
-Every write goes to a new numbered folder, and counts only once Spark has marked that folder as
-complete. A job that stops while writing therefore leaves the table as it was. One job at a time
-may write to a table.
+Every write goes to a new folder, and counts once the list, a small file, is replaced by one that
+names it. A job that stops while writing therefore leaves the table as it was, and neither a read
+nor a write looks at older history than the list names. Folders that it no longer names are left to
+the store's retention rules. One job at a time may write to a table.
 """
 
+import json
 import re
 import uuid
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterable, Sequence
 from functools import reduce
+from typing import NamedTuple
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from barlake.operators.skew import latest_per_key
-from barlake.schemas import conform
-from barlake.session import qualified
+from barlake.schemas import conform, no_rows
+from barlake.session import materialize, qualified
 from barlake.sources.file_tree import FileTree
 
 Rows = DataFrame | Callable[[], DataFrame]
 
-_LABEL = r"[A-Za-z0-9_.-]+"
-_FOLDER = re.compile(rf"([0-9]{{10}})-({_LABEL})")
+# Small folders are merged once there are so many. Those of so many bytes are left as they are.
+MERGE_AFTER = 16
+LARGE_BYTES = 256 << 20
 
+_LIST_FILE = "current.json"
+_SNAPSHOT = 1
 
-class _NumberedFolders:
+
+class _Part(NamedTuple):
+    """A folder, the label that wrote it, how often it was merged, and the range that it covers."""
+
+    folder: str
+    label: str | None = None
+    merges: int = 0
+    low: int | None = None
+    high: int | None = None
+    large: bool = False
+
+
+class _Folders:
     def __init__(self, spark: SparkSession, root: str, schema: str):
         self.spark = spark
         self.schema = schema
         self.tree = FileTree(qualified(spark, root))
 
-    def _folders(self) -> list[tuple[str, str]]:
-        """The name and label of every folder, complete or not, oldest first."""
-        matches = (_FOLDER.fullmatch(name) for name, _ in self.tree.entries())
-        return sorted((match[0], match[2]) for match in matches if match)
+    def _parts(self) -> list[_Part]:
+        return [_Part(**part) for part in json.loads(self.tree.text(_LIST_FILE) or "[]")]
 
-    def _is_complete(self, folder: str) -> bool:
-        return self.tree.size(f"{folder}/_SUCCESS") is not None
+    def _commit(self, added: Iterable[_Part], retired: Sequence[_Part] = ()) -> None:
+        """Change the list in one step. A label that leaves it first gets a file of its own."""
+        for part in retired:
+            if part.label:
+                self.tree.set_text(f"labels/{part.label}", part.folder)
+        gone = set(retired)
+        parts = [*(part for part in self._parts() if part not in gone), *added]
+        self.tree.set_text(_LIST_FILE, json.dumps([part._asdict() for part in parts]))
 
-    def _write_once(self, rows: Rows, label: str) -> DataFrame:
-        for name, its_label in self._folders():
-            if its_label == label and self._is_complete(name):
-                return self._read([name])
-        return self._write(rows if isinstance(rows, DataFrame) else rows(), label)
-
-    def _write(self, rows: DataFrame, label: str) -> DataFrame:
-        if not re.fullmatch(_LABEL, label):
+    def _written_as(self, label: str) -> DataFrame | None:
+        if not re.fullmatch(r"[A-Za-z0-9_.-]+", label):
             raise ValueError(f"Use only letters, digits, '_', '.' and '-' in {label!r}")
-        number = 1 + max((int(name[:10]) for name, _ in self._folders()), default=0)
-        folder = f"{number:010d}-{label}"
-        writer = conform(rows, self.schema).write
-        writer.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true").parquet(
-            self.tree.uri(folder)
-        )
-        return self._read([folder])
+        listed = (part.folder for part in self._parts() if part.label == label)
+        folder = next(listed, None) or self.tree.text(f"labels/{label}")
+        return self._read([_Part(folder)]) if folder else None
+
+    def _write(self, rows: DataFrame, kind: str = "rows") -> _Part:
+        part = _Part(f"parts/{kind}-{uuid.uuid4().hex}")
+        conform(rows, self.schema).write.parquet(self.tree.uri(part.folder))
+        return part
+
+    def _read(self, parts: Sequence[_Part]) -> DataFrame:
+        if not parts:
+            return no_rows(self.spark, self.schema)
+        folders = (self.tree.uri(part.folder) for part in parts)
+        return self.spark.read.schema(self.schema).parquet(*folders, recursiveFileLookup=True)
 
-    def _read(self, folders: Sequence[str]) -> DataFrame:
-        if not folders:
-            return conform(self.spark.range(1).limit(0), self.schema)
-        return self.spark.read.schema(self.schema).parquet(*map(self.tree.uri, folders))
+    def _is_large(self, part: _Part) -> bool:
+        return sum(file.size or 0 for _, file in self.tree.entries(part.folder)) >= LARGE_BYTES
 
+    def _merge_small(self, among: Callable[[_Part], bool] = lambda _: True) -> None:
+        """Merge small folders of equal standing, so that a row is rewritten only a few times."""
+        merges = 0
+        while True:
+            alike = [p for p in self._parts() if p.merges == merges and not p.large and among(p)]
+            if len(alike) < MERGE_AFTER:
+                return
+            merges += 1
+            merged = self._write(self._read(alike).hint("rebalance"), "merged")
+            ends = [end for part in alike for end in (part.low, part.high) if end is not None]
+            covered = min(ends, default=None), max(ends, default=None)
+            large = self._is_large(merged)
+            self._commit([_Part(merged.folder, None, merges, *covered, large)], alike)
 
-class AppendLog(_NumberedFolders):
-    """A table that only grows. Labels make its appends safe to repeat."""
+
+class AppendLog(_Folders):
+    """A table that only grows. Labels make its appends safe to repeat.
+
+    The range of ``id_column`` is noted with each append, so that no one has to scan for it.
+    """
+
+    def __init__(self, spark: SparkSession, root: str, schema: str, id_column: str | None = None):
+        super().__init__(spark, root, schema)
+        self.id_column = id_column
 
     def read(self) -> DataFrame:
         """All rows appended so far."""
-        return self._read([name for name, _ in self._folders() if self._is_complete(name)])
+        return self._read(self._parts())
+
+    def read_ids(self, low: int, high: int) -> DataFrame:
+        """The rows with ids from ``low`` to ``high``, from just the folders that may hold some."""
+        held = [p for p in self._parts() if p.low is not None and p.low <= high and low <= p.high]
+        return self._read(held).where(F.col(self.id_column).between(low, high))
+
+    def highest_id(self) -> int:
+        """The highest id so far, or 0."""
+        return max((part.high for part in self._parts() if part.high is not None), default=0)
 
     def append(self, label: str, rows: Rows) -> DataFrame:
         """Append rows once per label, and return what is stored under that label.
 
         Given as a function, the rows are not even planned if the label is already used.
         """
-        return self._write_once(rows, label)
+        if (stored := self._written_as(label)) is not None:
+            return stored
+        rows, ids = rows if isinstance(rows, DataFrame) else rows(), Observation()
+        if self.id_column:
+            ends = F.min(self.id_column).alias("low"), F.max(self.id_column).alias("high")
+            part = self._write(rows.observe(ids, *ends))._replace(**ids.get)
+        else:
+            part = self._write(rows)
+        self._commit([part._replace(label=label, large=self._is_large(part))])
+        self._merge_small()
+        return self._read([part])
 
 
-class KeyedTable(_NumberedFolders):
+class KeyedTable(_Folders):
     """A table with one row per key: the latest snapshot, overlaid with the changes since.
 
     An upsert writes only the changed rows. After ``compact_after`` of them they are folded into
-    a new snapshot. Older folders are no longer read, and are left to the store's retention rules.
+    a new snapshot, which suits tables with a row per asset or month, but not one per bar.
     """
 
     def __init__(
@@ -108,40 +169,95 @@ class KeyedTable(_NumberedFolders):
 
     def replace(self, rows: DataFrame) -> DataFrame:
         """Make the rows the whole table, and return them as stored."""
-        return self._write(rows, "snapshot")
+        snapshot = self._write(rows, "snapshot")._replace(merges=_SNAPSHOT)
+        self._commit([snapshot], self._parts())
+        return self._read([snapshot])
 
     def upsert(self, rows: DataFrame, label: str | None = None) -> DataFrame:
         """Insert or replace whole rows, one per key, and return them as stored.
 
         With a label, this happens only the first time.
         """
-        stored = self._write_once(rows, f"changes.{label or uuid.uuid4().hex}")
+        if label and (stored := self._written_as(label)) is not None:
+            return stored
+        change = self._write(rows)._replace(label=label)
+        self._commit([change])
         if len(self._current()[1]) >= self.compact_after:
             self.compact()
-        return stored
+        return self._read([change])
 
     def compact(self) -> None:
         """Fold all changes into a new snapshot."""
         self.replace(self.read())
 
-    def _current(self) -> tuple[list[str], list[str]]:
-        """The latest complete snapshot, if any, and the complete changes after it."""
-        changes = []
-        for name, label in reversed(self._folders()):
-            if self._is_complete(name):
-                if label == "snapshot":
-                    return [name], changes
-                changes.insert(0, name)
-        return [], changes
-
-    def _latest(self, changes: Sequence[str]) -> DataFrame:
+    def _current(self) -> tuple[list[_Part], list[_Part]]:
+        """The snapshot, if any, and the changes after it."""
+        parts = self._parts()
+        first_change = sum(part.merges == _SNAPSHOT for part in parts)
+        return parts[:first_change], parts[first_change:]
+
+    def _latest(self, changes: Sequence[_Part]) -> DataFrame:
         if len(changes) == 1:
             return self._read(changes)
-        parts = [self._read([name]).withColumn("_age", F.lit(n)) for n, name in enumerate(changes)]
+        parts = [self._read([part]).withColumn("_age", F.lit(n)) for n, part in enumerate(changes)]
         combined = reduce(lambda older, newer: older.unionByName(newer), parts)
         return latest_per_key(combined, self.key, ["_age"]).drop("_age")
 
 
+class PartitionedTable(_Folders):
+    """A large table, of which a change reads and writes only the partitions that it touches.
+
+    ``partition`` gives each row a whole number, such as the number of its day, and may not change
+    once the table has rows. There should be thousands of partitions at most.
+    """
+
+    def __init__(self, spark: SparkSession, root: str, schema: str, partition: Column):
+        super().__init__(spark, root, schema)
+        self.partition = partition
+
+    def partitions(self) -> set[int]:
+        """The partitions that hold rows."""
+        return {part.low for part in self._parts()}
+
+    def read(self, partitions: Iterable[int] | None = None) -> DataFrame:
+        """The rows of some partitions, or of all. Later writes do not change them."""
+        return self._read(self._parts() if partitions is None else self._parts_of(partitions))
+
+    def append(self, rows: DataFrame) -> set[int]:
+        """Add rows, and return the partitions that got some."""
+        parts = self._write_partitions(rows)
+        self._commit(part._replace(large=self._is_large(part)) for part in parts)
+        for touched in parts:
+            self._merge_small(lambda part, number=touched.low: part.low == number)
+        return {part.low for part in parts}
+
+    def replace(self, rows: DataFrame, partitions: Iterable[int] | None = None) -> None:
+        """Put the rows in place of those of some partitions, or of all, in one step."""
+        replaced = self._parts() if partitions is None else self._parts_of(partitions)
+        self._commit(self._write_partitions(rows), replaced)
+
+    def upsert(self, rows: DataFrame, key: Sequence[str]) -> DataFrame:
+        """Insert or replace whole rows, whose key decides their partition, and return them."""
+        rows = materialize(conform(rows, self.schema))
+        touched = [number for (number,) in rows.select(self.partition).distinct().collect()]
+        kept = self.read(touched).join(rows, list(key), "left_anti")
+        self.replace(rows.unionByName(kept), touched)
+        return rows
+
+    def _parts_of(self, partitions: Iterable[int]) -> list[_Part]:
+        wanted = set(partitions)
+        return [part for part in self._parts() if part.low in wanted]
+
+    def _write_partitions(self, rows: DataFrame) -> list[_Part]:
+        folder = f"parts/{uuid.uuid4().hex}"
+        numbered = conform(rows, self.schema).withColumn("partition", self.partition)
+        writer = numbered.hint("rebalance", "partition").write.partitionBy("partition")
+        writer.parquet(self.tree.uri(folder))
+        written = (path for path, entry in self.tree.entries(folder) if not entry.is_file)
+        numbers = {path: int(path.rpartition("=")[2]) for path in written if "=" in path}
+        return [_Part(path, low=number, high=number) for path, number in numbers.items()]
+
+
 def write_table(rows: DataFrame, folder: str, *partition_by: str) -> DataFrame:
     """Write rows as a new Parquet table, and return them as stored. The folder must not exist."""
     rows.write.partitionBy(*partition_by).parquet(folder)

@@ -1,28 +1,28 @@
 """Streams that keep bars current.
 
-A correction is accepted at any age, which rules out watermarks. Where a stream needs the earlier
-bars, the archive is its state, so the cost of a batch follows the months it touches.
+A correction is accepted at any age, which rules out watermarks. Where a stream needs earlier
+rows, the archive or a partitioned table is its state, so a batch costs only what it touches.
 """
 
 from collections.abc import Callable
 from datetime import datetime
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from barlake.analytics.resample import resample_trades, rollup
-from barlake.functions.times import slot_start, utc_now
+from barlake.functions.times import MINUTES_PER_DAY, period_of, slot_start, utc_now
 from barlake.lake import Lake
 from barlake.operators.bars import group_by_month, readable_records, thin_hot_months
 from barlake.operators.registry import active_assets
 from barlake.plans.ingest import ingest_responses
 from barlake.plans.replicate import Retry
-from barlake.schemas import ASSET, ASSET_FIELDS, BAR_KEY, DELIVERY_ORDER, MEASURES
+from barlake.schemas import ASSET, ASSET_FIELDS, BAR_KEY, BARS, DELIVERY_ORDER
 from barlake.session import cached
 from barlake.sources.archive import Archive
-from barlake.sources.tables import KeyedTable
-from barlake.streaming.batches import for_each_batch, keep_table_current
+from barlake.sources.tables import KeyedTable, PartitionedTable
+from barlake.streaming.batches import for_each_batch, for_touched_history
 
 HOURLY_BARS = f"""
     {ASSET_FIELDS}, ts timestamp_ntz,
@@ -33,6 +33,13 @@ PRICE_BOARD = f"""
     last_received_at timestamp_ntz"""
 
 
+def bar_table(
+    spark: SparkSession, root: str, schema: str = BARS, days_per_partition: int = 1
+) -> PartitionedTable:
+    """A table for streamed bars. A batch rewrites the partitions that its bars fall into."""
+    return PartitionedTable(spark, root, schema, period_of("ts", days_per_partition))
+
+
 def start_ingest(
     responses: DataFrame,
     lake: Lake,
@@ -51,19 +58,25 @@ def start_ingest(
 
 def start_trade_bars(
     trades: DataFrame,
-    table: KeyedTable,
+    table: PartitionedTable,
     checkpoint: str,
     every: str | None = None,
     width_minutes: int = 1,
 ) -> StreamingQuery:
-    """Keep a table of bars current from trades that may come late and more than once."""
-    return keep_table_current(resample_trades(trades, width_minutes), table, checkpoint, every)
+    """Keep a :func:`bar_table` current from trades that may come late and more than once."""
+    if MINUTES_PER_DAY % width_minutes:
+        raise ValueError("The width of a bar must divide a day")
+
+    def rebuild(_: DataFrame, history: DataFrame, touched: set[int]) -> None:
+        table.replace(resample_trades(history, width_minutes), touched)
+
+    return for_touched_history(trades, table.partition, rebuild, checkpoint, every)
 
 
 def start_hourly_bars(
     records: DataFrame,
     minute_bars: Archive,
-    table: KeyedTable,
+    table: PartitionedTable,
     checkpoint: str,
     every: str | None = None,
 ) -> StreamingQuery:
@@ -79,8 +92,8 @@ def start_hourly_bars(
             thinned = thin_hot_months(timed, months, DELIVERY_ORDER)
             minute_bars.plan_merge(thinned, months, DELIVERY_ORDER, keep_order=True).count()
             touched = timed.select(*ASSET, slot_start("ts", 60).alias("ts")).distinct()
-            hours = rollup(minute_bars.read_months(months, MEASURES), 60)
-            table.upsert(hours.join(touched, BAR_KEY, "left_semi"))
+            hours = rollup(minute_bars.read_months(months), 60)
+            table.upsert(hours.join(touched, BAR_KEY, "left_semi"), BAR_KEY)
 
     return for_each_batch(records, update, checkpoint, every)
 
@@ -100,5 +113,10 @@ def start_price_board(
     checkpoint: str,
     every: str | None = None,
 ) -> StreamingQuery:
-    """Keep a ``PRICE_BOARD`` of :func:`latest_prices`, which late deliveries never set back."""
-    return keep_table_current(latest_prices(records, registry), table, checkpoint, every)
+    """Keep a ``PRICE_BOARD`` of :func:`latest_prices`, which late deliveries never set back.
+
+    Its state, a row per asset, keeps the shuffle width of the session that first started it. A
+    replayed batch is written again, which does no harm and lets Spark rebuild that state.
+    """
+    changes = latest_prices(records, registry)
+    return for_each_batch(changes, lambda rows, _: table.upsert(rows), checkpoint, every)

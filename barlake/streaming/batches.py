@@ -1,17 +1,12 @@
 """What all streams share: reading landed files, and handling them one micro-batch at a time."""
 
-from collections.abc import Callable, Iterator
+from collections.abc import Callable
 from concurrent.futures import Future
-from contextlib import contextmanager
-from threading import Lock
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
-from barlake.session import SHUFFLE_SETTING, task_count
-from barlake.sources.tables import KeyedTable
-
-_STARTING = Lock()
+from barlake.sources.tables import PartitionedTable
 
 
 def landed_files(
@@ -45,28 +40,24 @@ def for_each_batch(
     return query
 
 
-def keep_table_current(
-    aggregate: DataFrame, table: KeyedTable, checkpoint: str, every: str | None = None
+def for_touched_history(
+    stream: DataFrame,
+    partition: Column,
+    handle: Callable[[DataFrame, DataFrame, set[int]], object],
+    checkpoint: str,
+    every: str | None = None,
 ) -> StreamingQuery:
-    """Start upserting the rows of a streaming aggregate into a table as they change.
+    """Start keeping a stream's rows in a partitioned table beside its checkpoint.
 
-    A replayed batch is written again, which does no harm and lets Spark rebuild its state.
+    ``handle`` gets each batch, all rows so far of the partitions that the batch touched, and the
+    numbers of those. No row is too late, yet a batch costs the same however long the history is.
+    A replayed batch is kept twice, so ``handle`` must count copies of a row once.
     """
-    with _state_partitions(aggregate.sparkSession):
-        return for_each_batch(aggregate, lambda rows, _: table.upsert(rows), checkpoint, every)
-
+    spark, schema = stream.sparkSession, stream.schema.toNullable().toDDL()
+    history = PartitionedTable(spark, f"{checkpoint}/history", schema, partition)
 
-@contextmanager
-def _state_partitions(spark: SparkSession) -> Iterator[None]:
-    """Start a query with no more state partitions than the cluster can use.
+    def update(batch: DataFrame, _: str) -> None:
+        if touched := history.append(batch):
+            handle(batch, history.read(touched), touched)
 
-    A query keeps the shuffle width that it first started with. Adaptive execution does not
-    narrow it, and every partition costs a commit in every batch.
-    """
-    with _STARTING:
-        width = spark.conf.get(SHUFFLE_SETTING)
-        spark.conf.set(SHUFFLE_SETTING, task_count(spark))
-        try:
-            yield
-        finally:
-            spark.conf.set(SHUFFLE_SETTING, width)
+    return for_each_batch(stream, update, checkpoint, every)

@@ -3,20 +3,20 @@
 from collections.abc import Callable
 from datetime import datetime, timedelta
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from barlake.analytics.windows import HISTORY, with_day
-from barlake.functions.times import instant, minutes, utc_now, whole_units
+from barlake.functions.times import instant, minutes, period_of, utc_now, whole_units
 from barlake.operators.ledger import upload_states
 from barlake.operators.payloads import request_failed
 from barlake.operators.registry import frequency_hours
 from barlake.operators.skew import drop_copies, highest, lookup_join, nearest, salted_join
 from barlake.schemas import ASSET, ASSET_FIELDS, ASSET_MONTH, ASSET_MONTH_FIELDS
 from barlake.session import cached
-from barlake.sources.tables import AppendLog, KeyedTable
-from barlake.streaming.batches import for_each_batch, keep_table_current
+from barlake.sources.tables import KeyedTable, PartitionedTable
+from barlake.streaming.batches import for_each_batch, for_touched_history
 
 DEFAULT_PATIENCE = timedelta(minutes=5)
 
@@ -33,11 +33,34 @@ SILENCES = f"""
 FEED_BREAKS = f"""
     {ASSET_FIELDS}, silent_from timestamp_ntz, silent_until timestamp_ntz, limit_hours int"""
 
+# The partition of the silences that have not ended, after those of all periods.
+_ONGOING = 1 << 40
+_BEFORE_ALL = datetime.min
+
+
+def outcome_table(
+    spark: SparkSession, root: str, ids_per_partition: int = 1 << 20
+) -> PartitionedTable:
+    """A table of ``REQUEST_OUTCOMES``, partitioned by ranges of ids."""
+    partition = F.floor(F.col("request_id") / ids_per_partition)
+    return PartitionedTable(spark, root, REQUEST_OUTCOMES, partition)
+
+
+def silence_tables(
+    spark: SparkSession, root: str, days_per_partition: int = 1
+) -> tuple[PartitionedTable, PartitionedTable]:
+    """Tables of ``FEED_BREAKS`` and ``SILENCES``, partitioned alike by when a spell ended."""
+    ended = F.coalesce(period_of("silent_until", days_per_partition), F.lit(_ONGOING))
+    reported = F.when(F.col("ongoing"), _ONGOING).otherwise(ended)
+    return (
+        PartitionedTable(spark, f"{root}/breaks", FEED_BREAKS, ended),
+        PartitionedTable(spark, f"{root}/silences", SILENCES, reported),
+    )
+
 
 def start_upload_states(
     attempts: DataFrame,
     ledger: DataFrame,
-    log: AppendLog,
     table: KeyedTable,
     checkpoint: str,
     every: str | None = None,
@@ -45,30 +68,37 @@ def start_upload_states(
     """Keep a table of ``UPLOAD_STATES`` current for the months that the ledger knows.
 
     A late success can split a series of failures at any point. The attempts are therefore kept
-    as rows of ``log``, not as one ever-growing value per month, and touched months are recounted.
+    as rows, partitioned by calendar month, and the asset-months of a batch are recounted.
     """
 
-    def update(batch: DataFrame, batch_key: str) -> None:
-        landed = log.append(batch_key, drop_copies(batch, ["attempt_seq"]))
-        touched = landed.select(*ASSET_MONTH).distinct().join(ledger, ASSET_MONTH, "left_semi")
-        history = lookup_join(log.read(), touched, ASSET_MONTH, ["attempt_seq"], "left_semi")
-        with cached(drop_copies(history, ["attempt_seq"])) as distinct_attempts:
+    def recount(batch: DataFrame, history: DataFrame, _: set[int]) -> None:
+        touched = batch.select(*ASSET_MONTH).distinct().join(ledger, ASSET_MONTH, "left_semi")
+        theirs = lookup_join(history, touched, ASSET_MONTH, ["attempt_seq"], "left_semi")
+        with cached(drop_copies(theirs, ["attempt_seq"])) as distinct_attempts:
             table.upsert(upload_states(distinct_attempts))
 
-    return for_each_batch(attempts, update, checkpoint, every)
+    month = F.col("year").cast("long") * 100 + F.col("month")
+    return for_touched_history(attempts, month, recount, checkpoint, every)
 
 
 def request_outcomes(
     requests: DataFrame, responses: DataFrame, patience: timedelta = DEFAULT_PATIENCE
 ) -> DataFrame:
-    """Whether each request was answered in time, and how. Also works on streams.
+    """Whether each request was answered in time, and how.
 
     An outer join of streams would need a watermark, hold back the newest requests and drop late
     rows. Aggregating both sides by request gives an outcome at once, and corrects it later.
     """
-    events = requests.select("request_id", "requested_at").unionByName(
+    return _outcomes(_request_events(requests, responses), patience)
+
+
+def _request_events(requests: DataFrame, responses: DataFrame) -> DataFrame:
+    return requests.select("request_id", "requested_at").unionByName(
         responses.select("request_id", "fetched_at", "status_code"), allowMissingColumns=True
     )
+
+
+def _outcomes(events: DataFrame, patience: timedelta) -> DataFrame:
     matched = events.groupBy("request_id").agg(
         *(F.max(name).alias(name) for name in ("requested_at", "fetched_at", "status_code"))
     )
@@ -86,14 +116,18 @@ def request_outcomes(
 def start_request_outcomes(
     requests: DataFrame,
     responses: DataFrame,
-    table: KeyedTable,
+    table: PartitionedTable,
     checkpoint: str,
     every: str | None = None,
     patience: timedelta = DEFAULT_PATIENCE,
 ) -> StreamingQuery:
-    """Keep a table of ``REQUEST_OUTCOMES`` current, whichever side lands first."""
-    outcomes = request_outcomes(requests, responses, patience)
-    return keep_table_current(outcomes, table, checkpoint, every)
+    """Keep an :func:`outcome_table` current, whichever side lands first."""
+
+    def rematch(_: DataFrame, history: DataFrame, touched: set[int]) -> None:
+        table.replace(_outcomes(history, patience), touched)
+
+    events = _request_events(requests, responses)
+    return for_touched_history(events, table.partition, rematch, checkpoint, every)
 
 
 def _exceeds_limit(start: Column, end: Column) -> Column:
@@ -105,7 +139,12 @@ def update_breaks(breaks: DataFrame, deliveries: DataFrame) -> DataFrame:
 
     An asset's breaks are its pauses over the limit, and the open-ended times before its first
     and after its last delivery. Shorter pauses can only get shorter, so nothing else is kept.
+    Breaks that ended before the first of the new deliveries cannot change, and may be left out.
     """
+    # Where they are, one break that ends before all times stands in for them.
+    cut_off = breaks.groupBy(*ASSET).agg(F.every(F.isnotnull("silent_from")).alias("cut_off"))
+    stand_ins = cut_off.where("cut_off").select(*ASSET, instant(_BEFORE_ALL).alias("silent_until"))
+    breaks = breaks.unionByName(stand_ins, allowMissingColumns=True)
     resumed = breaks.dropna(subset="silent_until").withColumn("ts", F.col("silent_until"))
     paused = breaks.dropna(subset="silent_from").withColumn("ts", F.col("silent_from"))
     events = (
@@ -120,7 +159,8 @@ def update_breaks(breaks: DataFrame, deliveries: DataFrame) -> DataFrame:
     )
     previous, ts = F.col("silent_from"), F.col("ts")
     steady = F.col("steady").eqNullSafe(True)
-    is_break = previous.isNull() | (~steady & _exceeds_limit(previous, ts))
+    is_first = previous.isNull() & (ts > instant(_BEFORE_ALL))
+    is_break = is_first | (~steady & _exceeds_limit(previous, ts))
     closed = steps.where(is_break).select(*ASSET, previous, ts.alias("silent_until"), "limit_hours")
     still_open = events.groupBy(*ASSET).agg(
         F.max(ts).alias("silent_from"), F.max_by("limit_hours", ts).alias("limit_hours")
@@ -143,8 +183,8 @@ def silences(breaks: DataFrame, now: datetime) -> DataFrame:
 def start_feed_silences(
     records: DataFrame,
     registry: DataFrame,
-    breaks: KeyedTable,
-    table: KeyedTable,
+    breaks: PartitionedTable,
+    table: PartitionedTable,
     checkpoint: str,
     every: str | None = None,
     clock: Callable[[], datetime] = utc_now,
@@ -152,15 +192,24 @@ def start_feed_silences(
     """Keep a table of ``SILENCES``: spells in which an active asset got nothing for too long.
 
     A late delivery splits or removes a silence. Ongoing ones are brought up to date with every
-    batch, whichever assets it holds. ``breaks`` is the stream's own state.
+    batch, whichever assets it holds. ``breaks`` is the stream's own state. Of both
+    :func:`silence_tables`, a batch rewrites only the partitions from its earliest delivery on.
     """
     limits = registry.where("is_active").select(*ASSET, frequency_hours().alias("limit_hours"))
 
     def update(batch: DataFrame, _: str) -> None:
         now = clock()
         times = batch.where(F.col("ts") < instant(now)).distinct()
-        deliveries = salted_join(times, limits, ASSET, ["ts"])
-        table.replace(silences(breaks.replace(update_breaks(breaks.read(), deliveries)), now))
+        with cached(salted_join(times, limits, ASSET, ["ts"])) as deliveries:
+            ends = deliveries.withColumnRenamed("ts", "silent_until")
+            earliest = ends.agg(F.coalesce(F.min(breaks.partition), F.lit(_ONGOING))).first()[0]
+
+            def affected(each: PartitionedTable) -> list[int]:
+                return [number for number in each.partitions() if number >= earliest]
+
+            updated = update_breaks(breaks.read(affected(breaks)), deliveries)
+            breaks.replace(updated, affected(breaks))
+            table.replace(silences(breaks.read(affected(breaks)), now), affected(table))
 
     arrivals = records.select(*ASSET, F.col("received_at").alias("ts"))
     return for_each_batch(arrivals, update, checkpoint, every)

@@ -187,6 +187,7 @@ class Maker(random.Random):
             path = "data/" + key_of(*asset.values(), *filed)
             row = {"row_id": row_id, "file_path": path, **asset, "ts": self._maybe(ts, 0.02)}
             rows.append({**row, **self._measures(asset), "note": self._maybe("by hand", 0.9)})
+        self._archived = rows
         return rows
 
     def fetch_requests(self):
@@ -356,6 +357,27 @@ class Maker(random.Random):
             for path in paths
         ]
 
+    def replica_bars(self):
+        def copy_of(row):
+            stamp = row["file_path"].removesuffix(".parquet").rpartition("_")[2]
+            faults = [{"close": None}, {"note": ""}, {"ts": self._time()}]
+            changes = self.choice([{}] * 200 + faults)
+            copy = row | changes | {"year": int(stamp[:-2]), "month": int(stamp[-2:])}
+            return {name: value for name, value in copy.items() if name != "file_path"}
+
+        copies = [copy_of(row) for row in self._archived if self.random() < 0.99]
+        lost = [row | {"row_id": -row["row_id"] - 1, "month": 4} for row in copies[:150]]
+        return [row for row in copies if row["month"] != 12] + lost
+
+    def dense_bars(self):
+        february = [datetime(2024, 2, 1) + timedelta(minutes=n) for n in range(29 * 1440)]
+        months = [(ASSETS[-1], february), (ASSETS[0], february), (IDLE_ASSETS[0], february[1:])]
+        bars = [(asset, ts) for asset, times in months for ts in times]
+        return [
+            {"row_id": n, "ticker": asset[0], "exchange": asset[1], "ts": ts}
+            for n, (asset, ts) in enumerate(bars)
+        ]
+
 
 def write(folder, seed=1):
     """Write every table into a folder as ``<name>.parquet``."""

@@ -14,6 +14,7 @@ from barlake.operators.faults import file_faults
 from barlake.operators.ledger import replication_backlog
 from barlake.plans import ingest, maintain
 from barlake.queries.archive import list_files
+from barlake.session import materialize
 from tests.support import (
     ASSET,
     NOW,
@@ -68,7 +69,7 @@ def test_merges_in_turn_and_replays_keep_the_last_write(spark, tmp_path_factory,
         delivery = [bar(day, close) for close, day in enumerate(days, start=base)]
         ingest.save_records(lake, records(spark, *delivery))
         expected |= {at(f"2024-{day}"): close for close, day in enumerate(days, start=base)}
-    assert rows_of(lake.archive.read(["close"]), "ts", "close") == sorted(expected.items())
+    assert rows_of(lake.archive.read(), "ts", "close") == sorted(expected.items())
 
 
 def test_oddly_named_assets_stay_apart_and_can_each_be_read(spark, lake):
@@ -78,6 +79,9 @@ def test_oddly_named_assets_stay_apart_and_can_each_be_read(spark, lake):
     for close, ticker in enumerate(tickers):
         month = lake.archive.read_month(ticker, "North", 2024, 1)
         assert rows_of(month, "ticker", "close") == [(ticker, close)]
+    assert values_of(lake.archive.read(), "ticker") == sorted(tickers)
+    chosen = lake.archive.read([(ticker, "North") for ticker in tickers])
+    assert values_of(chosen, "ticker") == sorted(tickers)
 
 
 @pytest.mark.parametrize(
@@ -107,9 +111,48 @@ def test_a_merge_stops_rather_than_replace_a_month_that_it_did_not_read(spark, l
     assert values_of(lake.archive.read(), "close") == [1.0, 3.0]
 
 
-def test_the_archive_is_never_broadcast(spark, lake, capsys):
-    lake.archive.read().join(spark.range(10**9), F.col("id") == F.col("trades_done")).explain()
-    assert "Broadcast" not in capsys.readouterr().out
+def test_a_filtered_read_is_a_pruned_scan_that_opens_only_the_wanted_files(spark, lake, capsys):
+    delivery = [bar("01-01", 1), bar("03-01", 3), bar("03-01", 4, ticker="other")]
+    ingest.save_records(lake, records(spark, *delivery, bar("03-01", 5, ticker="abcusd/North")))
+    root = folder_of(lake.archive.tree)
+    (root / JANUARY).write_text("deliberately not Parquet, so that opening it fails")
+    march = lake.archive.read().where("ticker = 'abcusd' AND year = 2024 AND month = 3")
+    march.select("close").explain("formatted")
+    plan = capsys.readouterr().out
+    assert "EqualTo(ticker,abcusd)" in plan and "Schema: struct<ticker:string,close:double" in plan
+    assert "Arrow" not in plan and "Exchange" not in plan and values_of(march, "close") == [3]
+
+    (root / month_path("other", "North", 2024, 3)).write_text("nor is this")
+    assert values_of(lake.archive.read([("abcusd", "North")], (2024, 2), (2024, 3)), "close") == [3]
+    nested = [("abcusd", "North"), ("abcusd/North", "North"), ("absent", "North")]
+    assert values_of(lake.archive.read(nested, first_month=(2024, 3)), "close") == [3, 5]
+
+
+def test_a_name_that_no_file_can_have_is_quarantined_and_the_rest_is_stored(spark, lake):
+    fine, unstorable = ["a", "x" * 230], ["x" * 245, "*" * 90, "a\0b"]
+    delivery = [bar("01-01", 1, ticker=ticker) for ticker in fine + unstorable]
+    ingest.ingest_bars(lake, records(spark, *delivery), NOW)
+    assert rows_of(lake.ledger.read(), "ticker", "uploaded") == [(name, True) for name in fine]
+    rejected = rows_of(lake.quarantine.read(), "ticker", "reason")
+    assert rejected == [(name, "name cannot be stored") for name in sorted(unstorable)]
+
+
+def test_a_repair_from_a_stale_export_is_refused_but_may_be_repeated(spark, lake):
+    ingest.save_records(lake, records(spark, bar("01-01", 1), bar("01-02", 2)))
+    january = folder_of(lake.archive.tree) / JANUARY
+
+    def export_unsorted():
+        pq.write_table(pq.read_table(january).sort_by([("ts", "descending")]), january)
+        return materialize(lake.archive.file_rows())
+
+    stale = export_unsorted()
+    ingest.save_records(lake, records(spark, bar("01-03", 9)))
+    with pytest.raises(ValueError, match="has changed since the export"):
+        maintain.repair_archive(lake, stale, NOW)
+    current = export_unsorted()
+    for _ in range(2):
+        maintain.repair_archive(lake, current, NOW)
+        assert pq.read_table(january)["close"].to_pylist() == [1, 2, 9]
 
 
 def test_a_merge_shuffles_and_sorts_its_bars_once(spark, lake, capsys):

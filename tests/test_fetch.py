@@ -3,16 +3,17 @@
 import io
 import urllib.error
 import urllib.request
+from dataclasses import replace
 from datetime import date, timedelta
 
 import pytest
 
 from barlake import schemas
 from barlake.operators.requests import split_requests
-from barlake.plans import collect, fetch
+from barlake.plans import collect, fetch, ingest
 from barlake.sources.prices import DeliveredRecords, HttpPriceService, http_get
 from tests.doubles import TOKEN, URL, Stop, scripted_service, stop
-from tests.support import NOW, body, frame, records, rows_of, values_of
+from tests.support import NOW, body, folder_of, frame, records, responses, rows_of, values_of
 
 ONE_BAR = body({"date": "2024-03-01T00:00:00Z", "close": 1})
 
@@ -167,3 +168,70 @@ def test_the_run_log_fills_in_defaults_and_refuses_unknown_statuses(spark, lake)
     collect.log_runs(lake.runs, frame(spark, schemas.RUNS, [{}]), NOW)
     logged = rows_of(lake.runs.read(), "status", "records_fetched", "completed_at")
     assert logged == [("completed", 0, NOW)]
+
+
+def test_the_last_write_wins_across_jobs_and_a_late_old_response_loses(spark, lake, tmp_path):
+    def bar(close):
+        return body({"date": "2024-03-01T00:00:00Z", "close": close})
+
+    def service(close):
+        answer = 200, bar(close)
+        return scripted_service(tmp_path / f"calls{close}", lambda _: answer)[0]
+
+    def collect_request(request_id, close):
+        fetch.collect_range(lake, requests(spark, {"request_id": request_id}), service(close), NOW)
+
+    def refresh(_, close):
+        source = fetch.ServiceRecords(service(close), lake)
+        collect.refresh_assets(lake, source, NOW, 1, asset_list(spark, "abcusd"))
+
+    def land(request_id, close):
+        answer = {"request_id": request_id, "body": bar(close)}
+        ingest.ingest_responses(lake, responses(spark, answer), NOW)
+
+    jobs = [collect_request, refresh, collect_request, refresh, land, land, land]
+    stored = []
+    for close, (job, request_id) in enumerate(zip(jobs, [1, None, 3, None, 2, 3, 4]), start=1):
+        job(request_id, close)
+        stored += values_of(lake.archive.read(), "close")
+    assert stored == [1, 2, 3, 4, 4, 4, 7]
+
+
+def test_a_fetch_that_stops_repeats_at_most_one_chunk(spark, lake, tmp_path, monkeypatch):
+    service, sent = scripted_service(tmp_path / "calls", lambda _: (200, "[]"))
+    service, append = replace(service, calls_per_chunk=4), lake.responses.append
+    table = requests(spark, *({"ticker": f"t{n}"} for n in range(10)))
+
+    def lose_the_second_chunk(label, answers):
+        return stop(answers.collect()) if sent() else append(label, answers)
+
+    with monkeypatch.context() as patch, pytest.raises(Stop):
+        patch.setattr(lake.responses, "append", lose_the_second_chunk)
+        fetch.fetch_responses(table, service, lake.responses)
+    landed = fetch.fetch_responses(table, service, lake.responses)
+    assert values_of(landed, "request_id") == list(range(10))
+    assert len(set(sent())) == 10 and len(sent()) == 14
+
+
+def test_an_unstorable_name_fails_only_its_own_run(spark, lake):
+    names = ["fine", "x" * 245]
+    delivered = records(spark, *({"ticker": t, "date_text": "2024-03-01 00:00:00"} for t in names))
+    source = DeliveredRecords(delivered)
+    runs = collect.backfill_assets(lake, asset_list(spark, *names), source, NOW)
+    assert rows_of(runs, "status", "error_message") == [
+        ("completed", None),
+        ("failed", "name cannot be stored"),
+    ]
+    assert values_of(lake.quarantine.read(), "ticker") == names[1:]
+
+
+def test_only_files_that_the_ledger_does_not_describe_are_opened_to_count_bars(spark, lake):
+    def month(number, days):
+        return records(spark, *({"date_text": f"2024-0{number}-0{d} 00:00:00"} for d in days))
+
+    done = ingest.ingest_bars(lake, month(1, "12").union(month(2, "1")), NOW)
+    ingest.save_records(lake, month(2, "234").union(month(3, "12345678")))
+    january = folder_of(lake.archive.tree) / values_of(done.months, "local_path")[0]
+    january.write_bytes(bytes(january.stat().st_size))
+    counts = lake.archive.stored_counts(asset_list(spark, "abcusd"), lake.ledger.read())
+    assert values_of(counts, "stored_records") == [2 + 4 + 8]

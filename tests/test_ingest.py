@@ -3,16 +3,22 @@
 import json
 
 import pytest
+from pyspark.sql import functions as F
 
+from barlake.operators import fields, payloads
 from barlake.plans import ingest
 from barlake.plans.replicate import Retry
+from barlake.schemas import RESPONSES
+from barlake.session import materialize
 from barlake.sources.tables import AppendLog, KeyedTable
 from tests.doubles import FlakyTree, Stop, stop
 from tests.support import (
+    ASSET,
     NOW,
     body,
     file_versions,
     folder_of,
+    frame,
     records,
     responses,
     rows_of,
@@ -144,3 +150,57 @@ def test_unusable_responses_write_no_bars_and_keep_their_real_cause(spark, lake)
         ("No price data found in API response", None),
         ("unreadable", "soon"),
     ]
+
+
+def test_three_years_of_minutes_in_one_body_are_all_read(spark):
+    entry = '{"date":"2024-01-01T00:00:00Z","open":1.25,"high":1.25,"low":1.25,"close":1.25,'
+    entry += '"volume":1234.5678,"volumeNotional":1234.5678,"tradesDone":12}'
+    count = 3 * 365 * 1440
+    parts = F.lit('[{"priceData":['), F.repeat(F.lit(entry + ","), "times"), F.lit(entry + "]}]")
+    huge = frame(spark, f"{RESPONSES}, times int", [{"status_code": 200, "times": count - 1}])
+    huge = materialize(huge)
+    entries = payloads.flatten_responses(huge.withColumn("body", F.concat(*parts)))
+    assert rows_of(entries.agg(F.count("ts"), F.max("pos"))) == [(count, count - 1)]
+
+
+def test_the_last_value_of_a_repeated_key_counts(spark):
+    assert spark.conf.get("spark.sql.variant.allowDuplicateKeys") == "false"
+    entry = '{"date":"","date":"2024-01-01 00:00:00","close":1,"close":2,"x":"a","x":{"y":1,"y":2}}'
+    usable = f'[{{"priceData":[{entry}]}},{{"x":1,"x":2}}]'
+    landed = responses(spark, usable, '{"error":1,"error":"b"}')
+    verdicts = rows_of(payloads.classify_responses(landed), "usable", "detail")
+    assert verdicts == [(False, "b"), (True, None)]
+    stored = payloads.flatten_responses(landed).dropna(subset="ts")
+    assert rows_of(stored, "close", "extra_fields") == [(2.0, [("x", '{"y":1,"y":2}')])]
+    census = rows_of(payloads.field_census(landed), "field", "json_type", "entries")
+    assert census == [("close", "number", 1), ("date", "string", 1), ("x", "object", 1)]
+
+
+def test_new_fields_become_columns_and_survive_later_merges(spark, lake):
+    def ingest_day(day, **extra):
+        entry = {"date": f"2024-01-0{day} 00:00:00", "close": day, "ticker": "ignored", **extra}
+        landed = responses(spark, {"request_id": day, "body": body(entry)})
+        ingest.ingest_responses(lake, landed, NOW)
+
+    awkward = dict.fromkeys(["Close", "a.b", "ts", "error", "_x", "", "o p", "OPENINTEREST"], "v")
+    ingest_day(1, openInterest=7.5, flags=["a", 1], empty="", nothing=None)
+    ingest_day(2, **awkward)
+    ingest_day(3, Close="w")
+    stored = lake.archive.read()
+    assert rows_of(stored, "close", "openInterest") == [(1, "7.5"), (2, None), (3, None)]
+    assert [(ts.day, *rest) for ts, *rest in rows_of(fields.field_values(stored).drop(*ASSET))] == [
+        (1, "empty", ""),
+        (1, "flags", '["a",1]'),
+        (1, "openInterest", "7.5"),
+        *((2, name, "v") for name in sorted(awkward)),
+        (3, "Close", "w"),
+    ]
+
+
+def test_fields_beyond_the_widest_archive_share_one_column(spark, lake):
+    entry = {"date": "2024-01-01 00:00:00", "a": 1, "b": 2, "c": "3"}
+    entries = payloads.flatten_responses(responses(spark, body(entry)))
+    stored = lake.archive.schema()
+    spread = fields.spread_fields(entries, stored, max_columns=len(stored) + 1)
+    assert spread.columns[-2:] == ["a", "more_fields"]
+    assert rows_of(fields.field_values(spread), "field", "value") == list(zip("abc", "123"))

@@ -60,8 +60,11 @@ def test_repeated_records_are_reduced_before_the_one_shuffle(plan):
     ("name", "costly_call"),
     [
         ("dedup_keep_last", "RLIKE"),
-        ("explode_bars", "parseJson"),
-        ("classify_responses", "parseJson"),
+        ("explode_bars", "from_json(ArrayType(ArrayType"),
+        ("explode_bars", "from_json(StructField(priceData"),
+        ("explode_bars", "from_json(StructField(date"),
+        ("classify_responses", "from_json(ArrayType(ArrayType"),
+        ("classify_responses", "from_json(StructField(priceData"),
     ],
 )
 def test_text_is_parsed_once(plan, name, costly_call):

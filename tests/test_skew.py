@@ -96,8 +96,7 @@ def test_rows_are_numbered_without_gaps(lopsided):
 
 
 def test_new_ids_are_distinct_and_above_the_existing_ones(spark, lopsided):
-    existing = spark.range(5000).withColumnRenamed("id", "n")
-    ids = values_of(skew.with_new_ids(lopsided, ["key"], "n", existing), "n")
+    ids = values_of(skew.with_new_ids(lopsided, ["key"], "n", 4999), "n")
     assert len(set(ids)) == 900 and min(ids) >= 5000
 
 

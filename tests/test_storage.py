@@ -9,9 +9,10 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from barlake.session import materialize, qualified, scratch_folder
-from barlake.sources import parquet_files
-from barlake.sources.file_tree import FileTree
-from barlake.sources.tables import AppendLog, KeyedTable
+from barlake.sources import parquet_files, scans
+from barlake.sources.file_tree import FileTree, ScannableTree
+from barlake.sources.object_store import FolderStore
+from barlake.sources.tables import MERGE_AFTER, AppendLog, KeyedTable, PartitionedTable
 from tests.support import frame, rows_of
 
 PAIRS = "key int, value string"
@@ -55,21 +56,38 @@ def test_files_are_listed_at_any_depth_by_name(spark, tmp_path):
     tree, wanted = FileTree(tmp_path), ["a/b/c/d/e/f/deep.parquet", "a/two.parquet", "top.parquet"]
     for path in [*wanted, "a/b/notes.txt", "a/b/upper.PARQUET"]:
         put(tree, path)
-    listed = parquet_files.list_files(spark, tree)
+    listed = FolderStore(tree.root).files(spark)
     assert rows_of(listed, "path", "size_bytes") == [(path, 7) for path in wanted]
 
 
+def test_spark_lists_every_name_of_a_scannable_tree(spark, tmp_path):
+    tree = ScannableTree(tmp_path / "a b+%41")
+    names = ["_a", ".a", "a:*?[1]{2}\\", "%5F", "%", "", "..", "a+b c", "ž\n", "a._COPYING_"]
+    for name in names:
+        put(tree, f"top/{name}/{name}")
+    listed = scans.list_folder(spark, tree, "top", "*")
+    assert rows_of(listed, "path") == sorted((f"top/{name}/{name}",) for name in names)
+    assert sorted(path for path, _ in tree.entries("top")) == sorted(f"top/{n}" for n in names)
+
+
+@pytest.mark.parametrize("root", ["hdfs:/lake", "dbfs:/lake", "DBFS:/lake", "my-store+v2://x/lake"])
+def test_a_shared_address_never_becomes_a_local_folder(spark, root):
+    assert qualified(spark, root) == root
+    with pytest.raises((OSError, ValueError)):
+        FileTree(root)
+
+
 def test_files_longer_than_a_row_group_survive_a_round_trip(spark, tmp_path):
     tree, size = FileTree(tmp_path), parquet_files.ROW_GROUP_ROWS + 15_000
-    name = F.when(F.col("id") < size, "long").otherwise("short")
+    name = F.when(F.col("id") < size, "long.parquet").otherwise("short.parquet")
     ends_file = F.col("id").isin(size - 1, size + 2)
     rows = spark.range(size + 3).coalesce(1).withColumns({"path": name, "ends_file": ends_file})
     written = materialize(parquet_files.write_files(rows, tree, ["path"], str, ["id"]))
     assert rows_of(written, "path", "file_rows", "id", "file_size_bytes") == [
-        ("long", size, size - 1, tree.size("long")),
-        ("short", 3, size + 2, tree.size("short")),
+        ("long.parquet", size, size - 1, tree.size("long.parquet")),
+        ("short.parquet", 3, size + 2, tree.size("short.parquet")),
     ]
-    back = parquet_files.read_files(written.select("path"), tree, StructType.fromDDL("id long"))
+    back = scans.scan_files(written.select("path"), tree, StructType.fromDDL("id long"))
     assert rows_of(back.groupBy(F.col("id") - F.col("file_pos")).count()) == [(0, size), (size, 3)]
 
 
@@ -119,6 +137,30 @@ def test_a_label_is_appended_once_however_often_it_is_tried(spark, tmp_path):
         log.append("../elsewhere", pairs(spark, a=1))
 
 
+def test_a_long_log_is_merged_and_knows_its_labels_and_ids_without_scanning(spark, tmp_path):
+    log = AppendLog(spark, tmp_path, PAIRS, id_column="key")
+    log.append("nothing", pairs(spark))
+    for number in range(1, MERGE_AFTER + 2):
+        log.append(f"run{number}", pairs(spark, a=number))
+    assert len(log.read().inputFiles()) == 3 and log.highest_id() == MERGE_AFTER + 1
+    assert rows_of(log.read()) == [(number, "a") for number in range(1, MERGE_AFTER + 2)]
+    assert rows_of(log.append("run1", lambda: pytest.fail("planned again"))) == [(1, "a")]
+    newest = log.read_ids(MERGE_AFTER + 1, 99)
+    assert len(newest.inputFiles()) == 1 and newest.count() == 1
+
+
+def test_a_partitioned_table_rewrites_only_the_touched_partitions(spark, tmp_path):
+    table = PartitionedTable(spark, tmp_path, PAIRS, F.floor(F.col("key") / 10))
+    assert table.append(pairs(spark, a=-1, b=11, c=12, d=25)) == {-1, 1, 2}
+    untouched = set(table.read([-1, 2]).inputFiles())
+    table.upsert(pairs(spark, e=12, f=30), ["key"])
+    assert untouched < set(table.read().inputFiles())
+    with pytest.raises(Exception, match="the job stops here"):
+        table.replace(failing(table.read()))
+    table.replace(pairs(spark), [2])
+    assert rows_of(table.read()) == [(-1, "a"), (11, "b"), (12, "e"), (30, "f")]
+
+
 def test_scratch_space_is_the_folder_that_the_session_names(spark):
     shared = spark.conf.get("spark.checkpoint.dir")
     assert scratch_folder(spark, "test").startswith(f"file:{shared}/test-")

@@ -1,17 +1,20 @@
 """Streams, one hand-made batch at a time: late rows, distant copies, and failed batches."""
 
+from collections import Counter
 from datetime import timedelta
+from functools import partial
 
 import pytest
 from pyspark.errors import StreamingQueryException
 
 from barlake import schemas
-from barlake.schemas import ASSET, ASSET_MONTH, BAR_KEY
+from barlake.queries import streams
+from barlake.schemas import ASSET, ASSET_MONTH
 from barlake.sources.tables import KeyedTable
 from barlake.streaming import bars, monitors
 from barlake.streaming.batches import landed_files
 from tests.doubles import stop
-from tests.support import NOW, at, body, frame, rows_of, values_of
+from tests.support import NOW, at, body, file_versions, frame, rows_of, values_of
 
 
 @pytest.fixture
@@ -31,21 +34,22 @@ def checkpoint(tmp_path):
     return str(tmp_path / "checkpoint")
 
 
-def fail_after_upsert(monkeypatch, table, start):
+def fail_after(monkeypatch, table, method, start):
     """Run a stream whose batch fails just after it has written to the table."""
-    upsert = table.upsert
+    write = getattr(table, method)
     with monkeypatch.context() as patch, pytest.raises(StreamingQueryException, match="stops here"):
-        patch.setattr(table, "upsert", lambda *args: stop(upsert(*args)))
+        patch.setattr(table, method, lambda *args: stop(write(*args)))
         start().awaitTermination()
 
 
 def test_an_ingest_batch_that_fails_midway_is_finished_once(lake, land, checkpoint, monkeypatch):
     entries = body({"date": "2024-01-01T00:00:00Z", "close": 1}, {"date": "soon"})
     stream = land(schemas.RESPONSES, {"request_id": 1, "status_code": 200, "body": entries})
-    fail_after_upsert(monkeypatch, lake.ledger, lambda: bars.start_ingest(stream, lake, checkpoint))
+    start = partial(bars.start_ingest, stream, lake, checkpoint)
+    fail_after(monkeypatch, lake.ledger, "upsert", start)
     assert values_of(lake.ledger.read(), "uploaded") == [False]
 
-    bars.start_ingest(stream, lake, checkpoint).awaitTermination()
+    start().awaitTermination()
 
     assert rows_of(lake.ledger.read(), "uploaded", "upload_attempts") == [(True, 1)]
     for written_once in lake.archive, lake.uploads, lake.quarantine:
@@ -62,7 +66,7 @@ def test_a_new_checkpoint_does_not_mistake_its_batches_for_old_ones(lake, land,
 
 
 def test_trades_count_once_however_late_or_replayed(spark, land, checkpoint, tmp_path, monkeypatch):
-    table = KeyedTable(spark, tmp_path / "bars", schemas.BARS, BAR_KEY)
+    table = bars.bar_table(spark, tmp_path / "bars")
 
     def start(*tape):
         rows = [{"trade_id": n, "ts": at(ts), "price": float(n), "quantity": 1.0} for n, ts in tape]
@@ -70,7 +74,7 @@ def test_trades_count_once_however_late_or_replayed(spark, land, checkpoint, tmp
 
     start((1, "2020-01-01 00:00:30"), (2, "2024-01-01")).awaitTermination()
     late = (1, "2020-01-01 00:00:30"), (3, "2020-01-01 00:00:10")
-    fail_after_upsert(monkeypatch, table, lambda: start(*late))
+    fail_after(monkeypatch, table, "replace", lambda: start(*late))
     start(*late).awaitTermination()
     assert rows_of(table.read(), "ts", "open", "close", "trades_done") == [
         (at("2020-01-01"), 3.0, 1.0, 2),
@@ -79,7 +83,7 @@ def test_trades_count_once_however_late_or_replayed(spark, land, checkpoint, tmp
 
 
 def test_a_corrected_high_leaves_no_trace_in_its_hour(spark, lake, land, checkpoint, tmp_path):
-    table = KeyedTable(spark, tmp_path / "hours", bars.HOURLY_BARS, BAR_KEY)
+    table = bars.bar_table(spark, tmp_path / "hours", bars.HOURLY_BARS)
 
     def deliver(batch_seq, *highs):
         rows = [
@@ -95,7 +99,7 @@ def test_a_corrected_high_leaves_no_trace_in_its_hour(spark, lake, land, checkpo
     assert deliver(1, 77.0) == [(5.0, 2)]
 
 
-def test_a_late_success_splits_a_series_of_failures(spark, lake, land, checkpoint, tmp_path):
+def test_a_late_success_splits_a_series_of_failures(spark, land, checkpoint, tmp_path):
     month = {"year": 2024, "month": 1}
     ledger = frame(spark, schemas.LEDGER, [month])
     table = KeyedTable(spark, tmp_path / "states", monitors.UPLOAD_STATES, ASSET_MONTH)
@@ -103,7 +107,7 @@ def test_a_late_success_splits_a_series_of_failures(spark, lake, land, checkpoin
     def log(success, *numbers):
         rows = [{**month, "attempt_seq": n, "success": success} for n in numbers]
         stream = land(schemas.UPLOAD_ATTEMPTS, *rows)
-        query = monitors.start_upload_states(stream, ledger, lake.uploads, table, checkpoint)
+        query = monitors.start_upload_states(stream, ledger, table, checkpoint)
         query.awaitTermination()
         return rows_of(table.read(), "attempts", "uploaded", "open_failures", "alert")
 
@@ -113,7 +117,7 @@ def test_a_late_success_splits_a_series_of_failures(spark, lake, land, checkpoin
 
 
 def test_requests_and_answers_meet_whichever_lands_first(spark, land, checkpoint, tmp_path):
-    table = KeyedTable(spark, tmp_path / "outcomes", monitors.REQUEST_OUTCOMES, ["request_id"])
+    table = monitors.outcome_table(spark, tmp_path / "outcomes", ids_per_partition=2)
 
     def arrive(request_id, answered_id):
         request = {"request_id": request_id, "requested_at": NOW}
@@ -128,9 +132,7 @@ def test_requests_and_answers_meet_whichever_lands_first(spark, land, checkpoint
 
 def test_late_deliveries_split_and_remove_silences(spark, land, checkpoint, tmp_path):
     registry = frame(spark, schemas.REGISTRY, [{"is_active": True, "fetch_frequency_hours": 10}])
-    key, hour = [*ASSET, "silent_from"], timedelta(hours=1)
-    breaks = KeyedTable(spark, tmp_path / "breaks", monitors.FEED_BREAKS, key)
-    table = KeyedTable(spark, tmp_path / "silences", monitors.SILENCES, key)
+    (breaks, table), hour = monitors.silence_tables(spark, tmp_path), timedelta(hours=1)
 
     def deliver(*hours_ago):
         stream = land(schemas.RECORDS, *({"received_at": NOW - n * hour} for n in hours_ago))
@@ -143,3 +145,57 @@ def test_late_deliveries_split_and_remove_silences(spark, land, checkpoint, tmp_
     assert deliver(100, 90, 80, 70, 30) == [(70, 30), (30, 0)]
     assert deliver(95, 50, 30) == [(70, 50), (50, 30), (30, 0)]
     assert deliver(120, 60, 20, 10) == [(120, 100), (50, 30)]
+    long_ago = set(table.read().inputFiles())
+    assert deliver(5) == [(120, 100), (50, 30)] and set(table.read().inputFiles()) == long_ago
+    assert deliver(55, 40) == [(120, 100)]
+
+
+def test_a_late_batch_reads_and_writes_as_few_files_as_an_early_one(
+    spark, land, checkpoint, tmp_path, monkeypatch
+):
+    table, resample, costs = bars.bar_table(spark, tmp_path / "bars"), bars.resample_trades, []
+
+    def counting_files(trades, width):
+        costs.append([len(trades.inputFiles())])
+        return resample(trades, width)
+
+    monkeypatch.setattr(bars, "resample_trades", counting_files)
+    for days in ([0], range(1, 40), [40]):
+        trade = {"price": 1.0, "quantity": 1.0}
+        tape = [{"trade_id": n, "ts": NOW + timedelta(n), **trade} for n in days]
+        stream, before = land(schemas.TRADES, *tape), file_versions(tmp_path)
+        bars.start_trade_bars(stream, table, checkpoint).awaitTermination()
+        costs[-1].append(len(file_versions(tmp_path).items() - before.items()))
+    assert costs[0] == costs[-1] == [1, 2] and table.read().count() == 41
+
+
+def test_a_late_delivery_never_sets_the_price_board_back(spark, land, checkpoint, tmp_path):
+    registry = frame(spark, schemas.REGISTRY, [{"is_active": True}, {"ticker": "idle"}])
+    table = KeyedTable(spark, tmp_path / "board", bars.PRICE_BOARD, ASSET)
+
+    def deliver(*deliveries):
+        rows = [
+            dict(ticker=name, batch_seq=n, date_text=f"2024-01-0{day} 00:00:00", close=n / 2)
+            for n, day in deliveries
+            for name in ("abcusd", "idle")
+        ]
+        stream = land(schemas.RECORDS, *rows)
+        bars.start_price_board(stream, registry, table, checkpoint).awaitTermination()
+        return rows_of(table.read(), "ticker", "ts", "close")
+
+    assert deliver((5, 2)) == [("abcusd", at("2024-01-02"), 2.5)]
+    assert deliver((9, 1), (4, 2)) == [("abcusd", at("2024-01-02"), 2.5)]
+    assert deliver((6, 2)) == [("abcusd", at("2024-01-02"), 3.0)]
+
+
+def test_a_replay_lands_copies_of_a_row_in_different_waves(spark, awkward_dir, monkeypatch):
+    start, waves = bars.start_trade_bars, []
+
+    def noting_ids(trades, table, checkpoint):
+        landing = checkpoint.replace("/checkpoint", "/landing/trade_ticks")
+        waves.append(Counter(values_of(spark.read.parquet(landing), "trade_id")))
+        return start(trades, table, checkpoint)
+
+    monkeypatch.setattr(bars, "start_trade_bars", noting_ids)
+    streams.stream_resample_trades(spark, awkward_dir)
+    assert waves[0].keys() & (waves[-1] - waves[0]).keys()
