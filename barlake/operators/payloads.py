@@ -30,6 +30,7 @@ NO_PRICE_DATA = "No price data found in API response"
 # The fields of a price entry as the source names them; the measures in the order of MEASURES.
 TIME_FIELDS = ["date", "timestamp"]
 MEASURE_FIELDS = ["open", "high", "low", "close", "volume", "volumeNotional", "tradesDone"]
+KNOWN_FIELDS = [*TIME_FIELDS, *MEASURE_FIELDS]
 
 ENTRY = """
     date string, timestamp string, open double, high double, low double, close double,
@@ -158,6 +159,10 @@ def flatten_responses(responses: DataFrame) -> DataFrame:
         }
     )
     time_text = F.coalesce(non_empty("date_text"), non_empty("timestamp_text"))
+    # Only an entry with more commas than its known fields need is read again for others.
+    known = F.expr(" + ".join(f"int(_entry.{name} IS NOT NULL)" for name in KNOWN_FIELDS))
+    commas = F.octet_length("_text") - F.octet_length(F.replace("_text", F.lit(",")))
+    others = F.when(commas >= known, _fields(F.col("_text"), [*KNOWN_FIELDS, *ASSET]))
     return normalize_timestamp(records).select(
         *RESPONSE_ORDER,
         *ASSET,
@@ -166,7 +171,7 @@ def flatten_responses(responses: DataFrame) -> DataFrame:
         F.coalesce("_response_error", "error").alias("error"),
         F.when(F.col("ts").isNull(), F.coalesce("detail", time_text)).alias("detail"),
         "is_empty",
-        _fields(F.col("_text"), [*TIME_FIELDS, *ASSET, *MEASURE_FIELDS]).alias(EXTRA_FIELDS),
+        others.alias(EXTRA_FIELDS),
     )
 
 
@@ -194,7 +199,7 @@ def field_census(responses: DataFrame) -> DataFrame:
         .count()
         .groupBy(F.trunc(day_of("fetched_at"), "month").alias("fetch_month"), "field", "json_type")
         .agg(F.sum("count").alias("entries"), F.count_distinct("request_id").alias("responses"))
-        .withColumn("known", F.col("field").isin(*TIME_FIELDS, *MEASURE_FIELDS))
+        .withColumn("known", F.col("field").isin(KNOWN_FIELDS))
     )
 
 

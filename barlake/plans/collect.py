@@ -101,24 +101,29 @@ def _collect(
 ) -> DataFrame:
     run_key = run_key or new_run_key()
     named = windows.withColumn("error", name_error())
+    failures = named.select(*ASSET, F.col("error").alias("error_message")).dropna()
     try:
         fetched = source.fetch(windows.where(name_error().isNull()), now, run_key)
+        if fetched.failures is not None:
+            failures = failures.unionByName(fetched.failures)
         with cached(fetched.records) as records:
             saved = save_bars(lake, records, fetched.order, run_key)
-        run_together(
+        outcomes, *_ = run_together(
             windows.sparkSession,
+            lambda: materialize(_outcomes(windows, saved, now, failures)),
             lambda: publish(lake, saved, now, retry, run_key),
             lambda: quarantine(lake, named, run_key),
         )
     except Exception as error:
         log_runs(lake.runs, runs.aborted_runs(windows, now, error), now)
         raise
-    failures = named.select(*ASSET, F.col("error").alias("error_message")).dropna()
-    if fetched.failures is not None:
-        failures = failures.unionByName(fetched.failures)
-    outcomes = runs.run_outcomes(windows, saved, now, failures)
     log_runs(lake.runs, outcomes, now, run_key)
+    return outcomes
+
+
+def _outcomes(windows: DataFrame, saved: DataFrame, now: datetime, failed: DataFrame) -> DataFrame:
     added = F.sum(F.col("stored_records") - F.col("stored_before")).alias("new_bars")
+    outcomes = runs.run_outcomes(windows, saved, now, failed)
     return outcomes.join(saved.groupBy(*ASSET).agg(added), ASSET, "left")
 
 

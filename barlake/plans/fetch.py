@@ -17,7 +17,7 @@ from barlake.operators.skew import drop_copies, with_index, with_new_ids
 from barlake.plans.ingest import ingest_entries, quarantine
 from barlake.plans.replicate import Retry
 from barlake.schemas import ASSET, RESPONSE_ORDER
-from barlake.session import materialize, run_together
+from barlake.session import materialize, run_together, spread_few_files
 from barlake.sources.prices import ONE_MINUTE, Fetched, PriceService
 from barlake.sources.tables import AppendLog
 
@@ -81,7 +81,7 @@ def collect_range(
         lambda: fetch_responses(checked.where(F.isnull("error")), service, lake.responses),
         lambda: quarantine(lake, checked, f"{run_key}.requests"),
     )
-    entries = materialize(payloads.flatten_responses(responses))
+    entries = materialize(payloads.flatten_responses(spread_few_files(responses)))
     ingest_entries(lake, entries, now, retry, run_key)
     outcomes = requests.select("request_id").join(_outcomes(entries), "request_id", "left")
     return outcomes.fillna({"outcome": "rejected", "total_records": 0, "months_saved": 0})
@@ -124,7 +124,7 @@ class ServiceRecords:
             return with_new_ids(named, [*ASSET, "start_sent"], "request_id", log.highest_id())
 
         answers = _land_answers(log.append(run_key, calls), self.service, self.lake.run_responses)
-        entries = materialize(payloads.flatten_responses(answers))
+        entries = materialize(payloads.flatten_responses(spread_few_files(answers)))
         failed = entries.where(F.col("pos").isNull() & ~F.col("is_empty"))
         cause = F.when(F.col("detail").startswith(F.col("error")), F.col("detail")).otherwise(
             F.concat_ws(": ", "error", "detail")

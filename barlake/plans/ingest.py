@@ -17,7 +17,7 @@ from barlake.lake import Lake, new_run_key
 from barlake.operators import bars, fields, ledger, payloads
 from barlake.plans.replicate import Retry, replicate_written
 from barlake.schemas import ASSET, ASSET_MONTH, DELIVERY_ORDER, RESPONSE_ORDER
-from barlake.session import cached, run_together
+from barlake.session import cached, run_together, spread_few_files
 
 NO_DATA = "No data to save"
 
@@ -58,7 +58,7 @@ def ingest_responses(
     run_key: str | None = None,
 ) -> Ingestion:
     """Ingest the entries of the usable responses, and quarantine the rest."""
-    with cached(payloads.flatten_responses(responses)) as entries:
+    with cached(payloads.flatten_responses(spread_few_files(responses))) as entries:
         return ingest_entries(lake, entries, now, retry, run_key or new_run_key())
 
 
@@ -78,7 +78,7 @@ def save_records(lake: Lake, records: DataFrame, run_key: str | None = None) ->
     """The first half of :func:`ingest_bars`: quarantine and merge, without ledger or replica."""
     if records.isEmpty():
         raise ValueError(NO_DATA)
-    with cached(bars.normalize_timestamp(records)) as checked:
+    with cached(bars.normalize_timestamp(spread_few_files(records))) as checked:
         return save_checked(lake, checked, DELIVERY_ORDER, run_key or new_run_key())
 
 
@@ -124,13 +124,16 @@ def save_bars(
         return lake.archive.with_stored_count(months, "stored_before")
 
     def merge() -> DataFrame:
-        widened = fields.spread_fields(records, lake.archive.schema())
         thinned = bars.thin_hot_months(widened, planned, order)
         written = lake.archive.plan_merge(thinned, planned, order, keep_order)
         counts = planned.select(*ASSET_MONTH, "run_key", "records_count", "stored_before")
         return written.join(counts, ASSET_MONTH, "left")
 
-    planned = lake.journal.append(f"{run_key}.planned", plan)
+    planned, widened = run_together(
+        records.sparkSession,
+        lambda: lake.journal.append(f"{run_key}.planned", plan),
+        lambda: fields.spread_fields(records, lake.archive.schema()),
+    )
     return lake.journal.append(f"{run_key}.saved", merge)
 
 

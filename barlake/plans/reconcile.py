@@ -6,6 +6,7 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from barlake.functions.columns import with_computed_once
 from barlake.functions.paths import DATA_FOLDER, key_month, local_path, object_key
 from barlake.lake import Lake
 from barlake.operators import inventory
@@ -18,6 +19,8 @@ from barlake.sources.parquet_files import with_file_size
 from barlake.sources.scans import file_schemas
 from barlake.sources.tables import KeyedTable
 
+NO_ROWS = "the copy has no readable rows"
+
 
 class Restoration(NamedTuple):
     """The ledger rows of the restored ``months`` with their ``action``, and the ``failures``."""
@@ -40,7 +43,7 @@ def restore_from_replica(lake: Lake, now: datetime) -> Restoration:
     started again also records those that a stopped one copied. A failed copy changes nothing.
     """
     archive = lake.archive
-    objects = lake.replica.files(archive.spark).withColumn("place", key_month(F.col("path")))
+    objects = with_computed_once(lake.replica.files(archive.spark), place=key_month(F.col("path")))
     months = objects.select("path", "size_bytes", "place.*").where(F.col("path") == object_key())
     begun = lake.restoring.read().withColumn("begun", F.lit(True))
     marked = months.join(begun, ASSET_MONTH, "left")
@@ -48,16 +51,18 @@ def restore_from_replica(lake: Lake, now: datetime) -> Restoration:
     is_absent = F.isnull("held")
     unrecorded = F.col("begun") & (F.col("held") == F.col("size_bytes"))
     due = materialize(ledger_rows.with_locations(sized.where(is_absent | unrecorded)))
-    lake.restoring.replace(due)
-
-    copies = materialize(lake.replica.get(archive.tree, due.where(is_absent)))
-    failed = copies.where(~F.col("success"))
-    restored = due.join(failed, ASSET_MONTH, "left_anti").withColumn("path", F.col("local_path"))
-    for schema in file_schemas(restored, archive.tree):
+    by_object = lake.replica.read(due, archive.schema()).groupBy(F.col("file_path").alias("path"))
+    sizes = by_object.agg(F.count("*").alias("stored_records"), F.max("ts").alias("last_bar_at"))
+    sound = materialize(due.join(sizes, "path"))
+    lake.restoring.replace(sound)
+
+    copies = materialize(lake.replica.get(archive.tree, sound.where(is_absent)))
+    unsound = due.join(sound, "path", "left_anti").withColumn("error_message", F.lit(NO_ROWS))
+    failed = copies.where(~F.col("success")).unionByName(unsound, allowMissingColumns=True)
+    restored = sound.join(failed, ASSET_MONTH, "left_anti")
+    for schema in file_schemas(restored.select(F.col("local_path").alias("path")), archive.tree):
         archive.widen(schema)
-    files = archive.read_files(restored).groupBy(F.col("file_path").alias("path"))
-    contents = files.agg(F.count("*").alias("stored_records"), F.max("ts").alias("last_bar_at"))
-    described = restored.join(contents, "path", "left").withColumns(
+    described = restored.withColumns(
         {"records_count": F.col("stored_records"), "file_size_bytes": F.col("size_bytes")}
     )
     known = lake.ledger.read().select(*ASSET_MONTH, F.lit("replaced").alias("action"))

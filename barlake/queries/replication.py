@@ -153,15 +153,18 @@ def restore_from_replica(
     months = reconcile.restore_from_replica(lake, now).months
     files = lake.archive.read_files(months.select(F.col("local_path").alias("path")))
     contents = files.groupBy(F.col("file_path").alias("local_path")).agg(
-        F.min("ts").alias("first_ts"), F.sum("volume").alias("volume_sum")
+        F.count("*").alias("rows"),
+        F.min("ts").alias("first_ts"),
+        F.max("ts").alias("last_ts"),
+        F.sum("volume").alias("volume_sum"),
     )
     return months.join(contents, "local_path").select(
         *ASSET_MONTH,
         "local_path",
         "action",
-        "records_count",
+        F.col("rows").alias("records_count"),
         "first_ts",
-        F.col("last_bar_at").alias("last_ts"),
+        "last_ts",
         "volume_sum",
         "last_date_collected",
         *_UPLOAD_STATE,

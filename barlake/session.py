@@ -20,6 +20,8 @@ URI_START = r"([A-Za-z][A-Za-z0-9+.-]*):(?=/)"
 _STARTUP_SETTINGS = {
     "spark.ui.enabled": "false",
     "spark.python.sql.dataFrameDebugging.enabled": "false",
+    # One ingest needs more generated classes than Spark keeps by default, and a stream repeats it.
+    "spark.sql.codegen.cache.maxEntries": "2000",
 }
 
 RECOMMENDED_SETTINGS = {
@@ -110,6 +112,12 @@ def fan_out(work: DataFrame, *keys: str) -> DataFrame:
     return work.repartition(task_count(work.sparkSession), *keys)
 
 
+def spread_few_files(rows: DataFrame) -> DataFrame:
+    """Before costly parsing, :func:`fan_out` rows from fewer files than there are tasks."""
+    is_narrow = 0 < len(rows.inputFiles()) < task_count(rows.sparkSession)
+    return fan_out(rows) if is_narrow else rows
+
+
 def run_together(spark: SparkSession, *steps: Callable[[], object]) -> list:
     """Run independent steps as concurrent Spark jobs, and return their results in order."""
     with ThreadPoolExecutor(max(len(steps), 1)) as pool:

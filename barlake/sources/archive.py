@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructField, StructType
 
 from barlake import schemas
+from barlake.functions.columns import with_computed_once
 from barlake.functions.paths import DATA_FOLDER, key_month, local_path, month_path
 from barlake.functions.times import epoch_micros, month_of
 from barlake.operators.bars import union_batches
@@ -189,7 +190,7 @@ class Archive:
         The ledger's count holds for a file of the size that it records. Only the footers of the
         other files are read.
         """
-        files = self.files().select(key_month(F.col("path")).alias("place"), "size_bytes")
+        files = with_computed_once(self.files(), place=key_month(F.col("path")))
         months = files.select("place.*", F.col("size_bytes").alias("file_size_bytes"))
         recorded = ledger.select(*months.columns, "stored_records")
         known = months.join(assets, ASSET, "left_semi").join(recorded, months.columns, "left")

@@ -75,8 +75,8 @@ class FolderStore:
         return work.mapInArrow(list_prefixes, LISTING).union(loose)
 
     def read(self, objects: DataFrame, schema: StructType) -> DataFrame:
-        """Scan the objects with Spark."""
-        return scan_files(objects, self.tree, schema, FORMER_NAMES)
+        """Scan the objects with Spark. One that is damaged has no rows."""
+        return scan_files(objects, self.tree, schema, FORMER_NAMES, skip_damaged=True)
 
 
 def _copy(

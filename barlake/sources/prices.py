@@ -19,6 +19,7 @@ from barlake.functions.times import day_of, utc_now
 from barlake.operators.bars import readable_records
 from barlake.operators.skew import drop_copies, lookup_join
 from barlake.schemas import ASSET, DELIVERY_ORDER
+from barlake.session import spread_few_files
 
 ONE_MINUTE = "1Min"
 
@@ -144,7 +145,7 @@ class DeliveredRecords:
 
     def within(self, windows: DataFrame) -> DataFrame:
         """The readable records that lie in their asset's window."""
-        matched = lookup_join(self.records, windows, ASSET, DELIVERY_ORDER)
+        matched = lookup_join(spread_few_files(self.records), windows, ASSET, DELIVERY_ORDER)
         day = day_of("ts")
         in_window = day.between(F.col("window_start"), F.coalesce("window_end", day))
         return readable_records(matched).where(in_window).drop("window_start", "window_end")

@@ -4,6 +4,7 @@ import json
 import re
 from collections import defaultdict
 from collections.abc import Mapping, Sequence
+from contextlib import suppress
 from functools import reduce
 
 import pyarrow as pa
@@ -63,15 +64,17 @@ def scan_files(
     schema: StructType,
     former_names: Mapping[str, str] | None = None,
     whole: bool = False,
+    skip_damaged: bool = False,
 ) -> DataFrame:
     """:func:`scan` the distinct files in a ``path`` column, whatever they were written by.
 
     Missing files give no rows. A column that a file lacks, under its own name and its former
     one, is null. Files with other time units or number types are scanned apart and converted.
-    With ``whole``, a file that has a column which the result lacks is an error.
+    With ``whole``, a file that has a column which the result lacks is an error. So is a file
+    that is not Parquet, unless ``skip_damaged`` makes it count as missing.
     """
     spark, former_names, scans = files.sparkSession, former_names or {}, []
-    for (source, layout), paths in _by_layout(files, tree).items():
+    for (source, layout), paths in _by_layout(files, tree, skip_damaged).items():
         held = dict(layout)
         names = [name if name in held else former_names.get(name) for name in schema.names]
         if whole and (undeclared := held.keys() - {*names, *PLACE}):
@@ -87,7 +90,9 @@ def file_schemas(files: DataFrame, tree: FileTree) -> list[StructType]:
     return [_fields(dict(layout)) for _, layout in _by_layout(files, tree)]
 
 
-def _by_layout(files: DataFrame, tree: FileTree) -> dict[tuple[FileTree, tuple], list[str]]:
+def _by_layout(
+    files: DataFrame, tree: FileTree, skip_damaged: bool = False
+) -> dict[tuple[FileTree, tuple], list[str]]:
     """Sort the existing files by their columns and types, which tasks read from the footers.
 
     Like any Spark scan, this holds the paths in the planning process. A file whose name Spark
@@ -100,8 +105,9 @@ def _by_layout(files: DataFrame, tree: FileTree) -> dict[tuple[FileTree, tuple],
             return None
         if not tree.is_scannable(path):
             escaped.copy_from(tree, path, path)
-        with tree.open(path) as source:
+        with suppress(pa.ArrowInvalid if skip_damaged else ()), tree.open(path) as source:
             return json.dumps(_layout(pq.read_metadata(source).schema))
+        return None
 
     described = for_each_path(files.select("path"), F.col("path"), "layout", describe, "string")
     table, groups = described.dropna().toArrow(), defaultdict(list)

@@ -18,7 +18,6 @@ def spark(tmp_path_factory):
         # As on a cluster, a task that fails is run again.
         "spark.master": "local[*,2]",
         "spark.driver.memory": "4g",
-        "spark.sql.codegen.cache.maxEntries": "2000",
         "spark.sql.shuffle.partitions": "8",
         "spark.ui.showConsoleProgress": "false",
         "spark.checkpoint.dir": str(tmp_path_factory.mktemp("shared")),

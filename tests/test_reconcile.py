@@ -68,7 +68,7 @@ def test_a_wrong_copy_is_found_requeued_and_replaced_from_the_command_line(spark
     replica, options = folder_of(lake.replica.tree), ["--lake", lake.archive.tree.root]
     times = [at("2024-01-01"), at("2024-01-01"), at("2024-01-05"), None]
     pq.write_table(pa.table({"timestamp": times, "close": [1, 9, 5, 0]}), replica / KEYS[1])
-    (replica / KEYS[2]).unlink()
+    (replica / KEYS[2]).write_text("deliberately not Parquet")
 
     assert rows_of(reconcile.verify_replica(lake.archive, lake.replica)) == [
         (KEYS[1], 1, 4, 0, 1, 1, at("2024-01-01"), False),
