@@ -15,7 +15,8 @@ from pyspark.sql.streaming import DataStreamWriter
 
 from barlake.llm.frames import join_narrow, or_empty
 from barlake.llm.texts import WHITE_SPACE
-from barlake.operators.skew import salted_join
+from barlake.operators.skew import drop_copies, salted_join
+from barlake.schemas import no_rows
 from barlake.session import materialize, qualified, scratch_folder
 
 _STATE_SETTINGS = {
@@ -57,6 +58,7 @@ class DuplicateLedger:
     ):
         self._spark, self._digest = spark, digest
         self._source, self._folder = qualified(spark, source), qualified(spark, folder)
+        self._ledger = f"{self._folder}/ledger"
 
     def catch_up(self, max_bytes_per_batch: int = 256 << 30) -> "DuplicateLedger":
         """Process the files that landed since the last call. A stopped call can be repeated."""
@@ -82,8 +84,7 @@ class DuplicateLedger:
         run("digests", arrivals.writeStream.option("path", f"{self._folder}/arrivals"))
         changes = _with_first_of_each_digest(landed(_ARRIVALS, f"{self._folder}/arrivals"))
         run("state", changes.writeStream.outputMode("update").foreachBatch(self._record))
-        nothing = self._spark.range(0).select(F.lit("").alias("digest"))
-        nothing.write.mode("ignore").parquet(f"{self._folder}/ledger/batch=-1")
+        no_rows(self._spark, _LEDGER).write.mode("ignore").parquet(self._ledger)
         return self
 
     def decisions(self) -> DataFrame:
@@ -93,8 +94,8 @@ class DuplicateLedger:
         null last, and then the first locator. Gives ``doc_id``, ``keep_id``, ``group_size``,
         ``kept``, ``digest`` and ``locator``; without documents, no rows.
         """
-        ledger = self._spark.read.schema(_LEDGER).parquet(f"{self._folder}/ledger")
-        entries = ledger.withColumn("text_key", F.struct("digest", "variant"))
+        ledger = drop_copies(self._spark.read.schema(_LEDGER).parquet(self._ledger), ["locator"])
+        entries = materialize(ledger).withColumn("text_key", F.struct("digest", "variant"))
         claim = F.struct(-F.col("n_chars"), F.isnull("doc_id"), "doc_id", "locator")
         groups = entries.groupBy("text_key").agg(
             F.count("*").alias("size"), F.min(claim).alias("keeper")
@@ -110,8 +111,8 @@ class DuplicateLedger:
             "locator",
         )
 
-    def _record(self, changes: DataFrame, batch_id: int) -> None:
-        """Check a batch's hits and write its part of the ledger, in place of any earlier try."""
+    def _record(self, changes: DataFrame, _: int) -> None:
+        """Check a batch's hits and append its verdicts. Those of a replayed batch count once."""
         changes = materialize(changes)
         arrivals = changes.where(F.isnull("first")).drop("first")
         firsts = changes.where(F.isnotnull("first")).select("digest", "first")
@@ -121,7 +122,7 @@ class DuplicateLedger:
         verdicts = matched.join(materialize(unequal), "locator", "left").withColumn(
             "first_id", F.when(F.isnull("first"), F.col("doc_id")).otherwise(F.col("first.doc_id"))
         )
-        verdicts.drop("first").write.parquet(f"{self._folder}/ledger/batch={batch_id}", "overwrite")
+        verdicts.drop("first").write.mode("append").parquet(self._ledger)
 
 
 def drop_exact_duplicates(docs: DataFrame) -> DataFrame:
@@ -131,15 +132,14 @@ def drop_exact_duplicates(docs: DataFrame) -> DataFrame:
     """
     spark = docs.sparkSession
     folder = scratch_folder(spark, "duplicates")
-    others = {name: docs[place] for place, name in enumerate(docs.columns) if name != "text"}
-    packed = F.struct(*others.values()).alias("others")
-    landing = docs.select(F.col("doc_id").cast("long"), "text", packed)
+    others = F.struct("*").dropFields("text").alias("others")
+    landing = docs.select(F.col("doc_id").cast("long"), "text", others)
     landing.write.parquet(f"{folder}/documents")
     decisions = DuplicateLedger(spark, f"{folder}/documents", folder).catch_up().decisions()
     landed = spark.read.schema(landing.schema).parquet(f"{folder}/documents")
     kept = _select_by_locator(landed, decisions.where(~F.col("kept")), "left_anti")
     return kept.select(
-        *(F.col("others")[name].alias(name) if name in others else name for name in docs.columns)
+        *(name if name == "text" else F.col("others")[name].alias(name) for name in docs.columns)
     )
 
 

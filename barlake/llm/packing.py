@@ -60,9 +60,8 @@ def pack_pieces(pieces: DataFrame, capacity: int, search_steps: int = SEARCH_STE
     so reruns agree, and repeated rows each get a slot. No pieces give no rows. ``search_steps``
     limits only the search for a tighter plan; every piece is placed whatever its value.
     """
-    kept = [name for name in pieces.columns if name.lower() not in ("sequence_id", "offset")]
-    row = F.struct(*(pieces[pieces.columns.index(name)] for name in kept))
-    rows = materialize(pieces.select(row.alias("row"), F.col("length").cast("long")))
+    pieces = pieces.drop("sequence_id", "offset")
+    rows = materialize(pieces.select(F.struct("*").alias("row"), F.col("length").cast("long")))
     fits = F.col("length").between(1, capacity)
     histogram = dict(rows.groupBy(F.when(fits, F.col("length"))).count().collect())
     if None in histogram:
