@@ -2,14 +2,16 @@
 
 Similar sets are of similar size, so sizes are cut into bands, and a set meets only its own band and
 the next. Those of one band and one neighbourhood (see :mod:`barlake.llm.shingles`) form a cell,
-and cells are cut into tiles of bounded size. In a tile, each set gets a bitmap in which every
-shingle flips one hashed bit. Bitmaps differ in no more bits than their sets differ in shingles, so
-a bit count bounds the overlap from above (Sandes et al., 2020). Pairs that survive the bound are
-decided by intersecting their sorted arrays.
+and cells are cut into tiles of bounded size. A tile holds only the bitmaps of its sets, in which
+every shingle flips one hashed bit. Bitmaps differ in no more bits than their sets differ in
+shingles, so a bit count bounds the overlap from above (Sandes et al., 2020). The sorted arrays are
+fetched only for the clusters of sets that survive the bound, and their intersections decide.
 """
 
 import math
+from collections.abc import Callable
 from fractions import Fraction
+from hashlib import blake2b
 
 import numpy as np
 import pyarrow as pa
@@ -19,14 +21,16 @@ from pyspark.sql import functions as F
 from barlake.llm.components import connected_components
 from barlake.llm.frames import id_and_text, join_narrow, materialize_measured
 from barlake.llm.shingles import ShingledTexts
+from barlake.operators.skew import latest_per_key
 from barlake.session import materialize
 
 # One side of a tile holds about so many sets, or fewer if they have more than so many shingles.
 BLOCK_SETS = 512
 _BLOCK_SHINGLES = 1 << 21
 
-_BITS_PER_SHINGLE = 4
+_SETS_AT_ONCE = 32
 _CELL = ["anchor", "band"]
+_MEMBER = ["digest", "n_shingles", "component"]
 
 
 def jaccard_components(
@@ -70,9 +74,10 @@ def drop_near_duplicates(docs: DataFrame, threshold: float = 0.75, width: int =
 class _Tiling:
     """Visits the tiles in two sweeps, so that a large group of near copies costs linear work.
 
-    The first sweep cuts each cell into blocks at random, twice over, and compares each block with
-    itself. That is all there is to a small cell, and it connects a large group. The second sweep
-    takes all remaining tiles but those that lie within the largest component of their cell.
+    The first sweep takes each small cell as one tile. Of the crowded cells, it cuts each set's
+    largest into blocks at random, twice over, and compares each block with itself, which connects
+    a large group. The second sweep takes all tiles of the crowded cells but those that lie within
+    the largest component of their cell.
     """
 
     def __init__(self, sets: ShingledTexts, threshold: Fraction, block_sets: int):
@@ -82,13 +87,15 @@ class _Tiling:
 
     def components(self, distinct: DataFrame, known_links: DataFrame) -> DataFrame:
         members, most = materialize_measured(self._cell_members(distinct), F.max("blocks"))
-        components = connected_components(self._links(_own_blocks(members)).union(known_links))
+        sets = materialize(self._sets.sets_of(members))
+        links = self._links(_own_blocks(members), sets)
+        components = connected_components(links.union(known_links))
         if most <= 1:
             return components
         crowded = members.where(F.col("blocks") > 1)
         seats, count = materialize_measured(self._open_tiles(crowded, components), F.count("*"))
         if count:
-            links, count = materialize_measured(self._links(seats), F.count("*"))
+            links, count = materialize_measured(self._links(seats, sets), F.count("*"))
         return connected_components(components.union(links)) if count else components
 
     def _blocks(self, sets: Column) -> Column:
@@ -106,7 +113,7 @@ class _Tiling:
             F.count("*").alias("sets"), F.every("guest").alias("idle")
         )
         busy = cells.where((F.col("sets") > 1) & ~F.col("idle"))
-        sized = busy.select(*_CELL, self._blocks(F.col("sets")).alias("blocks"))
+        sized = busy.select(*_CELL, "sets", self._blocks(F.col("sets")).alias("blocks"))
         return members.join(materialize(sized), _CELL)
 
     def _open_tiles(self, members: DataFrame, components: DataFrame) -> DataFrame:
@@ -129,59 +136,88 @@ class _Tiling:
             {"low": F.least("block", "partner"), "high": F.greatest("block", "partner")}
         )
 
-    def _links(self, seats: DataFrame) -> DataFrame:
-        threshold = self._threshold
-
-        def link(tile: pa.Table) -> pa.Table:
-            return _link_tile(tile, threshold)
-
-        tile = [*_CELL, "low", "high"]
-        filled = seats.join(self._sets.sets_of(seats), "digest")
-        filled = filled.select(*tile, "block", "guest", "component", "shingles")
-        return filled.groupBy(*tile).applyInArrow(link, "doc_id long, linked_to long")
+    def _links(self, seats: DataFrame, sets: DataFrame) -> DataFrame:
+        """Links that span the similar pairs of all tiles. A cluster found twice is checked once."""
+        threshold, tile = self._threshold, [*_CELL, "low", "high"]
+        signed = seats.join(sets.select("digest", "bitmap"), "digest")
+        tiles = signed.select(*tile, *_MEMBER, "block", "guest", "bitmap").groupBy(*tile)
+        clusters = tiles.applyInArrow(
+            lambda rows: _surviving_clusters(rows, threshold),
+            "digest binary, n_shingles long, component long, cluster binary",
+        )
+        filled = join_narrow(sets, clusters.distinct(), ["digest"], "inner").groupBy("cluster")
+        return filled.applyInArrow(
+            lambda rows: _exact_links(rows, threshold), "doc_id long, linked_to long"
+        )
 
 
 def _own_blocks(members: DataFrame) -> DataFrame:
-    """Seat each set in its cell's only block, or else in one block of each of two cuts."""
+    """Seat each set in its small cells, and in one block of each of two cuts of a crowded one."""
     blocks = F.col("blocks")
-    cuts = members.withColumn("cut", F.explode(F.sequence(F.lit(0), (blocks > 1).cast("int"))))
+    at_home = members.where((blocks > 1) & ~F.col("guest"))
+    largest = latest_per_key(at_home, ["digest"], ["sets", "anchor"])
+    cuts = largest.withColumn("cut", F.explode(F.lit([0, 1])))
+    cuts = cuts.union(members.where(blocks == 1).withColumn("cut", F.lit(0)))
     block = F.col("cut") * blocks + F.pmod(F.xxhash64("digest", "cut"), blocks)
     tile = dict.fromkeys(["block", "low", "high"], block)
     return cuts.withColumns({**tile, "component": F.col("doc_id")})
 
 
-def _link_tile(tile: pa.Table, threshold: Fraction) -> pa.Table:
-    """Links that span the similar pairs of a tile. Pairs that are connected already are skipped."""
-    sets = [np.frombuffer(each.as_buffer(), np.int64) for each in tile["shingles"]]
+def _surviving_clusters(tile: pa.Table, threshold: Fraction) -> pa.Table:
+    """The sets of a tile that would gain links if the bound were exact, each with its cluster."""
     block, guest, before = (tile[name].to_numpy() for name in ("block", "guest", "component"))
     one_block = tile["low"][0] == tile["high"][0]
-    sizes, labels = np.array(list(map(len, sets))), before.copy()
-    bitmaps = _bitmaps(sets, _BITS_PER_SHINGLE * int(sizes.max()))
-
-    def similar(overlap: np.ndarray | int, both_sizes: np.ndarray | int) -> np.ndarray | bool:
-        return overlap * threshold.denominator >= (both_sizes - overlap) * threshold.numerator
-
-    for this in range(1, len(sets)):
-        facing = (one_block | (block[:this] != block[this])) & ~(guest[:this] & guest[this])
-        others = np.flatnonzero(facing & (labels[:this] != labels[this]))
-        flipped = np.bitwise_count(bitmaps[others] ^ bitmaps[this]).sum(axis=1, dtype=np.int64)
-        apart = np.maximum(flipped, np.abs(sizes[others] - sizes[this]))
-        both_sizes = sizes[others] + sizes[this]
-        others = others[similar((both_sizes - apart) // 2, both_sizes)]
-        while len(others):
-            other, others = others[0], others[1:]
-            if similar(_overlap(sets[this], sets[other]), sizes[this] + sizes[other]):
-                low, high = sorted((labels[this], labels[other]))
-                labels[labels == high] = low
-                others = others[labels[others] != low]
+    facing = (one_block | (block[:, None] != block)) & ~(guest[:, None] & guest)
+    labels, digests = _merged_labels(tile, threshold, facing), tile["digest"].to_pylist()
+    names = {}
+    for label in set(labels[labels != before]):
+        members = sorted(digests[place] for place in np.flatnonzero(labels == label))
+        names[label] = blake2b(b"".join(members), digest_size=16).digest()
+    clusters = pa.array(map(names.get, labels), pa.binary())
+    return tile.select(_MEMBER).append_column("cluster", clusters).drop_null()
+
+
+def _exact_links(cluster: pa.Table, threshold: Fraction) -> pa.Table:
+    sets = [np.frombuffer(each.as_buffer(), np.int64) for each in cluster["shingles"]]
+    before, everyone = cluster["component"].to_numpy(), np.ones((len(sets), len(sets)), bool)
+    labels = _merged_labels(cluster, threshold, everyone, lambda a, b: _overlap(sets[a], sets[b]))
     moved = labels != before
     return pa.table({"doc_id": before[moved], "linked_to": labels[moved]})
 
 
-def _bitmaps(sets: list[np.ndarray], at_least: int) -> np.ndarray:
-    bits = max(64, 1 << (at_least - 1).bit_length())
-    flips = (np.bincount(shingles & (bits - 1), minlength=bits) for shingles in sets)
-    return np.stack([np.packbits(count & 1 == 1) for count in flips]).view(np.uint64)
+def _merged_labels(
+    sets: pa.Table,
+    threshold: Fraction,
+    facing: np.ndarray,
+    overlap: Callable[[int, int], int] | None = None,
+) -> np.ndarray:
+    """Merge the components of facing sets whose bound, and any true overlap, reach the threshold.
+
+    Pairs that are connected already are not looked at.
+    """
+    sizes, labels = sets["n_shingles"].to_numpy(), sets["component"].to_numpy().copy()
+    words = [np.frombuffer(bitmap, np.uint64) for bitmap in sets["bitmap"].to_pylist()]
+    narrowest = min(map(len, words))
+    bitmaps = np.array([np.bitwise_xor.reduce(each.reshape(-1, narrowest)) for each in words])
+
+    def similar(common: np.ndarray | int, both_sizes: np.ndarray | int) -> np.ndarray | bool:
+        return common * threshold.denominator >= (both_sizes - common) * threshold.numerator
+
+    for first in range(0, len(sizes), _SETS_AT_ONCE):
+        these, earlier = slice(first, first + _SETS_AT_ONCE), slice(first + _SETS_AT_ONCE)
+        flipped = np.bitwise_count(bitmaps[these, None] ^ bitmaps[earlier]).sum(2, np.int64)
+        apart = np.maximum(flipped, np.abs(sizes[these, None] - sizes[earlier]))
+        both_sizes = sizes[these, None] + sizes[earlier]
+        survives = facing[these, earlier] & similar((both_sizes - apart) // 2, both_sizes)
+        survives = np.tril(survives, first - 1)
+        for this in first + np.flatnonzero(survives.any(axis=1)):
+            others = np.flatnonzero(survives[this - first])
+            while len(others := others[labels[others] != labels[this]]):
+                other, others = others[0], others[1:]
+                if not overlap or similar(overlap(this, other), sizes[this] + sizes[other]):
+                    low, high = sorted((labels[this], labels[other]))
+                    labels[labels == high] = low
+    return labels
 
 
 def _overlap(one: np.ndarray, other: np.ndarray) -> int:

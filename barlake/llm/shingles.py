@@ -10,11 +10,13 @@ shingles of its own meets nobody. A shingle's neighbourhood is named after its f
 from collections.abc import Iterable, Iterator
 from fractions import Fraction
 from hashlib import blake2b
+from itertools import pairwise
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+import zstandard
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -24,13 +26,15 @@ from barlake.operators.skew import drop_copies
 
 # A shingle is popular if so many documents of one slice hold it. The most popular ones, up to a
 # fixed number, are ranked by those counts and are never gathered in one task.
-_SLICE_BYTES = 4 << 20
+_SLICE_BYTES = 2 << 20
 _POPULAR_HOLDERS = 4
 _POPULAR_SHINGLES = 1 << 18
 
 # How many shingles one task counts at a time.
 _BUCKET_SHINGLES = 1 << 20
 
+_BITS_PER_SHINGLE = 2
+
 _WORD_BYTES = bytes(chr(code) not in arrays.WHITE_SPACE for code in range(256))
 _SUMMARY = "doc_id long, n_shingles long, digest binary, popular array<long>, holders array<long>"
 
@@ -56,6 +60,19 @@ def shingle_sets(texts: pa.Array, width: int) -> tuple[np.ndarray, np.ndarray]:
     return shingles[distinct], arrays.offsets_of(distinct)[offsets]
 
 
+def bitmaps(shingles: np.ndarray, offsets: np.ndarray) -> pa.Array:
+    """For each set, a bitmap in which every shingle has flipped one hashed bit.
+
+    Its width is a power of two, so that the exclusive or of its halves is a narrower bitmap.
+    """
+    sizes = np.diff(offsets)
+    widths = 1 << np.ceil(np.log2(np.maximum(_BITS_PER_SHINGLE * sizes, 64))).astype(np.int64)
+    starts = arrays.offsets_of(widths)
+    flipped = np.repeat(starts[:-1], sizes) + (shingles & np.repeat(widths - 1, sizes))
+    is_set = np.bincount(flipped, minlength=starts[-1]) & 1 == 1
+    return arrays.binary_rows(np.packbits(is_set), starts // 8)
+
+
 class ShingledTexts:
     """The shingle sets of a table of ``doc_id`` and ``text``.
 
@@ -86,17 +103,17 @@ class ShingledTexts:
         self.summary = self._described.select("doc_id", "n_shingles", "digest")
 
     def sets_of(self, wanted: DataFrame) -> DataFrame:
-        """The sorted ``shingles``, once per ``digest``, of the documents with the wanted ids."""
+        """The sorted ``shingles`` and their ``bitmap``, once per ``digest``, of the wanted ids."""
         width = self._width
 
         def spell_out(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for _, *sets in _sliced_sets(batches, width):
                 columns = {"digest": _digests(*sets), "shingles": arrays.binary_rows(*sets)}
-                yield pa.record_batch(columns)
+                yield pa.record_batch({**columns, "bitmap": bitmaps(*sets)})
 
         doc_ids = wanted.select("doc_id").distinct()
         texts = join_narrow(self._texts, doc_ids, ["doc_id"], "left_semi")
-        sets = texts.mapInArrow(spell_out, "digest binary, shingles binary")
+        sets = texts.mapInArrow(spell_out, "digest binary, shingles binary, bitmap binary")
         return drop_copies(sets, ["digest"])
 
     def neighbourhoods(self, among: DataFrame, threshold: Fraction) -> DataFrame:
@@ -115,13 +132,14 @@ class ShingledTexts:
         Shingles travel in arrays, as 32-bit keys within buckets. Two that share a key look more
         common than they are, which can only enlarge a neighbourhood. Popular shingles are dealt by
         document instead, to buckets with negative numbers, with their place in the table as key.
+        The ids of the owners come in runs, and travel as compressed differences.
         """
         width = self._width
         buckets = max(shuffle_width(self._texts), self._size // _BUCKET_SHINGLES)
         popular = self._texts.sparkSession.sparkContext.broadcast(self._popular_shingles())
 
         def deal(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            table = popular.value["popular"]
+            table, compress = popular.value["popular"], zstandard.ZstdCompressor(1).compress
             for doc_ids, shingles, offsets in _sliced_sets(batches, width):
                 owners = np.repeat(doc_ids.to_numpy(), np.diff(offsets))
                 keys, bucket = shingles.astype(np.int32), (shingles >> 32) % buckets
@@ -133,15 +151,20 @@ class ShingledTexts:
                 order = np.argsort(bucket.astype(np.min_scalar_type(-buckets)), kind="stable")
                 starts = np.flatnonzero(arrays.run_starts(bucket[order]))
                 borders = np.append(starts, len(order))
+                steps = np.diff(owners[order], prepend=0)
+                steps[starts] = owners[order[starts]]
+                packed = [compress(steps[start:stop]) for start, stop in pairwise(borders)]
                 columns = {
-                    "bucket": bucket[order[starts]],
+                    "bucket": bucket[order[starts]].astype(np.int32),
                     "keys": pa.ListArray.from_arrays(borders, keys[order]),
-                    "owners": pa.ListArray.from_arrays(borders, owners[order]),
+                    "owners": pa.array(packed, pa.binary()),
                 }
                 yield pa.record_batch(columns)
 
         def count(bucket: pa.Table) -> pa.Table:
-            keys, owners = (pc.list_flatten(bucket[name]).to_numpy() for name in ("keys", "owners"))
+            keys = pc.list_flatten(bucket["keys"]).to_numpy()
+            steps = map(zstandard.ZstdDecompressor().decompress, bucket["owners"].to_pylist())
+            owners = np.concatenate([np.frombuffer(each, np.int64).cumsum() for each in steps])
             if bucket["bucket"][0].as_py() < 0:
                 holders, anchors = popular.value["holders"][keys], popular.value["anchor"][keys]
             else:
@@ -152,8 +175,9 @@ class ShingledTexts:
                 holders, anchors = np.repeat(counts, counts), np.repeat(firsts, counts)
             return pa.table({"doc_id": owners, "holders": holders, "anchor": anchors})
 
-        dealt = self._texts.mapInArrow(deal, "bucket long, keys array<int>, owners array<long>")
-        return dealt.groupBy("bucket").applyInArrow(count, "doc_id long, holders long, anchor long")
+        dealt = self._texts.mapInArrow(deal, "bucket int, keys array<int>, owners binary")
+        by_bucket = dealt.repartitionById(buckets, "bucket").groupBy("bucket")
+        return by_bucket.applyInArrow(count, "doc_id long, holders long, anchor long")
 
     def _popular_shingles(self) -> dict[str, np.ndarray]:
         reports = self._described.select("doc_id", F.inline(F.arrays_zip("popular", "holders")))

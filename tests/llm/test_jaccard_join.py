@@ -12,7 +12,7 @@ from hypothesis import strategies as st
 
 from barlake.llm import queries, statements
 from barlake.llm.jaccard_join import drop_near_duplicates, jaccard_components
-from barlake.llm.shingles import shingle_sets
+from barlake.llm.shingles import bitmaps, shingle_sets
 from tests.llm.corpora import ODD_TEXTS, documents, in_order, prose, smallest_reachable
 from tests.support import assert_matches_sql, rows_of
 
@@ -51,6 +51,15 @@ def test_hashed_sets_overlap_like_the_sets_themselves(texts, width):
     assert list(map(len, hashed)) == list(map(len, plain))
 
 
+def test_folded_bitmaps_bound_the_difference_and_rule_out_unrelated_sets():
+    texts = [prose("a", 300), prose("a", 250), prose("b", 250)]
+    hashes, offsets = shingle_sets(pa.array(texts), 5)
+    wide, near, unrelated = (np.frombuffer(b, np.uint8) for b in bitmaps(hashes, offsets).tolist())
+    folded = np.bitwise_xor.reduce(wide.reshape(2, -1))
+    assert np.bitwise_count(folded ^ near).sum() <= 50
+    assert np.bitwise_count(folded ^ unrelated).sum() > (296 + 246) / 7
+
+
 @pytest.mark.parametrize(
     "threshold, width, block_sets", [(0.75, 5, 512), (0.75, 5, 2), (0.5, 2, 6)]
 )
