@@ -1,8 +1,10 @@
 """Encoding whole texts with a ``tokenizers`` file, without encoding a word again and again."""
 
 import os
+import re
 import string
 from collections.abc import Callable
+from itertools import chain
 from pathlib import Path
 
 import numpy as np
@@ -20,10 +22,17 @@ TOKEN_TYPE = np.dtype("<u4")
 ENCODE_BYTES = 4 << 20
 
 _REMEMBERED_BYTES = 48 << 20
-_WORDS_PER_CALL = 2048
+_WORDS_AT_ONCE = 4096
+
+# Words of these letters go straight to the tokenizer's model, which saves more than half the time.
+_LETTERS = "".join(filter(str.isalpha, map(chr, [*range(128), *range(0xC0, 0x100)])))
+_PLAIN_WORD = re.compile(f" ?[{_LETTERS}]+")
+
+# Punctuation that is no part of contractions, nor of the usual special tokens.
+_WORD_ENDS = '!"#$%&()*+,-./:;=?@'
 
 # Text on which a tokenizer has to show that it treats words independently.
-_PROBE = " It's 1,234.5 of the  Émigrés, e.g. ΟΔΟΣ.\n\n\tnew line   x... 'll y;z?! 数据 a\r\nb "
+_PROBE = " It's 1,234.5 of the  Émigrés, e.g. ΟΔΟΣ.\n\n\tnew line   x... 'll y;z?! 数据 a\r\nb\nc "
 
 
 def tokenizer_file(name: str, folder: str | None = None) -> str:
@@ -59,10 +68,10 @@ class TextEncoder:
         tokenizer.no_padding()
         self._tokenizer = tokenizer
         self._remembered_bytes = remembered_bytes
+        self._spelling, self._by_word = _spelling(tokenizer), True
         self._memory = pa.table({"word": pa.array([], pa.binary()), "ids": self._tokenize([])})
         added = (token.content for token in tokenizer.get_added_tokens_decoder().values())
-        probe = " ".join([_PROBE, *added, _PROBE])
-        self._by_word = True
+        probe = " ".join([_PROBE, *added, _LETTERS, *_LETTERS, "a".join(_WORD_ENDS), _PROBE])
         by_word = self.encode(pa.array([probe]), end_id=0)[0][:-1].tolist()
         self._by_word = by_word == tokenizer.encode(probe, add_special_tokens=False).ids
 
@@ -96,27 +105,50 @@ class TextEncoder:
         return pa.concat_arrays([*known_ids.chunks, new_ids]).take(order)
 
     def _tokenize(self, words: list[str]) -> pa.ListArray:
-        ids, counts = [np.empty(0, np.uint32)], [np.empty(0, np.int64)]
-        for start in range(0, len(words), _WORDS_PER_CALL):
-            some = words[start : start + _WORDS_PER_CALL]
-            encoded = self._tokenizer.encode(some, is_pretokenized=True, add_special_tokens=False)
-            ids.append(np.array(encoded.ids, np.uint32))
-            counts.append(np.bincount(np.array(encoded.word_ids, np.int64), minlength=len(some)))
-        return pa.ListArray.from_arrays(offsets_of(np.concatenate(counts)), np.concatenate(ids))
+        tokenizer, model = self._tokenizer, self._tokenizer.model
+
+        def ids_of(word: str) -> list[int]:
+            if self._by_word and _PLAIN_WORD.fullmatch(word):
+                return [token.id for token in model.tokenize(word.translate(self._spelling))]
+            return tokenizer.encode(word, add_special_tokens=False).ids
+
+        ids, counts = [np.empty(0, np.uint32)], []
+        for start in range(0, len(words), _WORDS_AT_ONCE):
+            some = list(map(ids_of, words[start : start + _WORDS_AT_ONCE]))
+            ids.append(np.fromiter(chain.from_iterable(some), np.uint32))
+            counts += map(len, some)
+        return pa.ListArray.from_arrays(offsets_of(counts), np.concatenate(ids))
+
+
+def _spelling(tokenizer: Tokenizer) -> dict[int, str]:
+    """What reaches the model of each letter of a plain word, and of a space before it."""
+
+    def prepared(text: str) -> str:
+        if tokenizer.normalizer is not None:
+            text = tokenizer.normalizer.normalize_str(text)
+        if tokenizer.pre_tokenizer is not None:
+            text = "".join(piece for piece, _ in tokenizer.pre_tokenizer.pre_tokenize_str(text))
+        return text
+
+    return {ord(each): prepared(f"{each}a").removesuffix("a") for each in f" {_LETTERS}"}
 
 
 def _word_cuts(data: bytes) -> np.ndarray:
-    """Mark where white space follows a visible character, or a stop follows a letter or digit."""
+    """Mark where a text may be cut: where a word ends, and after a line break that stands alone."""
 
     def among(characters: str) -> np.ndarray:
         table = bytes(chr(code) in characters for code in range(256))
         return np.frombuffer(data.translate(table), bool)
 
     codes = np.frombuffer(data, np.uint8)
-    visible = (codes > 0x20) & (codes < 0x7F)
     # No character from U+00C0 to U+07FF is white space; these are their first bytes.
-    visible[1:] |= (codes[:-1] >= 0xC3) & (codes[:-1] <= 0xDF)
+    two_bytes = (codes >= 0xC3) & (codes <= 0xDF)
+    visible = (codes > 0x20) & (codes < 0x7F) | two_bytes
+    visible[1:] |= two_bytes[:-1]
+    # Up to U+00FF, all of them are letters but the signs for multiplying and dividing.
+    letter = among(string.ascii_letters + string.digits).copy()
+    letter[1:] |= (codes[:-1] == 0xC3) & (codes[1:] != 0x97) & (codes[1:] != 0xB7)
     cuts = np.zeros(len(data) + 1, bool)
-    cuts[1:-1] = visible[:-1] & among(WHITE_SPACE)[1:]
-    cuts[1:-1] |= among(string.ascii_letters + string.digits)[:-1] & among(".,;:!?")[1:]
+    cuts[1:-1] = visible[:-1] & among(WHITE_SPACE)[1:] | letter[:-1] & among(_WORD_ENDS)[1:]
+    cuts[2:-1] |= visible[:-2] & (codes[1:-1] == ord("\n")) & visible[2:]
     return cuts

@@ -21,6 +21,7 @@ from tests.llm.corpora import ODD_TEXTS, documents, prose
 from tests.support import rows_of
 
 FRAGMENTS = [*"ab1Z'.,!| \n\t\r\x0b\x1c\x85\xa0 　é́Σİ×数😀", "'s", "<|endoftext|>"]
+FRAGMENTS += [*"Éß÷$-", "\nword", " word"]
 
 
 @cache
