@@ -10,6 +10,19 @@ from barlake.session import SHUFFLE_SETTING, materialize
 # A table of a few numbers per row is broadcast only up to this many rows.
 BROADCAST_ROWS = 2_000_000
 
+_BATCH_SETTING, _BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch", 4 << 20
+
+
+def in_small_batches(rows: DataFrame) -> DataFrame:
+    """Have texts reach Python a few megabytes at a time, unless the session names another size.
+
+    Spark's default suits short rows. With whole documents, it makes every task hold well over a
+    hundred megabytes outside the heap.
+    """
+    if rows.sparkSession.conf.get(_BATCH_SETTING, None) is None:
+        rows.sparkSession.conf.set(_BATCH_SETTING, _BATCH_BYTES)
+    return rows
+
 
 def or_empty(text: Column | str) -> Column:
     """The text, with null as the empty string."""
@@ -18,7 +31,8 @@ def or_empty(text: Column | str) -> Column:
 
 def id_and_text(docs: DataFrame) -> DataFrame:
     """Just ``doc_id`` and a ``text`` that is never null, so that no other column is in the way."""
-    return docs.select(F.col("doc_id").cast("long"), or_empty("text").alias("text"))
+    texts = docs.select(F.col("doc_id").cast("long"), or_empty("text").alias("text"))
+    return in_small_batches(texts)
 
 
 def shuffle_width(rows: DataFrame) -> int:

@@ -15,7 +15,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from barlake.llm.frames import or_empty
+from barlake.llm.frames import in_small_batches, or_empty
 
 # Elements of HTML, by what they mean for the text.
 _HEADINGS = set("h1 h2 h3 h4 h5 h6".split())
@@ -67,7 +67,7 @@ def extract_main_text(pages: DataFrame) -> DataFrame:
     def main_text(markup: pa.Array) -> pa.Array:
         return pa.array([_main_text(page.as_py()) for page in markup], pa.string())
 
-    return pages.withColumn("text", main_text(or_empty("html")))
+    return in_small_batches(pages).withColumn("text", main_text(or_empty("html")))
 
 
 @dataclass(eq=False, slots=True)

@@ -16,7 +16,7 @@ from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from barlake.llm.frames import or_empty
+from barlake.llm.frames import id_and_text, or_empty
 from barlake.llm.labels import labelled_texts
 from barlake.llm.texts import WHITE_SPACE, scramble, text_slices, word_hashes
 
@@ -122,7 +122,7 @@ def learn_word_vectors(docs: DataFrame) -> np.ndarray:
         yield pa.record_batch([seen, *sums[seen].T], names=["word", *names])
 
     schema = ", ".join(f"{name} long" for name in ["word", *names])
-    by_task = docs.select(or_empty("text").alias("text")).mapInArrow(sum_contexts, schema)
+    by_task = id_and_text(docs).select("text").mapInArrow(sum_contexts, schema)
     words, *columns = by_task.groupBy("word").sum(*names).toArrow().columns
     sums = np.zeros((_WORD_ROWS, len(names)))
     sums[words.to_numpy()] = np.column_stack([column.to_numpy() for column in columns])

@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from barlake.llm import checksums
-from barlake.llm.frames import or_empty
+from barlake.llm.frames import in_small_batches, or_empty
 
 # Stands among a rule's keywords for any 16 lower-case hexadecimal digits that start a run.
 HEX_RUN = "0" * 16
@@ -100,7 +100,7 @@ def scan_secrets(
         for texts in batches:
             yield pa.array([scanner.spans(text.as_py()) for text in texts], _SPANS)
 
-    return docs.withColumn("secrets", find_secrets(or_empty("text")))
+    return in_small_batches(docs).withColumn("secrets", find_secrets(or_empty("text")))
 
 
 class _Scanner:

@@ -16,13 +16,17 @@ SLICE_BYTES = 1 << 20
 def text_slices(
     batches: Iterable[pa.RecordBatch], max_bytes: int = SLICE_BYTES
 ) -> Iterator[pa.RecordBatch]:
-    """Cut batches between rows, into parts of one ``text`` and at most ``max_bytes`` more."""
+    """Cut batches between rows, into parts of one ``text`` and at most ``max_bytes`` more.
+
+    Workers outlive their tasks, so at the end the memory that was freed goes back to the system.
+    """
     for batch in batches:
-        if batch.num_rows:
-            ends = np.cumsum(pc.binary_length(batch["text"]).to_numpy(), dtype=np.int64)
-            cuts = np.flatnonzero(np.diff(ends // max_bytes)) + 1
-            for start, stop in pairwise([0, *cuts, batch.num_rows]):
-                yield batch.slice(start, stop - start)
+        starts = offsets_of(pc.binary_length(batch["text"]).to_numpy())[:-1]
+        cuts = np.flatnonzero(run_starts(starts // max_bytes))
+        for start, stop in pairwise([*cuts, batch.num_rows]):
+            yield batch.slice(start, stop - start)
+    for pool in (pa.default_memory_pool(), pa.system_memory_pool()):
+        pool.release_unused()
 
 
 def utf8(texts: pa.Array) -> tuple[bytes, np.ndarray]:

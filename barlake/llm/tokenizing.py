@@ -19,7 +19,7 @@ from barlake.llm.texts import WHITE_SPACE, binary_rows, offsets_of, utf8
 TOKEN_TYPE = np.dtype("<u4")
 
 # How much text to encode at once. Each call costs one scan of the remembered words.
-ENCODE_BYTES = 4 << 20
+ENCODE_BYTES = 2 << 20
 
 _REMEMBERED_BYTES = 48 << 20
 _WORDS_AT_ONCE = 4096
