@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 from barlake.llm.components import connected_components
 from barlake.llm.frames import id_and_text, join_narrow, materialize_measured
 from barlake.llm.shingles import ShingledTexts
-from barlake.operators.skew import latest_per_key
+from barlake.operators.skew import latest_per_key, salted_join
 from barlake.session import materialize
 
 # One side of a tile holds about so many sets, or fewer if they have more than so many shingles.
@@ -54,11 +54,11 @@ def jaccard_components(
 
     linkable = sets.summary.where(F.isnotnull("doc_id") & (F.col("n_shingles") > 0))
     by_set = linkable.groupBy("digest", "n_shingles")
-    distinct = materialize(by_set.agg(F.min("doc_id").alias("doc_id")))
-    first_copies = distinct.select("digest", F.col("doc_id").alias("linked_to"))
-    copies = linkable.join(first_copies, "digest").select("doc_id", "linked_to")
+    distinct = materialize(by_set.agg(F.min("doc_id").alias("doc_id"), F.count("*").alias("rows")))
+    copied = distinct.where(F.col("rows") > 1).select("digest", F.col("doc_id").alias("linked_to"))
+    copies = salted_join(linkable, copied, ["digest"], ["doc_id"]).select("doc_id", "linked_to")
 
-    components = tiling.components(distinct, copies).toDF("doc_id", "component")
+    components = tiling.components(distinct.drop("rows"), copies).toDF("doc_id", "component")
     return sets.summary.join(components, "doc_id", "left").select(
         "doc_id", "n_shingles", F.coalesce("component", "doc_id").alias("component_id")
     )

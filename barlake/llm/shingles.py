@@ -30,8 +30,8 @@ _SLICE_BYTES = 2 << 20
 _POPULAR_HOLDERS = 4
 _POPULAR_SHINGLES = 1 << 18
 
-# How many shingles one task counts at a time.
-_BUCKET_SHINGLES = 1 << 20
+# How many shingles a task counts at a time, and how often.
+_BUCKET_SHINGLES, _BUCKETS_PER_TASK = 1 << 20, 8
 
 _BITS_PER_SHINGLE = 2
 
@@ -176,7 +176,8 @@ class ShingledTexts:
             return pa.table({"doc_id": owners, "holders": holders, "anchor": anchors})
 
         dealt = self._texts.mapInArrow(deal, "bucket int, keys array<int>, owners binary")
-        by_bucket = dealt.repartitionById(buckets, "bucket").groupBy("bucket")
+        tasks = max(shuffle_width(dealt), buckets // _BUCKETS_PER_TASK)
+        by_bucket = dealt.repartitionById(tasks, "bucket").groupBy("bucket")
         return by_bucket.applyInArrow(count, "doc_id long, holders long, anchor long")
 
     def _popular_shingles(self) -> dict[str, np.ndarray]:
