@@ -24,7 +24,7 @@ OVERFLOW = "more_fields"
 
 _RESERVED = {*ASSET_MONTH, *BAR_KEY, *MEASURES, *ORDER_COLUMNS, *DELIVERY_COLUMNS, EXTRA_FIELDS}
 _RESERVED |= {OVERFLOW, "row_id", "file_path", "file_pos", "file_rows", "file_size_bytes"}
-_RESERVED |= {"is_new", "ends_file"}
+_RESERVED |= {"open_interest", "is_new", "ends_file"}
 
 
 def spread_fields(

@@ -5,13 +5,14 @@ from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from barlake.functions.columns import with_computed_once
 from barlake.functions.paths import DATA_FOLDER, key_month, local_path, object_key
 from barlake.lake import Lake
 from barlake.operators import inventory
 from barlake.operators import ledger as ledger_rows
-from barlake.schemas import ASSET_MONTH
+from barlake.schemas import ASSET_MONTH, FORMER_NAMES
 from barlake.session import materialize
 from barlake.sources.archive import Archive
 from barlake.sources.object_store import ObjectStore
@@ -19,7 +20,7 @@ from barlake.sources.parquet_files import with_file_size
 from barlake.sources.scans import file_schemas
 from barlake.sources.tables import KeyedTable
 
-NO_ROWS = "the copy has no readable rows"
+UNREADABLE = "the copy is empty or damaged, or has the former column names and needs an import"
 
 
 class Restoration(NamedTuple):
@@ -51,13 +52,11 @@ def restore_from_replica(lake: Lake, now: datetime) -> Restoration:
     is_absent = F.isnull("held")
     unrecorded = F.col("begun") & (F.col("held") == F.col("size_bytes"))
     due = materialize(ledger_rows.with_locations(sized.where(is_absent | unrecorded)))
-    by_object = lake.replica.read(due, archive.schema()).groupBy(F.col("file_path").alias("path"))
-    sizes = by_object.agg(F.count("*").alias("stored_records"), F.max("ts").alias("last_bar_at"))
-    sound = materialize(due.join(sizes, "path"))
+    sound = materialize(due.join(_readable_objects(lake.replica, due), "path"))
     lake.restoring.replace(sound)
 
     copies = materialize(lake.replica.get(archive.tree, sound.where(is_absent)))
-    unsound = due.join(sound, "path", "left_anti").withColumn("error_message", F.lit(NO_ROWS))
+    unsound = due.join(sound, "path", "left_anti").withColumn("error_message", F.lit(UNREADABLE))
     failed = copies.where(~F.col("success")).unionByName(unsound, allowMissingColumns=True)
     restored = sound.join(failed, ASSET_MONTH, "left_anti")
     for schema in file_schemas(restored.select(F.col("local_path").alias("path")), archive.tree):
@@ -76,6 +75,18 @@ def restore_from_replica(lake: Lake, now: datetime) -> Restoration:
     )
 
 
+def _readable_objects(store: ObjectStore, objects: DataFrame) -> DataFrame:
+    """The size and last time of the objects that could serve as month files just as they are."""
+    former = FORMER_NAMES["ts"]
+    rows = store.read(objects, StructType.fromDDL(f"ts timestamp_ntz, {former} timestamp_ntz"))
+    contents = rows.groupBy(F.col("file_path").alias("path")).agg(
+        F.count("*").alias("stored_records"),
+        F.max("ts").alias("last_bar_at"),
+        F.count(former).alias("former_rows"),
+    )
+    return contents.where(F.col("former_rows") == 0)
+
+
 def verify_replica(archive: Archive, store: ObjectStore) -> DataFrame:
     """Compare every month file with its copy, bar by bar, changing neither."""
     local = archive.read_files(archive.files())

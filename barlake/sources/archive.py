@@ -47,12 +47,13 @@ class Archive:
     def widen(self, columns: StructType) -> StructType:
         """Add those of the columns that the archive lacks, and return its schema.
 
-        Columns are recorded before any file holds them, so that no later merge drops them.
+        Columns are recorded before any file holds them, so that no later merge drops them. A
+        column keeps its type, but one of text takes values of any.
         """
         stored = self.schema()
         for name in set(stored.names) & set(columns.names) - {"ts", *schemas.MEASURES}:
             was, becomes = (each[name].dataType.simpleString() for each in (stored, columns))
-            if was != becomes:
+            if was not in (becomes, "string"):
                 raise ValueError(f"Column {name} is stored as {was}, not as {becomes}")
         known = {*stored.names, *scans.PLACE}
         added = [StructField(f.name, f.dataType) for f in columns if f.name not in known]

@@ -81,24 +81,12 @@ def start_upload_states(
     return for_touched_history(attempts, month, recount, checkpoint, every)
 
 
-def request_outcomes(
-    requests: DataFrame, responses: DataFrame, patience: timedelta = DEFAULT_PATIENCE
-) -> DataFrame:
-    """Whether each request was answered in time, and how.
+def request_outcomes(events: DataFrame, patience: timedelta = DEFAULT_PATIENCE) -> DataFrame:
+    """Whether each request was answered in time, and how, from the rows of both in one table.
 
     An outer join of streams would need a watermark, hold back the newest requests and drop late
     rows. Aggregating both sides by request gives an outcome at once, and corrects it later.
     """
-    return _outcomes(_request_events(requests, responses), patience)
-
-
-def _request_events(requests: DataFrame, responses: DataFrame) -> DataFrame:
-    return requests.select("request_id", "requested_at").unionByName(
-        responses.select("request_id", "fetched_at", "status_code"), allowMissingColumns=True
-    )
-
-
-def _outcomes(events: DataFrame, patience: timedelta) -> DataFrame:
     matched = events.groupBy("request_id").agg(
         *(F.max(name).alias(name) for name in ("requested_at", "fetched_at", "status_code"))
     )
@@ -124,9 +112,11 @@ def start_request_outcomes(
     """Keep an :func:`outcome_table` current, whichever side lands first."""
 
     def rematch(_: DataFrame, history: DataFrame, touched: set[int]) -> None:
-        table.replace(_outcomes(history, patience), touched)
+        table.replace(request_outcomes(history, patience), touched)
 
-    events = _request_events(requests, responses)
+    events = requests.select("request_id", "requested_at").unionByName(
+        responses.select("request_id", "fetched_at", "status_code"), allowMissingColumns=True
+    )
     return for_touched_history(events, table.partition, rematch, checkpoint, every)
 
 

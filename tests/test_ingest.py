@@ -186,14 +186,17 @@ def test_new_fields_become_columns_and_survive_later_merges(spark, lake):
     ingest_day(1, openInterest=7.5, flags=["a", 1], empty="", nothing=None)
     ingest_day(2, **awkward)
     ingest_day(3, Close="w")
+    record = records(spark, {"date_text": "2024-01-04 00:00:00", "close": 4.0})
+    ingest.save_records(lake, record.withColumn("openInterest", F.lit(8)))
     stored = lake.archive.read()
-    assert rows_of(stored, "close", "openInterest") == [(1, "7.5"), (2, None), (3, None)]
+    assert rows_of(stored, "close", "openInterest") == [(1, "7.5"), (2, None), (3, None), (4, "8")]
     assert [(ts.day, *rest) for ts, *rest in rows_of(fields.field_values(stored).drop(*ASSET))] == [
         (1, "empty", ""),
         (1, "flags", '["a",1]'),
         (1, "openInterest", "7.5"),
         *((2, name, "v") for name in sorted(awkward)),
         (3, "Close", "w"),
+        (4, "openInterest", "8"),
     ]
 
 

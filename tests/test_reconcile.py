@@ -62,6 +62,17 @@ def test_lost_months_are_restored_across_a_stop_and_a_failed_copy(spark, lake, m
     assert reconcile.restore_from_replica(lake, later).months.isEmpty()
 
 
+def test_damaged_and_old_style_copies_are_reported_and_not_restored(spark, lake):
+    replica = folder_of(lake.replica.tree)
+    for month in (1, 2):
+        (replica / KEYS[month]).parent.mkdir(parents=True)
+    (replica / KEYS[1]).write_text("deliberately not Parquet")
+    pq.write_table(pa.table({"timestamp": [at("2024-02-01")]}), replica / KEYS[2])
+    done = reconcile.restore_from_replica(lake, NOW)
+    assert values_of(done.failures, "month") == [1, 2]
+    assert lake.archive.is_empty() and lake.ledger.read().isEmpty()
+
+
 def test_a_wrong_copy_is_found_requeued_and_replaced_from_the_command_line(spark, lake):
     ingest.ingest_bars(lake, three_months(spark), NOW)
     lake.registry.replace(frame(spark, schemas.REGISTRY, [{"is_active": True}]))
