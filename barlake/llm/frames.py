@@ -7,8 +7,8 @@ from pyspark.sql import functions as F
 
 from barlake.session import SHUFFLE_SETTING, materialize
 
-# A table of a few numbers per row is broadcast only up to this many rows.
-BROADCAST_ROWS = 2_000_000
+# A table whose rows take up more than this as JSON is not broadcast.
+BROADCAST_BYTES = 32 << 20
 
 _BATCH_SETTING, _BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch", 4 << 20
 
@@ -50,7 +50,8 @@ def materialize_measured(rows: DataFrame, measure: Column) -> tuple[DataFrame, f
 def join_narrow(rows: DataFrame, narrow: DataFrame, keys: Sequence[str], how: str) -> DataFrame:
     """Join wide rows to a table of a few numbers, without moving them if that table proves small.
 
-    Beyond :data:`BROADCAST_ROWS` rows it is an ordinary shuffled join.
+    Beyond :data:`BROADCAST_BYTES` it is an ordinary shuffled join.
     """
-    narrow, size = materialize_measured(narrow, F.count("*"))
-    return rows.join(F.broadcast(narrow) if size <= BROADCAST_ROWS else narrow, list(keys), how)
+    as_json = F.to_json(F.struct(*narrow.columns))
+    narrow, size = materialize_measured(narrow, F.sum(F.octet_length(as_json)))
+    return rows.join(F.broadcast(narrow) if size <= BROADCAST_BYTES else narrow, list(keys), how)
