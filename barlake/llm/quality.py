@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 
 from barlake.llm.frames import id_and_text, or_empty
 from barlake.llm.labels import labelled_texts
-from barlake.llm.texts import WHITE_SPACE, scramble, text_slices, word_hashes
+from barlake.llm.texts import WHITE_SPACE, release_memory, scramble, text_slices, word_hashes
 
 MAX_EXAMPLES = 40_000
 
@@ -86,17 +86,25 @@ def train_quality_model(
     good ones. Reruns agree.
     """
     word_vectors = docs.sparkSession.sparkContext.broadcast(learn_word_vectors(docs))
+    release_memory()
+    examples = labelled_texts(docs, labels, max_examples)
+    network = fit_network(*_pooled_examples(examples, word_vectors, max_examples), seed)
+    release_memory()
+    return QualityModel(word_vectors, network)
+
 
+def _pooled_examples(
+    examples: DataFrame, word_vectors: Broadcast, max_examples: int
+) -> tuple[np.ndarray, np.ndarray]:
     @F.arrow_udf("array<float>")
     def pool(texts: pa.Array) -> pa.Array:
         offsets = np.arange(len(texts) + 1) * _POOL_SIZE
         return pa.ListArray.from_arrays(offsets, _pools(texts, word_vectors.value).ravel())
 
-    examples = labelled_texts(docs, labels, max_examples)
     pooled = examples.select(F.xxhash64("doc_id", "text").alias("draw"), "label", pool("text"))
     table = pooled.toDF("draw", "label", "pool").limit(max_examples).toArrow().sort_by("draw")
     pools = pc.list_flatten(table["pool"]).to_numpy().reshape(-1, _POOL_SIZE)
-    return QualityModel(word_vectors, fit_network(pools, table["label"].to_numpy(), seed))
+    return pools, table["label"].to_numpy()
 
 
 def learn_word_vectors(docs: DataFrame) -> np.ndarray:
@@ -125,15 +133,16 @@ def learn_word_vectors(docs: DataFrame) -> np.ndarray:
     by_task = id_and_text(docs).select("text").mapInArrow(sum_contexts, schema)
     words, *columns = by_task.groupBy("word").sum(*names).toArrow().columns
     sums = np.zeros((_WORD_ROWS, len(names)))
-    sums[words.to_numpy()] = np.column_stack([column.to_numpy() for column in columns])
+    for place, column in enumerate(columns):
+        sums[words.to_numpy(), place] = column.to_numpy()
 
     # What sets a word apart is how its neighbours differ from the average word's.
     contexts, occurrences = sums[:, :-1], sums[:, -1:]
     contexts -= occurrences * contexts.sum(axis=0) / max(occurrences.sum(), 1)
-    own = np.zeros_like(contexts)
+    own = np.zeros(contexts.shape, np.float32)
     for sign, dimension in zip(_INDEX_SIGNS, _index_places()):
         own[np.arange(_WORD_ROWS), dimension] += sign
-    return _unit_rows(_unit_rows(contexts) + _unit_rows(own) / 2).astype(np.float32)
+    return _unit_rows(_unit_rows(contexts.astype(np.float32)) + _unit_rows(own) / 2)
 
 
 def fit_network(pools: np.ndarray, labels: np.ndarray, seed: int = 0) -> Network:

@@ -18,13 +18,18 @@ def text_slices(
 ) -> Iterator[pa.RecordBatch]:
     """Cut batches between rows, into parts of one ``text`` and at most ``max_bytes`` more.
 
-    Workers outlive their tasks, so at the end the memory that was freed goes back to the system.
+    Workers outlive their tasks, so freed memory is released at the end.
     """
     for batch in batches:
         starts = offsets_of(pc.binary_length(batch["text"]).to_numpy())[:-1]
         cuts = np.flatnonzero(run_starts(starts // max_bytes))
         for start, stop in pairwise([*cuts, batch.num_rows]):
             yield batch.slice(start, stop - start)
+    release_memory()
+
+
+def release_memory() -> None:
+    """Give the memory that Arrow and NumPy have freed back to the system."""
     for pool in (pa.default_memory_pool(), pa.system_memory_pool()):
         pool.release_unused()
 
