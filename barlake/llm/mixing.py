@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from barlake.llm.frames import join_narrow, materialize_measured, or_empty
 from barlake.llm.texts import WHITE_SPACE
-from barlake.operators.skew import OrderedGroups, lookup_join, total, with_index
+from barlake.operators.skew import OrderedGroups, total, with_index
 from barlake.session import materialize
 
 # The rates of a source are right once they miss its target by less than a word or this share.
@@ -63,7 +63,7 @@ class Corpus:
         """
         sources = _targets(self._histogram, weights, share, max_copies)
         tilts = _solve_tilts(self._histogram, sources, max_copies)
-        rated = lookup_join(self._sized, tilts, ["source_key"], ["row_key"])
+        rated = join_narrow(self._sized, tilts, ["source_key"], "inner")
         rounded = _round_rates(rated.withColumn("rate", _rate(max_copies)), seed)
         return rounded.withColumn("repeat", F.explode(F.sequence(F.lit(1), "rows"))).select(
             *("doc_id", "source_key.source", "size", "source_size", "target", "rate", "copies"),
@@ -175,10 +175,10 @@ def _round_rates(rated: DataFrame, seed: int) -> DataFrame:
     in_ranges = queued.repartitionByRange(*queues.keys, *queues.order)
     queued = materialize(in_ranges.withColumn("range", F.spark_partition_id()))
     lacking = F.max("target") - F.sum(whole * _words())
-    gaps = materialize(queued.groupBy("source_key").agg(lacking.alias("gap")))
+    gaps = queued.groupBy("source_key").agg(lacking.alias("gap"))
     queued = queues.before(queued, ahead=total(F.col("extra")), place=total(F.lit(1)))
     fits = F.col("ahead") + F.col("extra") <= F.col("gap")
-    queued = lookup_join(queued, gaps, ["source_key"], ["row_key"]).withColumn("drawn", fits)
+    queued = join_narrow(queued, gaps, ["source_key"], "inner").withColumn("drawn", fits)
     queued = materialize(queued)
 
     settled = join_narrow(queued, _reversals(queued), ["source_key", "place"], "left")
@@ -193,7 +193,7 @@ def _reversals(queued: DataFrame) -> DataFrame:
     """
     in_queue = queued.where(F.isnotnull("extra"))
     ends = in_queue.where(~F.col("drawn")).groupBy("source_key").agg(F.min("place").alias("end"))
-    near = lookup_join(in_queue, materialize(ends), ["source_key"], ["row_key"])
+    near = join_narrow(in_queue, ends, ["source_key"], "inner")
     margins = near.where(F.abs(F.col("place") - F.col("end")) <= _MARGIN).groupBy("source_key")
     longest_first = F.sort_array(F.collect_list(F.struct("extra", "place", "drawn")), asc=False)
 
