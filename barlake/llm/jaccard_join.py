@@ -21,6 +21,7 @@ from pyspark.sql import functions as F
 from barlake.llm.components import connected_components
 from barlake.llm.frames import id_and_text, join_narrow, materialize_measured
 from barlake.llm.shingles import ShingledTexts
+from barlake.llm.texts import releasing
 from barlake.operators.skew import latest_per_key, salted_join
 from barlake.session import materialize
 
@@ -142,12 +143,12 @@ class _Tiling:
         signed = seats.join(sets.select("digest", "bitmap"), "digest")
         tiles = signed.select(*tile, *_MEMBER, "block", "guest", "bitmap").groupBy(*tile)
         clusters = tiles.applyInArrow(
-            lambda rows: _surviving_clusters(rows, threshold),
+            releasing(_surviving_clusters, threshold),
             "digest binary, n_shingles long, component long, cluster binary",
         )
         filled = join_narrow(sets, clusters.distinct(), ["digest"], "inner").groupBy("cluster")
         return filled.applyInArrow(
-            lambda rows: _exact_links(rows, threshold), "doc_id long, linked_to long"
+            releasing(_exact_links, threshold), "doc_id long, linked_to long"
         )
 
 

@@ -178,7 +178,9 @@ class ShingledTexts:
         dealt = self._texts.mapInArrow(deal, "bucket int, keys array<int>, owners binary")
         tasks = max(shuffle_width(dealt), buckets // _BUCKETS_PER_TASK)
         by_bucket = dealt.repartitionById(tasks, "bucket").groupBy("bucket")
-        return by_bucket.applyInArrow(count, "doc_id long, holders long, anchor long")
+        return by_bucket.applyInArrow(
+            arrays.releasing(count), "doc_id long, holders long, anchor long"
+        )
 
     def _popular_shingles(self) -> dict[str, np.ndarray]:
         reports = self._described.select("doc_id", F.inline(F.arrays_zip("popular", "holders")))

@@ -1,6 +1,6 @@
 """Array helpers with which a task handles many texts at once."""
 
-from collections.abc import Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 from itertools import pairwise
 
 import numpy as np
@@ -34,6 +34,23 @@ def release_memory() -> None:
         pool.release_unused()
 
 
+def releasing(function: Callable[..., pa.Table], *arguments) -> Callable[[pa.Table], pa.Table]:
+    """A function for ``applyInArrow`` after whose task the worker releases its freed memory.
+
+    Such a function is not told which group is the last, but it is discarded with its task.
+    """
+    call = _ReleasingCall(function)
+    return lambda group: call.function(group, *arguments)
+
+
+class _ReleasingCall:
+    def __init__(self, function: Callable[..., pa.Table]):
+        self.function = function
+
+    def __del__(self):
+        release_memory()
+
+
 def utf8(texts: pa.Array) -> tuple[bytes, np.ndarray]:
     """The bytes of all texts in a row, and the offsets between texts. None may be null."""
     texts = texts.cast(pa.large_binary())
