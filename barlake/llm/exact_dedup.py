@@ -8,6 +8,7 @@ so a digest never decides alone. Each verdict is appended to a ledger.
 
 import re
 from collections.abc import Callable
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -178,7 +179,8 @@ def _select_by_locator(files: DataFrame, chosen: DataFrame, how: str) -> DataFra
 
 
 def _normalized_text() -> Column:
-    return F.regexp_replace(or_empty("text"), f"[{WHITE_SPACE}]+", "")
+    """Plain replacement works on the bytes, where a pattern would make objects for every word."""
+    return reduce(F.replace, map(F.lit, WHITE_SPACE), or_empty("text"))
 
 
 def _locator() -> Column:
