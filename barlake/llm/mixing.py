@@ -33,10 +33,8 @@ class Corpus:
     """
 
     def __init__(self, docs: DataFrame):
-        words = F.regexp_count(or_empty("text"), F.lit(f"[^{WHITE_SPACE}]+"))
-        sized = docs.select(
-            "doc_id", _source_key(), _row_key().alias("row_key"), words.cast("long").alias("size")
-        )
+        size = _word_count(or_empty("text")).alias("size")
+        sized = docs.select("doc_id", _source_key(), _row_key().alias("row_key"), size)
         self._docs = docs
         self._sized = materialize(sized.groupBy(*sized.columns).agg(F.count("*").alias("rows")))
         by_size = self._sized.groupBy("source_key", "size")
@@ -80,6 +78,14 @@ class Corpus:
         return counted.select("row", F.explode(copies)).select("row.*")
 
 
+def _word_count(text: Column) -> Column:
+    """Count the gaps between words, so that no word has to become an object of its own."""
+    unusual_gap = f"(?! [^{WHITE_SPACE}])[{WHITE_SPACE}]+"
+    spaced = F.trim(F.regexp_replace(text, unusual_gap, " "))
+    gaps = F.octet_length(spaced) - F.octet_length(F.replace(spaced, F.lit(" ")))
+    return gaps + (F.octet_length(spaced) > 0).cast("long")
+
+
 def _source_key() -> Column:
     """The source in a struct, in which null joins with null."""
     return F.struct(F.col("source").cast("string").alias("source")).alias("source_key")

@@ -3,6 +3,7 @@
 import math
 import random
 from collections import Counter, defaultdict
+from itertools import product
 
 import pytest
 
@@ -79,3 +80,10 @@ def test_the_query_comes_near_every_target(spark, data_dir):
     for source, docs in groups.items():
         assert docs[0].target == pytest.approx(targets[source])
         assert sum(doc.taken for doc in docs) == pytest.approx(targets[source], rel=0.05)
+
+
+def test_sizes_count_words_whatever_lies_between_them(spark):
+    texts = ["".join(each) for size in range(6) for each in product("é \n\v\xa0", repeat=size)]
+    corpus = Corpus(documents(spark, [(n, text, "a") for n, text in enumerate(texts)]))
+    sizes = dict(queries.mix_corpus(corpus).select("doc_id", "size").collect())
+    assert sizes == {n: len(text.encode().split()) for n, text in enumerate(texts)}
