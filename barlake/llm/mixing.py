@@ -107,7 +107,11 @@ def _rate(max_copies: int) -> Column:
 
 def _targets(histogram: DataFrame, weights: DataFrame, share: float, max_copies: int) -> DataFrame:
     """Raise the words per unit of weight until the sources that are not full take up the rest."""
-    sizes = histogram.groupBy("source_key").agg(F.sum("words").alias("source_size"))
+    # The geometric mean, over a source's words, of the size of the document that holds them.
+    typical = F.exp(F.try_divide(F.sum(F.col("words") * F.log("size")), F.sum("words")))
+    sizes = histogram.groupBy("source_key").agg(
+        F.sum("words").alias("source_size"), F.round(typical).alias("typical_size")
+    )
     weights = weights.groupBy(_source_key()).agg(F.sum("weight").cast("double").alias("weight"))
     weighted = sizes.join(weights.where(F.col("weight") > 0), "source_key", "left").fillna(0)
     sources, words = materialize_measured(weighted, F.sum("source_size"))
@@ -120,7 +124,7 @@ def _targets(histogram: DataFrame, weights: DataFrame, share: float, max_copies:
         raised = (share * words - settled) / sharing if sharing else level
         if raised <= level:
             target = F.least(level * weight, limit.cast("double"))
-            return sources.select("source_key", "source_size", target.alias("target"))
+            return sources.withColumn("target", target).drop("weight")
         level = raised
 
 
@@ -128,17 +132,19 @@ def _solve_tilts(histogram: DataFrame, sources: DataFrame, max_copies: int) -> D
     """Add the ``tilt`` that minimises the dual, whose Hessian is diagonal as sources are disjoint.
 
     The gradient is the words taken less the target. Its sign narrows a bracket around each tilt,
-    and a Newton step that would leave the bracket goes to its middle instead.
+    and a Newton step that would leave the bracket goes to its middle instead. The first tilt would
+    be right if all documents had the typical size; from 0, a few long ones keep the steps short.
     """
     tilt, target, size = F.col("tilt"), F.col("target"), F.col("source_size")
     start = F.when(target <= 0, -math.inf).when(target >= max_copies * size, math.inf)
+    growth = F.log(F.try_divide(target, size))
     state = sources.withColumns(
         {
-            "tilt": start.otherwise(0.0),
-            "low": F.least(F.log(F.try_divide(target, size)), F.lit(0.0)),
+            "tilt": start.otherwise(F.try_divide(growth, F.col("typical_size"))),
+            "low": F.least(growth, F.lit(0.0)),
             "high": F.lit(math.log(max_copies)),
         }
-    )
+    ).drop("typical_size")
     rate, excess = _rate(max_copies), F.col("taken") - target
     slope = F.col("words") * rate * F.col("size")
     solved = F.abs(excess) <= F.greatest(_TOLERANCE * target, F.lit(0.5))
