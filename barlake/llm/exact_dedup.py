@@ -31,6 +31,16 @@ _STATE_SETTINGS = {
     "spark.sql.streaming.stateStore.rocksdb.allowFAllocate": "false",
 }
 
+# On a mounted folder, Spark's usual way to commit a state file starts 16 processes just to look
+# for symbolic links, and writes a checksum file beside the one that Hadoop keeps there anyway.
+_MOUNTED_FOLDER_SETTINGS = {
+    "spark.sql.streaming.checkpointFileManagerClass": (
+        "org.apache.spark.sql.execution.streaming.checkpointing."
+        "FileSystemBasedCheckpointFileManager"
+    ),
+    "spark.sql.streaming.checkpoint.fileChecksum.enabled": "false",
+}
+
 _DOCUMENTS = "doc_id long, text string"
 _ARRIVALS = "digest string, doc_id long, n_chars int, locator struct<file: string, row: long>"
 # ``variant`` is null, unless a text differs from the first of its digest; then it is that text.
@@ -63,7 +73,8 @@ class DuplicateLedger:
 
     def catch_up(self, max_bytes_per_batch: int = 256 << 30) -> "DuplicateLedger":
         """Process the files that landed since the last call. A stopped call can be repeated."""
-        streams = _session_with(self._spark, _STATE_SETTINGS)
+        for_folder = _MOUNTED_FOLDER_SETTINGS if self._folder.startswith("file:") else {}
+        streams = _session_with(self._spark, for_folder, _STATE_SETTINGS)
 
         def landed(schema: str, path: str) -> DataFrame:
             reader = streams.readStream.option("maxBytesPerTrigger", max_bytes_per_batch)
@@ -193,10 +204,12 @@ def _literal_path(path: str) -> str:
     return re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", path)
 
 
-def _session_with(spark: SparkSession, settings: dict[str, str]) -> SparkSession:
+def _session_with(
+    spark: SparkSession, defaults: dict[str, str], settings: dict[str, str]
+) -> SparkSession:
     """A session like the given one but for some settings, so that the caller's stay as they are."""
     session = spark.newSession()
-    for name, value in (spark.conf.getAll | settings).items():
+    for name, value in (defaults | spark.conf.getAll | settings).items():
         if session.conf.get(name, None) != value:
             session.conf.set(name, value)
     return session
