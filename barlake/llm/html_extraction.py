@@ -8,6 +8,7 @@ with the siblings that look like more of the same.
 import re
 from collections import Counter
 from dataclasses import dataclass
+from functools import lru_cache
 from html.parser import HTMLParser
 from typing import NamedTuple
 
@@ -29,6 +30,8 @@ _FURNITURE = set(
     "aside audio button canvas dialog footer iframe menu nav noscript object script select style "
     "svg template textarea title video".split()
 )
+# Their end tag ends all that is open inside them, and no tag inside them ends an outer paragraph.
+_SCOPES = _BLOCKS | _FURNITURE
 # The open elements that a start tag ends, innermost first. Any block also ends a paragraph.
 _ENDED_BY = {
     "li": ["li"],
@@ -47,6 +50,13 @@ _FURNITURE_NAMES = set(
     "sidebar social sponsor sponsored subscribe widget".split()
 )
 _CONTENT_NAMES = set("article content entry main post story".split())
+# A furniture word run together with a place or a shape, as in "topnav" or "cookiebar".
+_COMPOUND_NAME = re.compile(
+    f"(?:bottom|left|main|page|right|side|site|sub|top)?({'|'.join(sorted(_FURNITURE_NAMES))})"
+    "(?:area|bar|block|box|list|section|slot|unit|wrap|wrapper)?"
+)
+# A class that says what an element has or is about, and not what it is.
+_QUALIFIER = re.compile(r"(?<!\S)(?:category|has|no|tag|with|without)[-_A-Z]\S*")
 
 _CONTENT_POINTS = 25
 _ANCESTOR_SHARES = (1, 1 / 2, 1 / 6, 1 / 9)
@@ -79,6 +89,7 @@ class _Element:
     dropped: bool = False
     suspect: bool = False
     named_content: bool = False
+    in_link: bool = False
     points: float = 0
     chars: int = 0
     link_chars: int = 0
@@ -113,10 +124,11 @@ class _Page(HTMLParser):
 
     def handle_starttag(self, tag: str, attrs: list) -> None:
         if tag in _BLOCKS:
-            self._end_block()
             for ended in ("p", *_ENDED_BY.get(tag, ())):
                 if self._current.block.tag == ended:
                     self.handle_endtag(ended)
+            if not self._current.dropped:
+                self._end_block()
         if tag == "br":
             self.handle_data(" ")
         if tag not in _VOID:
@@ -127,10 +139,10 @@ class _Page(HTMLParser):
     def handle_endtag(self, tag: str) -> None:
         if not self._open[tag]:
             return
-        if tag in _BLOCKS:
-            self._end_block()
         # The end of an inline element does not end a block that was opened inside it.
-        while tag in _BLOCKS or self._current is not self._current.block:
+        while tag in _SCOPES or self._current is not self._current.block:
+            if self._current.tag in _BLOCKS and not self._current.dropped:
+                self._end_block()
             closed, self._current = self._current.tag, self._current.parent
             self._open[closed] = max(self._open[closed] - 1, 0)
             if closed == tag:
@@ -140,7 +152,8 @@ class _Page(HTMLParser):
     def handle_data(self, data: str) -> None:
         if not self._current.dropped:
             self._text.append(data)
-            self._link_chars += len(data.strip()) if self._open["a"] else 0
+            if self._current.in_link and self._open["a"]:
+                self._link_chars += len(data.strip())
 
     def parse_marked_section(self, start: int, report: bool = True) -> int:
         return self.parse_bogus_comment(start, report)
@@ -151,11 +164,12 @@ class _Page(HTMLParser):
             style = (attrs.get("style") or "").replace(" ", "").lower()
             hidden = "hidden" in attrs or "display:none" in style
             naming = " ".join(attrs.get(name) or "" for name in ("class", "id", "role"))
-            names.update(word.lower() for word in re.findall("[A-Z]?[a-z]+|[A-Z]+", naming))
+            names |= _name_words(naming)
         if parent.article:
             names.discard("header")
         element = _Element(tag, parent, dropped=parent.dropped or hidden or tag in _FURNITURE)
-        element.block = element if tag in _BLOCKS else parent.block
+        element.block = element if tag in _SCOPES else parent.block
+        element.in_link = "href" in attrs if tag == "a" else parent.in_link
         element.article = element if tag == "article" else parent.article
         element.named_content = not names.isdisjoint(_CONTENT_NAMES)
         if tag == "form" or (names & _FURNITURE_NAMES and tag not in ("html", "body")):
@@ -171,6 +185,15 @@ class _Page(HTMLParser):
             self._text, self._link_chars = [], 0
 
 
+@lru_cache(maxsize=256)
+def _name_words(naming: str) -> frozenset[str]:
+    """The words with which classes, an id and a role say what an element is."""
+    words = map(str.lower, re.findall("[A-Z]?[a-z]+|[A-Z]+", _QUALIFIER.sub("", naming)))
+    return frozenset(
+        match[1] if (match := _COMPOUND_NAME.fullmatch(word)) else word for word in words
+    )
+
+
 def _main_text(markup: str) -> str:
     page = _Page(markup)
     _drop_suspects(page.elements)

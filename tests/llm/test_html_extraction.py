@@ -37,6 +37,31 @@ PAGES = {
         f"<form><div class='has-sidebar'><main><p>{ONE}</p></main><div id=leftSidebar>{TWO}</div>",
         ONE,
     ),
+    "classes that describe the article": (
+        "<div class='page with-sidebar'><article class='post tag-social category-ads has-comments'>"
+        f"<h2>Flood</h2><p>{ONE}</p></article><div class='no-print sidebar'>{TWO}</div></div>",
+        f"Flood\n\n{ONE}",
+    ),
+    "names run together": (
+        f"<div id=topnav>{TWO}</div><div class=cookiebar>{TWO}</div>"
+        f"<div class=commentary><p>{ONE}</p><div class=adbox>{TWO}</div></div>"
+        f"<ol class=commentlist>{f'<li>{TWO}' * 9}</ol><div id=sitefooter>{TWO}</div>",
+        ONE,
+    ),
+    "a paragraph left open in furniture": (
+        "<noscript><p>Turn scripts on</noscript>"
+        f"<article><p>{ONE}</p><video><p>No player</video><p>{TWO}</p></article>",
+        f"{ONE}\n\n{TWO}",
+    ),
+    "furniture with blocks inside a sentence": (
+        "<article><div>The river <button><div>Share</div></button>rose.</div></article>",
+        "The river rose.",
+    ),
+    "a link left open in the menu": (
+        f"<nav><a href=x><div>Home</a></div></nav><div><p>{ONE}</p><p>{TWO}</p></div>",
+        f"{ONE}\n\n{TWO}",
+    ),
+    "an anchor is no link": (f"<a name=top><div><p>{ONE}</p></div>", ONE),
     "references, white space and inline markup": (
         "<article><p> a &amp;amp; &lt;b&gt;\n\t<b>c</b>d<br>e&#33; <a href=x>f</a> </p><!-- g -->",
         "a &amp; <b> cd e! f",
