@@ -20,6 +20,7 @@ from barlake.operators.bars import normalize_timestamp
 from barlake.operators.fields import EXTRA_FIELDS
 from barlake.operators.skew import drop_copies, latest_per_key
 from barlake.schemas import ASSET, MEASURES, RESPONSE_ORDER
+from barlake.session import spread_few_files
 
 # Why a response is unusable, in the order in which it is checked.
 REQUEST_FAILED = "API request failed"
@@ -175,9 +176,14 @@ def flatten_responses(responses: DataFrame) -> DataFrame:
     )
 
 
+def _each_once(responses: DataFrame) -> DataFrame:
+    """Responses without their copies, in enough tasks to parse them."""
+    return spread_few_files(drop_copies(responses, ["request_id"]))
+
+
 def explode_bars(responses: DataFrame) -> DataFrame:
     """Give one typed row per entry of each usable response; ``ts`` is null if unreadable."""
-    entries = flatten_responses(drop_copies(responses, ["request_id"]))
+    entries = flatten_responses(_each_once(responses))
     return entries.where(F.isnotnull("pos")).select(*RESPONSE_ORDER, *ASSET, "ts", *MEASURES)
 
 
@@ -186,7 +192,7 @@ def field_census(responses: DataFrame) -> DataFrame:
     # Keys stay and string values are emptied, after which the start of a value tells its type.
     blanked = F.regexp_replace("entry", rf'({_STRING_BODY}"\s*:)|{_STRING_BODY}(")', "$1$2$2")
     fields = (
-        _with_envelope(drop_copies(responses, ["request_id"]).where(~request_failed()))
+        _with_envelope(_each_once(responses).where(~request_failed()))
         .select("request_id", "fetched_at", F.explode(_entry_texts()).alias("entry"))
         .select("request_id", "fetched_at", F.explode(_fields(blanked)).alias("field", "value"))
     )
