@@ -18,9 +18,8 @@ def write_months(spark: SparkSession, folder: str) -> DataFrame:
     """Write the delivered records as a new archive; return each bar and its place in its file."""
     export = Export(spark, folder)
     lake = export.trial_lake()
-    saved = ingest.save_records(lake, export["incoming_bars"])
-    stored = lake.archive.read_months(saved)
-    return stored.select(*ASSET_MONTH, "ts", "file_pos", *MEASURES)
+    ingest.save_records(lake, export["incoming_bars"])
+    return lake.archive.read().select(*ASSET_MONTH, "ts", "file_pos", *MEASURES)
 
 
 def upsert_months(spark: SparkSession, folder: str) -> DataFrame:

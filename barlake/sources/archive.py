@@ -14,7 +14,7 @@ from barlake.functions.times import epoch_micros, month_of
 from barlake.operators.bars import union_batches
 from barlake.operators.skew import with_index
 from barlake.schemas import ASSET, ASSET_MONTH, ORDER_COLUMNS
-from barlake.session import materialize, qualified
+from barlake.session import fan_out, materialize, qualified
 from barlake.sources import parquet_files, scans
 from barlake.sources.file_tree import FileTree, ScannableTree
 
@@ -132,7 +132,7 @@ class Archive:
 
     def replace_months(self, bars: DataFrame) -> DataFrame:
         """Like :meth:`merge`, but the bars become the whole content of their months."""
-        return materialize(self._plan_write(self._admit(bars), ()))
+        return materialize(self._plan_write(_by_month(self._admit(bars)), ()))
 
     def plan_merge(
         self,
@@ -160,12 +160,12 @@ class Archive:
             bars, order = bars.withColumnsRenamed(renamed), list(renamed.values())
         bars = self._admit(bars, () if keep_order else order)
         if self.is_empty():
-            return self._plan_write(bars, order)
+            return self._plan_write(_by_month(bars), order)
         # A month that was read starts with a row without a time. Writing any other month would
         # replace its stored bars instead of adding to them.
         months = months.select(*ASSET_MONTH)
         stored = self._read_for_merge(months).unionByName(months, allowMissingColumns=True)
-        rows = union_batches(stored, bars).withColumn("_is_stored", ~F.col("is_new"))
+        rows = _by_month(union_batches(stored, bars)).withColumn("_is_stored", ~F.col("is_new"))
         precedence = [*order, "_is_stored"] if keep_order else ["is_new", *order]
         if not keep_order:
             rows = _with_stored_order(rows, precedence)
@@ -178,7 +178,7 @@ class Archive:
         Columns have their former names, the time is marked as UTC, and the asset comes last.
         """
         names = [name for name in self.schema().names if name not in (*ASSET, *ORDER_COLUMNS)]
-        bars = self.read().where(F.isnotnull("ts")).withColumns(month_of("ts"))
+        bars = _by_month(self.read().where(F.isnotnull("ts")).withColumns(month_of("ts")))
         rows = _winners(bars, ["file_pos"]).withColumn("ts", F.timestamp_micros(epoch_micros("ts")))
         columns = [schemas.FORMER_NAMES.get(name, name) for name in (*names, *ASSET)]
         renamed = rows.withColumnsRenamed(schemas.FORMER_NAMES)
@@ -229,10 +229,15 @@ class Archive:
         )
 
 
+def _by_month(bars: DataFrame) -> DataFrame:
+    """The one shuffle of a write. However few bars a month has, its file is work for a task."""
+    return fan_out(bars, *ASSET_MONTH)
+
+
 def _winners(
     bars: DataFrame, precedence: Sequence[str], unread: Column | bool = False
 ) -> DataFrame:
-    """One bar per time, in order and with the end of each file marked, by one shuffle and sort."""
+    """One bar per time, in order and with the end of each file marked, by one sort."""
     following = F.lead("ts").over(_in_file(precedence))
     ordered = bars.withColumns({"_next": following, "_unread": F.lit(unread)})
     wins = F.isnotnull("ts") & ~F.col("ts").eqNullSafe(F.col("_next"))

@@ -9,12 +9,13 @@ from pyspark.sql import functions as F
 
 from barlake import schemas
 from barlake.functions.paths import month_path
+from barlake.functions.times import month_of
 from barlake.lake import Lake
 from barlake.operators.faults import file_faults
 from barlake.operators.ledger import replication_backlog
 from barlake.plans import ingest, maintain
 from barlake.queries.archive import list_files
-from barlake.session import materialize
+from barlake.session import materialize, task_count
 from tests.support import (
     ASSET,
     NOW,
@@ -50,6 +51,17 @@ def test_a_correction_replaces_the_whole_bar_and_touches_no_other_month(spark, l
     assert pq.read_metadata(root / JANUARY).row_group(0).column(0).compression == "SNAPPY"
 
 
+def test_a_few_bars_in_many_months_are_written_by_all_tasks_after_one_shuffle(spark, lake, capsys):
+    times = [at(f"{year}-{month:02}-01") for year in range(2019, 2024) for month in range(1, 13)]
+    bars = frame(spark, schemas.BARS, [{"ts": ts} for ts in times])
+    for _ in ("into an empty archive", "into stored months"):
+        merge = lake.archive.plan_merge(bars, bars.withColumns(month_of("ts")))
+        merge.explain("formatted")
+        assert capsys.readouterr().out.count("hashpartitioning") == 1
+        tasks = [task for (task,) in merge.select(F.spark_partition_id()).collect()]
+        assert len(tasks) == len(times) and len(set(tasks)) == task_count(spark)
+
+
 def test_an_extra_column_survives_a_merge_that_lacks_it(spark, lake):
     ingest.save_records(lake, records(spark, bar("01-01", 1)).withColumn("halted", F.lit(True)))
     ingest.save_records(lake, records(spark, bar("01-02", 2)))
