@@ -39,11 +39,17 @@ _BEFORE_ALL = datetime.min
 
 
 def outcome_table(
-    spark: SparkSession, root: str, ids_per_partition: int = 1 << 20
+    spark: SparkSession, root: str, ids_per_partition: int = 1 << 20, partitions: int = 64
 ) -> PartitionedTable:
-    """A table of ``REQUEST_OUTCOMES``, partitioned by ranges of ids."""
-    partition = F.floor(F.col("request_id") / ids_per_partition)
-    return PartitionedTable(spark, root, REQUEST_OUTCOMES, partition)
+    """A table of ``REQUEST_OUTCOMES``, whose ``partitions`` take the ranges of ids in turn.
+
+    Neighbouring ids stay together, and ids that lie far apart do not get a folder each.
+    """
+    partition = F.pmod(F.floor(F.col("request_id") / ids_per_partition), F.lit(partitions))
+    table = PartitionedTable(spark, root, REQUEST_OUTCOMES, partition)
+    if not table.partitions() <= set(range(partitions)):
+        raise ValueError(f"{root} was partitioned otherwise; start a new table and checkpoint")
+    return table
 
 
 def silence_tables(

@@ -161,6 +161,14 @@ def test_a_partitioned_table_rewrites_only_the_touched_partitions(spark, tmp_pat
     assert rows_of(table.read()) == [(-1, "a"), (11, "b"), (12, "e"), (30, "f")]
 
 
+def test_an_append_does_not_read_the_list_again_for_each_partition(spark, tmp_path, monkeypatch):
+    table, reads = PartitionedTable(spark, tmp_path, PAIRS, F.col("key")), []
+    text = table.tree.text
+    monkeypatch.setattr(table.tree, "text", lambda path: reads.append(path) or text(path))
+    assert table.append(frame(spark, PAIRS, [{"key": n} for n in range(20)])) == set(range(20))
+    assert len(reads) == 2
+
+
 def test_scratch_space_is_the_folder_that_the_session_names(spark):
     shared = spark.conf.get("spark.checkpoint.dir")
     assert scratch_folder(spark, "test").startswith(f"file:{shared}/test-")

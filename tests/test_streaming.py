@@ -130,6 +130,19 @@ def test_requests_and_answers_meet_whichever_lands_first(spark, land, checkpoint
     assert arrive(2, 1) == [(1, "ok"), (2, "ok")]
 
 
+def test_ids_that_lie_far_apart_do_not_get_a_folder_each(spark, land, checkpoint, tmp_path):
+    table, ids = monitors.outcome_table(spark, tmp_path / "outcomes"), range(-(10**9), 10**9, 10**7)
+    requests = land(schemas.REQUESTS, *({"request_id": n, "requested_at": NOW} for n in ids))
+    answers = [{"request_id": n, "fetched_at": NOW, "status_code": 200} for n in ids if n > 0]
+    responses = land(schemas.RESPONSES, *answers, folder="answers")
+    monitors.start_request_outcomes(requests, responses, table, checkpoint).awaitTermination()
+    expected = [(n, "ok" if n > 0 else "unanswered") for n in ids]
+    assert rows_of(table.read(), "request_id", "outcome") == expected
+    assert len(table.partitions()) <= 64
+    with pytest.raises(ValueError, match="partitioned otherwise"):
+        monitors.outcome_table(spark, tmp_path / "outcomes", partitions=8)
+
+
 def test_late_deliveries_split_and_remove_silences(spark, land, checkpoint, tmp_path):
     registry = frame(spark, schemas.REGISTRY, [{"is_active": True, "fetch_frequency_hours": 10}])
     (breaks, table), hour = monitors.silence_tables(spark, tmp_path), timedelta(hours=1)
