@@ -14,7 +14,12 @@ from pyspark.sql.streaming import StreamingQuery
 from barlake.analytics.resample import resample_trades, rollup
 from barlake.functions.times import MINUTES_PER_DAY, period_of, slot_start, utc_now
 from barlake.lake import Lake
-from barlake.operators.bars import group_by_month, readable_records, thin_hot_months
+from barlake.operators.bars import (
+    DELIVERY_COLUMNS,
+    group_by_month,
+    readable_records,
+    thin_hot_months,
+)
 from barlake.operators.registry import active_assets
 from barlake.plans.ingest import ingest_responses
 from barlake.plans.replicate import Retry
@@ -87,8 +92,8 @@ def start_hourly_bars(
     """
 
     def update(batch: DataFrame, _: str) -> None:
-        timed = readable_records(batch)
-        with cached(group_by_month(timed)) as months:
+        readable = readable_records(batch).drop(*DELIVERY_COLUMNS)
+        with cached(readable) as timed, cached(group_by_month(timed)) as months:
             thinned = thin_hot_months(timed, months, DELIVERY_ORDER)
             minute_bars.plan_merge(thinned, months, DELIVERY_ORDER, keep_order=True).count()
             touched = timed.select(*ASSET, slot_start("ts", 60).alias("ts")).distinct()

@@ -174,6 +174,30 @@ def test_a_merge_shuffles_and_sorts_its_bars_once(spark, lake, capsys):
     assert plan.count("Exchange hashpartitioning(ticker") == plan.count("Sort [") == 1
 
 
+def test_named_months_are_read_once_without_gathering_their_paths_or_rows(spark, lake, capsys):
+    months = lake.archive.merge(series(spark, [1, 2], "2024-01-31 23:59"))
+    absent = months.withColumn("year", F.lit(1999))
+    stored = lake.archive.read_months(months.union(months).union(absent))
+    assert rows_of(stored, "month", "file_pos", "close") == [(1, 0, 1.0), (2, 0, 2.0)]
+    assert not [path for path in stored.inputFiles() if path.endswith((JANUARY, FEBRUARY))]
+    stored.join(stored, "ts").explain()
+    assert "Broadcast" not in capsys.readouterr().out
+
+
+def test_named_files_are_read_alike_whatever_wrote_their_times(spark, lake):
+    noon = pa.array([at("2024-01-01 12:00")], pa.timestamp("us", "UTC"))
+    kinds = [pa.timestamp("s"), pa.timestamp("ms", "Asia/Tokyo"), pa.timestamp("ns"), noon.type]
+    root = folder_of(lake.archive.tree)
+    root.mkdir(exist_ok=True)
+    for n, kind in enumerate(kinds):
+        table = pa.table({"ts": noon.cast(kind), "ticker": pa.array(["a"]).dictionary_encode()})
+        pq.write_table(table, root / f"{n}.parquet", use_deprecated_int96_timestamps=n == 3)
+    pq.write_table(pa.table({"other": [1, 2]}), root / "4.parquet")
+    files = frame(spark, "path string", [{"path": f"{n}.parquet"} for n in range(5)])
+    expected = [(None, None, 0), (None, None, 1), *[("a", at("2024-01-01 12:00"), 0)] * 4]
+    assert rows_of(lake.archive.read_files(files), "ticker", "ts", "file_pos") == expected
+
+
 def test_a_month_that_is_not_stored_is_an_error(lake):
     with pytest.raises(FileNotFoundError, match=f"Monthly file not found: {JANUARY}"):
         lake.archive.read_month(*ASSET.values(), 2024, 1)
