@@ -8,7 +8,7 @@ from hypothesis import strategies as st
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from barlake.session import materialize, qualified, scratch_folder
+from barlake.session import LISTING_SETTING, materialize, qualified, scratch_folder, task_count
 from barlake.sources import parquet_files, scans
 from barlake.sources.file_tree import FileTree, ScannableTree
 from barlake.sources.object_store import FolderStore
@@ -91,6 +91,32 @@ def test_files_longer_than_a_row_group_survive_a_round_trip(spark, tmp_path):
     assert rows_of(back.groupBy(F.col("id") - F.col("file_pos")).count()) == [(0, size), (size, 3)]
 
 
+def test_small_files_are_reported_in_one_batch(spark, tmp_path):
+    marks = {"path": F.col("id").cast("string"), "ends_file": F.lit(True)}
+    rows = spark.range(50).coalesce(1).withColumns(marks)
+    written = parquet_files.write_files(rows, FileTree(tmp_path), ["path"], str, ["id"])
+    assert [(row.id, row.file_rows) for row in written.collect()] == [(n, 1) for n in range(50)]
+    metrics = written._jdf.queryExecution().executedPlan().metrics()
+    assert metrics.apply("pythonDataReceived").value() < 50 * 100
+
+
+def test_any_session_lists_many_folders_in_a_few_tasks(spark, tmp_path):
+    tree, plain, context = ScannableTree(tmp_path), spark.newSession(), spark.sparkContext
+    for number in range(40):
+        put(tree, f"top/{number}/file")
+    context.addJobTag("listing")
+    try:
+        listed = scans.list_folder(plain, tree, "top", "*")
+    finally:
+        context.removeJobTag("listing")
+    context._jsc.sc().listenerBus().waitUntilEmpty()
+    tracker = context.statusTracker()
+    [job] = context._jsc.sc().statusTracker().getJobIdsForTag("listing")
+    [stage] = tracker.getJobInfo(job).stageIds
+    assert tracker.getStageInfo(stage).numTasks == task_count(plain) < listed.count() == 40
+    assert plain.conf.get(LISTING_SETTING, None) is None
+
+
 def test_rows_that_break_off_do_not_replace_a_whole_file(spark, tmp_path):
     tree = FileTree(tmp_path)
     put(tree, "month", b"whole")
