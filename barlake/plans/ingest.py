@@ -78,8 +78,12 @@ def save_records(lake: Lake, records: DataFrame, run_key: str | None = None) ->
     """The first half of :func:`ingest_bars`: quarantine and merge, without ledger or replica."""
     if records.isEmpty():
         raise ValueError(NO_DATA)
+    run_key = run_key or new_run_key()
+    saved = lake.journal.appended_as(f"{run_key}.saved")
+    if saved is not None and lake.quarantine.appended_as(run_key) is not None:
+        return saved
     with cached(bars.normalize_timestamp(spread_few_files(records))) as checked:
-        return save_checked(lake, checked, DELIVERY_ORDER, run_key or new_run_key())
+        return save_checked(lake, checked, DELIVERY_ORDER, run_key)
 
 
 def save_checked(

@@ -62,6 +62,15 @@ def test_a_few_bars_in_many_months_are_written_by_all_tasks_after_one_shuffle(sp
         assert len(tasks) == len(times) and len(set(tasks)) == task_count(spark)
 
 
+def test_a_restart_does_not_parse_the_records_that_it_has_saved(spark, lake, monkeypatch):
+    delivery = records(spark, bar("01-01", 1), {"date_text": "soon"})
+    ingest.save_records(lake, delivery, "run")
+    monkeypatch.setattr(ingest.bars, "normalize_timestamp", lambda _: pytest.fail("parsed again"))
+    done = ingest.ingest_bars(lake, delivery, NOW, run_key="run")
+    assert rows_of(done.months, "stored_records", "uploaded") == [(1, True)]
+    assert values_of(lake.quarantine.read(), "reason") == ["unreadable"]
+
+
 def test_an_extra_column_survives_a_merge_that_lacks_it(spark, lake):
     ingest.save_records(lake, records(spark, bar("01-01", 1)).withColumn("halted", F.lit(True)))
     ingest.save_records(lake, records(spark, bar("01-02", 2)))

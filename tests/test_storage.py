@@ -8,7 +8,14 @@ from hypothesis import strategies as st
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from barlake.session import LISTING_SETTING, materialize, qualified, scratch_folder, task_count
+from barlake.session import (
+    LISTING_SETTING,
+    materialize,
+    qualified,
+    scratch_folder,
+    spread_few_files,
+    task_count,
+)
 from barlake.sources import parquet_files, scans
 from barlake.sources.file_tree import FileTree, ScannableTree
 from barlake.sources.object_store import FolderStore
@@ -195,6 +202,14 @@ def test_an_append_does_not_read_the_list_again_for_each_partition(spark, tmp_pa
     assert len(reads) == 2
 
 
+def test_files_that_keep_every_core_busy_are_parsed_without_a_shuffle(spark, tmp_path):
+    wide, cores = spark.newSession(), spark.sparkContext.defaultParallelism
+    wide.conf.set("spark.sql.shuffle.partitions", 2 * cores)
+    wide.range(cores, numPartitions=cores).write.parquet(str(tmp_path / "rows"))
+    rows = wide.read.parquet(str(tmp_path / "rows"))
+    assert spread_few_files(rows) is rows
+
+
 def test_scratch_space_is_the_folder_that_the_session_names(spark):
     shared = spark.conf.get("spark.checkpoint.dir")
     assert scratch_folder(spark, "test").startswith(f"file:{shared}/test-")
