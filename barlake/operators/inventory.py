@@ -11,7 +11,6 @@ from barlake.functions.dates import month_age, today
 from barlake.functions.paths import DATA_FOLDER, FILE_SUFFIX, object_key, path_month
 from barlake.functions.times import instant, month_of
 from barlake.operators.ledger import is_uploaded, with_locations
-from barlake.operators.skew import latest_per_key
 from barlake.schemas import ASSET_MONTH, conform
 
 LOCAL, REPLICA = "local", "replica"
@@ -118,22 +117,20 @@ def compare_contents(local: DataFrame, replica: DataFrame) -> DataFrame:
     sides = {LOCAL: local, REPLICA: replica}
     local, replica = (rows.withColumn("store", F.lit(store)) for store, rows in sides.items())
     rows = local.unionByName(replica).withColumnRenamed("file_path", "object_key")
-    bars = latest_per_key(without_nulls(rows, "ts"), ["object_key", "ts", "store"], ["file_pos"])
-    times = bars.groupBy("object_key", "ts").agg(
-        *(F.first(F.when(F.col("store") == s, F.struct(*values)), True).alias(s) for s in sides)
+    turns = {store: F.when(F.col("store") == store, F.col("file_pos")) for store in sides}
+    times = rows.groupBy("object_key", "ts").agg(
+        *(F.max_by(F.struct(*values), turn).alias(store) for store, turn in turns.items()),
+        *(F.count_if(F.col("store") == store).alias(f"{store}_rows") for store in sides),
     )
     ours, theirs = F.col(LOCAL), F.col(REPLICA)
-    unequal = times.where(~ours.eqNullSafe(theirs)).groupBy("object_key")
-    differences = unequal.agg(
-        F.count_if(theirs.isNull()).alias("only_local"),
-        F.count_if(ours.isNull()).alias("only_replica"),
-        F.count_if(ours != theirs).alias("differing"),
-        F.min("ts").alias("first_difference"),
+    unequal = F.isnotnull("ts") & ~ours.eqNullSafe(theirs)
+    compared = times.groupBy("object_key").agg(
+        *(F.sum(f"{store}_rows").alias(f"{store}_rows") for store in sides),
+        F.count_if(unequal & theirs.isNull()).alias("only_local"),
+        F.count_if(unequal & ours.isNull()).alias("only_replica"),
+        F.count_if(unequal & (ours != theirs)).alias("differing"),
+        F.min(F.when(unequal, F.col("ts"))).alias("first_difference"),
     )
-    sizes = rows.groupBy("object_key").agg(
-        *(F.count_if(F.col("store") == store).alias(f"{store}_rows") for store in sides)
-    )
-    compared = sizes.join(differences, "object_key", "left").fillna(0)
     return compared.withColumn("same_bars", F.isnull("first_difference"))
 
 

@@ -90,6 +90,14 @@ def test_a_wrong_copy_is_found_requeued_and_replaced_from_the_command_line(spark
     assert [main([command, *options]) for command in commands] == [0] * 4
 
 
+def test_a_comparison_reads_each_side_once(spark, lake, capsys):
+    ingest.ingest_bars(lake, three_months(spark), NOW)
+    compared = reconcile.verify_replica(lake.archive, lake.replica)
+    compared.explain()
+    assert capsys.readouterr().out.count("FileScan") == 2
+    assert values_of(compared, "same_bars") == [True] * 3
+
+
 def test_an_export_has_the_former_names_and_raises_only_after_every_copy(spark, lake):
     ingest.save_records(lake, three_months(spark).drop("open_interest"))
     store = folder_of(lake.replica.tree)
