@@ -4,36 +4,59 @@ Each stage takes the documents that the one before it kept. All but the last ret
 own columns, so stages can be left out or run alone.
 """
 
+from collections.abc import Callable
+from functools import wraps
+
 from pyspark.sql import DataFrame, SparkSession
 
 from barlake.llm import queries
 from barlake.llm.exact_dedup import drop_exact_duplicates
 from barlake.llm.jaccard_join import drop_near_duplicates
 from barlake.llm.mixing import Corpus
-from barlake.session import materialize
+from barlake.session import materialize, release_planning_memory
+
+Stage = Callable[[SparkSession, DataFrame, str], DataFrame]
+
+
+def _releasing_memory(stage: Stage) -> Stage:
+    """Keep the memory that the many queries of a stage leave behind from adding up over stages."""
+
+    @wraps(stage)
+    def apply(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
+        release_planning_memory(spark)
+        result = stage(spark, docs, sf_dir)
+        release_planning_memory(spark)
+        return result
+
+    return apply
 
 
+@_releasing_memory
 def filter_by_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep the documents that the classifier, trained on the folder's labelled ones, accepts."""
     return docs.where(queries.quality_model(spark, sf_dir).score("text") >= queries.DECISION_SCORE)
 
 
+@_releasing_memory
 def remove_exact_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep one of the documents that differ only in white space."""
     return drop_exact_duplicates(docs)
 
 
+@_releasing_memory
 def remove_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep the first document of each group that similar shingle sets link."""
     return drop_near_duplicates(docs, queries.JACCARD_THRESHOLD, queries.SHINGLE_WORDS)
 
 
+@_releasing_memory
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop and repeat documents until the sources have their weights. Repeats keep their id."""
     corpus = Corpus(docs)
     return corpus.take(queries.mix_corpus(corpus))
 
 
+@_releasing_memory
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Give each piece of each row, repeats included, its place in a training sequence."""
     return queries.pack_documents(docs)

@@ -6,7 +6,7 @@ import pytest
 
 import corpus_pipeline
 from barlake.llm import queries
-from barlake.session import materialize
+from barlake.session import materialize, release_planning_memory
 from tests.llm.corpora import ODD_TEXTS, documents
 from tests.llm.test_jaccard_join import brute_force
 from tests.llm.test_token_shards import ids_of
@@ -47,3 +47,15 @@ def test_empty_tables_pass_through_all_stages(spark, data_dir, tmp_path):
         empty.write.parquet(f"{tmp_path}/{name}.parquet")
     packed = corpus_pipeline.run(spark, str(tmp_path))
     assert "sequence_id" in packed.columns and packed.isEmpty()
+
+
+def test_a_stage_gives_back_the_memory_that_planning_has_freed(spark, data_dir, monkeypatch):
+    released = []
+
+    def noting(session):
+        released.append(release_planning_memory(session))
+
+    monkeypatch.setattr(corpus_pipeline, "release_planning_memory", noting)
+    docs = queries.table(spark, data_dir / "sf0.001", "documents").limit(1)
+    assert not corpus_pipeline.pack_sequences(spark, docs, data_dir).isEmpty()
+    assert released == [True, True]
